@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,13 @@ def assert_matches_sql(actual: pa.Table | DataFrame, data_dir: str, sql: str) ->
     assert_rows(found, rows(wanted))
 
 
+def plan_text(query: DataFrame) -> str:
+    """The physical plan with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        query.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     others = [value for value in row if value is not None and not isinstance(value, float)]
     return repr(others), [round(value, 6) for value in row if isinstance(value, float)]

@@ -89,7 +89,8 @@ def hour_label(hour: Column | str) -> Column:
     return F.format_string("%02d", hour)
 
 
-def season(month: Column, scheme: str = "calendar") -> Column:
+def season(month_no: Column, scheme: str = "calendar") -> Column:
     """The season of a month number under a scheme of ``SEASONS``."""
-    named = [F.when(month.isin(*months), name) for name, months in SEASONS[scheme].items()]
-    return F.coalesce(*named, F.lit(ORDINARY_SEASON))
+    names = {float(month): name for name, months in SEASONS[scheme].items() for month in months}
+    by_month = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(F.try_element_at(by_month, month_no.cast("double")), F.lit(ORDINARY_SEASON))

@@ -33,9 +33,11 @@ def parse_whole_number(text: Column) -> Column:
     """
     size = F.abs(text.try_cast("double"))
     has_exponent = text.contains("e") | text.contains("E")
+    # The padding gives numerals such as ".5" a digit before the point.
+    digits = F.concat(F.substring_index(F.trim(text), ".", 1), F.lit(".0"))
     whole = (
         F.when(size < 1, 0)
-        .when(~has_exponent, F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(~has_exponent, digits.try_cast("decimal(19,0)").try_cast("bigint"))
         .when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
     )
     return F.when(text.rlike(NUMERAL), whole)
@@ -65,10 +67,25 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.transform(F.array(envelope), lambda read: F.when(read["complete"], read["body"]))[0]
 
 
-def fields_of(parsed: Column) -> Column:
-    """The fields of a costly struct as columns, computed once per row.
+def json_text(variant: Column) -> Column:
+    """The value of a JSON string, and null for any other kind of value."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+
+
+def json_number(variant: Column) -> Column:
+    """The value of a JSON number as a double, and null for any other kind of value."""
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
+
 
-    After a plain projection, Spark would copy the parsing into every filter on those columns.
-    It does not move filters below a generator.
+def once(parsed: Column) -> Column:
+    """A costly value, computed once per row however often it is used.
+
+    After a plain projection, Spark would copy the parsing into every filter on the value. It does
+    not move filters below a generator.
     """
+    return F.explode(F.array(parsed))
+
+
+def fields_of(parsed: Column) -> Column:
+    """Like ``once``, for a struct whose fields are wanted as columns."""
     return F.inline(F.array(parsed))

@@ -51,7 +51,7 @@ def retrain_backtest(examples: DataFrame, gate: ValidationGate = ValidationGate(
 
 
 def lag_forecast(daily: DataFrame, first_test_day: date) -> DataFrame:
-    """Forecast the units of ``product_daily`` from earlier days only, against repeating the last.
+    """Forecast ``daily_units`` from earlier days only, against repeating the last.
 
     Unlike the main models, this one does not see the revenue of the day that it predicts.
     """

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.draws import random_bits, uniform
-from tillbook.operators.ordering import index_values, with_offsets
+from tillbook.operators.ordering import index_values, row_at
 from tillbook.sources import files
 from tillbook.sources.tables import read_table, write_tables
 
@@ -36,7 +38,8 @@ FEATURES = {
 LABELS = {"stock_code": "stock_code_idx", "country": "country_idx"}
 
 # The calendar year is paired with the ISO week, so early January days of week 52 or 53 sort last.
-CALENDAR_ORDER = ("year_no", "week_of_year", "day_of_week", "month_no", "stock_code", "country")
+DAY_ORDER = ("year_no", "week_of_year", "day_of_week", "month_no")
+CALENDAR_ORDER = (*DAY_ORDER, "stock_code", "country")
 
 TRAIN, TEST = "train", "test"
 SEED = 42
@@ -94,31 +97,26 @@ class LabelEncodings:
         return self.encode(rows).withColumns(filled)
 
 
-def time_split(
-    examples: DataFrame, train_share: float = 0.8, iso_years: bool = False
-) -> Column:
+def time_split(examples: DataFrame, train_share: float = 0.8, iso_years: bool = False) -> Column:
     """The split name that makes exactly the earliest share of ``examples``, rounded down, train.
 
-    Only the first test example is looked up, and each row is compared with it, so the table is
-    never sorted as a whole. With ``iso_years``, days around New Year go with their week's year.
+    The table is never sorted. Counts per day tell on which day the cut falls, only that day is
+    searched for the first test example, and each row is then compared with that one.
+    With ``iso_years``, the days around New Year go with the year of their week.
     """
-    year, week, *rest = (F.col(name) for name in CALENDAR_ORDER)
-    if iso_years:
-        month = F.col("month_no")
-        year += F.when((month == 1) & (week > 51), -1).when((month == 12) & (week == 1), 1).otherwise(0)
-    order = [year.alias("year_no"), week, *rest]
-
-    def train_size(total: Column) -> Column:
-        return F.floor(total * Decimal(str(train_share)))
-
-    near_cut = with_offsets(
-        examples.select(*order), CALENDAR_ORDER, near=lambda total: [train_size(total)]
-    )
-    first_test = near_cut.where(F.col("offset") == train_size(F.col("total"))).first()
-    if first_test is None:
-        return F.lit(TRAIN)
-    cut = F.struct(*[F.lit(first_test[name]).alias(name) for name in CALENDAR_ORDER])
-    return F.when(F.struct(*order) < cut, TRAIN).otherwise(TEST)
+    year = _iso_year() if iso_years else F.col("year_no")
+    order = [year.alias("year_no"), *CALENDAR_ORDER[1:]]
+    keys = examples.select(*order)
+    days = sorted(keys.groupBy(*DAY_ORDER).count().collect())
+    remaining = int(sum(day["count"] for day in days) * Decimal(str(train_share)))
+    for day in days:
+        if remaining < day["count"]:
+            on_day = reduce(and_, [F.col(name) == day[name] for name in DAY_ORDER])
+            first_test = row_at(keys.where(on_day), CALENDAR_ORDER, remaining)
+            cut = F.struct(*[F.lit(first_test[name]).alias(name) for name in CALENDAR_ORDER])
+            return F.when(F.struct(*order) < cut, TRAIN).otherwise(TEST)
+        remaining -= day["count"]
+    return F.lit(TRAIN)
 
 
 def random_split(test_share: float = 0.2, seed: int = SEED) -> Column:
@@ -135,3 +133,12 @@ def train_and_test(examples: DataFrame, split: Column) -> tuple[DataFrame, DataF
 def month_start() -> Column:
     """The first day of an example's month."""
     return F.make_date("year_no", "month_no", F.lit(1))
+
+
+def _iso_year() -> Column:
+    year, month, week = F.col("year_no"), F.col("month_no"), F.col("week_of_year")
+    return (
+        F.when((month == 1) & (week >= 52), year - 1)
+        .when((month == 12) & (week == 1), year + 1)
+        .otherwise(year)
+    )

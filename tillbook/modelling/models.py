@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.modelling.examples import SEED, TARGET
 from tillbook.schemas import SERVED_WEIGHTS
 from tillbook.sources.tables import from_records, read_table, write_table
-from tillbook.sources.workspace import shared_dir, staged
+from tillbook.sources.workspace import checkpointed
 
 Inputs = Mapping[str, Column]
 
@@ -35,13 +35,19 @@ INTERCEPT = "intercept"
 # A weights table becomes literals in a plan, so anything larger is not taken for a model.
 MAX_TERMS = 1_000
 
-# Prices and revenues have long tails, which the default of 32 split points blurs.
-TREE_SETTINGS = {"maxBins": 128, "seed": SEED, "cacheNodeIds": False, "featureSubsetStrategy": "all"}
+TREE_SETTINGS = {
+    "seed": SEED,
+    "featureSubsetStrategy": "all",
+    # Prices and revenues have long tails, which the default of 32 split points blurs.
+    "maxBins": 64,
+    # Every task of a boosting step carries the lineage since the last checkpoint.
+    "checkpointInterval": 5,
+}
 TREE_LEARNERS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
 TREE_READERS = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel}
 
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting.
-TREE_ROWS_PER_TASK = (30_000, 2_000_000)
+TREE_ROWS_PER_TASK = (8_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -139,16 +145,15 @@ def fit_trees(
     kind: str, train: DataFrame, inputs: Inputs, target: str = TARGET, **settings: Any
 ) -> TreeModel:
     """A forest or boosted ensemble; ``settings`` are those of the ``pyspark.ml`` learner."""
-    spark = train.sparkSession
-    shared_dir(spark)
     fewest, most = TREE_ROWS_PER_TASK
-    rows = train.count()
-    tasks = max(min(spark.sparkContext.defaultParallelism, rows // fewest), math.ceil(rows / most), 1)
-    # Trees sample rows by position. A stored, sorted layout makes the same seed give the same
-    # model, also when lost partitions are read again.
+    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // fewest), math.ceil(rows / most), 1)
+    # Trees sample rows by position. With a sorted, checkpointed layout, the same seed gives the
+    # same model whatever the order of the input, and also when lost partitions are read again.
     laid_out = train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
+    vectors = checkpointed(assemble_features(laid_out, inputs, target))
     learner = TREE_LEARNERS[kind](**{**TREE_SETTINGS, **settings})
-    return TreeModel(kind, tuple(inputs), learner.fit(assemble_features(laid_out, inputs, target)))
+    return TreeModel(kind, tuple(inputs), learner.fit(vectors))
 
 
 def load_model(spark: SparkSession, path: str, kind: str, features: Sequence[str]) -> Model:

@@ -61,7 +61,9 @@ def run_sql(
 
 
 def _tidy(value: Column, kind: DataType) -> Column:
-    if not isinstance(kind, FractionalType):
-        return value
-    number = value if isinstance(kind, DecimalType) else F.when(~F.isnan(value), value.cast("double"))
-    return F.round(number, 2).cast("double")
+    if isinstance(kind, DecimalType):
+        return F.round(value, 2).cast("double")
+    if isinstance(kind, FractionalType):
+        # By way of text, a 32-bit float keeps the digits that it is shown with.
+        return F.when(~F.isnan(value), F.round(value.cast("string").cast("double"), 2))
+    return value

@@ -6,23 +6,24 @@ distinct counts shuffle by country and value, so that country is spread over all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import mean_price, revenue_sum
 from tillbook.functions.numbers import rounded_ratio
-from tillbook.operators.ordering import top_k, with_rank
+from tillbook.operators.lines import with_known_country
+from tillbook.operators.ordering import top_k
 
 
 def country_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` known countries with the most revenue."""
-    totals = _with_country(lines).groupBy("country").agg(revenue_sum(lines).alias("revenue"))
+    totals = with_known_country(lines).groupBy("country").agg(revenue_sum(lines).alias("revenue"))
     return top_k(totals, k, "revenue", ["country"])
 
 
 def country_summary(lines: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` known countries with the most revenue, with their invoiced lines and customers."""
-    totals = _with_country(lines).groupBy("country").agg(
+    totals = with_known_country(lines).groupBy("country").agg(
         revenue_sum(lines).alias("revenue"),
         F.count("invoice_no").alias("transaction_count"),
         F.countDistinct("customer_id").alias("customer_count"),
@@ -62,8 +63,5 @@ def country_ranking(lines: DataFrame) -> DataFrame:
         rounded_ratio(revenue, F.count("*")).alias("avg_order_value"),
         F.sum("quantity").alias("total_quantity"),
     )
-    return with_rank(totals, "revenue", "revenue_rank")
-
-
-def _with_country(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("country").isNotNull())
+    # The window sees one row per country, however many lines there are.
+    return totals.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("revenue"))))

@@ -14,11 +14,12 @@ from tillbook.functions.sketches import distinct_sketch
 from tillbook.operators import timeline
 from tillbook.operators.combine import stack
 from tillbook.operators.countries import country_revenue
-from tillbook.operators.ordering import best_first, index_values
+from tillbook.operators.ordering import best_first
 from tillbook.operators.products import PRODUCT, product_totals, top_products
 from tillbook.sources.workspace import staged
 
 NO_COUNTRY = "N/A"
+OPTION = "struct<filter_name: string, option_text: string, year: int>"
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
 SLICE_SKETCH_BITS = 14
@@ -66,14 +67,14 @@ def dataset_kpis(lines: DataFrame) -> DataFrame:
 
 def filter_domains(lines: DataFrame) -> DataFrame:
     """The options of the country and the year filter, each numbered from 1 in ascending order."""
-
-    def options(column: str) -> DataFrame:
-        return index_values(_with_year(lines), column, "position").select(
-            F.col(column).cast("string").alias("option_text"),
-            (F.col("position") + 1).alias("sort_position"),
-        )
-
-    return stack({"country": options("country"), "year": options("year_no")}, "filter_name")
+    pairs = _with_year(lines).select("country", "year_no").distinct()
+    choices = F.array(
+        F.struct(F.lit("country"), F.col("country"), F.lit(None)).cast(OPTION),
+        F.struct(F.lit("year"), F.col("year_no"), F.col("year_no")).cast(OPTION),
+    )
+    options = pairs.select(F.inline(choices)).dropna(subset="option_text").distinct()
+    position = F.row_number().over(Window.partitionBy("filter_name").orderBy("year", "option_text"))
+    return options.select("filter_name", "option_text", position.alias("sort_position"))
 
 
 def exploration_charts(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,49 +11,55 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import utc_date
 from tillbook.functions.money import mean_price, revenue_sum
 from tillbook.functions.numbers import exact, rounded_ratio
-from tillbook.operators.lines import sales_only
+from tillbook.operators.grouping import aggregate_with_distinct_counts
+from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
 
 # A series has one row per day, so even the busiest product's is no longer than the calendar.
 SERIES = ("stock_code", "country")
+PRODUCT_DAY = (*SERIES, "sale_date")
+
+
+def daily_units(lines: DataFrame) -> DataFrame:
+    """Units and revenue of the sales per product, country and UTC day."""
+    sales = _dated_sales(lines)
+    return sales.groupBy(*PRODUCT_DAY).agg(*_volume(sales))
 
 
 def product_daily(lines: DataFrame) -> DataFrame:
-    """Sales per product, country and UTC day, with weekdays from Sunday 1 to Saturday 7.
+    """``daily_units`` with the day's calendar, mean price, invoices, customers and description.
 
-    The description is the earliest one typed that day.
+    Weekdays run from Sunday 1 to Saturday 7. The description is the earliest one typed that day.
     """
-    sales = sales_only(lines)
+    sales = _dated_sales(lines)
     described = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
-    days = sales.groupBy(*SERIES, utc_date("invoice_date").alias("sale_date")).agg(
-        F.sum("quantity").alias("daily_qty"),
-        revenue_sum(sales).alias("daily_revenue"),
+    measures = [
+        *_volume(sales),
         mean_price(sales).alias("avg_price"),
-        F.countDistinct("invoice_no").alias("num_invoices"),
-        F.countDistinct("customer_id").alias("unique_customers"),
         F.min(described)["description"].alias("description"),
+    ]
+    distinct = {"num_invoices": "invoice_no", "unique_customers": "customer_id"}
+    return aggregate_with_distinct_counts(sales, PRODUCT_DAY, measures, distinct).select(
+        *PRODUCT_DAY,
+        *_calendar(F.dayofweek),
+        "daily_qty",
+        "daily_revenue",
+        "avg_price",
+        *distinct,
+        "description",
     )
-    keys = [*SERIES, "sale_date"]
-    return days.select(
-        *keys,
-        F.year("sale_date").alias("year_no"),
-        F.month("sale_date").alias("month_no"),
-        F.weekofyear("sale_date").alias("week_of_year"),
-        F.dayofweek("sale_date").alias("day_of_week"),
-        *days.columns[len(keys) :],
-    )
+
+
+def demand_targets(lines: DataFrame) -> DataFrame:
+    """The keys and the units sold of ``demand_features``, which are cheaper on their own."""
+    return daily_units(with_known_country(lines)).select(*_keys_and_target())
 
 
 def demand_features(lines: DataFrame) -> DataFrame:
     """The training table: sales per product, known country and day, with Monday as weekday 0."""
-    return product_daily(lines.where(F.col("country").isNotNull())).select(
-        *SERIES,
-        "year_no",
-        "month_no",
-        "week_of_year",
-        F.weekday("sale_date").alias("day_of_week"),
-        F.col("daily_qty").alias("total_quantity"),
+    return product_daily(with_known_country(lines)).select(
+        *_keys_and_target(),
         F.col("daily_revenue").alias("total_revenue"),
         F.col("avg_price").alias("avg_unit_price"),
         "num_invoices",
@@ -62,7 +69,7 @@ def demand_features(lines: DataFrame) -> DataFrame:
 
 
 def lag_features(daily: DataFrame) -> DataFrame:
-    """Add to ``product_daily`` the previous selling day's figures and a rolling mean of units.
+    """Add to ``daily_units`` the previous selling day's figures and a rolling mean of units.
 
     The lags and the change are 0 on a series' first day. The mean includes the day itself.
     """
@@ -93,3 +100,24 @@ def feature_stats(features: DataFrame, k: int = 10) -> DataFrame:
         rounded_ratio(F.sum(rolling_parts), rows * parts).alias("avg_7day_qty"),
     )
     return top_k(stats, k, "feature_rows", ["country"])
+
+
+def _dated_sales(lines: DataFrame) -> DataFrame:
+    return sales_only(lines).withColumn("sale_date", utc_date("invoice_date"))
+
+
+def _volume(sales: DataFrame) -> list[Column]:
+    return [F.sum("quantity").alias("daily_qty"), revenue_sum(sales).alias("daily_revenue")]
+
+
+def _calendar(weekday: Callable[[str], Column]) -> list[Column]:
+    return [
+        F.year("sale_date").alias("year_no"),
+        F.month("sale_date").alias("month_no"),
+        F.weekofyear("sale_date").alias("week_of_year"),
+        weekday("sale_date").alias("day_of_week"),
+    ]
+
+
+def _keys_and_target() -> list[Column | str]:
+    return [*SERIES, *_calendar(F.weekday), F.col("daily_qty").alias("total_quantity")]

@@ -16,6 +16,11 @@ def sales_only(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
 
 
+def with_known_country(lines: DataFrame) -> DataFrame:
+    """The lines that name a country."""
+    return lines.where(F.col("country").isNotNull())
+
+
 def slice_lines(lines: DataFrame, country: str | None = None, year: int | None = None) -> DataFrame:
     """The lines of one country and one UTC year. A filter that is not given lets all through.
 

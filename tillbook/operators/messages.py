@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TIME_FORMAT
 from tillbook.functions.numbers import finite_or_null
-from tillbook.functions.parsing import fields_of, parse_json, parse_utc_time
+from tillbook.functions.parsing import fields_of, json_text, once, parse_json, parse_utc_time
 from tillbook.operators.cleaning import clean_ingested
 from tillbook.operators.lines import with_calendar, with_processed_at, with_revenue
 
-# Each column of a line, with the name and the declared type of its field in a payload.
+# The field of a payload that carries each column of a line.
 PAYLOAD_FIELDS = {
-    "invoice_no": ("InvoiceNo", "string"),
-    "stock_code": ("StockCode", "string"),
-    "description": ("Description", "string"),
-    "quantity": ("Quantity", "bigint"),
-    "invoice_date": ("InvoiceDate", "string"),
-    "unit_price": ("UnitPrice", "double"),
-    "customer_id": ("CustomerID", "string"),
-    "country": ("Country", "string"),
-    "revenue": ("Revenue", "double"),
+    "invoice_no": "InvoiceNo",
+    "stock_code": "StockCode",
+    "description": "Description",
+    "quantity": "Quantity",
+    "invoice_date": "InvoiceDate",
+    "unit_price": "UnitPrice",
+    "customer_id": "CustomerID",
+    "country": "Country",
+    "revenue": "Revenue",
 }
 
-# Spark reads any JSON value into a string field. This finds the names of text fields that hold
-# something else, so that they can be blanked and read as missing. A customer may be a number.
-# It cannot match inside a JSON string, where the closing quote would follow a backslash.
-MISTYPED_TEXT_FIELD = (
-    r'"(?:(?:InvoiceNo|StockCode|Description|Country)"(?=\s*:\s*[^"n\s])'
-    r'|CustomerID"(?=\s*:\s*[\[{tf]))'
-)
+# Spark reads any JSON value into a string field. A variant remembers whether it really was text.
+PAYLOAD_SCHEMA = """struct<
+    InvoiceNo: variant, StockCode: variant, Description: variant, Quantity: bigint,
+    InvoiceDate: string, UnitPrice: double, CustomerID: string, Country: variant, Revenue: double>"""
+
+# How an object, an array or a boolean looks once it has been read as a string.
+NEITHER_NUMBER_NOR_TEXT = r"\A([\[{]|true\z|false\z)"
 
 
 def encode_messages(lines: DataFrame) -> DataFrame:
     """One message per line, keyed by product. Missing values are written as JSON null."""
-    fields = [F.col(column).alias(field) for column, (field, _) in PAYLOAD_FIELDS.items()]
+    fields = [F.col(column).alias(field) for column, field in PAYLOAD_FIELDS.items()]
     options = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
     return with_revenue(lines).select(
         F.col("stock_code").alias("message_key"),
@@ -47,7 +45,24 @@ def encode_messages(lines: DataFrame) -> DataFrame:
 
 def with_sent_fields(messages: DataFrame) -> DataFrame:
     """Add the payload's fields as they were sent, with the time as text and the sender's revenue."""
-    return messages.select("*", _payload_columns(PAYLOAD_FIELDS))
+    payload, sent = F.col("payload"), F.col("sent")
+    # A customer number keeps its digits as written, so only a suspect one is read again for its type.
+    customer = F.when(
+        sent["CustomerID"].rlike(NEITHER_NUMBER_NOR_TEXT),
+        json_text(parse_json(payload, "struct<CustomerID: variant>")["CustomerID"]),
+    ).otherwise(sent["CustomerID"])
+    return messages.withColumn("sent", once(parse_json(payload, PAYLOAD_SCHEMA))).select(
+        *messages.columns,
+        json_text(sent["InvoiceNo"]).alias("invoice_no"),
+        json_text(sent["StockCode"]).alias("stock_code"),
+        json_text(sent["Description"]).alias("description"),
+        sent["Quantity"].alias("quantity"),
+        sent["InvoiceDate"].alias("invoice_date"),
+        sent["UnitPrice"].alias("unit_price"),
+        customer.alias("customer_id"),
+        json_text(sent["Country"]).alias("country"),
+        sent["Revenue"].alias("revenue"),
+    )
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -55,8 +70,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A missing or mistyped field is null and leaves the others intact; a broken payload is all null.
     """
-    trusted = {column: field for column, field in PAYLOAD_FIELDS.items() if column != "revenue"}
-    sent = messages.select("message_id", _payload_columns(trusted))
+    sent = with_sent_fields(messages.select("message_id", "payload")).drop("payload", "revenue")
     typed = sent.withColumns(
         {
             "quantity": F.col("quantity").try_cast("int"),
@@ -85,9 +99,3 @@ def delivery_check(messages: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
-
-
-def _payload_columns(fields: Mapping[str, tuple[str, str]]) -> Column:
-    declared = ", ".join(f"{field}: {kind}" for field, kind in fields.values())
-    payload = F.regexp_replace("payload", MISTYPED_TEXT_FIELD, '""')
-    return fields_of(parse_json(payload, f"struct<{declared}>")).alias(*fields)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # The order is cut into at most this many ranges, each of which is sorted on its own.
@@ -84,10 +84,14 @@ def with_offsets(
     )
 
 
-def with_rank(rows: DataFrame, by: str, output: str) -> DataFrame:
-    """Add the rank by a number, 1 for the highest. Ties share a rank and leave gaps."""
-    ranked = with_offsets(rows.withColumn("_descending", -F.col(by)), ["_descending"])
-    return ranked.select(*rows.columns, (F.col("offset") + 1).cast("int").alias(output))
+def row_at(
+    rows: DataFrame, order_by: Sequence[str], position: int, blocks: int = BLOCKS
+) -> Row | None:
+    """The row at a position, counted from 0, among rows that all differ in ``order_by``."""
+    if position < blocks:
+        return rows.orderBy(*order_by).offset(position).first()
+    nearby = with_offsets(rows, order_by, near=lambda total: [F.lit(position)], blocks=blocks)
+    return nearby.where(F.col("offset") == position).select(*rows.columns).first()
 
 
 def index_values(rows: DataFrame, column: str, output: str) -> DataFrame:
@@ -104,16 +108,19 @@ def _with_block(
     The cuts are the rows with the lowest hashes. Unlike the bounds of ``repartitionByRange``,
     they are the same each time the plan is evaluated.
     """
-    key = F.struct(*groups, *order_by)
-    sample = rows.orderBy(F.xxhash64(*rows.columns), key).limit(blocks - 1)
-    cuts = sample.agg(F.sort_array(F.collect_list(key))).scalar()
+    keyed = rows.withColumn("_key", F.struct(*groups, *order_by))
+    # Hashing all columns keeps them all in use, so the sample shares the shuffle that made the rows.
+    hashed = keyed.select(F.xxhash64(*rows.columns).alias("_hash"), "_key")
+    sample = hashed.orderBy("_hash", "_key").limit(blocks - 1)
+    cuts = sample.agg(F.sort_array(F.collect_list("_key"))).scalar()
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", passed + step - 1) <= key, passed + step).otherwise(passed)
+        is_past = F.get("_cuts", passed + step - 1) <= F.col("_key")
+        return F.when(is_past, passed + step).otherwise(passed)
 
     steps = [2**power for power in reversed(range(blocks.bit_length()))]
     # A non-null number keeps Spark from inferring a null check and pushing it into the scan.
     number = F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
-    return rows.withColumn("_cuts", cuts).select(
+    return keyed.withColumn("_cuts", cuts).select(
         *rows.columns, F.struct(*groups, number.alias("_number")).alias("_block")
     )

@@ -76,8 +76,10 @@ def revenue_histogram(
     """Lines per equal-width bin of revenue, with outliers counted at an exact percentile."""
     tally = lines.groupBy("quantity", "unit_price").count()
     revenues = staged(tally.select(line_revenue().alias("revenue"), "count"), "revenues")
-    ends = exact_quantiles(revenues, "revenue", {"low": 0, "cap": cap_share}, weight="count")
-    return histograms(revenues, {"revenue": tuple(ends.first())}, bins, weight="count").select(
+    ends = {"low": 0, "cap": cap_share}
+    low, cap = exact_quantiles(revenues, "revenue", ends, weight="count").first()
+    capped = revenues.withColumn("revenue", F.least("revenue", F.lit(cap)))
+    return histograms(capped, {"revenue": (low, cap)}, bins, weight="count").select(
         "bin_no", "lower_edge", "upper_edge", F.col("row_count").alias("line_count")
     )
 

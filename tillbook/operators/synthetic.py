@@ -22,7 +22,9 @@ ROWS_PER_TASK = 4_000_000
 DELAY_HOURS = (0, 23)
 PRICE_JITTER = (0.95, 1.05)
 
-# A line is shuffled once for each run of this many copies, and multiplied only afterwards.
+# A few copies are made where the lines are read. For more, a line is first dealt out to the tasks
+# once for each run of copies, and multiplied only there. A run has as many copies as a long has bits.
+COPIES_IN_PLACE = 4
 COPIES_PER_RUN = 64
 
 # What stand-in lines look like. All ranges include both ends.
@@ -40,20 +42,21 @@ def scale_up(lines: DataFrame, target_rows: int, seed: int = 42) -> DataFrame:
     Copy ``i`` lies ``i`` months later. Each of its lines is delayed by some hours and has a slightly
     different price. The draws depend on a line's values, so repeated lines stay repeats.
     """
+    if target_rows < 1:
+        raise ValueError("the target must be at least one row")
     source_rows = lines.count()
-    if source_rows == 0 or target_rows < 1:
-        raise ValueError("scaling up needs at least one line and a positive target")
-    last_copy = (target_rows - 1) // source_rows
+    last_copy = (target_rows - 1) // source_rows if source_rows else 0
     run_start = F.col("run_start")
     run_end = F.least(run_start + (COPIES_PER_RUN - 1), F.lit(last_copy))
     starts = F.sequence(F.lit(0), F.lit(last_copy), F.lit(COPIES_PER_RUN))
-    copies = (
+    runs = (
         lines.withColumn("fingerprint", F.xxhash64(*lines.columns))
         .withColumn("unit_price", F.col("unit_price").cast("double"))
         .withColumn("run_start", F.explode(starts))
-        .repartition(_tasks(lines, source_rows * (last_copy + 1)))
-        .withColumn("copy_no", F.explode(F.sequence(run_start, run_end)))
     )
+    if last_copy >= COPIES_IN_PLACE:
+        runs = runs.repartition(_tasks(lines, source_rows * (last_copy + 1)))
+    copies = runs.withColumn("copy_no", F.explode(F.sequence(run_start, run_end)))
 
     delay = uniform_int(random_bits(seed, "delay", "fingerprint", "copy_no"), *DELAY_HOURS)
     factor = uniform(random_bits(seed, "price", "fingerprint", "copy_no"), *PRICE_JITTER)
@@ -68,15 +71,38 @@ def scale_up(lines: DataFrame, target_rows: int, seed: int = 42) -> DataFrame:
 
 
 def copy_totals(scaled: DataFrame) -> DataFrame:
-    """Control totals for each copy in a table made by ``scale_up``."""
-    return scaled.groupBy("copy_no").agg(
+    """Control totals for each copy in a table made by ``scale_up``.
+
+    An invoice number recurs in every copy. Noting the copies that have it as bits shuffles it once
+    per run of copies, where ``countDistinct`` would shuffle it once per copy.
+    """
+    place = F.col("copy_no") % COPIES_PER_RUN
+    sightings = (
+        scaled.where(F.col("invoice_no").isNotNull())
+        .groupBy("invoice_no", (F.col("copy_no") - place).alias("run_start"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("seen"))
+    )
+    invoices = (
+        sightings.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(COPIES_PER_RUN - 1))))
+        .groupBy((F.col("run_start") + F.col("place")).alias("copy_no"))
+        .agg(F.sum(F.getbit("seen", "place")).alias("invoice_count"))
+    )
+    totals = scaled.groupBy("copy_no").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("total_quantity"),
-        F.countDistinct("invoice_no").alias("invoice_count"),
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"),
         F.sum("revenue").alias("revenue"),
     )
+    return totals.join(invoices, "copy_no", "left").select(
+        "copy_no",
+        "line_count",
+        "total_quantity",
+        F.coalesce("invoice_count", F.lit(0)).alias("invoice_count"),
+        "first_sale",
+        "last_sale",
+        "revenue",
+    )
 
 
 def synthesize_lines(lines: DataFrame, size: int, seed: int = 42) -> DataFrame:
@@ -95,6 +121,8 @@ def synthesize_lines(lines: DataFrame, size: int, seed: int = 42) -> DataFrame:
             "countries": lambda: _Lottery(shares, "country"),
         },
     ).values()
+    if size and (products.is_empty or countries.is_empty):
+        raise ValueError("there is no priced product or no country to draw")
 
     def per_line(purpose: str) -> Column:
         return random_bits(seed, purpose, "line_no")
@@ -133,10 +161,10 @@ class _Lottery:
 
     def __init__(self, choices: DataFrame, key: str) -> None:
         holders = staged(with_offsets(choices, [key], weight="count"), key)
-        rows, self._tickets = holders.agg(F.count("*"), F.max("total")).first()
-        if rows == 0:
-            raise ValueError(f"there is no {key} to draw")
-        self._slot_width = math.ceil(self._tickets / rows)
+        rows, tickets = holders.agg(F.count("*"), F.max("total")).first()
+        self.is_empty = rows == 0
+        self._tickets = tickets or 1
+        self._slot_width = math.ceil(self._tickets / max(rows, 1))
         first, last = F.col("offset"), F.col("offset") + F.col("count") - 1
         self._slots = holders.select(
             *choices.drop("count").columns,

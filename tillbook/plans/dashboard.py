@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import dashboard, timeline
+from tillbook.operators import countries, dashboard, periods, products, timeline
 from tillbook.operators.lines import sales_only, slice_lines
 from tillbook.sources.tables import load
 
@@ -40,7 +40,7 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the sales: top countries, lines per day and revenue by hour."""
-    return dashboard.exploration_charts(sales_only(load(spark, data_dir, "invoice_lines")))
+    return dashboard.exploration_charts(_sales(spark, data_dir))
 
 
 def dashboard_refresh(
@@ -55,6 +55,46 @@ def dashboard_refresh(
     return dashboard.dashboard_panels(lines, heatmap_metric)
 
 
+def country_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The known countries with the highest sales."""
+    return countries.country_revenue(_sales(spark, data_dir), k)
+
+
+def country_summary(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The known countries with the highest sales, with their invoiced lines and customers."""
+    return countries.country_summary(_sales(spark, data_dir), k)
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The named products with the highest sales, with their units."""
+    return products.top_products(_sales(spark, data_dir), k)
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, invoices and customers per day."""
+    return periods.daily_summary(_sales(spark, data_dir))
+
+
+def daily_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines per day."""
+    return timeline.daily_line_counts(timeline.hourly_totals(_sales(spark, data_dir)))
+
+
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and units per month."""
+    return timeline.monthly_summary(timeline.hourly_totals(_sales(spark, data_dir)))
+
+
+def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by hour of day."""
+    return timeline.hourly_revenue(timeline.hourly_totals(_sales(spark, data_dir)))
+
+
+def sales_heatmap(spark: SparkSession, data_dir: str, metric: str = "quantity") -> DataFrame:
+    """The units, revenue or lines of sales for each weekday and hour that has any."""
+    return timeline.sales_heatmap(timeline.hourly_totals(_sales(spark, data_dir)), metric)
+
+
 def sales_heatmap_pivot(spark: SparkSession, data_dir: str, metric: str = "revenue") -> DataFrame:
     """Revenue, quantity or lines as a full grid of weekdays by hours."""
     hours = timeline.hourly_totals(load(spark, data_dir, "invoice_lines"))
@@ -64,3 +104,7 @@ def sales_heatmap_pivot(spark: SparkSession, data_dir: str, metric: str = "reven
 def top_products_by_slice(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The top products for every setting of the country and year filters."""
     return dashboard.top_products_by_slice(load(spark, data_dir, "invoice_lines"), k)
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_only(load(spark, data_dir, "invoice_lines"))

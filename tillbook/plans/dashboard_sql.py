@@ -3,6 +3,7 @@
 from tillbook.plans.common_sql import LINES
 
 _REVENUE = "CAST(sum(amount) AS DOUBLE)"
+_UNITS = "CAST(sum(quantity) AS BIGINT) AS total_quantity"
 _OPENING_SLICE = "chosen AS (SELECT * FROM lines WHERE country = 'Veldmark' AND year_no = 2011)"
 
 _KPIS = f"""
@@ -45,14 +46,40 @@ UNION ALL
 SELECT 'year', CAST(year_no AS VARCHAR), CAST(row_number() OVER (ORDER BY year_no) AS INT)
 FROM lines GROUP BY year_no"""
 
-EXPLORATION_CHARTS = f"""
+COUNTRY_SUMMARY = f"""
 WITH {LINES}
-(
-    SELECT 'top_countries' AS chart, country AS label, {_REVENUE} AS amount
-    FROM sales WHERE country IS NOT NULL GROUP BY country ORDER BY 3 DESC, 2 LIMIT 10
-)
-UNION ALL SELECT 'daily_lines', CAST(sale_date AS VARCHAR), count(*) FROM sales GROUP BY sale_date
-UNION ALL SELECT 'hourly_revenue', printf('%02d', hour_no), {_REVENUE} FROM sales GROUP BY hour_no"""
+SELECT country, {_REVENUE} AS revenue, count(invoice_no) AS transaction_count,
+    count(DISTINCT customer_id) AS customer_count
+FROM sales WHERE country IS NOT NULL GROUP BY country ORDER BY 2 DESC, 1 LIMIT 15"""
+
+COUNTRY_REVENUE = f"SELECT country, revenue FROM ({COUNTRY_SUMMARY}) ORDER BY 2 DESC, 1 LIMIT 10"
+
+TOP_PRODUCTS = f"""
+WITH {LINES}
+SELECT stock_code, description, {_UNITS}, {_REVENUE} AS revenue
+FROM sales WHERE description IS NOT NULL GROUP BY 1, 2 ORDER BY 4 DESC, 1, 2 LIMIT 20"""
+
+DAILY_SUMMARY = f"""
+WITH {LINES}
+SELECT sale_date, {_REVENUE} AS revenue, count(DISTINCT invoice_no) AS invoice_count,
+    count(DISTINCT customer_id) AS customer_count
+FROM sales GROUP BY sale_date"""
+
+DAILY_LINE_COUNTS = f"WITH {LINES} SELECT sale_date, count(*) AS line_count FROM sales GROUP BY 1"
+
+MONTHLY_SUMMARY = f"""
+WITH {LINES} SELECT month_str, {_REVENUE} AS revenue, {_UNITS} FROM sales GROUP BY month_str"""
+
+HOURLY_REVENUE = f"WITH {LINES} SELECT hour_no, {_REVENUE} AS revenue FROM sales GROUP BY hour_no"
+
+SALES_HEATMAP = f"""
+WITH {LINES}
+SELECT day_name, hour_no, CAST(sum(quantity) AS DOUBLE) AS amount FROM sales GROUP BY 1, 2"""
+
+EXPLORATION_CHARTS = f"""
+SELECT 'top_countries' AS chart, country AS label, revenue AS amount FROM ({COUNTRY_REVENUE})
+UNION ALL SELECT 'daily_lines', CAST(sale_date AS VARCHAR), line_count FROM ({DAILY_LINE_COUNTS})
+UNION ALL SELECT 'hourly_revenue', printf('%02d', hour_no), revenue FROM ({HOURLY_REVENUE})"""
 
 DASHBOARD_REFRESH = f"""
 WITH {LINES}, {_OPENING_SLICE}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.reports import refresh_features
 from tillbook.modelling import examples
-from tillbook.modelling.examples import KEYS, SEED, TARGET, LabelEncodings
+from tillbook.modelling.examples import KEYS, SEED, LabelEncodings
 from tillbook.operators import features
 from tillbook.sources import files
 from tillbook.sources.tables import load, write_table
@@ -16,7 +16,12 @@ from tillbook.sources.workspace import new_dir, staged
 def demand_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the training table: demand per product, country and day."""
     path = files.child(out_dir or new_dir(spark, "features"), "demand_features")
-    return write_table(_examples(spark, data_dir), path)
+    return write_table(features.demand_features(load(spark, data_dir, "invoice_lines")), path)
+
+
+def product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product, country and day, the unknown country included."""
+    return features.product_daily(load(spark, data_dir, "invoice_lines"))
 
 
 def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,20 +32,20 @@ def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_stats(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The means of the lag features in the countries that have the most feature rows."""
-    daily = features.product_daily(load(spark, data_dir, "invoice_lines"))
+    daily = features.daily_units(load(spark, data_dir, "invoice_lines"))
     return features.feature_stats(features.lag_features(daily), k)
 
 
 def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the products and countries in sort order, store the encodings, and apply them."""
-    keys = staged(_examples(spark, data_dir).select(*KEYS), "examples")
+    keys = staged(_targets(spark, data_dir).select(*KEYS), "examples")
     path = files.child(out_dir or new_dir(spark, "labels"), "encodings")
     return LabelEncodings.fit(keys, path).encode(keys)
 
 
 def time_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
     """Split the examples in calendar order, so that models are tested on later sales."""
-    targets = staged(_examples(spark, data_dir).select(*KEYS, TARGET), "examples")
+    targets = staged(_targets(spark, data_dir), "examples")
     return targets.withColumn("split_name", examples.time_split(targets, train_share))
 
 
@@ -48,9 +53,9 @@ def random_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Split the examples at random, in the same way for the same seed."""
-    targets = _examples(spark, data_dir).select(*KEYS, TARGET)
+    targets = _targets(spark, data_dir)
     return targets.withColumn("split_name", examples.random_split(test_share, seed))
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.demand_features(load(spark, data_dir, "invoice_lines"))
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.demand_targets(load(spark, data_dir, "invoice_lines"))

@@ -6,21 +6,21 @@ DEMAND_FEATURES = f"WITH {EXAMPLES} SELECT * FROM examples"
 
 ENCODED_EXAMPLES = f"WITH {EXAMPLES} SELECT * FROM encoded"
 
+PRODUCT_DAILY = f"""
+WITH {LINES}
+SELECT stock_code, country, sale_date, year_no, month_no, week_of_year,
+    CAST(dayofweek(sale_date) + 1 AS INT) AS day_of_week,
+    CAST(sum(quantity) AS BIGINT) AS daily_qty, CAST(sum(amount) AS DOUBLE) AS daily_revenue,
+    avg(unit_price) AS avg_price, count(DISTINCT invoice_no) AS num_invoices,
+    count(DISTINCT customer_id) AS unique_customers, {FIRST_DESCRIPTION} AS description
+FROM sales GROUP BY stock_code, country, sale_date, year_no, month_no, week_of_year"""
+
 FEATURE_BATCH_JOB = f"""
-WITH {LINES},
-days AS (
-    SELECT stock_code, country, sale_date, year_no, month_no, week_of_year,
-        CAST(dayofweek(sale_date) + 1 AS INT) AS day_of_week,
-        CAST(sum(quantity) AS BIGINT) AS daily_qty, CAST(sum(amount) AS DOUBLE) AS daily_revenue,
-        avg(unit_price) AS avg_price, count(DISTINCT invoice_no) AS num_invoices,
-        count(DISTINCT customer_id) AS unique_customers, {FIRST_DESCRIPTION} AS description
-    FROM sales GROUP BY stock_code, country, sale_date, year_no, month_no, week_of_year
-)
 SELECT *, lag(daily_qty, 1, 0) OVER series AS prev_day_qty,
     lag(daily_revenue, 1, 0) OVER series AS prev_day_revenue,
     coalesce(daily_qty - lag(daily_qty) OVER series, 0) AS qty_change,
     avg(daily_qty) OVER (series ROWS 6 PRECEDING) AS avg_7day_qty
-FROM days WINDOW series AS (PARTITION BY stock_code, country ORDER BY sale_date)"""
+FROM ({PRODUCT_DAILY}) WINDOW series AS (PARTITION BY stock_code, country ORDER BY sale_date)"""
 
 # 5040 is divisible by every possible number of rows in the rolling mean.
 FEATURE_STATS = f"""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.modelling.models import LinearModel
 from tillbook.operators import monitoring
+from tillbook.operators.messages import parse_messages
 from tillbook.schemas import INPUT_TABLES
 from tillbook.sources.tables import input_path, load, stream_table
 from tillbook.sources.workspace import new_dir
-from tillbook.streaming import jobs
+from tillbook.streaming import aggregates, jobs
 from tillbook.streaming.replay import replay
 
 
@@ -33,6 +34,11 @@ def stream_country_windows_approx(
     return job.run().result()
 
 
+def country_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding country windows recomputed as a batch, with the late sales that a stream drops."""
+    return aggregates.country_windows(parse_messages(load(spark, data_dir, "invoice_messages")))
+
+
 def stream_parse_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str | None = None
 ) -> DataFrame:

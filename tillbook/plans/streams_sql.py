@@ -17,6 +17,8 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, country,
 STREAM_COUNTRY_WINDOWS = f"""
 WITH {_WINDOWED} {_WINDOW_TOTALS} FROM windowed GROUP BY window_start, country"""
 
+COUNTRY_WINDOWS_BACKFILL = STREAM_COUNTRY_WINDOWS
+
 STREAM_WINDOWS_WITH_LATENESS = f"""
 WITH {_WINDOWED},
 cutoffs AS (

@@ -23,6 +23,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For long-running streams: state lives on disk, and only its changes are uploaded after a batch.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""

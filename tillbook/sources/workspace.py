@@ -42,3 +42,9 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     A staged table also has a known size, from which Spark decides whether a join may broadcast it.
     """
     return write_table(rows, new_dir(rows.sparkSession, label))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``staged``, but keeping the partitions and the order of their rows."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
