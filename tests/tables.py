@@ -200,7 +200,7 @@ SCENARIOS = [
 ]
 
 _START = "2012-03-31 18:29:00"
-# Seconds and reading: across a half hour, with restarts, a pause, gaps of exactly a minute and more.
+# Seconds and reading, with restarts, a standstill, and gaps of exactly a minute and of more.
 _COUNTER = [
     *[(0, 10.0), (5.5, 20.0), (5.5, 20.0), (10, None), (15, NAN), (30, 20.0), (59.999, 3.0)],
     *[(60, 8.0), (65.5, INF), (120, 8.0), (125, 8.0), (185.001, 30.0), (1900, 0.0), (1905, 4.0)],

@@ -20,8 +20,8 @@ def test_a_query_takes_parameters_and_is_saved_whole(spark, small_dir, tmp_path,
 
 def test_an_export_is_loaded(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Quantity,InvoiceDate,Price\n2,1/2/2011 3:04,2\n")
-    main(["load-csv", str(tmp_path / "export.csv"), "--out", str(tmp_path / "clean")], spark)
-    assert spark.read.parquet(str(tmp_path / "clean")).first().revenue == 4
+    main(["load-csv", str(tmp_path / "export.csv"), "--out", str(tmp_path)], spark)
+    assert spark.read.parquet(str(tmp_path / "clean_lines")).first().revenue == 4
 
 
 def test_loading_and_streaming_a_topic_land_the_same_number_of_lines(spark, small_dir, tmp_path):

@@ -65,14 +65,16 @@ def test_only_real_times_in_an_accepted_format_are_read(spark):
 def test_json_must_be_exactly_one_standard_value(spark):
     broken = ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": 1} {"a": 2}', '{"a": 1}, {}', "{a: 1}"]
     texts = ['{"a": 1}', '{"a": 2, "a": 1}', *broken]
-    parsed = evaluate(spark, texts, "string", lambda text: parsing.parse_json(text, "struct<a: int>"))
+    shape = "struct<a: int>"
+    parsed = evaluate(spark, texts, "string", lambda text: parsing.parse_json(text, shape))
     assert parsed == [{"a": 1}, {"a": 1}] + [None] * len(broken)
 
 
 def test_ratios_are_rounded_once_with_halves_away_from_zero(spark):
     draw = random.Random(1)
     pairs = [(Decimal("2.01"), 2), (Decimal("-2.01"), 2), (Decimal("10049999.99"), 10**7)]
-    pairs += [(Decimal(draw.randint(-(10**9), 10**9)) / 100, draw.randint(1, 8)) for _ in range(500)]
+    for _ in range(500):
+        pairs.append((Decimal(draw.randint(-(10**9), 10**9)) / 100, draw.randint(1, 8)))
 
     def by_hand(amount, count):
         cents = abs(Fraction(amount) * 100 / count)
@@ -124,6 +126,7 @@ def test_the_processing_time_can_be_fixed(seven_lines):
 
 
 def test_revenue_beyond_64_bits_of_cents_fails_instead_of_wrapping(spark):
-    lines = frame(spark, "invoice_lines", [line("1", "A", "a", 2**62, "2011-01-01", "9.99", 1, "UK")])
+    huge = line("1", "A", "a", 2**62, "2011-01-01", "9.99", 1, "UK")
+    lines = frame(spark, "invoice_lines", [huge])
     with pytest.raises(ArithmeticException):
         lines.agg(revenue_sum(lines)).collect()

@@ -15,7 +15,8 @@ from tillbook.sources.topics import FolderTopic
 
 
 def stored_tables(spark, folder) -> dict[str, list]:
-    return {path.name: sorted(rows(spark.read.parquet(str(path))), key=repr) for path in folder.iterdir()}
+    tables = {path.name: spark.read.parquet(str(path)) for path in folder.iterdir()}
+    return {name: sorted(rows(table), key=repr) for name, table in tables.items()}
 
 
 @pytest.mark.parametrize(
@@ -23,7 +24,10 @@ def stored_tables(spark, folder) -> dict[str, list]:
     [
         (reports.run_batch_reports, {"country_ranking", "daily_moving_average", "monthly_growth"}),
         (reports.refresh_summaries, {"daily", "country", "top_products", "heatmap", "monthly"}),
-        (reports.refresh_features, {"lag_features", "country_stats", "daily_trend", "monthly_trend"}),
+        (
+            reports.refresh_features,
+            {"lag_features", "country_stats", "daily_trend", "monthly_trend"},
+        ),
     ],
     ids=["reports", "summaries", "features"],
 )
@@ -39,7 +43,8 @@ def test_a_rerun_leaves_the_same_tables(spark, seven_lines, tmp_path, job, names
 def test_the_batch_job_reports_its_work(seven_lines, tmp_path):
     run = reports.run_batch_reports(seven_lines, str(tmp_path))
     assert run.rows_read == 7 and run.seconds > 0
-    assert run.rows_written == {"country_ranking": 4, "daily_moving_average": 4, "monthly_growth": 3}
+    written = {"country_ranking": 4, "daily_moving_average": 4, "monthly_growth": 3}
+    assert run.rows_written == written
 
 
 def test_the_feature_job_stores_the_country_and_daily_reports(spark, small_dir, tmp_path):

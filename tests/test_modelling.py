@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -25,8 +24,8 @@ from tillbook.sources.tables import load
 COLUMNS = list(FEATURES.values())
 
 # Small ensembles, for the tests of what the jobs do with their models.
-SMALL_FOREST = replace(training.RANDOM_FOREST, settings={"numTrees": 10, "maxDepth": 8})
-SMALL_BOOSTING = replace(training.GRADIENT_BOOSTING, settings={"maxIter": 6, "maxDepth": 6})
+SMALL_FOREST = training.RANDOM_FOREST.variant(numTrees=10)
+SMALL_BOOSTING = training.GRADIENT_BOOSTING.variant(maxIter=6)
 SMALL_CANDIDATES = (training.LINEAR_REGRESSION, SMALL_FOREST, SMALL_BOOSTING)
 
 
@@ -68,7 +67,8 @@ def test_the_linear_model_is_the_least_squares_fit(spark, small_dir, halves):
     weights = terms.coefficient[list(FEATURES)].to_numpy()
     exact = least_squares(train, test)
     assert len(terms) == 11
-    assert test[COLUMNS].to_numpy() @ weights + terms.coefficient.intercept == pytest.approx(exact, abs=1e-5)
+    predicted = test[COLUMNS].to_numpy() @ weights + terms.coefficient.intercept
+    assert predicted == pytest.approx(exact, abs=1e-5)
     assert set(terms.train_size) == {len(train)}
     assert list(terms.test_rmse) == pytest.approx([scores(test[TARGET], exact)[0]] * 11)
 
@@ -79,14 +79,15 @@ def test_constant_and_collinear_features_still_give_a_least_squares_fit(spark):
     data = data.assign(b=data.a, y=3 * data.a - data.c + draw.normal(size=300))
     table, names = spark.createDataFrame(data), ["year", "a", "b", "c"]
     inputs = {name: F.col(name) for name in names}
-    predicted = models.fit_linear(table, inputs, "y").predict(table, inputs, "fit").toPandas().fit
+    model = models.fit_linear(models.assemble_features(table, inputs, "y"))
+    predicted = model.predict(table, inputs, "fit").toPandas().fit
     assert predicted.to_numpy() == pytest.approx(least_squares(data, data, names, "y"), abs=1e-5)
 
 
 def test_null_features_are_dropped_or_filled(spark):
     table = spark.createDataFrame([(1, 5), (None, 6)], f"x int, {TARGET} int")
     for fill, expected in [(None, [[1.0]]), (0.0, [[1.0], [0.0]])]:
-        assembled = models.assemble_features(table, {"X": F.col("x")}, fill=fill).collect()
+        assembled = models.assemble_features(table, {"X": F.col("x")}, fill=fill).rows.collect()
         assert [list(row.features) for row in assembled] == expected
 
 
@@ -107,9 +108,8 @@ def test_a_reloaded_bundle_scores_later_sales_with_unseen_labels(spark, small_di
 
 
 def test_each_quarter_is_scored_by_a_fit_on_earlier_ones(spark, small_dir, examples):
-    quarter = pd.Series(
-        [date(year, (month - 1) // 3 * 3 + 1, 1) for year, month in zip(examples.year_no, examples.month_no)]
-    )
+    first_months = (examples.month_no - 1) // 3 * 3 + 1
+    quarter = pd.Series([date(*start, 1) for start in zip(examples.year_no, first_months)])
     found = sorted(rows(plans.retrain_backtest(spark, small_dir)))
     assert [row[0] for row in found] == sorted(set(quarter))[1:]
     for start, *figures, passed in found:
@@ -151,7 +151,7 @@ def test_the_forest_halves_the_error_of_the_mean(spark, small_dir, halves, basel
     assert (found.prediction - found[TARGET]).abs().mean() < baseline_mae / 2
 
 
-def test_boosting_halves_the_error_and_exports_importances(spark, small_dir, baseline_mae, tmp_path):
+def test_boosting_halves_the_error_of_the_mean(spark, small_dir, baseline_mae, tmp_path):
     found = plans.boosted_feature_importance(spark, small_dir, str(tmp_path)).toPandas()
     assert set(found.feature_name) == set(FEATURES)
     assert found.importance.min() >= 0 and found.importance.sum() == pytest.approx(1)
@@ -207,6 +207,17 @@ def test_a_sound_model_is_bundled(spark, small_dir, examples, tmp_path):
     assert [bundle.name] == list(found.model_name[found.is_best])
 
 
+def test_a_new_release_leaves_the_loaded_one_usable(spark, seven_lines, tmp_path):
+    targets = demand_targets(seven_lines)
+    encodings = training.fit_encodings(targets)
+    loaded = []
+    for name, level in {"old": 1.0, "new": 2.0}.items():
+        ModelBundle(name, models.LinearModel(level, {}), encodings).save(spark, str(tmp_path))
+        loaded.append(ModelBundle.load(spark, str(tmp_path)))
+    answers = {bundle.name: bundle.score(targets).first().predicted_quantity for bundle in loaded}
+    assert answers == {"old": 1.0, "new": 2.0}
+
+
 def test_a_model_that_falls_with_revenue_is_not_bundled(spark, tmp_path):
     # Revenue is 100 minus the units sold.
     sales = [
@@ -222,7 +233,7 @@ def test_a_model_that_falls_with_revenue_is_not_bundled(spark, tmp_path):
 def test_tree_models_are_repeatable_and_score_requests(spark):
     train = spark.range(200).select((F.col("id") % 12).alias("m"), (F.col("id") % 24).alias(TARGET))
     forests = [
-        models.fit_trees(models.FOREST, layout, {"Month": F.col("m")}, numTrees=3, maxDepth=3)
+        SMALL_FOREST.fit(models.assemble_features(layout, {"Month": F.col("m")}).laid_out())
         for layout in (train, train.repartition(3))
     ]
     requests = frame(spark, "score_requests", REQUESTS)

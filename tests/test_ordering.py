@@ -18,7 +18,8 @@ from tillbook.operators.ordering import BLOCKS, index_values, row_at, with_offse
 @pytest.mark.parametrize("blocks", [1, 2, 7, 64, BLOCKS])
 def test_offsets_do_not_depend_on_the_number_of_blocks(spark, blocks):
     draw = random.Random(blocks)
-    data = [(draw.choice(["a", "a", "b", None]), draw.randint(-40, 40), n % 5 + 1) for n in range(300)]
+    teams = ["a", "a", "b", None]
+    data = [(draw.choice(teams), draw.randint(-40, 40), n % 5 + 1) for n in range(300)]
     expected = [
         (
             *row,
@@ -71,8 +72,8 @@ def test_a_range_of_one_value_is_widened(spark):
     ("limits", "uses_sets", "spreads"),
     [
         ({}, True, False),
-        ({"small_group_rows": 200}, True, True),
-        ({"small_group_rows": 200, "max_busy_groups": 0}, False, True),
+        ({"max_set_size": 80}, True, True),
+        ({"max_set_size": 80, "max_busy_groups": 0}, False, True),
     ],
     ids=["no busy group", "one busy group", "too many busy groups"],
 )
@@ -82,7 +83,9 @@ def test_distinct_counts_are_exact_on_every_path(spark, limits, uses_sets, sprea
     for key, value in data:
         members[key].append(value)
     table = spark.createDataFrame(data, "key int, value int")
-    result = aggregate_with_distinct_counts(table, ["key"], [F.count("*")], {"n": "value"}, **limits)
+    measures, distinct = [F.count("*")], {"values": "value"}
+    result = aggregate_with_distinct_counts(table, ["key"], measures, distinct, **limits)
     plan = plan_text(result)
     assert ("collect_set" in plan, "count(distinct" in plan) == (uses_sets, spreads)
-    assert_rows(result, [(key, len(seen), len(set(seen) - {None})) for key, seen in members.items()])
+    expected = [(key, len(seen), len(set(seen) - {None})) for key, seen in members.items()]
+    assert_rows(result, expected)

@@ -66,13 +66,21 @@ def test_rankings_within_groups_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("score_request_bodies", 0), ("score_scenarios", 0), ("product_daily", 1), ("mean_latency", 2)],
+    [("heuristic_demand", 0), ("score_scenarios", 0), ("product_daily", 1), ("mean_latency", 2)],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, shuffles)
 
 
+def test_only_a_table_with_few_splits_is_shuffled_for_row_by_row_work(spark, small_dir, tmp_path):
+    for name in ("score_requests", "served_weights"):
+        write_table(load(spark, small_dir, name).repartition(3), str(tmp_path / f"{name}.parquet"))
+    score = all_plans()["score_request_bodies"]
+    assert steps(plan_text(score(spark, small_dir)), "Exchange") == 1
+    assert steps(plan_text(score(spark, str(tmp_path))), "Exchange") == 0
+
+
 def test_filters_do_not_repeat_the_parsing(spark, small_dir):
     cleaned = [
         sales_from_messages(load(spark, small_dir, "invoice_messages")),

@@ -19,7 +19,7 @@ from tillbook.sources.versions import SnapshotTable
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
-def test_appending_matches_columns_by_name_and_leaves_old_files(seven_lines, tmp_path, table_format):
+def test_appending_matches_columns_and_leaves_old_files(seven_lines, tmp_path, table_format):
     tables.write_table(seven_lines, str(tmp_path), table_format=table_format)
     before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("part-*")}
     reordered = seven_lines.select(*reversed(seven_lines.columns), F.lit(1).alias("extra"))
@@ -62,7 +62,7 @@ def test_an_export_from_another_system_is_loaded(spark, tmp_path, header):
 
 def test_an_export_without_customers_keeps_its_lines(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Quantity,InvoiceDate,Price\n1,1/2/2011 3:04,2\n")
-    assert load_csv_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "out")).rows_after == 1
+    assert load_csv_export(spark, str(tmp_path / "export.csv"), str(tmp_path)).rows_after == 1
 
 
 def test_messages_are_plain_json_with_explicit_nulls(seven_lines):
@@ -118,8 +118,9 @@ def test_an_interrupted_overwrite_leaves_the_last_version(spark, tmp_path):
     with pytest.raises(LookupError):
         table.read()
     table.overwrite(spark.range(3))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "interrupted").isNull())
     with pytest.raises(Exception, match="interrupted"):
-        table.overwrite(spark.range(9).where(F.assert_true(F.col("id") < 8, "interrupted").isNull()))
+        table.overwrite(failing)
     assert table.read().count() == 3
     table.overwrite(spark.range(5))
     assert_rows(table.history().select("version_no", "row_count"), [(0, 3), (1, 5)])

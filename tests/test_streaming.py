@@ -30,7 +30,8 @@ class Feed:
         self.out = str(folder / "out")
 
     def deliver(self, *payloads):
-        batch = [(self._sent + at, 0, utc("2012-01-01"), "A", text) for at, text in enumerate(payloads)]
+        numbered = enumerate(payloads, start=self._sent)
+        batch = [(message_id, 0, utc("2012-01-01"), "A", text) for message_id, text in numbered]
         pq.write_table(arrow_table("invoice_messages", batch), self._folder / "_partial")
         (self._folder / "_partial").rename(self._folder / f"{self._sent}.parquet")
         self._sent += len(payloads)
@@ -113,7 +114,8 @@ def test_a_restart_lands_each_message_once(feed):
     assert job.run().result().count() == 2
     assert job.run().result().count() == 2
     feed.deliver(payload("2009-01-01 00:00:00"))
-    assert_rows(job.run().result().select("message_id", "year_no"), [(0, 2011), (1, 2011), (3, 2009)])
+    landed = job.run().result().select("message_id", "year_no")
+    assert_rows(landed, [(0, 2011), (1, 2011), (3, 2009)])
 
 
 def test_a_restart_answers_each_request_once(spark, tmp_path):
@@ -169,7 +171,8 @@ def test_a_failure_is_passed_on_and_leaves_no_query_running(spark, feed):
 
 
 def test_approximate_windows_have_exact_totals_and_close_customer_counts(spark, medium_dir):
-    exact = {row[:3]: row[3:] for row in rows(run_sql(medium_dir, streams_sql.STREAM_COUNTRY_WINDOWS))}
+    windows = run_sql(medium_dir, streams_sql.STREAM_COUNTRY_WINDOWS)
+    exact = {row[:3]: row[3:] for row in rows(windows)}
     found = rows(streams.stream_country_windows_approx(spark, medium_dir))
     assert len(found) == len(exact)
     for row in found:

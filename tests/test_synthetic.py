@@ -39,7 +39,7 @@ def test_the_seed_alone_decides_the_table(seven_lines, make):
 
 
 def test_copy_totals_are_those_of_the_written_table(spark, awkward_dir, tmp_path):
-    totals = storage.scale_up_history(spark, awkward_dir, str(tmp_path), target_rows=70 * len(LINES))
+    totals = storage.scale_up_history(spark, awkward_dir, str(tmp_path), 70 * len(LINES))
     sql = f"""
         SELECT copy_no, count(*), sum(quantity)::BIGINT, count(DISTINCT invoice_no),
             min(invoice_date), max(invoice_date), sum(revenue)
@@ -82,4 +82,5 @@ def test_products_are_drawn_evenly_and_countries_by_weight(seven_lines):
     made = rows(synthetic.synthesize_lines(seven_lines, 70_000).select("stock_code", "country"))
     products, countries = (Counter(column) for column in zip(*made))
     assert products == pytest.approx(dict.fromkeys("ABCDE", 14_000), rel=0.05)
-    assert countries == pytest.approx({"UK": 40_000, "FR": 10_000, "DE": 10_000, "ES": 10_000}, rel=0.1)
+    by_weight = {"UK": 40_000, "FR": 10_000, "DE": 10_000, "ES": 10_000}
+    assert countries == pytest.approx(by_weight, rel=0.1)

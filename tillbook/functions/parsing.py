@@ -74,7 +74,8 @@ def json_text(variant: Column) -> Column:
 
 def json_number(variant: Column) -> Column:
     """The value of a JSON number as a double, and null for any other kind of value."""
-    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
+    convertible = F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
+    return F.when(~convertible, variant.try_cast("double"))
 
 
 def once(parsed: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def distinct_sketch(value: Column, bits: int) -> Column:
-    """The aggregate of a mergeable HyperLogLog sketch with ``2**bits`` registers; nulls are ignored.
+    """The aggregate of a mergeable HyperLogLog sketch of non-null values, in 2**bits registers.
 
     The sketch is fed hashes, because it would skip empty text and takes only a few types.
     """

@@ -33,15 +33,15 @@ class CsvLoad:
 def load_csv_export(
     spark: SparkSession,
     csv_path: str,
-    table_path: str,
+    out_dir: str,
     encoding: str = "UTF-8",
     table_format: str = PARQUET,
 ) -> CsvLoad:
-    """Overwrite a table with the clean lines of a CSV export. The files are parsed once."""
+    """Overwrite ``clean_lines`` with the usable lines of a CSV export, parsing the files once."""
     before, after = Observation(), Observation()
     raw = read_raw_csv(spark, csv_path, encoding).observe(before, F.count("*").alias("rows"))
     clean = clean_raw(raw).observe(after, F.count("*").alias("rows"))
-    table = write_table(clean, table_path, table_format=table_format)
+    table = write_table(clean, files.child(out_dir, "clean_lines"), table_format=table_format)
     load = CsvLoad(table, before.get.get("rows", 0), after.get.get("rows", 0))
     log.info("cleaning kept %d of %d lines", load.rows_after, load.rows_before)
     return load

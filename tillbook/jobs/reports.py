@@ -42,9 +42,8 @@ def run_batch_reports(lines: DataFrame, out_dir: str, table_format: str = PARQUE
         "monthly_growth": periods.monthly_growth(lines),
     }
     tables = write_tables(reports, out_dir, table_format)
-    counts = run_together(
-        lines.sparkSession, {name: table.count for name, table in {"lines": lines, **tables}.items()}
-    )
+    counters = {name: table.count for name, table in {"lines": lines, **tables}.items()}
+    counts = run_together(lines.sparkSession, counters)
     run = BatchRun(tables, counts.pop("lines"), counts, time.monotonic() - started)
     log.info("read %d lines and wrote %s in %.1f s", run.rows_read, run.rows_written, run.seconds)
     return run
@@ -79,7 +78,7 @@ def refresh_summaries(
 def refresh_features(
     lines: DataFrame, out_dir: str, table_format: str = PARQUET
 ) -> dict[str, DataFrame]:
-    """Write the daily product features with their lags, and the country, daily and monthly tables."""
+    """Write the daily product features with lags, and the country, daily and monthly tables."""
     sales = sales_only(lines)
     tables = {
         "lag_features": features.lag_features(features.product_daily(lines)),

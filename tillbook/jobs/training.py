@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
@@ -18,19 +18,22 @@ from tillbook.modelling.evaluation import best_model, regression_metrics
 from tillbook.modelling.examples import (
     KEYS,
     TARGET,
+    TEST,
+    TRAIN,
     LabelEncodings,
     feature_inputs,
     random_split,
     time_split,
-    train_and_test,
 )
 from tillbook.modelling.models import (
     BOOSTED,
     FOREST,
     LINEAR,
     TREE_SETTINGS,
+    FeatureMatrix,
     Model,
     TreeModel,
+    assemble_features,
     fit_linear,
     fit_trees,
 )
@@ -70,57 +73,62 @@ class Candidate:
     @property
     def parameters(self) -> dict[str, Any]:
         """Everything that the fit depends on apart from the data."""
-        return {"kind": self.kind, **({} if self.kind == LINEAR else TREE_SETTINGS), **self.settings}
+        defaults = {} if self.kind == LINEAR else TREE_SETTINGS
+        return {"kind": self.kind, **defaults, **self.settings}
 
-    def fit(self, train: DataFrame) -> Model:
-        """Fit the model on all ten features."""
+    def fit(self, matrix: FeatureMatrix) -> Model:
+        """Fit the model on a matrix of examples."""
         if self.kind == LINEAR:
-            return fit_linear(train, feature_inputs(train))
-        return fit_trees(self.kind, train, feature_inputs(train), **self.settings)
+            return fit_linear(matrix)
+        return fit_trees(self.kind, matrix, **self.settings)
 
+    def variant(self, name: str | None = None, **settings: Any) -> Candidate:
+        """The same kind of model under another name or with other settings."""
+        return replace(self, name=name or self.name, settings={**self.settings, **settings})
 
-_BOOSTING = {"maxIter": 200, "maxDepth": 6, "stepSize": 0.1}
 
 LINEAR_REGRESSION = Candidate("Linear Regression", "lr_prediction", LINEAR)
-RANDOM_FOREST = Candidate("Random Forest", "rf_prediction", FOREST, {"numTrees": 100, "maxDepth": 8})
-GRADIENT_BOOSTING = Candidate("Gradient Boosting", "gbt_prediction", BOOSTED, _BOOSTING)
-SUBSAMPLED_BOOSTING = Candidate(
-    "Gradient Boosting", "gbt_prediction", BOOSTED, {**_BOOSTING, "subsamplingRate": 0.8}
+RANDOM_FOREST = Candidate(
+    "Random Forest", "rf_prediction", FOREST, {"numTrees": 100, "maxDepth": 8}
 )
+GRADIENT_BOOSTING = Candidate(
+    "Gradient Boosting", "gbt_prediction", BOOSTED, {"maxIter": 200, "maxDepth": 6, "stepSize": 0.1}
+)
+SUBSAMPLED_BOOSTING = GRADIENT_BOOSTING.variant(subsamplingRate=0.8)
 
 COMPARISON = (LINEAR_REGRESSION, RANDOM_FOREST, SUBSAMPLED_BOOSTING)
 PUBLICATION = (LINEAR_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)
 
 # The release forest is deeper, but not unlimited: its size would then grow with the data.
 RELEASE = (
-    Candidate("LinearRegression", "lr_prediction", LINEAR),
-    Candidate("RandomForest", "rf_prediction", FOREST, {"numTrees": 100, "maxDepth": 10}),
-    Candidate(
-        "GradientBoosting", "gbt_prediction", BOOSTED, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}
-    ),
+    LINEAR_REGRESSION.variant("LinearRegression"),
+    RANDOM_FOREST.variant("RandomForest", maxDepth=10),
+    GRADIENT_BOOSTING.variant("GradientBoosting", maxIter=100, maxDepth=3),
 )
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples on both sides of a split, and the encodings that were used."""
+    """Encoded examples on both sides of a split, with their numbers and the encodings."""
 
     train: DataFrame
     test: DataFrame
+    train_size: int
+    test_size: int
     encodings: LabelEncodings
 
     @classmethod
     def of(cls, examples: DataFrame, split: Column | None = None) -> TrainingSet:
         """Encode stored examples and split them, by default 80 to 20 in calendar order."""
-        spark = examples.sparkSession
-        encodings, split_name = run_together(
-            spark,
-            {
-                "encodings": lambda: LabelEncodings.fit(examples, new_dir(spark, "encodings")),
-                "split": lambda: time_split(examples) if split is None else split,
-            },
-        ).values()
-        return cls(*train_and_test(encodings.encode(examples), split_name), encodings)
+
+        def divide() -> tuple[Column, Row]:
+            side = time_split(examples) if split is None else split
+            return side, examples.agg(F.count_if(side == TRAIN), F.count_if(side == TEST)).first()
+
+        steps = {"encodings": partial(fit_encodings, examples), "split": divide}
+        encodings, (side, sizes) = run_together(examples.sparkSession, steps).values()
+        encoded = encodings.encode(examples)
+        return cls(encoded.where(side == TRAIN), encoded.where(side == TEST), *sizes, encodings)
 
 
 @dataclass(frozen=True)
@@ -132,8 +140,11 @@ class Contest:
 
     @classmethod
     def fit(cls, candidates: Sequence[Candidate], train: DataFrame) -> Contest:
-        """Fit all candidates side by side."""
-        fits = {candidate.name: partial(candidate.fit, train) for candidate in candidates}
+        """Fit all candidates side by side, on all ten features."""
+        matrix = assemble_features(train, feature_inputs(train))
+        if any(candidate.kind != LINEAR for candidate in candidates):
+            matrix = matrix.laid_out()
+        fits = {candidate.name: partial(candidate.fit, matrix) for candidate in candidates}
         return cls(candidates, run_together(train.sparkSession, fits))
 
     @property
@@ -160,9 +171,9 @@ def stage_examples(lines: DataFrame) -> DataFrame:
     return staged(demand_features(lines).drop("description"), "examples")
 
 
-def encode_examples(examples: DataFrame) -> DataFrame:
-    """Stored examples with the indexes of their own products and countries."""
-    return LabelEncodings.fit(examples, new_dir(examples.sparkSession, "encodings")).encode(examples)
+def fit_encodings(examples: DataFrame) -> LabelEncodings:
+    """The encodings of the examples' products and countries, kept in the shared folder."""
+    return LabelEncodings.fit(examples, new_dir(examples.sparkSession, "encodings"))
 
 
 def compare_models(
@@ -228,11 +239,10 @@ def _record_runs(
     contest: Contest, data: TrainingSet, metrics: DataFrame, best: str, out_dir: str
 ) -> DataFrame:
     """Append each candidate's parameters and scores to the table of runs, and return the scores."""
-    spark = metrics.sparkSession
-    sizes = run_together(spark, {"train_size": data.train.count, "test_size": data.test.count})
     runs = metrics.select(
         "model_name",
-        *[F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()],
+        F.lit(data.train_size).cast("bigint").alias("train_size"),
+        F.lit(data.test_size).cast("bigint").alias("test_size"),
         "rmse",
         "mae",
         "r2",

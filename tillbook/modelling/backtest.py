@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.modelling.evaluation import ValidationGate, error_measures
 from tillbook.modelling.examples import TARGET, feature_inputs, month_start
-from tillbook.modelling.models import fit_linear
+from tillbook.modelling.models import assemble_features, fit_linear
+from tillbook.operators.combine import stack_aggregates
 from tillbook.operators.features import SERIES
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS
 from tillbook.sources.tables import from_records
@@ -34,6 +35,7 @@ def retrain_backtest(examples: DataFrame, gate: ValidationGate = ValidationGate(
         "quarter_start date, train_size bigint, intercept double, weights array<double>",
     )
     terms = [feature * F.col("weights")[at] for at, feature in enumerate(features)]
+    # There is one row of coefficients per calendar quarter.
     scores = (
         dated.join(F.broadcast(fits), "quarter_start")
         .withColumn("predicted", sum(terms, F.col("intercept")))
@@ -69,21 +71,17 @@ def lag_forecast(daily: DataFrame, first_test_day: date) -> DataFrame:
     train, inputs = examples.where(~is_test), {name: F.col(name) for name in known}
 
     train_size = train.count()
-    linear = fit_linear(train, inputs, "daily_qty").formula(inputs) if train_size else F.lit(None)
-    scores = [
-        F.struct(
-            F.lit(name).alias("model_name"),
-            F.lit(train_size).cast("bigint").alias("train_size"),
-            F.count("*").alias("test_size"),
-            *error_measures(forecast.cast("double"), F.col("daily_qty")),
-        )
-        for name, forecast in {"linear": linear, "previous_day": F.col("previous_quantity")}.items()
-    ]
-    return (
-        examples.where(is_test)
-        .agg(F.array(*scores).alias("scores"))
-        .select(F.inline("scores"))
-        .select("model_name", "train_size", "test_size", "rmse", "mae", "r2")
+    forecasts = {"linear": F.lit(None).cast("double"), "previous_day": F.col("previous_quantity")}
+    if train_size:
+        model = fit_linear(assemble_features(train, inputs, "daily_qty"))
+        forecasts["linear"] = model.formula(inputs)
+    sizes = [F.lit(train_size).cast("bigint").alias("train_size"), F.count("*").alias("test_size")]
+    scores = {
+        name: [*sizes, *error_measures(forecast.cast("double"), F.col("daily_qty"))]
+        for name, forecast in forecasts.items()
+    }
+    return stack_aggregates(examples.where(is_test), scores, "model_name").select(
+        "model_name", "train_size", "test_size", "rmse", "mae", "r2"
     )
 
 
@@ -125,7 +123,8 @@ def _solve(mean_products: np.ndarray, origin: np.ndarray) -> tuple[float, list[f
     varying = np.flatnonzero(variances > NOISE * np.diag(squares)[:-1])
     scale = np.sqrt(variances[varying])
     correlation = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+    standardized = np.linalg.lstsq(correlation, covariance[varying, -1] / scale, rcond=NOISE)[0]
     weights = np.zeros(len(variances))
-    weights[varying] = np.linalg.lstsq(correlation, covariance[varying, -1] / scale, NOISE)[0] / scale
+    weights[varying] = standardized / scale
     centre = means + origin
     return float(centre[-1] - centre[:-1] @ weights), weights.tolist()

@@ -1,8 +1,8 @@
 """How good predictions are: error measures, model choice, and where the errors lie.
 
 These take a table with the units really sold and one column of predictions per model. ``models``
-maps each model's name to its column, in the order that settles ties. So that the models are compared
-on the same rows, only rows in which all predictions are finite count.
+maps each model's name to its column, in the order that settles ties. So that the models are
+compared on the same rows, only rows in which all predictions are finite count.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.draws import random_bits
 from tillbook.functions.numbers import is_finite, rounded_ratio
 from tillbook.modelling.examples import KEYS, SEED, TARGET
+from tillbook.operators.combine import stack_aggregates
 from tillbook.operators.distributions import histograms
 from tillbook.operators.ordering import top_k
 
@@ -66,11 +67,8 @@ def regression_metrics(
     predictions: DataFrame, models: Models = MODELS, target: str = TARGET
 ) -> DataFrame:
     """One row of ``error_measures`` per model, all from a single pass."""
-    rows = [
-        F.struct(F.lit(name).alias("model_name"), *error_measures(F.col(column), F.col(target)))
-        for name, column in models.items()
-    ]
-    return _comparable(predictions, models).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    errors = {name: error_measures(F.col(column), F.col(target)) for name, column in models.items()}
+    return stack_aggregates(_comparable(predictions, models), errors, "model_name")
 
 
 def best_model(metrics: DataFrame, models: Models = MODELS) -> DataFrame:
@@ -87,7 +85,9 @@ def model_selection_gate(
     return gate.apply(best.select("model_name", "r2", "rmse"))
 
 
-def residual_histogram(predictions: DataFrame, models: Models = MODELS, bins: int = 50) -> DataFrame:
+def residual_histogram(
+    predictions: DataFrame, models: Models = MODELS, bins: int = 50
+) -> DataFrame:
     """Each model's residuals in equal bins over its own range, with their mean and spread."""
     columns = list(models.values())
     residuals = _comparable(predictions, models).select(
@@ -176,7 +176,7 @@ def _by_name(models: Models) -> Column:
 def _with_best_model(predictions: DataFrame, models: Models) -> DataFrame:
     """The comparable rows with the best ``model_name`` and what that model ``predicted``."""
     best = best_model(regression_metrics(predictions, models), models).select("model_name")
-    choices = [F.when(F.col("model_name") == name, F.col(column)) for name, column in models.items()]
+    choices = [F.when(F.col("model_name") == name, F.col(models[name])) for name in models]
     return (
         _comparable(predictions, models)
         .withColumn("model_name", best.scalar())

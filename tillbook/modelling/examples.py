@@ -125,11 +125,6 @@ def random_split(test_share: float = 0.2, seed: int = SEED) -> Column:
     return F.when(chance < test_share, TEST).otherwise(TRAIN)
 
 
-def train_and_test(examples: DataFrame, split: Column) -> tuple[DataFrame, DataFrame]:
-    """The two sides of a split."""
-    return examples.where(split == TRAIN), examples.where(split == TEST)
-
-
 def month_start() -> Column:
     """The first day of an example's month."""
     return F.make_date("year_no", "month_no", F.lit(1))

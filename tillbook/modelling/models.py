@@ -117,43 +117,56 @@ class TreeModel:
 Model = LinearModel | TreeModel
 
 
+@dataclass(frozen=True)
+class FeatureMatrix:
+    """Examples as a ``features`` vector and a ``label``, with the names of the vector's slots."""
+
+    rows: DataFrame
+    names: tuple[str, ...]
+
+    def laid_out(self) -> FeatureMatrix:
+        """The matrix checkpointed in an order that follows from its content.
+
+        Trees sample rows by position. With this layout, the same seed gives the same model whatever
+        the order of the input, and also when lost partitions are read again.
+        """
+        fewest, most = TREE_ROWS_PER_TASK
+        size, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // fewest), math.ceil(size / most), 1)
+        content = F.xxhash64("features", "label")
+        in_order = self.rows.repartition(tasks, content).sortWithinPartitions(content)
+        return FeatureMatrix(checkpointed(in_order), self.names)
+
+
 def assemble_features(
     examples: DataFrame, inputs: Inputs, target: str = TARGET, fill: float | None = None
-) -> DataFrame:
-    """Examples as a ``features`` vector and a ``label``.
+) -> FeatureMatrix:
+    """The matrix to learn from. Null features become ``fill``, or else their rows are left out.
 
-    Null features become ``fill``, or else their rows are left out. The vector has no metadata, so
-    trees treat the label indexes as plain numbers and not as categories.
+    The vector has no metadata, so trees treat label indexes as plain numbers and not as categories.
     """
     numbers = examples.select(
         *[value.cast("double").alias(name) for name, value in inputs.items()],
         F.col(target).cast("double").alias("label"),
     )
     filled = numbers if fill is None else numbers.fillna(fill, subset=list(inputs))
-    return filled.dropna().select(array_to_vector(F.array(*inputs)).alias("features"), "label")
+    vector = array_to_vector(F.array(*inputs)).alias("features")
+    return FeatureMatrix(filled.dropna().select(vector, "label"), tuple(inputs))
 
 
-def fit_linear(train: DataFrame, inputs: Inputs, target: str = TARGET) -> LinearModel:
-    """Ordinary least squares with an intercept, from one pass over the examples."""
-    # The tolerance only matters for collinear features, when Spark iterates on the normal equations.
+def fit_linear(matrix: FeatureMatrix) -> LinearModel:
+    """Ordinary least squares with an intercept, by the normal equations."""
+    # The tolerance only matters for collinear features, for which Spark solves them iteratively.
     learner = LinearRegression(solver="normal", regParam=0.0, tol=1e-15, maxIter=1_000)
-    fitted = learner.fit(assemble_features(train, inputs, target))
-    return LinearModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
-
-
-def fit_trees(
-    kind: str, train: DataFrame, inputs: Inputs, target: str = TARGET, **settings: Any
-) -> TreeModel:
-    """A forest or boosted ensemble; ``settings`` are those of the ``pyspark.ml`` learner."""
-    fewest, most = TREE_ROWS_PER_TASK
-    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // fewest), math.ceil(rows / most), 1)
-    # Trees sample rows by position. With a sorted, checkpointed layout, the same seed gives the
-    # same model whatever the order of the input, and also when lost partitions are read again.
-    laid_out = train.repartition(tasks, *train.columns).sortWithinPartitions(*train.columns)
-    vectors = checkpointed(assemble_features(laid_out, inputs, target))
+    fitted = learner.fit(matrix.rows)
+    weights = dict(zip(matrix.names, fitted.coefficients.toArray().tolist()))
+    return LinearModel(fitted.intercept, weights)
+
+
+def fit_trees(kind: str, matrix: FeatureMatrix, **settings: Any) -> TreeModel:
+    """A forest or boosted ensemble on a laid-out matrix, with the settings of ``pyspark.ml``."""
     learner = TREE_LEARNERS[kind](**{**TREE_SETTINGS, **settings})
-    return TreeModel(kind, tuple(inputs), learner.fit(vectors))
+    return TreeModel(kind, matrix.names, learner.fit(matrix.rows))
 
 
 def load_model(spark: SparkSession, path: str, kind: str, features: Sequence[str]) -> Model:

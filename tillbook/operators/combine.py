@@ -1,16 +1,16 @@
-"""Putting tables on top of each other."""
+"""Putting tables and aggregates on top of each other."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
-    """All rows of all batches, repeats included, matched by column name. Missing columns are null."""
+    """All rows of all batches, repeats included, matched by name. Missing columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
@@ -19,3 +19,14 @@ def stack(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     return union_batches(
         *[rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items()]
     )
+
+
+def stack_aggregates(
+    rows: DataFrame, parts: Mapping[str, Sequence[Column]], name_column: str
+) -> DataFrame:
+    """One row for each named list of aggregates over the whole table.
+
+    They are all computed in a single pass, and an empty table still gives every row.
+    """
+    named = [F.struct(F.lit(name).alias(name_column), *aggs) for name, aggs in parts.items()]
+    return rows.agg(F.array(*named).alias("parts")).select(F.inline("parts"))

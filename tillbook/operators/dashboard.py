@@ -167,9 +167,10 @@ def _series(
     second_amount: str | None = None,
 ) -> DataFrame:
     """A table in the one shape that all charts take: up to two labels and two amounts."""
+    second = F.col(second_amount) if second_amount else F.lit(None)
     return rows.select(
         label.cast("string").alias("label"),
         F.lit(sub_label).cast("string").alias("sub_label"),
         F.col(amount).cast("double").alias("amount"),
-        (F.col(second_amount) if second_amount else F.lit(None)).cast("double").alias("second_amount"),
+        second.cast("double").alias("second_amount"),
     )

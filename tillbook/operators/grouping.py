@@ -7,10 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group with more rows than this never has its values gathered into a set.
-SMALL_GROUP_ROWS = 200_000
+# A group with more distinct values than this never has them gathered into a set.
+MAX_SET_SIZE = 200_000
 
-# A group at that limit puts 40 rows into the sample on average, and 10 mark a group as busy.
+# A group at that limit puts 40 values into the sample on average, and 10 mark a group as busy.
 # The chance of missing it is 4 in a billion, and falls steeply for larger groups.
 SAMPLED_AT_LIMIT = 40
 SAMPLED_IF_BUSY = 10
@@ -24,7 +24,7 @@ def aggregate_with_distinct_counts(
     keys: Sequence[str],
     measures: Sequence[Column],
     distinct: Mapping[str, str],
-    small_group_rows: int = SMALL_GROUP_ROWS,
+    max_set_size: int = MAX_SET_SIZE,
     max_busy_groups: int = MAX_BUSY_GROUPS,
 ) -> DataFrame:
     """Per group, the ``measures`` and the exact number of distinct non-null values of some columns.
@@ -44,9 +44,8 @@ def aggregate_with_distinct_counts(
     def set_size(column: str) -> Column:
         return F.size(F.collect_set(column))
 
-    sample = hashed.sample(min(SAMPLED_AT_LIMIT / small_group_rows, 1.0), seed=0)
-    busy = sample.groupBy("_group").count().where(F.col("count") >= SAMPLED_IF_BUSY)
-    found = busy.select("_group").limit(max_busy_groups + 1).toArrow()
+    busy = _busy_groups(hashed, list(distinct.values()), max_set_size)
+    found = busy.limit(max_busy_groups + 1).toArrow()
     if found.num_rows == 0:
         return aggregate(hashed, set_size)
     if found.num_rows > max_busy_groups:
@@ -54,3 +53,11 @@ def aggregate_with_distinct_counts(
     busy_groups = F.broadcast(rows.sparkSession.createDataFrame(found))
     small = aggregate(hashed.join(busy_groups, "_group", "anti"), set_size)
     return small.unionByName(aggregate(hashed.join(busy_groups, "_group", "semi"), F.countDistinct))
+
+
+def _busy_groups(hashed: DataFrame, columns: Sequence[str], max_set_size: int) -> DataFrame:
+    """The groups that may have more distinct values than a set should hold, going by a sample."""
+    one_in = max(max_set_size // SAMPLED_AT_LIMIT, 1)
+    sample = hashed.where(F.xxhash64(*columns) % one_in == 0).select("_group", *columns).distinct()
+    counts = sample.groupBy("_group").count()
+    return counts.where(F.col("count") >= SAMPLED_IF_BUSY).select("_group")

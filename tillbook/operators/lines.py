@@ -38,7 +38,7 @@ def slice_lines(lines: DataFrame, country: str | None = None, year: int | None =
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:
-    """Set ``revenue`` to quantity times unit price, replacing any figure that came with the line."""
+    """Set ``revenue`` to quantity times unit price, replacing any figure that was sent."""
     return lines.withColumn("revenue", line_revenue())
 
 

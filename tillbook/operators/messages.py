@@ -27,7 +27,8 @@ PAYLOAD_FIELDS = {
 # Spark reads any JSON value into a string field. A variant remembers whether it really was text.
 PAYLOAD_SCHEMA = """struct<
     InvoiceNo: variant, StockCode: variant, Description: variant, Quantity: bigint,
-    InvoiceDate: string, UnitPrice: double, CustomerID: string, Country: variant, Revenue: double>"""
+    InvoiceDate: string, UnitPrice: double, CustomerID: string, Country: variant, Revenue: double
+>"""
 
 # How an object, an array or a boolean looks once it has been read as a string.
 NEITHER_NUMBER_NOR_TEXT = r"\A([\[{]|true\z|false\z)"
@@ -44,9 +45,9 @@ def encode_messages(lines: DataFrame) -> DataFrame:
 
 
 def with_sent_fields(messages: DataFrame) -> DataFrame:
-    """Add the payload's fields as they were sent, with the time as text and the sender's revenue."""
+    """Add the payload's fields as sent, with the time as text and the sender's own revenue."""
     payload, sent = F.col("payload"), F.col("sent")
-    # A customer number keeps its digits as written, so only a suspect one is read again for its type.
+    # A customer number must keep its digits as written. Only a suspect one is read as a variant.
     customer = F.when(
         sent["CustomerID"].rlike(NEITHER_NUMBER_NOR_TEXT),
         json_text(parse_json(payload, "struct<CustomerID: variant>")["CustomerID"]),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import MICROS_PER_SECOND, instant, plus_seconds, seconds_between
 from tillbook.functions.numbers import finite_or_null, is_finite
+from tillbook.operators.combine import stack_aggregates
 from tillbook.operators.distributions import exact_quantiles
 
 SERIES = ("metric_name", "instance_name")
@@ -94,19 +95,15 @@ def metric_series(
 def latency_buckets(requests: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) -> DataFrame:
     """The cumulative histogram of answered requests by response time, closed by ``+Inf``."""
     limits = {str(float(bound)): bound for bound in bounds} | {"+Inf": float("inf")}
-    buckets = [
-        F.struct(
-            F.lit(label).alias("upper_bound"),
+    buckets = {
+        label: [
             F.count_if(F.col("latency_seconds") <= limit).alias("cumulative_count"),
-        )
+            F.count("*").alias("total_count"),
+            F.coalesce(F.sum("latency_seconds"), F.lit(0.0)).alias("total_seconds"),
+        ]
         for label, limit in limits.items()
-    ]
-    totals = requests.where(is_finite("latency_seconds")).agg(
-        F.array(*buckets).alias("buckets"),
-        F.count("*").alias("total_count"),
-        F.coalesce(F.sum("latency_seconds"), F.lit(0.0)).alias("total_seconds"),
-    )
-    return totals.select(F.inline("buckets"), "total_count", "total_seconds")
+    }
+    return stack_aggregates(requests.where(is_finite("latency_seconds")), buckets, "upper_bound")
 
 
 def latency_summary(requests: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _with_block(
     they are the same each time the plan is evaluated.
     """
     keyed = rows.withColumn("_key", F.struct(*groups, *order_by))
-    # Hashing all columns keeps them all in use, so the sample shares the shuffle that made the rows.
+    # With all columns in use, the sample can share the shuffle that made the rows.
     hashed = keyed.select(F.xxhash64(*rows.columns).alias("_hash"), "_key")
     sample = hashed.orderBy("_hash", "_key").limit(blocks - 1)
     cuts = sample.agg(F.sort_array(F.collect_list("_key"))).scalar()

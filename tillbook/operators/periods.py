@@ -14,7 +14,7 @@ from tillbook.functions.calendar import month_label, utc_date, utc_month
 from tillbook.functions.money import price_sum, revenue_sum
 from tillbook.functions.numbers import exact, rounded_percent, rounded_ratio
 from tillbook.operators.lines import with_season
-from tillbook.operators.timeline import trailing_week
+from tillbook.operators.timeline import rounded_moving_average
 
 
 def daily_summary(lines: DataFrame) -> DataFrame:
@@ -26,13 +26,11 @@ def daily_summary(lines: DataFrame) -> DataFrame:
 
 def daily_moving_average(days: DataFrame) -> DataFrame:
     """The rounded revenue and the invoices of a ``daily_summary``, with their seven-day means."""
-    week = trailing_week()
-
-    def moving_average(name: str) -> Column:
-        return rounded_ratio(F.sum(exact(name)).over(week), F.count("*").over(week))
-
     return days.select("sale_date", _rounded_revenue(), "invoice_count").withColumns(
-        {"ma7_revenue": moving_average("revenue"), "ma7_invoices": moving_average("invoice_count")}
+        {
+            "ma7_revenue": rounded_moving_average("revenue"),
+            "ma7_invoices": rounded_moving_average("invoice_count"),
+        }
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import line_revenue
 from tillbook.functions.numbers import rounded_percent
 from tillbook.functions.parsing import fields_of
+from tillbook.operators.combine import stack_aggregates
 from tillbook.operators.distributions import exact_quantiles, histograms
 from tillbook.sources.workspace import staged
 
@@ -26,23 +27,13 @@ def null_profile(table: DataFrame) -> DataFrame:
     Empty text counts as missing, since a CSV file does not tell it from null.
     """
 
-    def missing(position: int, kind: str) -> Column:
-        value = table[position]
-        return value.isNull() | (value == "") if kind == "string" else value.isNull()
+    def measures(value: Column, kind: str) -> list[Column]:
+        missing = F.count_if(value.isNull() | (value == "") if kind == "string" else value.isNull())
+        share = rounded_percent(missing, F.count("*"))
+        return [missing.alias("null_count"), share.alias("null_pct")]
 
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(missing(position, kind)).alias("null_count"),
-        )
-        for position, (name, kind) in enumerate(table.dtypes)
-    ]
-    return (
-        table.agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
-        .select("rows", F.inline("counts"))
-        .where(F.col("null_count") > 0)
-        .select("column_name", "null_count", rounded_percent("null_count", "rows").alias("null_pct"))
-    )
+    columns = {name: measures(table[at], kind) for at, (name, kind) in enumerate(table.dtypes)}
+    return stack_aggregates(table, columns, "column_name").where(F.col("null_count") > 0)
 
 
 def numeric_summary(table: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -51,7 +42,7 @@ def numeric_summary(table: DataFrame, values: Mapping[str, Column]) -> DataFrame
     stacked = numbers.unpivot([], list(values), "column_name", "value")
     quartiles = exact_quantiles(stacked, "value", QUARTILES, ["column_name"])
     return (
-        _one_row_each(numbers, {name: _moments(name) for name in values})
+        stack_aggregates(numbers, {name: _moments(name) for name in values}, "column_name")
         .join(quartiles, "column_name", "left")
         .select(*_summary_columns(*QUARTILES))
     )
@@ -65,7 +56,8 @@ def approx_numeric_summary(table: DataFrame, values: Mapping[str, Column]) -> Da
         sketch = F.percentile_approx(name, list(shares.values()), PERCENTILE_ACCURACY)
         return [*_moments(name), sketch.alias("percentiles")]
 
-    summary = _one_row_each(_as_doubles(table, values), {name: measures(name) for name in values})
+    numbers = _as_doubles(table, values)
+    summary = stack_aggregates(numbers, {name: measures(name) for name in values}, "column_name")
     percentiles = [F.col("percentiles")[at].alias(name) for at, name in enumerate(shares)]
     return summary.select(*_summary_columns(*percentiles))
 
@@ -99,12 +91,6 @@ def _moments(name: str) -> list[Column]:
     ]
 
 
-def _one_row_each(numbers: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:
-    """Aggregate globally and then split into rows, so that an empty table still gives them all."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *aggs) for name, aggs in measures.items()]
-    return numbers.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def _summary_columns(*percentiles: Column | str) -> list[Column | str]:
     leading = ["column_name", "value_count", "mean_value", "std_value", "min_value"]
     return [*leading, *percentiles, "max_value"]

@@ -47,7 +47,7 @@ def quality_report(
 ) -> DataFrame:
     """One row per gate with whether it passed, and the share of gates passed, from a single pass.
 
-    Freshness is judged at ``as_of``, by default now. A missing or mistyped column fails the gates
+    Freshness is taken at ``as_of``, by default now. A missing or mistyped column fails the gates
     that need it instead of raising.
     """
     types = {field.name: field.dataType for field in lines.schema}

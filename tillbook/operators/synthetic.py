@@ -23,7 +23,7 @@ DELAY_HOURS = (0, 23)
 PRICE_JITTER = (0.95, 1.05)
 
 # A few copies are made where the lines are read. For more, a line is first dealt out to the tasks
-# once for each run of copies, and multiplied only there. A run has as many copies as a long has bits.
+# once for each run of copies, and multiplied only there. A run has one copy per bit of a long.
 COPIES_IN_PLACE = 4
 COPIES_PER_RUN = 64
 
@@ -39,8 +39,8 @@ PRICE_SPREAD = (0.9, 1.1)
 def scale_up(lines: DataFrame, target_rows: int, seed: int = 42) -> DataFrame:
     """The fewest full copies of ``lines`` that reach the target, numbered by ``copy_no``.
 
-    Copy ``i`` lies ``i`` months later. Each of its lines is delayed by some hours and has a slightly
-    different price. The draws depend on a line's values, so repeated lines stay repeats.
+    Copy ``i`` lies ``i`` months later. Each of its lines is delayed by some hours and has a
+    slightly different price. The draws depend on a line's values, so repeated lines stay repeats.
     """
     if target_rows < 1:
         raise ValueError("the target must be at least one row")
@@ -130,12 +130,15 @@ def synthesize_lines(lines: DataFrame, size: int, seed: int = 42) -> DataFrame:
     def per_invoice(purpose: str) -> Column:
         return random_bits(seed, purpose, "invoice")
 
-    numbered = spark.range(0, size, numPartitions=_tasks(lines, size)).select(
-        F.col("id").alias("line_no"), (F.floor(F.col("id") / LINES_PER_INVOICE) + 1).alias("invoice")
+    numbered = (
+        spark.range(0, size, numPartitions=_tasks(lines, size))
+        .toDF("line_no")
+        .withColumn("invoice", F.floor(F.col("line_no") / LINES_PER_INVOICE) + 1)
     )
     drawn = countries.draw(products.draw(numbered, per_line("product")), per_invoice("country"))
     day = uniform_int(per_invoice("day"), 0, (LAST_DAY - FIRST_DAY).days)
-    seconds = day * calendar.SECONDS_PER_DAY + uniform_int(per_invoice("time"), *TRADING_MINUTES) * 60
+    minute = uniform_int(per_invoice("time"), *TRADING_MINUTES)
+    seconds = day * calendar.SECONDS_PER_DAY + minute * 60
     price = F.col("base_price") * uniform(per_line("price"), *PRICE_SPREAD)
     return with_revenue(
         drawn.select(

@@ -29,6 +29,12 @@ def trailing_week(*series: str) -> WindowSpec:
     return in_order.rowsBetween(1 - MOVING_AVERAGE_DAYS, Window.currentRow)
 
 
+def rounded_moving_average(amount: str) -> Column:
+    """The exact mean of a daily amount over the trailing week, rounded to 2 places."""
+    week = trailing_week()
+    return rounded_ratio(F.sum(exact(amount)).over(week), F.count("*").over(week))
+
+
 def hourly_totals(lines: DataFrame) -> DataFrame:
     """Per UTC day and hour: exact revenue, units, lines, and lines that have an invoice number."""
     hour = F.floor(F.unix_seconds("invoice_date") / calendar.SECONDS_PER_HOUR)
@@ -62,13 +68,11 @@ def daily_trend(hours: DataFrame) -> DataFrame:
 
 
 def latest_daily_trend(trend: DataFrame, days: int = 15) -> DataFrame:
-    """The latest rows of a ``daily_trend``, rounded. Their figures still look back over all days."""
-    week = trailing_week()
-    moving_average = rounded_ratio(F.sum(exact("daily_revenue")).over(week), F.count("*").over(week))
+    """The latest rows of a ``daily_trend``, rounded. Their figures look back over all days."""
     rounded = trend.select(
         "sale_date",
         F.round("daily_revenue", 2).alias("revenue"),
-        moving_average.alias("moving_avg_7day"),
+        rounded_moving_average("daily_revenue").alias("moving_avg_7day"),
         F.round("cumulative_revenue", 2).alias("cumulative_total"),
     )
     return rounded.orderBy(F.desc("sale_date")).limit(days)

@@ -25,7 +25,8 @@ def slice_kpis(
     year: int | None = OPENING_YEAR,
 ) -> DataFrame:
     """The exact headline figures for one setting of the country and year filters."""
-    return dashboard.dataset_kpis(slice_lines(load(spark, data_dir, "invoice_lines"), country, year))
+    lines = slice_lines(load(spark, data_dir, "invoice_lines"), country, year)
+    return dashboard.dataset_kpis(lines)
 
 
 def approx_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

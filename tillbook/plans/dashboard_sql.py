@@ -95,7 +95,8 @@ UNION ALL (
     FROM chosen WHERE description IS NOT NULL
     GROUP BY stock_code, description ORDER BY 4 DESC, 2, 3 LIMIT 10
 )
-UNION ALL SELECT 'monthly', month_str, NULL, {_REVENUE}, sum(quantity) FROM chosen GROUP BY month_str
+UNION ALL
+SELECT 'monthly', month_str, NULL, {_REVENUE}, sum(quantity) FROM chosen GROUP BY month_str
 UNION ALL
 SELECT 'heatmap', day_name, printf('%02d', hour_no), count(invoice_no), NULL
 FROM chosen GROUP BY day_name, hour_no"""

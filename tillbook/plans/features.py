@@ -9,19 +9,19 @@ from tillbook.modelling import examples
 from tillbook.modelling.examples import KEYS, SEED, LabelEncodings
 from tillbook.operators import features
 from tillbook.sources import files
-from tillbook.sources.tables import load, write_table
+from tillbook.sources.tables import load, load_spread, write_table
 from tillbook.sources.workspace import new_dir, staged
 
 
 def demand_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the training table: demand per product, country and day."""
     path = files.child(out_dir or new_dir(spark, "features"), "demand_features")
-    return write_table(features.demand_features(load(spark, data_dir, "invoice_lines")), path)
+    return write_table(features.demand_features(_by_product(spark, data_dir)), path)
 
 
 def product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product, country and day, the unknown country included."""
-    return features.product_daily(load(spark, data_dir, "invoice_lines"))
+    return features.product_daily(_by_product(spark, data_dir))
 
 
 def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_stats(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The means of the lag features in the countries that have the most feature rows."""
-    daily = features.daily_units(load(spark, data_dir, "invoice_lines"))
+    daily = features.daily_units(_by_product(spark, data_dir))
     return features.feature_stats(features.lag_features(daily), k)
 
 
@@ -57,5 +57,9 @@ def random_split(
     return targets.withColumn("split_name", examples.random_split(test_share, seed))
 
 
+def _by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "invoice_lines", "stock_code")
+
+
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.demand_targets(load(spark, data_dir, "invoice_lines"))

@@ -11,7 +11,7 @@ from tillbook.operators.lines import with_calendar, with_double_money, with_reve
 from tillbook.operators.periods import monthly_control_totals
 from tillbook.sources import files
 from tillbook.sources.csv import EXPORT_HEADERS, write_csv
-from tillbook.sources.tables import append_table, input_path, load, write_table
+from tillbook.sources.tables import append_table, input_path, load, load_spread, write_table
 from tillbook.sources.topics import FolderTopic, Topic
 from tillbook.sources.workspace import new_dir
 
@@ -20,14 +20,18 @@ def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Lay the raw export out as CSV files, load them, and store the usable lines with revenue."""
     out_dir = out_dir or new_dir(spark, "csv-load")
     export = files.child(out_dir, "export")
-    write_csv(load(spark, data_dir, "raw_invoice_lines").toDF(*EXPORT_HEADERS), export)
-    return load_csv_export(spark, export, files.child(out_dir, "clean_lines")).table
+    raw = load_spread(spark, data_dir, "raw_invoice_lines", "invoice")
+    write_csv(raw.toDF(*EXPORT_HEADERS), export)
+    return load_csv_export(spark, export, out_dir).table
 
 
-def calendar_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def calendar_csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export all lines with revenue and calendar columns as CSV, and return them as read back."""
-    lines = with_double_money(with_revenue(load(spark, data_dir, "invoice_lines")))
-    return write_csv(with_calendar(lines), files.child(out_dir or new_dir(spark, "csv"), "lines"))
+    lines = load_spread(spark, data_dir, "invoice_lines", "invoice_no")
+    path = files.child(out_dir or new_dir(spark, "csv"), "lines")
+    return write_csv(with_calendar(with_double_money(with_revenue(lines))), path)
 
 
 def append_cleaned_export(
@@ -46,7 +50,8 @@ def publish_invoice_messages(
 ) -> DataFrame:
     """Publish the history as JSON messages keyed by product, and return them as delivered."""
     topic = topic or FolderTopic(new_dir(spark, "topic"))
-    topic.publish(messages.encode_messages(load(spark, data_dir, "invoice_lines")))
+    lines = load_spread(spark, data_dir, "invoice_lines", "invoice_no")
+    topic.publish(messages.encode_messages(lines))
     delivered = messages.with_sent_fields(topic.read(spark).select("message_key", "payload"))
     return delivered.withColumn("customer_id", F.col("customer_id").try_cast("bigint"))
 

@@ -36,10 +36,12 @@ DELIVERED_FIELDS = f"""
 WITH {LINES}
 SELECT stock_code AS message_key, invoice_no, stock_code, description, quantity,
     strftime(invoice_date, '%Y-%m-%d %H:%M:%S') AS invoice_date,
-    CAST(unit_price AS DOUBLE) AS unit_price, customer_id, country, CAST(amount AS DOUBLE) AS revenue
+    CAST(unit_price AS DOUBLE) AS unit_price, customer_id, country,
+    CAST(amount AS DOUBLE) AS revenue
 FROM lines"""
 
 # The line table that the topic fills, without the processing time.
 LANDED_LINES = f"""
 WITH {MESSAGES}
-SELECT * EXCLUDE (arrived_at) REPLACE (CAST(quantity AS BIGINT) AS quantity), {CALENDAR} FROM kept"""
+SELECT * EXCLUDE (arrived_at) REPLACE (CAST(quantity AS BIGINT) AS quantity), {CALENDAR}
+FROM kept"""

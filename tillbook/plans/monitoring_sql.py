@@ -66,14 +66,17 @@ SELECT endpoint, count(*) AS request_count,
     quantile_cont(ms, 0.95) AS p95_ms, quantile_cont(ms, 0.99) AS p99_ms,
     count(*) / nullif((epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6, 0)
         AS requests_per_second
-FROM (SELECT *, IF(isfinite(latency_seconds), latency_seconds * 1000, NULL) AS ms FROM score_requests)
+FROM (
+    SELECT *, IF(isfinite(latency_seconds), latency_seconds * 1000, NULL) AS ms FROM score_requests
+)
 GROUP BY endpoint"""
 
 EXPORT_BUSINESS_GAUGES = f"""
 WITH {PREDICTIONS},
 gauges AS (
     SELECT count(*) AS records_total, CAST(sum(quantity * unit_price) AS DOUBLE) AS revenue_total,
-        count(DISTINCT customer_id) AS customers_total, count(DISTINCT stock_code) AS products_total,
+        count(DISTINCT customer_id) AS customers_total,
+        count(DISTINCT stock_code) AS products_total,
         count(DISTINCT country) AS countries_total,
         (SELECT rmse FROM best) AS model_rmse, (SELECT r2 FROM best) AS model_r2
     FROM invoice_lines

@@ -12,7 +12,7 @@ from tillbook.operators.lines import sales_only
 from tillbook.operators.quality import QualityRules
 from tillbook.sources.tables import input_path, load, read_table
 
-# The end of the sales history. Pass ``None`` instead to judge freshness at the present time.
+# The end of the sales history. Pass ``None`` instead to check freshness at the present time.
 HISTORY_END = "2012-01-01 00:00:00"
 
 
@@ -22,7 +22,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact counts, moments and quartiles of the readable quantities and prices in the raw export."""
+    """Exact counts, moments and quartiles of the raw export's readable quantities and prices."""
     values = {name: parse_number(F.col(name)) for name in ("quantity", "price")}
     return profiling.numeric_summary(load(spark, data_dir, "raw_invoice_lines"), values)
 
@@ -34,7 +34,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, price and revenue over the whole history, with approximate percentiles."""
-    values = {name: F.col(name) for name in ("quantity", "unit_price")} | {"revenue": line_revenue()}
+    values = {
+        "quantity": F.col("quantity"),
+        "unit_price": F.col("unit_price"),
+        "revenue": line_revenue(),
+    }
     return profiling.approx_numeric_summary(load(spark, data_dir, "invoice_lines"), values)
 
 
@@ -54,6 +58,6 @@ def quality_report(
     as_of: str | None = HISTORY_END,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
-    """The five quality gates on the stored lines, judged on the schema that the files really have."""
+    """The five quality gates on the stored lines, with the schema that the files really have."""
     lines = read_table(spark, input_path(data_dir, "invoice_lines"))
     return quality.quality_report(lines, as_of, rules)

@@ -42,7 +42,8 @@ def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_sold_in_month(spark: SparkSession, data_dir: str, month: int = 12) -> DataFrame:
     """Which products were sold in a month of any year, and how much of each?"""
-    return products.products_sold_in_month(sales_only(load(spark, data_dir, "invoice_lines")), month)
+    sales = sales_only(load(spark, data_dir, "invoice_lines"))
+    return products.products_sold_in_month(sales, month)
 
 
 def adhoc_sql_question(

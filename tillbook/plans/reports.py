@@ -1,5 +1,8 @@
-"""Business reports. "Sales" are the lines with a positive quantity and price; the other reports
-count every line, so that returns reduce their totals."""
+"""Business reports.
+
+"Sales" are the lines with a positive quantity and price. The other reports count every line, so
+that returns reduce their totals.
+"""
 
 from __future__ import annotations
 
@@ -119,7 +122,8 @@ def summary_tables_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the dashboard's five summaries of sales; gives them stacked."""
-    tables = reports.refresh_summaries(_lines(spark, data_dir), out_dir or new_dir(spark, "summary"))
+    out_dir = out_dir or new_dir(spark, "summaries")
+    tables = reports.refresh_summaries(_lines(spark, data_dir), out_dir)
     daily = tables["daily"].withColumnRenamed("invoice_count", "transaction_count")
     parts = {
         "daily": _labelled(daily, "sale_date"),

@@ -148,7 +148,8 @@ UNION ALL BY NAME
 SELECT 'daily' AS report_name, CAST(sale_date AS VARCHAR) AS label, * EXCLUDE (sale_date)
 FROM ({DAILY_MOVING_AVERAGE})
 UNION ALL BY NAME
-SELECT 'monthly' AS report_name, month_str AS label, * EXCLUDE (month_str) FROM ({MONTHLY_GROWTH})"""
+SELECT 'monthly' AS report_name, month_str AS label, * EXCLUDE (month_str)
+FROM ({MONTHLY_GROWTH})"""
 
 SUMMARY_TABLES_REFRESH = f"""
 WITH {LINES}
@@ -157,7 +158,8 @@ SELECT 'daily' AS summary_name, CAST(sale_date AS VARCHAR) AS label, NULL AS sub
     count(DISTINCT customer_id) AS customer_count
 FROM sales GROUP BY sale_date
 UNION ALL (
-    SELECT 'country', country, NULL, {_REVENUE}, NULL, count(invoice_no), count(DISTINCT customer_id)
+    SELECT 'country', country, NULL, {_REVENUE}, NULL, count(invoice_no),
+        count(DISTINCT customer_id)
     FROM sales WHERE country IS NOT NULL GROUP BY country ORDER BY 4 DESC, 2 LIMIT 15
 ) UNION ALL (
     SELECT 'top_products', stock_code, description, {_REVENUE}, {_UNITS}, NULL, NULL

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.training import encode_examples, stage_examples
+from tillbook.jobs.training import fit_encodings, stage_examples
 from tillbook.modelling import scoring
 from tillbook.modelling.models import LinearModel
-from tillbook.sources.tables import load
+from tillbook.sources.tables import load, load_spread
 
 
 def score_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged single and batch prediction requests."""
-    requests = load(spark, data_dir, "score_requests")
+    requests = load_spread(spark, data_dir, "score_requests", "request_id")
     return scoring.score_request_bodies(requests, _served_model(spark, data_dir))
 
 
@@ -29,8 +29,9 @@ def heuristic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on all examples that the model never predicts below zero and rises with revenue."""
-    examples = encode_examples(stage_examples(load(spark, data_dir, "invoice_lines")))
-    return scoring.sanity_checks(examples, _served_model(spark, data_dir))
+    examples = stage_examples(load_spread(spark, data_dir, "invoice_lines", "stock_code"))
+    encoded = fit_encodings(examples).encode(examples)
+    return scoring.sanity_checks(encoded, _served_model(spark, data_dir))
 
 
 def _served_model(spark: SparkSession, data_dir: str) -> LinearModel:

@@ -54,8 +54,8 @@ HEURISTIC_DEMAND = f"""
 WITH {_SCENARIOS}
 SELECT scenario_id, price, invoices,
     CAST(greatest(1, trunc(15 / greatest(price, 0.5) * invoices * CAST(
-        CASE season_tag WHEN 'Peak Season' THEN 1.3 WHEN 'Slow Season' THEN 0.85 ELSE 1 END AS DOUBLE
-    ))) AS BIGINT) AS predicted_quantity,
+        CASE season_tag WHEN 'Peak Season' THEN 1.3 WHEN 'Slow Season' THEN 0.85 ELSE 1 END
+    AS DOUBLE))) AS BIGINT) AS predicted_quantity,
     season_tag
 FROM scenarios"""
 

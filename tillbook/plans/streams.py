@@ -35,7 +35,7 @@ def stream_country_windows_approx(
 
 
 def country_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding country windows recomputed as a batch, with the late sales that a stream drops."""
+    """The country windows recomputed as a batch, with the late sales that a stream drops."""
     return aggregates.country_windows(parse_messages(load(spark, data_dir, "invoice_messages")))
 
 
@@ -76,7 +76,7 @@ def stream_windows_with_lateness(
 def stream_ingest_invoice_lines(
     spark: SparkSession, data_dir: str, period: str = "quarter"
 ) -> DataFrame:
-    """Replay the messages into the line table, cleaned and enriched, exactly once across restarts."""
+    """Replay the messages into the line table, cleaned, and exactly once across restarts."""
     return _replayed(spark, data_dir, jobs.ingest_lines, period)
 
 

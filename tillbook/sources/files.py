@@ -25,7 +25,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside ``path``."""
     store, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in store.listStatus(location) if entry.isDirectory()]
+    entries = store.listStatus(location)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -16,6 +16,9 @@ from tillbook.sources import files
 
 PARQUET = "parquet"
 
+# A scan with no more splits than this leaves most cores idle.
+FEW_SPLITS = 2
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named input table, as one file or a folder of files."""
@@ -27,6 +30,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Like ``load``, for work that costs much per row, such as parsing or formatting text.
+
+    A table so small that one or two tasks would do all of it is dealt out to every core by ``key``.
+    Any larger table already has enough splits and is not shuffled.
+    """
+    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= FEW_SPLITS else table
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = PARQUET
 ) -> DataFrame:
@@ -85,7 +98,7 @@ def write_tables(
 
 
 def append_table(batch: DataFrame, path: str, table_format: str = PARQUET) -> DataFrame:
-    """Add a batch to an unpartitioned table as new files, matched to its columns by name and type."""
+    """Add a batch to an unpartitioned table as new files, matching columns by name and type."""
     stored = read_table(batch.sparkSession, path, table_format=table_format).schema
     matched = batch.select(*[F.col(field.name).cast(field.dataType) for field in stored])
     return write_table(matched, path, mode="append", table_format=table_format)

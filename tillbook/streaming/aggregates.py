@@ -96,7 +96,7 @@ def running_totals(
         .groupBy(*keys)
         .agg(
             *[F.sum(name).alias(name) for name in sums],
-            *[F.count_if(F.col("counted") == column).alias(name) for name, column in distinct.items()],
+            *[F.count_if(F.col("counted") == distinct[name]).alias(name) for name in distinct],
         )
     )
 

@@ -79,7 +79,8 @@ class UpsertSink:
     dated_by: str
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        return writer.foreachBatch(partial(self.apply, stage=files.child(checkpoint, "stage"))).start()
+        stage = files.child(checkpoint, "stage")
+        return writer.foreachBatch(partial(self.apply, stage=stage)).start()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The current rows, of which there are none before the first batch."""
