@@ -191,7 +191,7 @@ def test_the_published_bundle_repeats_the_best_predictions(spark, small_dir, hal
     assert {bundle.name} == set(published.best_model) == {min(errors, key=errors.get)}
     assert (bundle.model.features, bundle.target) == (tuple(FEATURES), TARGET)
 
-    raw = spark.createDataFrame(test.drop(columns=["stock_code_idx", "country_idx", "description"]))
+    raw = spark.createDataFrame(test.drop(columns=["stock_code_idx", "country_idx"]))
     both = bundle.score(raw).toPandas().merge(published, on=list(KEYS))
     assert len(both) == len(published) == len(test)
     stored = both[evaluation.MODELS[bundle.name]].clip(lower=0).to_numpy()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tests.tables import WEIGHTS, arrow_table, frame, payload, utc
 from tillbook.modelling.models import LinearModel
 from tillbook.plans import streams, streams_sql
 from tillbook.schemas import SCORE_REQUESTS
+from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources.tables import stream_table
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import jobs
@@ -72,6 +74,18 @@ def test_closed_windows_leave_no_state(feed):
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
 
 
+def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, 1_000)
+    feed = Feed(session, tmp_path)
+    feed.deliver(sale("09:10"))
+    query = jobs.arrivals(feed.messages, feed.out).start(live=False)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "1000"
+
+
 def test_a_live_job_emits_only_the_windows_that_changed(spark, feed, tmp_path):
     job = jobs.country_windows(feed.messages, feed.out)
     assert job.interval == "30 seconds"
@@ -162,6 +176,15 @@ def test_upserts_replace_by_key_and_can_be_repeated(spark, tmp_path):
     assert_rows(sink.read(spark, updates.schema), [*batches[0][1:], *batches[1]])
 
 
+def test_a_live_job_stops_when_asked_and_can_carry_on(spark, feed):
+    feed.deliver(sale("09:10"))
+    job, stop = jobs.daily_summary(feed.messages, feed.out), Event()
+    stop.set()
+    job.run(live=True, stop=stop)
+    assert spark.streams.active == []
+    assert_rows(job.run().result(), [(date(2011, 10, 1), 5.0, 1, 1)])
+
+
 def test_a_failure_is_passed_on_and_leaves_no_query_running(spark, feed):
     feed.deliver(sale("09:10"))
     poisoned = feed.messages.where(F.assert_true(F.col("message_id") < 0, "poisoned").isNull())

@@ -6,8 +6,10 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 from collections.abc import Sequence
 from functools import partial
+from threading import Event
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -62,13 +64,20 @@ def _load_topic(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    stop = None if options.catch_up else _set_on_signals(signal.SIGINT, signal.SIGTERM)
     job = STREAM_JOBS[options.job](_topic(options).stream(spark), options.out)
     if options.console:
         job = job.to(ConsoleSink(), files.child(options.out, "console-checkpoint"))
-    try:
-        job.run(live=not options.catch_up)
-    except KeyboardInterrupt:
-        log.info("stopped; the job will carry on from %s", job.checkpoint)
+    job.run(live=not options.catch_up, stop=stop)
+    log.info("stopped; the next start will carry on from %s", job.checkpoint)
+
+
+def _set_on_signals(*signals: signal.Signals) -> Event:
+    """An event that the signals set. PySpark's own handler would break the waiting call."""
+    event = Event()
+    for number in signals:
+        signal.signal(number, lambda *_: event.set())
+    return event
 
 
 def _topic(options: argparse.Namespace) -> Topic:

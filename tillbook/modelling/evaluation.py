@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.draws import random_bits
+from tillbook.functions.draws import random_bits, uniform
 from tillbook.functions.numbers import is_finite, rounded_ratio
 from tillbook.modelling.examples import KEYS, SEED, TARGET
 from tillbook.operators.combine import stack_aggregates
@@ -156,10 +156,18 @@ def prediction_accuracy(predictions: DataFrame, models: Models = MODELS, k: int
 def sample_predictions(
     predictions: DataFrame, models: Models = MODELS, size: int = 2_000, seed: int = SEED
 ) -> DataFrame:
-    """A uniform sample without replacement, the same for every model and for any row order."""
-    shuffled = _comparable(predictions, models).orderBy(random_bits(seed, "sample", *KEYS), *KEYS)
+    """A uniform sample without replacement, the same for every model and for any row order.
+
+    It consists of the rows with the lowest random draws. Rows whose draw is far too high for that
+    are dropped where they are read, or else every task would send on a whole sample of its own.
+    """
+    rows = _comparable(predictions, models)
+    highest_useful_draw = F.try_divide(F.lit(2 * size + 100), rows.agg(F.count("*")).scalar())
     return (
-        shuffled.limit(size)
+        rows.withColumn("draw", uniform(random_bits(seed, "sample", *KEYS)))
+        .where(F.col("draw") < highest_useful_draw)
+        .orderBy("draw", *KEYS)
+        .limit(size)
         .select(*KEYS, TARGET, F.explode(_by_name(models)).alias("model_name", "predicted"))
         .select("model_name", *KEYS, F.col(TARGET).alias("actual"), "predicted")
     )

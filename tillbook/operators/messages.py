@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TIME_FORMAT
 from tillbook.functions.numbers import finite_or_null
-from tillbook.functions.parsing import fields_of, json_text, once, parse_json, parse_utc_time
+from tillbook.functions.parsing import json_text, once, parse_json, parse_utc_time
 from tillbook.operators.cleaning import clean_ingested
 from tillbook.operators.lines import with_calendar, with_processed_at, with_revenue
 
@@ -72,14 +72,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A missing or mistyped field is null and leaves the others intact; a broken payload is all null.
     """
     sent = with_sent_fields(messages.select("message_id", "payload")).drop("payload", "revenue")
-    typed = sent.withColumns(
-        {
-            "quantity": F.col("quantity").try_cast("int"),
-            "invoice_date": parse_utc_time(F.col("invoice_date"), TIME_FORMAT),
-            "unit_price": finite_or_null("unit_price"),
-        }
+    timed = sent.withColumn("invoice_date", once(parse_utc_time(sent["invoice_date"], TIME_FORMAT)))
+    typed = timed.withColumns(
+        {"quantity": F.col("quantity").try_cast("int"), "unit_price": finite_or_null("unit_price")}
     )
-    return with_processed_at(with_revenue(typed.select(fields_of(F.struct("*")))))
+    return with_processed_at(with_revenue(typed))
 
 
 def sales_from_messages(messages: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from tillbook.sources.workspace import staged
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 OUTLIER_SHARE = 0.99
 
-# An approximate percentile is off by about one part in this many of the values, by rank.
-PERCENTILE_ACCURACY = 10_000
+# An approximate percentile is off by at most one part in this many of the values, by rank.
+PERCENTILE_ACCURACY = 2_500
 
 
 def null_profile(table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.reports import refresh_features
+from tillbook.jobs.training import fit_encodings, stage_examples
 from tillbook.modelling import examples
 from tillbook.modelling.examples import KEYS, SEED, LabelEncodings
 from tillbook.operators import features
@@ -43,6 +44,12 @@ def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return LabelEncodings.fit(keys, path).encode(keys)
 
 
+def encoded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example with its target and all ten features, as the models see them."""
+    stored = stage_examples(_by_product(spark, data_dir))
+    return fit_encodings(stored).encode(stored)
+
+
 def time_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
     """Split the examples in calendar order, so that models are tested on later sales."""
     targets = staged(_targets(spark, data_dir), "examples")

@@ -4,7 +4,7 @@ from tillbook.plans.common_sql import EXAMPLE_KEYS, EXAMPLES, FIRST_DESCRIPTION,
 
 DEMAND_FEATURES = f"WITH {EXAMPLES} SELECT * FROM examples"
 
-ENCODED_EXAMPLES = f"WITH {EXAMPLES} SELECT * FROM encoded"
+ENCODED_EXAMPLES = f"WITH {EXAMPLES} SELECT * EXCLUDE (description) FROM encoded"
 
 PRODUCT_DAILY = f"""
 WITH {LINES}

@@ -16,6 +16,11 @@ from tillbook.sources.topics import FolderTopic, Topic
 from tillbook.sources.workspace import new_dir
 
 
+def clean_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable lines of the stored raw export, typed and with their revenue."""
+    return cleaning.clean_raw(load(spark, data_dir, "raw_invoice_lines"))
+
+
 def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the raw export out as CSV files, load them, and store the usable lines with revenue."""
     out_dir = out_dir or new_dir(spark, "csv-load")

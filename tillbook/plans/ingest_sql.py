@@ -8,6 +8,8 @@ _CSV_LINE = """
     date_trunc('second', invoice_date) AS invoice_date, CAST(unit_price AS DOUBLE) AS unit_price,
     customer_id, nullif(country, '') AS country, CAST(quantity * unit_price AS DOUBLE) AS revenue"""
 
+CLEAN_RAW = f"WITH {CLEAN_EXPORT} SELECT *, quantity * unit_price AS revenue FROM clean"
+
 CSV_LOAD_AND_CLEAN = f"WITH {CLEAN_EXPORT} SELECT {_CSV_LINE} FROM clean"
 
 CALENDAR_CSV_EXPORT = f"WITH {LINES} SELECT {_CSV_LINE}, {CALENDAR} FROM lines"

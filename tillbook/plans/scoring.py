@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs.training import fit_encodings, stage_examples
 from tillbook.modelling import scoring
 from tillbook.modelling.models import LinearModel
+from tillbook.plans.features import encoded_examples
 from tillbook.sources.tables import load, load_spread
 
 
@@ -29,9 +29,7 @@ def heuristic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on all examples that the model never predicts below zero and rises with revenue."""
-    examples = stage_examples(load_spread(spark, data_dir, "invoice_lines", "stock_code"))
-    encoded = fit_encodings(examples).encode(examples)
-    return scoring.sanity_checks(encoded, _served_model(spark, data_dir))
+    return scoring.sanity_checks(encoded_examples(spark, data_dir), _served_model(spark, data_dir))
 
 
 def _served_model(spark: SparkSession, data_dir: str) -> LinearModel:

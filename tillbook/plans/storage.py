@@ -52,4 +52,5 @@ def synthesize_invoice_lines(
     """Write clean stand-in sales as CSV, by default as many lines as the history has."""
     lines = load(spark, data_dir, "invoice_lines")
     made = synthetic.synthesize_lines(lines, lines.count() if size is None else size, seed)
-    return write_csv(made, files.child(out_dir or new_dir(spark, "stand-in"), "lines"))
+    write_csv(made, files.child(out_dir or new_dir(spark, "stand-in"), "lines"))
+    return made

@@ -5,10 +5,13 @@ Every function of the library also runs on a session built elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # An overflowing sum must fail instead of wrapping around.
     "spark.sql.ansi.enabled": "true",
@@ -43,6 +46,24 @@ def build_session(
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """On one machine, give streams started in this block one state partition per core at most.
+
+    Adaptive execution cannot merge state partitions, and each one costs files in every batch.
+    On a cluster, the configured number stands.
+    """
+    configured, cores = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or int(configured) <= cores:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -7,6 +7,7 @@ where it stopped, without losing or repeating messages.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from tillbook.modelling.models import Model
 from tillbook.modelling.scoring import score_single_requests
 from tillbook.operators.cleaning import clean_ingested
 from tillbook.operators.messages import parse_messages, sales_from_messages
+from tillbook.session import sized_for_state
 from tillbook.sources import files
 from tillbook.streaming import aggregates
 from tillbook.streaming.aggregates import Windowing
@@ -44,13 +46,19 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        return (self.sink or self.table).start(writer, self.checkpoint)
+        with sized_for_state(self.rows.sparkSession):
+            return (self.sink or self.table).start(writer, self.checkpoint)
 
-    def run(self, live: bool = False) -> StreamJob:
-        """Start and wait. A failure is raised, and the query is stopped however the wait ends."""
+    def run(self, live: bool = False, stop: Event | None = None) -> StreamJob:
+        """Start, and wait until the job has caught up or, if it is live, until ``stop`` is set.
+
+        A failure is raised, and the query is stopped however the wait ends.
+        """
         query = self.start(live)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(timeout=1):
+                if stop and stop.is_set():
+                    break
         finally:
             query.stop()
         return self
