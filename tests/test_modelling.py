@@ -18,6 +18,7 @@ from tillbook.modelling.examples import CALENDAR_ORDER, FEATURES, KEYS, TARGET,
 from tillbook.operators.features import demand_targets
 from tillbook.plans import features as feature_plans
 from tillbook.plans import features_sql
+from tillbook.plans import scoring as scoring_plans
 from tillbook.plans import training as plans
 from tillbook.sources.tables import load
 
@@ -198,13 +199,16 @@ def test_the_published_bundle_repeats_the_best_predictions(spark, small_dir, hal
     assert both.predicted_quantity.to_numpy() == pytest.approx(stored, abs=0.0051)
 
 
-def test_a_sound_model_is_bundled(spark, small_dir, examples, tmp_path):
+def test_a_sound_model_is_bundled_and_can_be_served(spark, small_dir, examples, tmp_path):
     lines = load(spark, small_dir, "invoice_lines")
     found = training.train_and_bundle(lines, str(tmp_path), SMALL_CANDIDATES).toPandas()
     assert set(found.train_size + found.test_size) == {len(examples)}
     assert list(found.sanity_passed) == [True if best else None for best in found.is_best]
     bundle = ModelBundle.load(spark, str(tmp_path / "bundle"))
     assert [bundle.name] == list(found.model_name[found.is_best])
+    served = scoring_plans.score_scenarios(spark, small_dir, bundle=str(tmp_path / "bundle"))
+    scenarios = load(spark, small_dir, "demand_scenarios")
+    assert_rows(served, rows(scoring.score_scenarios(scenarios, bundle.model)))
 
 
 def test_a_new_release_leaves_the_loaded_one_usable(spark, seven_lines, tmp_path):

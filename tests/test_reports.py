@@ -71,6 +71,22 @@ def test_top_lists_come_in_order(seven_lines):
     assert [row[0] for row in rows(products.best_sellers(seven_lines, 4))] == ["C", "A", "D", "B"]
 
 
+@pytest.mark.parametrize(
+    ("report", "keys", "descending"),
+    [
+        (reports.country_stats, ["total_revenue"], True),
+        (reports.weekday_revenue, ["total_revenue"], True),
+        (reports.seasonal_demand, ["total_revenue"], True),
+        (reports.hourly_pattern, ["hour_no"], False),
+        (reports.monthly_trend, ["year_no", "month_no"], False),
+        (reports.latest_daily_trend, ["sale_date"], True),
+    ],
+)
+def test_reports_come_in_reading_order(spark, small_dir, report, keys, descending):
+    found = [[row[key] for key in keys] for row in report(spark, small_dir).collect()]
+    assert found == sorted(found, reverse=descending)
+
+
 @pytest.mark.parametrize(
     ("country", "year", "line_count"),
     [(None, None, 7), ("UK", None, 4), (None, 2011, 4), ("UK", 2011, 1), ("uk", None, 0)],

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +102,18 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     assert rows(topics.from_kafka_records(records.withColumns(broker))) == [expected]
 
 
+def test_the_kafka_source_gets_the_topic_and_the_callers_options():
+    session = MagicMock(**{"sparkContext.defaultParallelism": 12})
+    topics.KafkaTopic("broker:9092", "sales", {"startingOffsets": "earliest"}).stream(session)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "sales",
+        "startingOffsets": "earliest",
+        "minPartitions": "12",
+    }
+
+
 def test_each_overwrite_is_a_version(spark, small_dir, tmp_path):
     lines = tables.load(spark, small_dir, "invoice_lines")
     sales = lines.where("quantity > 0 AND unit_price > 0")

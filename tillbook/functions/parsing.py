@@ -54,17 +54,25 @@ def parse_utc_time(text: Column, *formats: str) -> Column:
 
 
 def parse_json(text: Column, data_type: str) -> Column:
-    """Text that is exactly one JSON value with the outer shape of ``data_type``.
+    """Text that is exactly one JSON value, read as ``data_type``. A mistyped field is null.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
-    an array. The text is therefore read inside an envelope whose last field must be reached.
+    an array. The text is therefore read inside an envelope whose last field must be reached. It
+    can also mistake bad syntax for a mistyped field, so text with any flaw is checked once more.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        f"body {data_type}, complete boolean",
-        STRICT_JSON,
+    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(
+        envelope,
+        f"body {data_type}, complete boolean, flawed string",
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
     )
-    return F.transform(F.array(envelope), lambda read: F.when(read["complete"], read["body"]))[0]
+    has_sound_syntax = F.from_json(envelope, "complete boolean", STRICT_JSON)["complete"]
+
+    def body_of(read: Column) -> Column:
+        complete = F.when(read["flawed"].isNull(), read["complete"]).otherwise(has_sound_syntax)
+        return F.when(complete, read["body"])
+
+    return F.transform(F.array(parsed), body_of)[0]
 
 
 def json_text(variant: Column) -> Column:
@@ -72,12 +80,6 @@ def json_text(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def json_number(variant: Column) -> Column:
-    """The value of a JSON number as a double, and null for any other kind of value."""
-    convertible = F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
-    return F.when(~convertible, variant.try_cast("double"))
-
-
 def once(parsed: Column) -> Column:
     """A costly value, computed once per row however often it is used.
 

@@ -15,7 +15,7 @@ from tillbook.operators.features import demand_features
 from tillbook.operators.messages import sales_from_messages
 from tillbook.sources import files
 from tillbook.sources.csv import read_raw_csv
-from tillbook.sources.tables import PARQUET, write_table, write_tables
+from tillbook.sources.tables import PARQUET, spread, write_table, write_tables
 from tillbook.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def load_topic(
     The derived tables read the stored lines, so the topic is consumed and parsed only once.
     """
     lines = write_table(
-        sales_from_messages(topic.read(spark)),
+        sales_from_messages(spread(topic.read(spark), "message_id")),
         files.child(out_dir, "lines"),
         partition_by=["year_no"],
         table_format=table_format,

@@ -27,7 +27,7 @@ def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, lines, customers and mean price of every country's sales."""
-    return countries.country_stats(_sales(spark, data_dir))
+    return countries.country_stats(_sales(spark, data_dir)).orderBy(F.desc("total_revenue"))
 
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -64,17 +64,17 @@ def customer_rfm(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, revenue and mean quantity by hour of day."""
-    return timeline.hourly_pattern(timeline.hourly_totals(_lines(spark, data_dir)))
+    return timeline.hourly_pattern(_hours(spark, data_dir)).orderBy("hour_no")
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, revenue and units by day of the week."""
-    return timeline.weekday_revenue(timeline.hourly_totals(_lines(spark, data_dir)))
+    return timeline.weekday_revenue(_hours(spark, data_dir)).orderBy(F.desc("total_revenue"))
 
 
 def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, prices and product range by season."""
-    return periods.seasonal_demand(_lines(spark, data_dir))
+    return periods.seasonal_demand(_lines(spark, data_dir)).orderBy(F.desc("total_revenue"))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and invoices for every month."""
-    return periods.monthly_trend(_lines(spark, data_dir))
+    return periods.monthly_trend(_lines(spark, data_dir)).orderBy("year_no", "month_no")
 
 
 def monthly_trend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +156,10 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_only(_lines(spark, data_dir))
 
 
+def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.hourly_totals(_lines(spark, data_dir))
+
+
 def _labelled(report: DataFrame, key: str, sub_label: Column | None = None) -> DataFrame:
     labelled = report.select(F.col(key).cast("string").alias("label"), "*").drop(key)
     return labelled if sub_label is None else labelled.withColumn("sub_label", sub_label)

@@ -1,25 +1,30 @@
-"""Predictions by the model in service, and by the rule that stands in for it."""
+"""Predictions by the model in service, and by the rule that stands in for it.
+
+The model is that of the ``served_weights`` table, unless the folder of a saved ``bundle`` is given.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.modelling import scoring
-from tillbook.modelling.models import LinearModel
+from tillbook.modelling.bundle import model_in_service
 from tillbook.plans.features import encoded_examples
 from tillbook.sources.tables import load, load_spread
 
 
-def score_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_bodies(
+    spark: SparkSession, data_dir: str, bundle: str | None = None
+) -> DataFrame:
     """Answer all logged single and batch prediction requests."""
     requests = load_spread(spark, data_dir, "score_requests", "request_id")
-    return scoring.score_request_bodies(requests, _served_model(spark, data_dir))
+    return scoring.score_request_bodies(requests, model_in_service(spark, data_dir, bundle))
 
 
-def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_scenarios(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Predict demand for the planners' what-if scenarios."""
     scenarios = load(spark, data_dir, "demand_scenarios")
-    return scoring.score_scenarios(scenarios, _served_model(spark, data_dir))
+    return scoring.score_scenarios(scenarios, model_in_service(spark, data_dir, bundle))
 
 
 def heuristic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +32,7 @@ def heuristic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.heuristic_demand(load(spark, data_dir, "demand_scenarios"))
 
 
-def model_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_sanity_check(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Check on all examples that the model never predicts below zero and rises with revenue."""
-    return scoring.sanity_checks(encoded_examples(spark, data_dir), _served_model(spark, data_dir))
-
-
-def _served_model(spark: SparkSession, data_dir: str) -> LinearModel:
-    return LinearModel.from_table(load(spark, data_dir, "served_weights"))
+    examples = encoded_examples(spark, data_dir)
+    return scoring.sanity_checks(examples, model_in_service(spark, data_dir, bundle))

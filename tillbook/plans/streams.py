@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.modelling.models import LinearModel
+from tillbook.modelling.bundle import model_in_service
 from tillbook.operators import monitoring
 from tillbook.operators.messages import parse_messages
 from tillbook.schemas import INPUT_TABLES
@@ -51,10 +51,10 @@ def stream_parse_messages(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | None = None
 ) -> DataFrame:
     """Answer single prediction requests as they arrive, with the model in service."""
-    model = LinearModel.from_table(load(spark, data_dir, "served_weights"))
+    model = model_in_service(spark, data_dir, bundle)
     requests = _stream(spark, data_dir, "score_requests")
     return jobs.score_requests(requests, model, out_dir or new_dir(spark, "answers")).run().result()
 

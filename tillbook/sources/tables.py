@@ -31,13 +31,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Like ``load``, for work that costs much per row, such as parsing or formatting text.
+    """The named input table, ``spread`` by a key."""
+    return spread(load(spark, data_dir, name), key)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """A fresh scan made ready for work that costs much per row, such as parsing or writing text.
 
     A table so small that one or two tasks would do all of it is dealt out to every core by ``key``.
     Any larger table already has enough splits and is not shuffled.
     """
-    table, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= FEW_SPLITS else table
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= FEW_SPLITS else scan
 
 
 def read_table(

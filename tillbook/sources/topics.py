@@ -87,13 +87,19 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = self._options({"subscribe": self.name, "startingOffsets": "earliest"})
+        options = self._source_options(spark, "earliest")
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = self._options({"subscribe": self.name, "startingOffsets": "latest"})
+        options = self._source_options(spark, "latest")
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def _source_options(self, spark: SparkSession, start: str) -> dict[str, str]:
+        # A topic has few partitions and one holds the hot key, so their offset ranges are split.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        defaults = {"subscribe": self.name, "startingOffsets": start, "minPartitions": tasks}
+        return self._options(defaults)
+
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
