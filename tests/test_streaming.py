@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows, run_sql
 from tests.tables import WEIGHTS, arrow_table, frame, payload, utc
 from tillbook.modelling.models import LinearModel
 from tillbook.plans import streams, streams_sql
@@ -17,7 +17,7 @@ from tillbook.schemas import SCORE_REQUESTS
 from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources.tables import stream_table
 from tillbook.sources.topics import FolderTopic
-from tillbook.streaming import jobs
+from tillbook.streaming import aggregates, jobs
 from tillbook.streaming.sinks import ConsoleSink, MemorySink, UpsertSink
 
 
@@ -44,6 +44,16 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+@pytest.fixture
+def many_cores(monkeypatch):
+    monkeypatch.setattr(aggregates, "CORES_FOR_THINNING", 1)
+
+
+@pytest.fixture(params=[1, 1_000], ids=["thinned", "not thinned"])
+def any_cores(request, monkeypatch):
+    monkeypatch.setattr(aggregates, "CORES_FOR_THINNING", request.param)
+
+
 def sale(clock: str, **changes) -> str:
     return payload(f"2011-10-01 {clock}:00", **changes)
 
@@ -53,7 +63,7 @@ def lines_and_customers(windows) -> dict[str, tuple]:
 
 
 @pytest.mark.parametrize("exact", [True, False])
-def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact):
+def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact, any_cores):
     job = jobs.country_windows(feed.messages, feed.out, exact=exact)
     steps = [
         (sale("09:10"), {"08:30": (1, 1), "09:00": (1, 1)}),
@@ -67,13 +77,33 @@ def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact):
         assert lines_and_customers(job.run().result()) == expected
 
 
-def test_closed_windows_leave_no_state(feed):
+def test_closed_windows_leave_no_state(feed, any_cores):
     feed.deliver(*[sale(f"0{hour}:10", CustomerID=hour) for hour in range(8)], sale("20:10"))
     query = jobs.country_windows(feed.messages, feed.out).start(live=False)
     query.awaitTermination()
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
 
 
+def test_a_busy_customers_lines_are_thinned_out_before_the_shuffle(feed, many_cores):
+    feed.deliver(*[sale("09:10")] * 30_000)
+    job = jobs.country_windows(feed.messages, feed.out)
+    query = job.start(live=False)
+    query.awaitTermination()
+    [repeats_shuffled] = [
+        operator.customMetrics["numDroppedDuplicateRows"]
+        for operator in query.recentProgress[0].stateOperators
+        if operator.operatorName == "dedupe"
+    ]
+    assert repeats_shuffled < 20
+    assert set(lines_and_customers(job.result()).values()) == {(30_000, 1)}
+
+
+@pytest.mark.parametrize("name", ["stream_country_windows", "stream_daily_summary_upsert"])
+def test_thinning_changes_no_result(spark, awkward_dir, name, many_cores):
+    result = getattr(streams, name)(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, getattr(streams_sql, name.upper()))
+
+
 def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(SHUFFLE_PARTITIONS, 1_000)

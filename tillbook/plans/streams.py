@@ -11,7 +11,8 @@ from tillbook.modelling.bundle import model_in_service
 from tillbook.operators import monitoring
 from tillbook.operators.messages import parse_messages
 from tillbook.schemas import INPUT_TABLES
-from tillbook.sources.tables import input_path, load, stream_table
+from tillbook.sources.tables import has_few_splits, input_path, load, stream_table
+from tillbook.sources.topics import FolderTopic
 from tillbook.sources.workspace import new_dir
 from tillbook.streaming import aggregates, jobs
 from tillbook.streaming.replay import replay
@@ -61,7 +62,7 @@ def stream_score_requests(
 
 def message_throughput(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many messages the topic has taken, hour by hour, and the mean rate since the first."""
-    messages = _stream(spark, data_dir, "invoice_messages")
+    messages = FolderTopic(input_path(data_dir, "invoice_messages")).stream(spark)
     hours = jobs.arrivals(messages, out_dir or new_dir(spark, "arrivals")).run().result()
     return monitoring.message_throughput(hours)
 
@@ -88,7 +89,11 @@ def stream_daily_summary_upsert(
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    """A stored table as a stream. A very small one is dealt out to every core by its id."""
+    stream = stream_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    if has_few_splits(load(spark, data_dir, name)):
+        return stream.repartition(spark.sparkContext.defaultParallelism, stream.columns[0])
+    return stream
 
 
 def _replayed(

@@ -15,8 +15,6 @@ from tillbook.schemas import INPUT_TABLES
 from tillbook.sources import files
 
 PARQUET = "parquet"
-
-# A scan with no more splits than this leaves most cores idle.
 FEW_SPLITS = 2
 
 
@@ -42,7 +40,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     Any larger table already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= FEW_SPLITS else scan
+    return scan.repartition(cores, key) if has_few_splits(scan) else scan
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a fresh scan would leave most cores idle."""
+    return scan.rdd.getNumPartitions() <= FEW_SPLITS
 
 
 def read_table(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tillbook.operators.combine import union_batches
 # Sketches of 2**12 registers take at most about 4 KB and have a standard error of 1.6%.
 WINDOW_SKETCH_BITS = 12
 
+# With fewer cores, one task drops a busy key's repeats faster than the others can parse them.
+CORES_FOR_THINNING = 16
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -86,11 +91,8 @@ def running_totals(
     """
     amounts = events.select(*keys, *[value.alias(name) for name, value in sums.items()])
     values = events.select(*keys, *[F.col(name).cast("string") for name in distinct.values()])
-    first_sightings = (
-        values.unpivot(list(keys), list(distinct.values()), "counted", "value")
-        .where(F.col("value").isNotNull())
-        .dropDuplicates()
-    )
+    stacked = values.unpivot(list(keys), list(distinct.values()), "counted", "value")
+    first_sightings = _distinct(stacked.where(F.col("value").isNotNull()))
     return (
         union_batches(amounts, first_sightings.drop("value"))
         .groupBy(*keys)
@@ -101,6 +103,25 @@ def running_totals(
     )
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each row once, with most repeats removed before the shuffle.
+
+    Spark does that by itself for a batch but not for a stream, where all lines of one very busy
+    customer would otherwise travel to a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = pa.Table.from_batches([batch]).flatten()
+            numbered = flat.append_column("row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(flat.column_names, use_threads=False)
+            yield batch.take(groups.aggregate([("row", "min")])["row_min"].combine_chunks())
+
+    if rows.isStreaming and rows.sparkSession.sparkContext.defaultParallelism >= CORES_FOR_THINNING:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates()
+
+
 def _window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
