@@ -2,6 +2,7 @@
 
 from tillbook.cli import main
 from tillbook.plans.catalog import all_plans
+from tillbook.sources.tables import load, write_table
 
 
 def test_every_plan_is_listed_with_its_purpose(capsys):
@@ -24,6 +25,16 @@ def test_an_export_is_loaded(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "clean_lines")).first().revenue == 4
 
 
+def test_a_backlog_can_be_cut_into_batches(spark, small_dir, tmp_path):
+    topic, out = str(tmp_path / "topic"), tmp_path / "out"
+    messages = write_table(load(spark, small_dir, "invoice_messages").repartition(3), topic)
+    options = ["--out", str(out), "--catch-up", "--option", "maxFilesPerTrigger=1"]
+    main(["stream", "arrivals", topic, *options], spark)
+    assert len(list((out / "checkpoint" / "commits").glob("[0-9]"))) == 3
+    hours = spark.read.parquet(str(out / "table")).collect()
+    assert sum(hour.message_count for hour in hours) == messages.count()
+
+
 def test_loading_and_streaming_a_topic_land_the_same_number_of_lines(spark, small_dir, tmp_path):
     topic = f"{small_dir}/invoice_messages.parquet"
     main(["load-topic", topic, "--out", str(tmp_path / "batch")], spark)

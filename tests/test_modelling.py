@@ -138,6 +138,19 @@ def test_the_lag_forecast_uses_past_days_only(spark, small_dir):
     }
 
 
+def test_training_without_examples_says_so(spark, empty_dir):
+    with pytest.raises(ValueError, match="0 examples are too few"):
+        plans.fit_linear_demand(spark, empty_dir)
+
+
+def test_the_linear_fit_copes_with_awkward_lines(spark, awkward_dir):
+    examples = run_sql(awkward_dir, features_sql.ENCODED_EXAMPLES).to_pandas()
+    train = examples.sort_values(list(CALENDAR_ORDER))[: len(examples) * 4 // 5]
+    terms = plans.fit_linear_demand(spark, awkward_dir).toPandas().set_index("term").coefficient
+    fitted = train[COLUMNS].to_numpy() @ terms[list(FEATURES)].to_numpy() + terms.intercept
+    assert fitted == pytest.approx(least_squares(train, train), abs=0.01)
+
+
 def test_backtests_of_nothing_have_no_scores(spark, empty_dir):
     assert rows(plans.retrain_backtest(spark, empty_dir)) == []
     forecast = plans.lag_demand_forecast(spark, empty_dir).drop("model_name")

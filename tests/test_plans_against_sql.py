@@ -1,11 +1,14 @@
 """Every query that has SQL gives the same result as DuckDB, on ordinary, awkward and no data."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tillbook.concurrency import run_together
 from tillbook.plans import ingest, ingest_sql, streams, streams_sql
 from tillbook.plans.catalog import all_plans
 
@@ -22,14 +25,24 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_all_data(spark, small_dir, awkward_dir, empty_dir):
+    """Runs a plan on the three folders at once, each in a session with views of its own."""
+
+    def run(plan) -> dict[str, pa.Table]:
+        def result(data_dir: str) -> pa.Table:
+            return plan(spark.newSession(), data_dir).toArrow()
+
+        folders = (small_dir, awkward_dir, empty_dir)
+        return run_together(spark, {folder: partial(result, folder) for folder in folders})
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(all_plans()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(on_all_data, name):
+    for data_dir, result in on_all_data(all_plans()[name]).items():
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize(
@@ -42,7 +55,11 @@ def test_query_matches_its_sql(spark, name, data_dir):
     ],
     ids=["publish", "topic load", "stream ingest", "stream parse"],
 )
-def test_query_matches_its_sql_apart_from_a_free_column(spark, plan, free_column, sql, data_dir):
-    result = plan(spark, data_dir).toArrow()
-    assert result[free_column].null_count == 0
-    assert_matches_sql(result.drop_columns(free_column), data_dir, sql)
+def test_query_matches_its_sql_apart_from_a_free_column(on_all_data, plan, free_column, sql):
+    for data_dir, result in on_all_data(plan).items():
+        assert result[free_column].null_count == 0
+        assert_matches_sql(result.drop_columns(free_column), data_dir, sql)
+
+
+def test_these_sessions_are_not_in_utc(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"

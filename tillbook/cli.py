@@ -81,7 +81,10 @@ def _set_on_signals(*signals: signal.Signals) -> Event:
 
 
 def _topic(options: argparse.Namespace) -> Topic:
-    return KafkaTopic(options.kafka, options.topic) if options.kafka else FolderTopic(options.topic)
+    source_options = dict(text.split("=", 1) for text in options.option)
+    if options.kafka:
+        return KafkaTopic(options.kafka, options.topic, source_options)
+    return FolderTopic(options.topic, options=source_options)
 
 
 def _parameter(text: str) -> tuple[str, Any]:
@@ -131,6 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (topic, stream):
         command.add_argument("topic", help="folder of messages, or a topic's name with --kafka")
         command.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+        command.add_argument(
+            "--option",
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="an option of Spark's source, such as maxOffsetsPerTrigger=1000000",
+        )
     for command in (csv, topic):
         command.add_argument("--format", default=PARQUET, help="table format, such as delta")
     for command in (csv, topic, stream):

@@ -127,6 +127,8 @@ class TrainingSet:
 
         steps = {"encodings": partial(fit_encodings, examples), "split": divide}
         encodings, (side, sizes) = run_together(examples.sparkSession, steps).values()
+        if not all(sizes):
+            raise ValueError(f"{sum(sizes)} examples are too few for training and testing")
         encoded = encodings.encode(examples)
         return cls(encoded.where(side == TRAIN), encoded.where(side == TEST), *sizes, encodings)
 

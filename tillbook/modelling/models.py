@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -40,14 +41,18 @@ TREE_SETTINGS = {
     "featureSubsetStrategy": "all",
     # Prices and revenues have long tails, which the default of 32 split points blurs.
     "maxBins": 64,
-    # Every task of a boosting step carries the lineage since the last checkpoint.
-    "checkpointInterval": 5,
 }
-TREE_LEARNERS = {FOREST: RandomForestRegressor, BOOSTED: GBTRegressor}
+
+# These options change no result. A forest saves walking all its trees again at every level, and
+# boosting keeps the lineage short that each of its many tasks carries.
+TREE_LEARNERS = {
+    FOREST: partial(RandomForestRegressor, cacheNodeIds=True),
+    BOOSTED: partial(GBTRegressor, checkpointInterval=5),
+}
 TREE_READERS = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel}
 
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting.
-TREE_ROWS_PER_TASK = (8_000, 2_000_000)
+TREE_ROWS_PER_TASK = (5_000, 2_000_000)
 
 
 @dataclass(frozen=True)

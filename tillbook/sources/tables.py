@@ -73,12 +73,12 @@ def from_records(
     return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Follow a Parquet table as a stream: the files it has now, then each new one."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
+    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
 def write_table(

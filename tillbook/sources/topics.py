@@ -37,19 +37,20 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as a Parquet table, for archives and for work without a broker.
 
-    It takes one publisher at a time.
+    It takes one publisher at a time. ``options`` go to the file stream, where for example
+    ``maxBytesPerTrigger`` cuts a long backlog into several batches.
     """
 
     path: str
     partitions: int = 3
     compression: str = "zstd"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
+        first_id = self._next_id(messages.sparkSession)
         # Every task writes its own files into each partition, so a hot key needs no shuffle.
         delivered = messages.select(
-            (F.monotonically_increasing_id() + self._next_id(messages.sparkSession)).alias(
-                "message_id"
-            ),
+            (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.pmod(F.hash("message_key"), self.partitions).alias("topic_partition"),
             F.current_timestamp().alias("arrived_at"),
             "message_key",
@@ -63,7 +64,7 @@ class FolderTopic:
         return read_table(spark, self.path, INVOICE_MESSAGES)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.path, INVOICE_MESSAGES)
+        return stream_table(spark, self.path, INVOICE_MESSAGES, **self.options)
 
     def _next_id(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
