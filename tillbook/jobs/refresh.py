@@ -21,7 +21,7 @@ from tillbook.operators.features import demand_features
 from tillbook.operators.lines import sales_only
 from tillbook.operators.quality import QualityRules, quality_report
 from tillbook.sources import files
-from tillbook.sources.tables import from_records, write_table, write_tables
+from tillbook.sources.tables import from_records, spread, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +50,10 @@ def run_refresh(
             time.sleep(retry_delay.total_seconds())
             return work()
 
-    feature_path = files.child(out_dir, "demand_features")
     record_count = stage("ingestion", lines.count)
     quality_score = stage("quality", lambda: _quality_score(lines, as_of, rules))
     stage("reports", lambda: _write_reports(sales_only(lines), out_dir))
-    examples = stage("features", lambda: write_table(demand_features(lines), feature_path))
+    examples = stage("features", lambda: _write_features(lines, out_dir))
     example_count, r2, rmse = stage("training", lambda: _train_and_score(examples))
 
     scores = from_records(lines.sparkSession, [(r2, rmse)], "r2 double, rmse double")
@@ -87,6 +86,11 @@ def _write_reports(sales: DataFrame, out_dir: str) -> None:
     write_table(periods.daily_moving_average(days), files.child(out_dir, "moving_average"))
 
 
+def _write_features(lines: DataFrame, out_dir: str) -> DataFrame:
+    examples = demand_features(spread(lines, "stock_code"))
+    return write_table(examples, files.child(out_dir, "demand_features"))
+
+
 def _train_and_score(examples: DataFrame) -> tuple[int, float | None, float | None]:
     """The number of examples, and the R² and RMSE of a linear model on the latest of them."""
     example_count = examples.count()

@@ -17,7 +17,7 @@ from tillbook.concurrency import run_together
 from tillbook.modelling.evaluation import prediction_accuracy
 from tillbook.operators import countries, customers, features, periods, products, timeline
 from tillbook.operators.lines import sales_only
-from tillbook.sources.tables import PARQUET, write_tables
+from tillbook.sources.tables import PARQUET, spread, write_tables
 from tillbook.sources.workspace import staged
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def refresh_features(
     """Write the daily product features with lags, and the country, daily and monthly tables."""
     sales = sales_only(lines)
     tables = {
-        "lag_features": features.lag_features(features.product_daily(lines)),
+        "lag_features": features.lag_features(features.product_daily(spread(lines, "stock_code"))),
         "country_stats": countries.country_stats(sales),
         "daily_trend": timeline.daily_trend(timeline.hourly_totals(sales)),
         "monthly_trend": periods.monthly_trend(sales),
