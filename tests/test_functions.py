@@ -11,9 +11,9 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.comparing import rows
-from tests.tables import frame, line, utc
+from tests.tables import SEVEN_LINES, frame, line, utc
 from tillbook.functions import calendar, parsing
-from tillbook.functions.money import revenue_sum
+from tillbook.functions.money import PLAUSIBLE_QUANTITY, revenue_sum
 from tillbook.functions.numbers import rounded_ratio
 from tillbook.operators.lines import with_calendar, with_processed_at
 
@@ -125,8 +125,15 @@ def test_the_processing_time_can_be_fixed(seven_lines):
     assert set(rows(stamped.select("processed_at"))) == {(datetime(2020, 1, 2, 3),)}
 
 
-def test_revenue_beyond_64_bits_of_cents_fails_instead_of_wrapping(spark):
+def test_an_absurd_quantity_still_gives_its_revenue_and_mean(spark):
     huge = line("1", "A", "a", 2**62, "2011-01-01", "9.99", 1, "UK")
-    lines = frame(spark, "invoice_lines", [huge])
+    lines = frame(spark, "invoice_lines", [huge, *SEVEN_LINES])
+    found = lines.agg(revenue_sum(lines), rounded_ratio(revenue_sum(lines), F.count("*"))).first()
+    assert found == pytest.approx((2**62 * 9.99, 2**59 * 9.99), rel=1e-12)
+
+
+def test_revenue_beyond_64_bits_of_cents_fails_instead_of_wrapping(spark):
+    large = line("1", "A", "a", PLAUSIBLE_QUANTITY, "2011-01-01", "99999999.99", 1, "UK")
+    lines = frame(spark, "invoice_lines", [large] * 10)
     with pytest.raises(ArithmeticException):
         lines.agg(revenue_sum(lines)).collect()

@@ -1,9 +1,9 @@
 """Revenue and price totals of invoice lines.
 
 Prices held in cents are summed as 64-bit integers. That is exact, so totals and ties don't depend
-on how the rows are partitioned, and it is about twice as fast as Spark's wide decimals. A total
-beyond 9e16 currency units raises an overflow error under ANSI mode. Any other price type is summed
-as it is.
+on how the rows are partitioned, and it is about twice as fast as Spark's wide decimals. A total of
+plausible lines beyond 9e16 currency units raises an overflow error under ANSI mode. Any other price
+type is summed as it is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# A larger quantity, such as a bar code in the wrong field, could overflow on a single line.
+PLAUSIBLE_QUANTITY = 100_000_000
+
 
 def line_revenue() -> Column:
     """Quantity times unit price, in the price's own kind of number."""
@@ -20,12 +23,18 @@ def line_revenue() -> Column:
 
 def revenue_sum(lines: DataFrame) -> Column:
     """The aggregate of summed line revenue over ``lines``, as a double."""
-    return _weighted_price_sum(lines, F.col("quantity"))
+    if not _is_in_cents(lines):
+        return F.sum(line_revenue()).cast("double")
+    quantity = F.col("quantity")
+    plausible = quantity.between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY)
+    as_integers = F.sum(F.when(plausible, quantity * _cents()).otherwise(0))
+    as_doubles = F.sum(F.when(plausible, 0.0).otherwise(quantity.cast("double") * _cents()))
+    return (as_integers + as_doubles) / 100
 
 
 def price_sum(lines: DataFrame) -> Column:
     """The aggregate of summed unit prices over ``lines``, as a double."""
-    return _weighted_price_sum(lines, F.lit(1))
+    return F.sum(_cents()) / 100 if _is_in_cents(lines) else F.sum("unit_price").cast("double")
 
 
 def mean_price(lines: DataFrame) -> Column:
@@ -33,8 +42,10 @@ def mean_price(lines: DataFrame) -> Column:
     return F.try_divide(price_sum(lines), F.count("unit_price"))
 
 
-def _weighted_price_sum(lines: DataFrame, weight: Column) -> Column:
+def _is_in_cents(lines: DataFrame) -> bool:
     price_type = lines.schema["unit_price"].dataType
-    if isinstance(price_type, DecimalType) and price_type.scale <= 2:
-        return F.sum(weight * (F.col("unit_price") * 100).cast("bigint")) / 100
-    return F.sum(weight * F.col("unit_price")).cast("double")
+    return isinstance(price_type, DecimalType) and price_type.scale <= 2
+
+
+def _cents() -> Column:
+    return (F.col("unit_price") * 100).cast("bigint")

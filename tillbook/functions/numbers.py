@@ -32,8 +32,11 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     Cutting the quotient off one place further down cannot.
     """
     scale = 10 ** (places + 1)
-    cut = F.call_function("div", exact(numerator) * scale, F.nullif(exact(denominator), F.lit(0)))
-    return F.round(cut, -1) / scale
+    top, bottom = exact(numerator), exact(denominator)
+    cut = F.call_function("div", top * scale, bottom)
+    # A quotient too large for 64-bit division is also too large for a double to show its fraction.
+    rough = F.try_divide(top.cast("double"), bottom.cast("double"))
+    return F.when(F.abs(rough) * scale < 1e18, F.round(cut, -1) / scale).otherwise(rough)
 
 
 def rounded_percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:

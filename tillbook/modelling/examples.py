@@ -107,6 +107,7 @@ def time_split(examples: DataFrame, train_share: float = 0.8, iso_years: bool =
     year = _iso_year() if iso_years else F.col("year_no")
     order = [year.alias("year_no"), *CALENDAR_ORDER[1:]]
     keys = examples.select(*order)
+    # One row per calendar day, however many examples there are.
     days = sorted(keys.groupBy(*DAY_ORDER).count().collect())
     remaining = int(sum(day["count"] for day in days) * Decimal(str(train_share)))
     for day in days:

@@ -128,6 +128,7 @@ def latency_summary(requests: DataFrame) -> DataFrame:
 
 def message_throughput(arrivals: DataFrame) -> DataFrame:
     """From message counts per time window: the running total, and the mean rate since the first."""
+    # This runs over the time windows, whose number the calendar bounds.
     so_far = Window.orderBy("window_start")
     total = F.sum("message_count").over(so_far)
     elapsed = seconds_between(F.min("first_arrival").over(so_far), "window_end")

@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.calendar import month_label, utc_date
 from tillbook.sources import files
-from tillbook.sources.tables import PARQUET, read_table, write_table
+from tillbook.sources.tables import PARQUET, read_table
 
 MONTH = "month_str"
 
+# Some clusters turn the _SUCCESS file off, but it is how a complete stage is recognised.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Sink(Protocol):
     """A destination for a stream."""
@@ -102,22 +105,23 @@ class UpsertSink:
             months = batch.agg(F.collect_set(MONTH)).first()[0]
             folders = [files.child(self.path, f"{MONTH}={month}") for month in months]
             stored = [folder for folder in folders if files.exists(spark, folder)]
+            if stored and not _holds_batch(spark, stage, batch_id):
+                self._merge_into(stage, stored, batch, batch_id)
             if _holds_batch(spark, stage, batch_id):
                 self._replace_months(read_table(spark, stage, batch.schema.toNullable()))
-            elif stored:
-                reader = spark.read.schema(batch.schema).option("basePath", self.path)
-                merged = self._merge(reader.parquet(*stored), batch)
-                numbered = merged.withColumn("batch_id", F.lit(batch_id))
-                staged = write_table(numbered, stage, partition_by=["batch_id"])
-                self._replace_months(staged.drop("batch_id"))
             elif months:
+                # All its months are new, so there are no old rows to lose.
                 self._replace_months(batch)
         finally:
             batch.unpersist()
 
-    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _merge_into(self, stage: str, folders: list[str], batch: DataFrame, batch_id: int) -> None:
+        reader = batch.sparkSession.read.schema(batch.schema).option("basePath", self.path)
+        stored = reader.parquet(*folders)
         same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
-        return batch.unionByName(stored.join(batch, same_key, "anti"))
+        merged = batch.unionByName(stored.join(batch, same_key, "anti"))
+        writer = merged.withColumn("batch_id", F.lit(batch_id)).write.options(**MARK_SUCCESS)
+        writer.option("partitionOverwriteMode", "static").parquet(stage, "overwrite", "batch_id")
 
     def _replace_months(self, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "dynamic")
