@@ -1,6 +1,8 @@
 """The command line reaches the queries, loads and streaming jobs."""
 
+from tests.comparing import assert_rows, rows, run_sql
 from tillbook.cli import main
+from tillbook.plans import streams_sql
 from tillbook.plans.catalog import all_plans
 from tillbook.sources.tables import load, write_table
 
@@ -22,7 +24,7 @@ def test_a_query_takes_parameters_and_is_saved_whole(spark, small_dir, tmp_path,
 def test_an_export_is_loaded(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Quantity,InvoiceDate,Price\n2,1/2/2011 3:04,2\n")
     main(["load-csv", str(tmp_path / "export.csv"), "--out", str(tmp_path)], spark)
-    assert spark.read.parquet(str(tmp_path / "clean_lines")).first().revenue == 4
+    assert spark.read.parquet(str(tmp_path / "invoice_lines.parquet")).first().revenue == 4
 
 
 def test_a_backlog_can_be_cut_into_batches(spark, small_dir, tmp_path):
@@ -35,9 +37,19 @@ def test_a_backlog_can_be_cut_into_batches(spark, small_dir, tmp_path):
     assert sum(hour.message_count for hour in hours) == messages.count()
 
 
-def test_loading_and_streaming_a_topic_land_the_same_number_of_lines(spark, small_dir, tmp_path):
+def test_reports_run_on_lines_loaded_or_streamed_from_a_topic(spark, small_dir, tmp_path):
     topic = f"{small_dir}/invoice_messages.parquet"
-    main(["load-topic", topic, "--out", str(tmp_path / "batch")], spark)
-    main(["stream", "ingest-lines", topic, "--out", str(tmp_path / "stream"), "--catch-up"], spark)
-    batch, stream = (spark.read.parquet(str(tmp_path / p)) for p in ("batch/lines", "stream/table"))
-    assert batch.count() == stream.count() > 0
+    batch, stream = str(tmp_path / "batch"), str(tmp_path / "stream")
+    main(["load-topic", topic, "--out", batch], spark)
+    main(["stream", "ingest-lines", topic, "--out", stream, "--catch-up"], spark)
+    expected = rows(run_sql(small_dir, streams_sql.STREAM_DAILY_SUMMARY_UPSERT))
+    for folder in (batch, stream):
+        assert_rows(all_plans()["daily_summary"](spark, folder), expected)
+
+
+def test_the_refresh_runs_on_lines_loaded_from_an_export(spark, small_dir, tmp_path):
+    loaded = all_plans()["csv_load_and_clean"](spark, small_dir, str(tmp_path))
+    saved = str(tmp_path / "summary")
+    main(["run", "scheduled_refresh_run", "--data", str(tmp_path), "--save", saved], spark)
+    summary = spark.read.parquet(saved).first()
+    assert summary.record_count == loaded.count() and summary.model_rmse > 0

@@ -138,9 +138,11 @@ def test_the_lag_forecast_uses_past_days_only(spark, small_dir):
     }
 
 
-def test_training_without_examples_says_so(spark, empty_dir):
+def test_training_without_examples_says_so(spark, empty_dir, small_dir):
     with pytest.raises(ValueError, match="0 examples are too few"):
         plans.fit_linear_demand(spark, empty_dir)
+    with pytest.raises(ValueError, match="no sales before 2001-02"):
+        plans.bundle_reload_and_score(spark, small_dir, first_test_month="2001-02")
 
 
 def test_the_linear_fit_copes_with_awkward_lines(spark, awkward_dir):

@@ -1,4 +1,8 @@
-"""Jobs that bring sales into stored tables, from a CSV export or from the sales topic."""
+"""Jobs that bring sales into stored tables, from a CSV export or from the sales topic.
+
+Both replace the ``invoice_lines`` table of their output folder, which is then a data folder that
+the reports and models can be run on.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from tillbook.operators.features import demand_features
 from tillbook.operators.messages import sales_from_messages
 from tillbook.sources import files
 from tillbook.sources.csv import read_raw_csv
-from tillbook.sources.tables import PARQUET, spread, write_table, write_tables
+from tillbook.sources.tables import PARQUET, input_path, spread, write_table, write_tables
 from tillbook.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -37,11 +41,11 @@ def load_csv_export(
     encoding: str = "UTF-8",
     table_format: str = PARQUET,
 ) -> CsvLoad:
-    """Overwrite ``clean_lines`` with the usable lines of a CSV export, parsing the files once."""
+    """Overwrite the line table with the usable lines of a CSV export, parsing the files once."""
     before, after = Observation(), Observation()
     raw = read_raw_csv(spark, csv_path, encoding).observe(before, F.count("*").alias("rows"))
     clean = clean_raw(raw).observe(after, F.count("*").alias("rows"))
-    table = write_table(clean, files.child(out_dir, "clean_lines"), table_format=table_format)
+    table = write_table(clean, input_path(out_dir, "invoice_lines"), table_format=table_format)
     load = CsvLoad(table, before.get.get("rows", 0), after.get.get("rows", 0))
     log.info("cleaning kept %d of %d lines", load.rows_after, load.rows_before)
     return load
@@ -56,7 +60,7 @@ def load_topic(
     """
     lines = write_table(
         sales_from_messages(spread(topic.read(spark), "message_id")),
-        files.child(out_dir, "lines"),
+        input_path(out_dir, "invoice_lines"),
         partition_by=["year_no"],
         table_format=table_format,
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.modelling.bundle import model_in_service
 from tillbook.operators import monitoring
@@ -15,7 +15,7 @@ from tillbook.sources.tables import has_few_splits, input_path, load, stream_tab
 from tillbook.sources.topics import FolderTopic
 from tillbook.sources.workspace import new_dir
 from tillbook.streaming import aggregates, jobs
-from tillbook.streaming.replay import replay
+from tillbook.streaming.replay import by_period, in_equal_spans, replay
 
 
 def stream_country_windows(
@@ -71,21 +71,24 @@ def stream_windows_with_lateness(
     spark: SparkSession, data_dir: str, period: str = "month"
 ) -> DataFrame:
     """Replay the messages through the country windows, dropping sales whose window had closed."""
-    return _replayed(spark, data_dir, jobs.country_windows, period)
+    archive = load(spark, data_dir, "invoice_messages")
+    return _replayed(jobs.country_windows, archive, by_period(period))
 
 
 def stream_ingest_invoice_lines(
-    spark: SparkSession, data_dir: str, period: str = "quarter"
+    spark: SparkSession, data_dir: str, deliveries: int = 2
 ) -> DataFrame:
     """Replay the messages into the line table, cleaned, and exactly once across restarts."""
-    return _replayed(spark, data_dir, jobs.ingest_lines, period)
+    archive = load(spark, data_dir, "invoice_messages")
+    return _replayed(jobs.ingest_lines, archive, in_equal_spans(archive, deliveries))
 
 
 def stream_daily_summary_upsert(
-    spark: SparkSession, data_dir: str, period: str = "quarter"
+    spark: SparkSession, data_dir: str, deliveries: int = 3
 ) -> DataFrame:
     """Replay the messages into the daily summary, revising earlier days when late sales arrive."""
-    return _replayed(spark, data_dir, jobs.daily_summary, period)
+    archive = load(spark, data_dir, "invoice_messages")
+    return _replayed(jobs.daily_summary, archive, in_equal_spans(archive, deliveries))
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,13 +100,11 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    make_job: Callable[[DataFrame, str], jobs.StreamJob],
-    period: str,
+    make_job: Callable[[DataFrame, str], jobs.StreamJob], archive: DataFrame, delivery: Column
 ) -> DataFrame:
     """The table of a job that is started afresh from its checkpoint after each delivery."""
+    spark = archive.sparkSession
     folder = new_dir(spark, "replay")
-    for topic in replay(load(spark, data_dir, "invoice_messages"), folder, period):
+    for topic in replay(archive, folder, delivery):
         job = make_job(topic.stream(spark), folder).run()
     return job.result()

@@ -106,3 +106,7 @@ INPUT_TABLES = {
     "demand_scenarios": DEMAND_SCENARIOS,
     "metric_samples": METRIC_SAMPLES,
 }
+
+# Exports and messages bring finer prices, and customers as text. So that a line table loaded from
+# them can be queried too, these columns are read with whatever type they are stored in.
+OPEN_TYPES = {"invoice_lines": ("unit_price", "customer_id")}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.concurrency import run_together
-from tillbook.schemas import INPUT_TABLES
+from tillbook.schemas import INPUT_TABLES, OPEN_TYPES
 from tillbook.sources import files
 
 PARQUET = "parquet"
@@ -24,8 +24,13 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input table of a data folder, with its declared schema."""
-    return read_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    """The named input table of a data folder, with its declared columns."""
+    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
+    if name in OPEN_TYPES:
+        stored = read_table(spark, path).schema
+        as_stored = {field.name: field for field in stored if field.name in OPEN_TYPES[name]}
+        schema = StructType([as_stored.get(field.name, field) for field in schema])
+    return read_table(spark, path, schema)
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tillbook.operators.cleaning import clean_ingested
 from tillbook.operators.messages import parse_messages, sales_from_messages
 from tillbook.session import sized_for_state
 from tillbook.sources import files
+from tillbook.sources.tables import input_path
 from tillbook.streaming import aggregates
 from tillbook.streaming.aggregates import Windowing
 from tillbook.streaming.sinks import AppendSink, Sink, UpsertSink
@@ -89,18 +90,21 @@ def arrivals(messages: DataFrame, out_dir: str) -> StreamJob:
 
 
 def ingest_lines(messages: DataFrame, out_dir: str) -> StreamJob:
-    """Land the clean sales, with their calendar columns, in a line table partitioned by year."""
-    return _appending(sales_from_messages(messages), out_dir, partition_by=("year_no",))
+    """Land the clean sales, with their calendar columns, in the folder's ``invoice_lines``."""
+    table = AppendSink(input_path(out_dir, "invoice_lines"), partition_by=("year_no",))
+    return _appending(sales_from_messages(messages), out_dir, table)
 
 
 def decode_messages(messages: DataFrame, out_dir: str, name: str | None = None) -> StreamJob:
     """Append every message as a typed row, uncleaned, to a table that can be given a ``name``."""
-    return _appending(parse_messages(messages), out_dir, name=name)
+    table = AppendSink(files.child(out_dir, "table"), name=name)
+    return _appending(parse_messages(messages), out_dir, table)
 
 
 def score_requests(requests: DataFrame, model: Model, out_dir: str) -> StreamJob:
     """Append the answer to each single prediction request."""
-    return _appending(score_single_requests(requests, model), out_dir)
+    table = AppendSink(files.child(out_dir, "table"))
+    return _appending(score_single_requests(requests, model), out_dir, table)
 
 
 def _updating(rows: DataFrame, out_dir: str, dated_by: str, *other_keys: str) -> StreamJob:
@@ -108,8 +112,5 @@ def _updating(rows: DataFrame, out_dir: str, dated_by: str, *other_keys: str) ->
     return StreamJob(rows, table, files.child(out_dir, "checkpoint"), "update", UPDATE_INTERVAL)
 
 
-def _appending(
-    rows: DataFrame, out_dir: str, partition_by: tuple[str, ...] = (), name: str | None = None
-) -> StreamJob:
-    table = AppendSink(files.child(out_dir, "table"), partition_by, name)
+def _appending(rows: DataFrame, out_dir: str, table: AppendSink) -> StreamJob:
     return StreamJob(rows, table, files.child(out_dir, "checkpoint"), "append", APPEND_INTERVAL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_date
@@ -12,17 +12,27 @@ from tillbook.sources import files
 from tillbook.sources.topics import FolderTopic
 
 
-def replay(archive: DataFrame, folder: str, period: str = "month") -> Iterator[FolderTopic]:
+def by_period(period: str) -> Column:
+    """One delivery per UTC ``"week"``, ``"month"``, ``"quarter"`` or ``"year"`` of arrival."""
+    return F.unix_date(F.trunc(utc_date("arrived_at"), period))
+
+
+def in_equal_spans(archive: DataFrame, deliveries: int) -> Column:
+    """A given number of deliveries, which cover equal parts of the archive's time span."""
+    arrival = F.unix_seconds("arrived_at")
+    first, last = archive.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    return F.width_bucket(arrival, F.lit(first), F.lit(last + 1), deliveries)
+
+
+def replay(archive: DataFrame, folder: str, delivery: Column) -> Iterator[FolderTopic]:
     """Release an archive to a topic in a new ``folder``, yielding the topic after each delivery.
 
-    A delivery is a UTC ``"week"``, ``"month"``, ``"quarter"`` or ``"year"`` of arrival times. The
-    archive is read once, and releasing a delivery only renames its folder. An empty archive gives
-    a single, empty delivery.
+    ``delivery`` numbers each message's turn. The archive is written once, and releasing a delivery
+    only renames its folder. An empty archive gives a single, empty delivery.
     """
     spark = archive.sparkSession
     waiting, topic = files.child(folder, "waiting"), FolderTopic(files.child(folder, "topic"))
-    first_day = F.unix_date(F.trunc(utc_date("arrived_at"), period))
-    archive.withColumn("delivery", first_day).write.parquet(waiting, partitionBy="delivery")
+    archive.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
 
     deliveries = files.subfolders(spark, waiting)
     if not deliveries:
