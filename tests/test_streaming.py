@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_rows, rows, run_sql
 from tests.tables import WEIGHTS, arrow_table, frame, payload, utc
 from tillbook.modelling.models import LinearModel
+from tillbook.operators.messages import parse_messages
 from tillbook.plans import streams, streams_sql
 from tillbook.schemas import SCORE_REQUESTS
 from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources.tables import stream_table
 from tillbook.sources.topics import FolderTopic
 from tillbook.streaming import aggregates, jobs
+from tillbook.streaming.replay import in_equal_spans, replay
 from tillbook.streaming.sinks import ConsoleSink, MemorySink, UpsertSink
 
 
@@ -77,6 +79,26 @@ def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact, any_c
         assert lines_and_customers(job.run().result()) == expected
 
 
+def test_a_backfill_has_the_sales_from_before_the_first_watermark(spark, feed, tmp_path):
+    feed.deliver(payload("1969-07-20 20:17:00"), sale("09:10"))
+    streamed = jobs.country_windows(feed.messages, feed.out).run().result()
+    archive = FolderTopic(str(tmp_path / "topic")).read(spark)
+    backfilled = aggregates.country_windows(parse_messages(archive))
+    assert set(lines_and_customers(streamed)) == {"08:30", "09:00"}
+    assert set(lines_and_customers(backfilled)) == {"08:30", "09:00", "19:30", "20:00"}
+
+
+def test_a_replay_releases_its_deliveries_in_order_of_arrival(spark, tmp_path):
+    days = [30, 1, 11, 2, 20, 12]
+    stored = [(day, 0, utc(f"2011-10-{day:02d}"), None, None) for day in days]
+    archive = frame(spark, "invoice_messages", stored)
+    held = [
+        sorted(message.message_id for message in topic.read(spark).collect())
+        for topic in replay(archive, str(tmp_path), in_equal_spans(archive, 3))
+    ]
+    assert held == [[1, 2], [1, 2, 11, 12, 20], sorted(days)]
+
+
 def test_closed_windows_leave_no_state(feed, any_cores):
     feed.deliver(*[sale(f"0{hour}:10", CustomerID=hour) for hour in range(8)], sale("20:10"))
     query = jobs.country_windows(feed.messages, feed.out).start(live=False)
