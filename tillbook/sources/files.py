@@ -12,27 +12,27 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.isFile(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside ``path``."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     entries = store.listStatus(location)
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
-    store, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    store, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if store.exists(destination):
         raise FileExistsError(target)
     store.mkdirs(destination.getParent())
@@ -40,6 +40,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

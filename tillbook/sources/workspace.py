@@ -1,14 +1,15 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``.
 
-What is written there outlives any executor. Nothing is removed from it, because results that were
-handed to the caller may still read from it.
+What is written there outlives any executor. A job keeps its intermediate tables in a ``Scratch``,
+which removes them when the job is done. Only what a returned DataFrame still reads from stays.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import is_local
@@ -19,13 +20,17 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder, which also becomes Spark's checkpoint folder if it has none yet."""
+    """The shared folder, which also becomes Spark's checkpoint folder if it has none yet.
+
+    A cluster has to name it. A local session that doesn't gets a place in its own working folder,
+    which Spark clears when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = str(Path(SparkFiles.getRootDirectory(), "shared"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,10 +42,7 @@ def new_dir(spark: SparkSession, label: str) -> str:
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for steps that pass over them several times.
-
-    A staged table also has a known size, from which Spark decides whether a join may broadcast it.
-    """
+    """Compute ``rows`` once into the shared folder, for a result that will go on reading them."""
     return write_table(rows, new_dir(rows.sparkSession, label))
 
 
@@ -48,3 +50,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``staged``, but keeping the partitions and the order of their rows."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Scratch:
+    """A new folder for one job's intermediate tables, removed at the end of its ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_dir(spark, label)
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        store, location = files.locate(self._spark, self._folder)
+        store.delete(location, True)
+
+    def new_dir(self) -> str:
+        """An unused path inside the scratch folder."""
+        return files.child(self._folder, uuid.uuid4().hex)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for steps that pass over them several times.
+
+        A staged table has no lineage, and a known size from which Spark decides whether a join may
+        broadcast it.
+        """
+        path = self.new_dir()
+        table = write_table(rows, path)
+        self._tables[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``stage`` returned, as soon as nothing reads it any more."""
+        store, location = files.locate(self._spark, self._tables.pop(table))
+        store.delete(location, True)
