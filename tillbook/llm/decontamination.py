@@ -71,6 +71,14 @@ def with_benchmark_matches(
     return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+) -> DataFrame:
+    """The documents that hold no item, with their columns as they were."""
+    packed = docs.select("text", F.struct("*").alias("row"))
+    return with_benchmark_matches(packed, benchmark, rule).where("not contaminated").select("row.*")
+
+
 def _shards(benchmark: DataFrame, rule: MatchRule, shard_words: int) -> Iterator[pa.Table]:
     """Each item's words, and how many items have each of its distinct shingles, in their order."""
 

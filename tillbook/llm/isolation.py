@@ -3,55 +3,38 @@
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 
+from tillbook.llm.trees import Trees, leaf_sums, unsplit_trees
 
-class IsolationForest(NamedTuple):
-    """Trees in heap order, one per row: node ``n`` has the children ``2n`` and ``2n + 1``.
 
-    ``lengths`` holds the path length of each bottom node, relative to that of an average point.
-    """
-
-    features: np.ndarray
-    cuts: np.ndarray
-    lengths: np.ndarray
-
-    def scores(self, points: np.ndarray) -> np.ndarray:
-        """From 0 to 1: about a half or less for ordinary points, and more for anomalies."""
-        trees, width = self.lengths.shape
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, cuts, lengths in zip(*self):
-            node = np.ones(len(points), np.int64)
-            for _ in range(width.bit_length() - 1):
-                node = 2 * node + (points[rows, features[node]] > cuts[node])
-            total += lengths[node - width]
-        return 2.0 ** (-total / trees)
+def anomaly_scores(forest: Trees, points: np.ndarray) -> np.ndarray:
+    """From 0 to 1: about a half or less for ordinary points, and more for anomalies."""
+    return 2.0 ** (-leaf_sums(forest, points) / len(forest.leaves))
 
 
 def grow_forest(
     points: np.ndarray, scales: np.ndarray, trees: int, points_per_tree: int, seed: int
-) -> IsolationForest:
+) -> Trees:
     """Grow each tree on its own draw of points. Under two points, every score is a half.
 
     A node picks a feature with odds in proportion to its range there, in units of ``scales``, and
-    cuts that range anywhere. Features that hardly vary thus don't dilute those that do.
+    cuts that range anywhere. Features that hardly vary thus don't dilute those that do. A leaf holds
+    its path length, relative to that of an average point.
     """
     random = np.random.default_rng(seed)
     size = min(points_per_tree, len(points))
     height = math.ceil(math.log2(max(size, 2)))
-    shape = (trees, 1 << height)
-    forest = IsolationForest(np.zeros(shape, np.int64), np.full(shape, np.inf), np.ones(shape))
+    forest = unsplit_trees(trees, height, 1.0)
 
     def grow(tree: int, node: int, depth: int, own: np.ndarray) -> None:
         spans = np.ptp(own, axis=0) / scales if depth < height and len(own) > 1 else np.zeros(1)
         if not spans.any():
-            bottom = (node << (height - depth)) - shape[1]
-            forest.lengths[tree, bottom] = (depth + _mean_path(len(own))) / _mean_path(size)
+            leaf = (node << (height - depth)) - (1 << height)
+            forest.leaves[tree, leaf] = (depth + _mean_path(len(own))) / _mean_path(size)
             return
-        feature = np.searchsorted(np.cumsum(spans), random.random() * spans.sum(), side="right")
-        feature = min(feature, len(spans) - 1)
+        feature = random.choice(len(spans), p=spans / spans.sum())
         cut = random.uniform(own[:, feature].min(), own[:, feature].max())
         forest.features[tree, node], forest.cuts[tree, node] = feature, cut
         grow(tree, 2 * node, depth + 1, own[own[:, feature] <= cut])

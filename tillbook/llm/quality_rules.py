@@ -1,6 +1,6 @@
 """Rejecting junk documents: two fixed rules, then an isolation forest on the rules' statistics.
 
-Both steps take the output of ``with_statistics``. Every row gets a verdict, and equal texts get
+``measured`` is the output of ``with_statistics``. Every row gets a verdict, and equal texts get
 equal ones. Null and empty texts fail the fixed rules. The columns ``base_failed``,
 ``anomaly_score`` and ``kept`` replace any of those names; all others pass through.
 """
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import with_fields
-from tillbook.llm.isolation import IsolationForest, grow_forest
+from tillbook.llm.isolation import anomaly_scores, grow_forest
 from tillbook.llm.sampling import collect_sample
-from tillbook.llm.text_statistics import RATIOS, STATISTICS, ratios
+from tillbook.llm.text_statistics import RATIOS, STATISTICS, ratios, with_statistics
+from tillbook.llm.trees import Trees
+from tillbook.sources.workspace import Scratch
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -32,7 +34,7 @@ SCALES = np.array([10.0 if name == "word_length" else 1.0 for name in RATIOS])
 class QualityRules(NamedTuple):
     """A forest, and the anomaly score from which a document is rejected."""
 
-    forest: IsolationForest
+    forest: Trees
     threshold: float
 
 
@@ -72,7 +74,7 @@ def apply_rules(measured: DataFrame, rules: QualityRules) -> DataFrame:
     forest, threshold = rules
 
     def judge(statistics: pa.Array) -> pa.Array:
-        failed, scores = _fails_fixed_rules(statistics), forest.scores(ratios(statistics))
+        failed, scores = _fails_fixed_rules(statistics), anomaly_scores(forest, ratios(statistics))
         kept = ~failed & (scores < threshold)
         names = ["base_failed", "kept", "anomaly_score"]
         return pa.StructArray.from_arrays([failed, kept, scores], names)
@@ -81,6 +83,17 @@ def apply_rules(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return with_fields(measured, verdict(STATISTICS))
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that rules fitted on them keep, with their columns as they were.
+
+    The texts are measured twice, for the fit and for the verdict, which costs less than a shuffle.
+    """
+    with Scratch(docs.sparkSession, "quality-rules") as scratch:
+        rules = fit_rules(scratch.stage(with_statistics(docs).select("doc_id", STATISTICS)), labels)
+    packed = docs.select("text", F.struct("*").alias("row"))
+    return apply_rules(with_statistics(packed), rules).where("kept").select("row.*")
+
+
 def _fails_fixed_rules(statistics: pa.StructArray) -> np.ndarray:
     words, repeats = (statistics.field(name).to_numpy() for name in ("n_words", "n_repeat_words"))
     return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)

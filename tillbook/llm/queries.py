@@ -6,12 +6,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import with_benchmark_matches
+from tillbook.llm.extraction import infer_wrappers, with_main_text
 from tillbook.llm.jaccard_join import similarity_classes
+from tillbook.llm.language import fit_language_model, identify_languages
+from tillbook.llm.mixing import Mixture, with_mixing_rates
+from tillbook.llm.pii import default_tagger, with_pii
+from tillbook.llm.pii_rules import KINDS
 from tillbook.llm.quality_classifier import fit_quality, score_quality
 from tillbook.llm.quality_rules import apply_rules, fit_rules
 from tillbook.llm.tables import load_corpus
 from tillbook.llm.text_statistics import STATISTICS, with_statistics
-from tillbook.sources.workspace import staged
+from tillbook.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    fit_url_model,
+    judge_urls,
+    label_by_host_words,
+)
+from tillbook.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_archives, write_archives
+from tillbook.sources.workspace import new_dir, staged
+
+LANGUAGE_MIXTURE = Mixture({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2})
+
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +49,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, its language. The documents are the labelled texts."""
+    model = fit_language_model(load_corpus(spark, data_dir, "documents"))
+    return identify_languages(load_corpus(spark, data_dir, "pages"), model)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its class of near duplicates and how many others it is linked to."""
     return similarity_classes(load_corpus(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, all its spans of personal data, and counts and a digest of standard ones."""
+    docs = with_pii(load_corpus(spark, data_dir, "documents"), default_tagger())
+    standard = F.filter("pii", lambda span: span.by_rule)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return docs.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(standard), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+        (F.size("pii") - F.size(standard)).cast("long").alias("n_added"),
+    )
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how often to draw it so that the languages get their weights."""
+    docs = load_corpus(spark, data_dir, "documents")
+    rated = with_mixing_rates(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_MIXTURE)
+    posteriors = [F.col("posteriors")[name].alias(f"p_{name}") for name in LANGUAGE_MIXTURE.weights]
+    return rated.select("doc_id", "source", "lang", "n_tokens", *posteriors, "rate", "copies")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the counts behind the quality rules and whether it is kept."""
     measured = _measured(spark, data_dir)
@@ -39,6 +98,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the text of its article."""
+    pages = load_corpus(spark, data_dir, "pages")
+    extracted = with_main_text(pages, staged(infer_wrappers(pages), "wrappers"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, whether its address is allowed. The trees learn from telling host names."""
+    pages = load_corpus(spark, data_dir, "pages")
+    judged = judge_urls(pages, URL_RULES, fit_url_model(label_by_host_words(pages)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the pages as web archives, and describe each record as it is read back."""
+    folder = out_dir or new_dir(spark, "archives")
+    write_archives(load_corpus(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).select(
+        F.col("headers")[PAGE_ID.lower()].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("headers")[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the chance that it is good. A third of the labels is held out."""
     measured = _measured(spark, data_dir)
