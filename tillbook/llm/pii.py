@@ -13,6 +13,7 @@ are. Equal texts get equal spans.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
@@ -168,9 +169,20 @@ def _additions(text: str, tagged: list[Span], by_rule: list[Span]) -> Iterator[S
     free = np.ones(len(text), bool)
     for span in by_rule:
         free[span.start : span.end] = False
-    for kind, start, end, _ in tagged:
-        if is_plausible(kind, text[start:end]):
-            edges = start + np.flatnonzero(np.diff(free[start:end], prepend=False, append=False))
-            for first, last in edges.reshape(-1, 2).tolist():
-                if any(map(str.isalnum, text[first:last])):
-                    yield Span(kind, first, last)
+    for kind, start, end, _ in _plausible(text, tagged):
+        edges = start + np.flatnonzero(np.diff(free[start:end], prepend=False, append=False))
+        for first, last in edges.reshape(-1, 2).tolist():
+            if any(map(str.isalnum, text[first:last])):
+                yield Span(kind, first, last)
+
+
+def _plausible(text: str, tagged: list[Span]) -> Iterator[Span]:
+    """The spans that can be of their kind. Others may be values in a row, and are tried in pieces."""
+    for span in tagged:
+        value = text[span.start : span.end]
+        if is_plausible(span.kind, value):
+            yield span
+            continue
+        for piece in re.finditer(r"\S+", value):
+            if is_plausible(span.kind, piece[0]):
+                yield Span(span.kind, span.start + piece.start(), span.start + piece.end())

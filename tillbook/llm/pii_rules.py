@@ -20,7 +20,7 @@ KINDS = tuple(PATTERNS)
 # search linear.
 HOPELESS_RUNS = {"email": r"|[A-Za-z0-9._%+-]+", "ip": r"|[0-9]+"}
 
-ANY_EMAIL = re.compile(r"\w.*(@|\Wat\W).*(\.|\Wdot\W+)\w", re.IGNORECASE)
+ANY_EMAIL = re.compile(r"(@|[\[(]at[\])]) ?[\w-]+(\.| ?[\[(]dot[\])] ?)\w", re.IGNORECASE)
 
 
 class Span(NamedTuple):
@@ -45,7 +45,8 @@ def is_plausible(kind: str, value: str) -> bool:
     if kind == "email":
         return bool(ANY_EMAIL.search(value))
     if kind == "card":
-        return 13 <= len(digits) <= 19 and luhn_remainder(digits) == 0
+        # A number of the usual length still gives the card away if one digit is mistyped.
+        return len(digits) == 16 or 13 <= len(digits) <= 19 and luhn_remainder(digits) == 0
     if kind == "phone":
         return 9 <= len(digits) <= 15
     try:
