@@ -20,6 +20,8 @@ from tillbook.sources.csv import write_csv
 CASES = 4_000
 NOW = utc("2012-01-01")
 
+TAILS = ["}", "]", ",", " 1", "{}", ',"x":1', ',"complete":true} junk', "] junk", "],[1"]
+
 JSON_VALUES = [
     *["null", "true", "0", "-7", "12", "2147483648", "1" * 45, "2.5", "-0.125", "[]", "{}"],
     *['""', '"7"', '"text"', '"NaN"', r'"\"Country\": 5"', r'"\u00e9\n"', '"{}"', '"false"'],
@@ -37,7 +39,7 @@ def random_object(draw: random.Random, names: list[str]) -> str:
 def damage(draw: random.Random, text: str) -> str:
     at = draw.randrange(len(text))
     cut, stray = text[:at], text[:at] + draw.choice('{}[],:"\\x') + text[at:]
-    return draw.choice([text] * 6 + [cut, stray, text + draw.choice(["}", "]", ",", " 1", "{}"])])
+    return draw.choice([text] * 6 + [cut, stray, text + draw.choice(TAILS)])
 
 
 def loaded(text: str):

@@ -32,6 +32,8 @@ def test_whole_numbers_lose_their_fraction_and_keep_all_64_bits(spark):
         ".99999999999999999999": 0,
         "0.99999999999999999999": 0,
         "1.2e3": 1200,
+        "-1.9999999999999999999999e1": -19,
+        ".99999999999999999999999e0": 0,
         "1e-999999999": 0,
         "9007199254740993.0": 2**53 + 1,
         "9.223372036854775807e18": 2**63 - 1,

@@ -9,6 +9,7 @@ from tillbook.functions.calendar import TIME_FORMAT
 from tillbook.functions.numbers import finite_or_null
 
 NUMERAL = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+SCIENTIFIC = r"([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)"
 
 US_TIME_FORMAT = "M/d/yyyy H:mm"
 
@@ -38,11 +39,18 @@ def parse_whole_number(text: Column) -> Column:
     whole = (
         F.when(size < 1, 0)
         .when(~has_exponent, digits.try_cast("decimal(19,0)").try_cast("bigint"))
-        .when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
+        .when(size < 1e19, _before_shifted_point(text).try_cast("bigint"))
     )
     return F.when(text.rlike(NUMERAL), whole)
 
 
+def _before_shifted_point(numeral: Column) -> Column:
+    """The sign, and the digits that stand before the point once the exponent has moved it."""
+    sign, whole, fraction, exponent = (F.regexp_extract(numeral, SCIENTIFIC, n) for n in range(1, 5))
+    digits = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
+    return F.concat(sign, F.lit("0"), digits)
+
+
 def parse_utc_time(text: Column, *formats: str) -> Column:
     """A real UTC time written in one of the given formats of ``TIME_SHAPES``."""
     zoned = F.concat(text, F.lit("Z"))
@@ -59,6 +67,7 @@ def parse_json(text: Column, data_type: str) -> Column:
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object for
     an array. The text is therefore read inside an envelope whose last field must be reached. It
     can also mistake bad syntax for a mistyped field, so text with any flaw is checked once more.
+    A tail such as ``,"x":1`` would continue the envelope, but cannot continue an array as well.
     """
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(
@@ -72,7 +81,8 @@ def parse_json(text: Column, data_type: str) -> Column:
         complete = F.when(read["flawed"].isNull(), read["complete"]).otherwise(has_sound_syntax)
         return F.when(complete, read["body"])
 
-    return F.transform(F.array(parsed), body_of)[0]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, F.transform(F.array(parsed), body_of)[0])
 
 
 def json_text(variant: Column) -> Column:
