@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows
 from tests.tables import SEVEN_LINES, frame, line, utc
 from tillbook.functions import calendar, parsing
-from tillbook.functions.money import PLAUSIBLE_QUANTITY, revenue_sum
+from tillbook.functions.money import QUANTITY_BASE, revenue_sum
 from tillbook.functions.numbers import rounded_ratio
 from tillbook.operators.lines import with_calendar, with_processed_at
 
@@ -135,7 +135,20 @@ def test_an_absurd_quantity_still_gives_its_revenue_and_mean(spark):
 
 
 def test_revenue_beyond_64_bits_of_cents_fails_instead_of_wrapping(spark):
-    large = line("1", "A", "a", PLAUSIBLE_QUANTITY, "2011-01-01", "99999999.99", 1, "UK")
-    lines = frame(spark, "invoice_lines", [large] * 10)
+    large = line("1", "A", "a", QUANTITY_BASE - 1, "2011-01-01", "99999999.99", 1, "UK")
+    lines = frame(spark, "invoice_lines", [large] * 500)
     with pytest.raises(ArithmeticException):
         lines.agg(revenue_sum(lines)).collect()
+
+
+def test_a_huge_sale_and_its_return_cancel_to_the_cent(spark):
+    quantities = (2**62 + 1, -(2**62), 3 * QUANTITY_BASE + 5, -3 * QUANTITY_BASE)
+    sold = [line("1", "A", "a", units, "2011-01-01", "9.99", 1, "UK") for units in quantities]
+    lines = frame(spark, "invoice_lines", sold)
+    assert rows(lines.agg(revenue_sum(lines))) == [(59.94,)]
+
+
+def test_ratios_of_huge_and_tiny_amounts(spark):
+    pairs = [(3e30, 2.0), (1e-9, 3e-9), (1e300, 3e299), (1.0, 1e-9), (1e30, 0.0)]
+    found = spark.createDataFrame(pairs, "a double, b double").select(rounded_ratio("a", "b"))
+    assert rows(found) == [(1.5e30,), (0.33,), (3.33,), (1e9,), (None,)]

@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_matches_sql, assert_rows, rows
+from tests.tables import payload, utc, write_folder
 from tillbook.jobs import ingest, refresh, reports
 from tillbook.operators.features import demand_features
 from tillbook.operators.messages import encode_messages
 from tillbook.plans import reports_sql, training
+from tillbook.plans.catalog import all_plans
 from tillbook.sources.tables import load
 from tillbook.sources.topics import FolderTopic
 
@@ -64,6 +66,36 @@ def test_lines_sent_through_the_topic_give_the_same_tables(spark, seven_lines, t
         assert_rows(loaded[name], rows(table))
 
 
+def test_no_price_stops_a_load_or_the_reports_on_it(spark, tmp_path):
+    prices = {"2011-10": 1e-9, "2011-11": 1e30}
+    sales = [payload(f"{month}-01 09:10:00", UnitPrice=price) for month, price in prices.items()]
+    sent = [(number, 0, utc("2012-01-01"), "A", text) for number, text in enumerate(sales)]
+    topic = FolderTopic(f"{write_folder(tmp_path, invoice_messages=sent)}/invoice_messages.parquet")
+    loaded = ingest.load_topic(spark, topic, str(tmp_path / "out"))
+
+    def revenues(table) -> list[float]:
+        [column] = [name for name in table.columns if name.endswith("revenue")]
+        return sorted(amount for (amount,) in rows(table.select(column)))
+
+    apart = dict.fromkeys(["lines", "demand_features", "daily", "heatmap", "monthly"], [2e-9, 2e30])
+    together = dict.fromkeys(["country", "top_products"], [2e30])
+    assert {name: revenues(table) for name, table in loaded.items()} == apart | together
+
+    expected = {
+        "dataset_kpis": ("total_revenue", 2e30),
+        "approx_slice_kpis": ("revenue", 2e30),
+        "top_products_by_slice": ("revenue", 2e30),
+        "product_pareto": ("cumulative_pct", 100),
+        "top_countries": ("avg_revenue", 1e30),
+        "feature_stats": ("avg_daily_revenue", 1e30),
+        "latest_daily_trend": ("moving_avg_7day", 1e30),
+        "monthly_growth": ("growth_pct", 1e41),
+    }
+    for name, (column, highest) in expected.items():
+        report = all_plans()[name](spark, str(tmp_path / "out")).toPandas()
+        assert report[column].max() == pytest.approx(highest), name
+
+
 def test_the_refresh_reports_failed_checks_and_real_scores(spark, small_dir, tmp_path):
     summary = training.scheduled_refresh_run(spark, small_dir, str(tmp_path)).first()
     tables = stored_tables(spark, tmp_path)

@@ -1,9 +1,9 @@
 """Revenue and price totals of invoice lines.
 
 Prices held in cents are summed as 64-bit integers. That is exact, so totals and ties don't depend
-on how the rows are partitioned, and it is about twice as fast as Spark's wide decimals. A total of
-plausible lines beyond 9e16 currency units raises an overflow error under ANSI mode. Any other price
-type is summed as it is.
+on how the rows are partitioned, and it is about twice as fast as Spark's wide decimals. A total
+beyond 9e16 currency units may raise an overflow error under ANSI mode. Any other price type is
+summed as it is, so doubles of any size are fine.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# A larger quantity, such as a bar code in the wrong field, could overflow on a single line.
-PLAUSIBLE_QUANTITY = 100_000_000
+# Quantities are summed as three digits to this base. No single line can then overflow, not even one
+# with a bar code in the wrong field.
+QUANTITY_BASE = 1 << 21
 
 
 def line_revenue() -> Column:
@@ -25,11 +26,14 @@ def revenue_sum(lines: DataFrame) -> Column:
     """The aggregate of summed line revenue over ``lines``, as a double."""
     if not _is_in_cents(lines):
         return F.sum(line_revenue()).cast("double")
-    quantity = F.col("quantity")
-    plausible = quantity.between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY)
-    as_integers = F.sum(F.when(plausible, quantity * _cents()).otherwise(0))
-    as_doubles = F.sum(F.when(plausible, 0.0).otherwise(quantity.cast("double") * _cents()))
-    return (as_integers + as_doubles) / 100
+    places = [QUANTITY_BASE**digit for digit in range(3)]
+    digits = {place: F.expr(f"quantity div {place} % {QUANTITY_BASE}") for place in places}
+    return sum(F.sum(digit * _cents()) * float(place) for place, digit in digits.items()) / 100
+
+
+def as_subtotal(revenue: Column, lines: DataFrame) -> Column:
+    """A ``revenue_sum`` of ``lines``, ready to be added up further: a decimal if it is in cents."""
+    return revenue.cast("decimal(38,2)") if _is_in_cents(lines) else revenue
 
 
 def price_sum(lines: DataFrame) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+EXACT_TYPE = "decimal(32,6)"
+
+# The relative error that summing doubles may have left in an amount.
+NOISE = 1e-12
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,24 +26,45 @@ def finite_or_null(value: Column | str) -> Column:
 
 
 def exact(amount: Column | str) -> Column:
-    """An amount as a decimal, to the nearest millionth, for sums and differences of totals."""
-    return _column(amount).cast("decimal(32,6)")
+    """An amount as a decimal in millionths, or null if that would change more than binary noise."""
+    decimal, double = _column(amount).try_cast(EXACT_TYPE), _column(amount).cast("double")
+    return F.when(F.abs(decimal.cast("double") - double) <= NOISE * F.abs(double), decimal)
+
+
+def exact_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
+    """The sum of doubles, without adding binary noise if all of them are ``exact``."""
+
+    def over(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
+
+    decimal = exact(amount)
+    all_exact = over(F.count(decimal)) == over(F.count(amount))
+    as_decimals = F.when(all_exact, over(F.try_sum(decimal)).cast("double"))
+    return F.coalesce(as_decimals, over(F.sum(amount)).cast("double"))
+
+
+def exact_difference(left: Column, right: Column) -> Column:
+    """Like ``exact_sum``, for one double less another."""
+    return F.coalesce((exact(left) - exact(right)).cast("double"), left - right)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
-    """The exact quotient, rounded with halves away from zero; null for a zero denominator.
+def rounded_ratio(
+    numerator: Column | str, denominator: Column | str, places: int = 2, factor: int = 1
+) -> Column:
+    """``factor`` times the quotient, rounded with halves away from zero; null for a zero denominator.
 
-    Dividing and then rounding would round twice, which can tip a value just under a half.
-    Cutting the quotient off one place further down cannot.
+    Dividing and then rounding would round twice, which can tip a value just under a half. Cutting
+    the exact quotient off one place further down cannot. Doubles take over for amounts that are not
+    ``exact``, and for quotients so large that a double cannot show their fraction anyway.
     """
     scale = 10 ** (places + 1)
-    top, bottom = exact(numerator), exact(denominator)
-    cut = F.call_function("div", top * scale, bottom)
-    # A quotient too large for 64-bit division is also too large for a double to show its fraction.
-    rough = F.try_divide(top.cast("double"), bottom.cast("double"))
-    return F.when(F.abs(rough) * scale < 1e18, F.round(cut, -1) / scale).otherwise(rough)
+    top, bottom = _column(numerator), _column(denominator)
+    rough = F.try_divide(top.cast("double"), bottom.cast("double")) * factor
+    cut = F.call_function("div", exact(top) * (scale * factor), exact(bottom))
+    precise = F.when(F.abs(rough) * scale < 1e18, F.round(cut, -1) / scale)
+    return F.coalesce(precise, F.round(rough, places))
 
 
 def rounded_percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, rounded like ``rounded_ratio``."""
-    return rounded_ratio(exact(part) * 100, whole, places)
+    return rounded_ratio(part, whole, places, factor=100)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import hour_label, utc_date
-from tillbook.functions.money import revenue_sum
-from tillbook.functions.numbers import exact
+from tillbook.functions.money import as_subtotal, revenue_sum
 from tillbook.functions.sketches import distinct_sketch
 from tillbook.operators import timeline
 from tillbook.operators.combine import stack
@@ -39,7 +38,7 @@ def dataset_kpis(lines: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"),
         F.count("*").alias("line_count"),
-        exact(revenue_sum(lines)).alias("revenue"),
+        as_subtotal(revenue_sum(lines), lines).alias("revenue"),
     )
     standing = F.when(F.col("country").isNotNull(), F.struct(-F.col("revenue"), "country"))
     totals = countries.agg(
@@ -109,7 +108,7 @@ def top_products_by_slice(lines: DataFrame, k: int = 10) -> DataFrame:
     A null country or year stands for no filter.
     """
     named = _with_year(lines).where(F.col("description").isNotNull())
-    revenue = F.sum(exact("revenue")).cast("double").alias("revenue")
+    revenue = F.sum(as_subtotal(F.col("revenue"), lines)).cast("double").alias("revenue")
     slices = _roll_up(product_totals(named, "country", "year_no"), PRODUCT, [revenue])
     in_slice = Window.partitionBy("country", "year_no").orderBy(*best_first("revenue", PRODUCT))
     rank = F.row_number().over(in_slice).alias("product_rank")
@@ -129,7 +128,7 @@ def approx_slice_kpis(lines: DataFrame) -> DataFrame:
     }
     cells = _with_year(lines).groupBy("country", "year_no").agg(
         F.count("*").alias("line_count"),
-        exact(revenue_sum(lines)).alias("revenue"),
+        as_subtotal(revenue_sum(lines), lines).alias("revenue"),
         *[distinct_sketch(F.col(name), SLICE_SKETCH_BITS).alias(name) for name in counted.values()],
     )
     merged = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_date
 from tillbook.functions.money import mean_price, revenue_sum
-from tillbook.functions.numbers import exact, rounded_ratio
+from tillbook.functions.numbers import exact_sum, rounded_ratio
 from tillbook.operators.grouping import aggregate_with_distinct_counts
 from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
@@ -96,7 +96,7 @@ def feature_stats(features: DataFrame, k: int = 10) -> DataFrame:
     stats = features.groupBy("country").agg(
         rows.alias("feature_rows"),
         rounded_ratio(F.sum("daily_qty"), rows).alias("avg_daily_qty"),
-        rounded_ratio(F.sum(exact("daily_revenue")), rows).alias("avg_daily_revenue"),
+        rounded_ratio(exact_sum("daily_revenue"), rows).alias("avg_daily_revenue"),
         rounded_ratio(F.sum(rolling_parts), rows * parts).alias("avg_7day_qty"),
     )
     return top_k(stats, k, "feature_rows", ["country"])

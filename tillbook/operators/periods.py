@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import month_label, utc_date, utc_month
 from tillbook.functions.money import price_sum, revenue_sum
-from tillbook.functions.numbers import exact, rounded_percent, rounded_ratio
+from tillbook.functions.numbers import exact_difference, rounded_percent, rounded_ratio
 from tillbook.operators.lines import with_season
 from tillbook.operators.timeline import rounded_moving_average
 
@@ -117,4 +117,4 @@ def _rounded_revenue() -> Column:
 
 
 def _growth_pct(current: Column, previous: Column) -> Column:
-    return rounded_percent(exact(current) - exact(previous), previous).alias("growth_pct")
+    return rounded_percent(exact_difference(current, previous), previous).alias("growth_pct")

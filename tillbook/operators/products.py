@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_date
-from tillbook.functions.money import revenue_sum
-from tillbook.functions.numbers import exact, rounded_percent
+from tillbook.functions.money import as_subtotal, revenue_sum
+from tillbook.functions.numbers import rounded_percent
 from tillbook.operators.ordering import best_first, top_groups, top_k
 
 PRODUCT = ("stock_code", "description")
@@ -54,7 +54,7 @@ def product_pareto(lines: DataFrame, k: int = 20) -> DataFrame:
     """
     products = product_totals(lines).drop("total_quantity")
     leaders = top_k(products, k, "revenue", PRODUCT)
-    revenue = exact("revenue")
+    revenue = as_subtotal(F.col("revenue"), lines)
     lowest = leaders.agg(F.min(revenue)).scalar()
     sums = F.struct(
         F.sum(revenue).alias("all"), F.sum(F.when(revenue >= lowest, revenue)).alias("to_lowest")

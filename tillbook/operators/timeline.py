@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions import calendar
-from tillbook.functions.money import revenue_sum
-from tillbook.functions.numbers import exact, rounded_ratio
+from tillbook.functions.money import as_subtotal, revenue_sum
+from tillbook.functions.numbers import exact_sum, rounded_ratio
 from tillbook.operators.combine import union_batches
 
 MOVING_AVERAGE_DAYS = 7
@@ -32,15 +32,15 @@ def trailing_week(*series: str) -> WindowSpec:
 def rounded_moving_average(amount: str) -> Column:
     """The exact mean of a daily amount over the trailing week, rounded to 2 places."""
     week = trailing_week()
-    return rounded_ratio(F.sum(exact(amount)).over(week), F.count("*").over(week))
+    return rounded_ratio(exact_sum(amount, week), F.count("*").over(week))
 
 
 def hourly_totals(lines: DataFrame) -> DataFrame:
-    """Per UTC day and hour: exact revenue, units, lines, and lines that have an invoice number."""
+    """Per UTC day and hour: revenue, units, lines, and lines that have an invoice number."""
     hour = F.floor(F.unix_seconds("invoice_date") / calendar.SECONDS_PER_HOUR)
     start = F.timestamp_seconds(F.col("hour") * calendar.SECONDS_PER_HOUR)
     totals = lines.groupBy(hour.alias("hour")).agg(
-        exact(revenue_sum(lines)).alias("revenue"),
+        as_subtotal(revenue_sum(lines), lines).alias("revenue"),
         F.sum("quantity").alias("quantity"),
         F.count("*").alias("line_count"),
         F.count("invoice_no").alias("invoiced_lines"),
