@@ -73,6 +73,9 @@ def test_numbers_are_tidied(spark):
         ("Sales by day of week", [("Tuesday", 50), ("Thursday", 40), ("Sunday", 30)]),
         ("Revenue in 2010", [(2010, 40)]),
         ("Revenue for UK", [("UK", 70)]),
+        ("Revenue for UK by month", [("2011-01", 30), ("2010-12", 40)]),
+        ("Total revenue for December", [(12, 40)]),
+        ("Revenue for all countries", [(120,)]),
         ("Which are the top 1 best selling products by quantity?", [("C", "gamma", 10)]),
         ("Top 2 customers by revenue", [(1, 60), (3, 20)]),
         ("How many unique customers are there?", [(4,)]),
@@ -85,9 +88,13 @@ def test_saved_questions(seven_lines, question, answer):
     assert rows(ask(seven_lines, question)) == answer
 
 
-def test_a_question_with_an_unknown_qualifier_is_not_guessed(seven_lines):
+@pytest.mark.parametrize(
+    "question",
+    ["Total revenue by country in 2011", "Revenue for last week", "Revenue for UK by product"],
+)
+def test_a_question_with_an_unknown_qualifier_is_not_guessed(seven_lines, question):
     with pytest.raises(UnknownQuestion):
-        ask(seven_lines, "Total revenue by country in 2011")
+        ask(seven_lines, question)
 
 
 def test_other_questions_go_to_the_language_model_whose_sql_is_checked(seven_lines, sales_view):

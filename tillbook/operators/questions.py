@@ -42,7 +42,15 @@ SAVED_QUESTIONS = {
     rf"{_MONEY} (?:for|in) (?P<year>\d{{4}})": """
         SELECT year_no, sum(revenue) AS revenue FROM sales
         WHERE year_no = int(:year) GROUP BY year_no""",
-    rf"{_MONEY} for (?!each )(?P<country>\D+)": """
+    rf"{_MONEY} (?:for|in) (?P<month>{MONTHS})": """
+        SELECT month_no, sum(revenue) AS revenue FROM sales
+        WHERE month_no = month(to_date(:month, 'MMMM')) GROUP BY month_no""",
+    rf"{_MONEY}(?: (?:for|in) all countries)?": """
+        SELECT sum(revenue) AS revenue FROM sales""",
+    rf"{_MONEY} (?:for|in) (?P<country>.+) {_PER} month": """
+        SELECT month_str, sum(revenue) AS revenue FROM sales
+        WHERE country = :country GROUP BY month_str ORDER BY month_str DESC""",
+    rf"{_MONEY} (?:for|in) (?P<country>.+)": """
         SELECT country, sum(revenue) AS revenue FROM sales
         WHERE country = :country GROUP BY country""",
     r"top (?P<rows>\d+) best[ -]selling products(?: by quantity)?": """
@@ -93,13 +101,19 @@ def ask(
     """Answer a question about ``lines``. ``language_model`` maps a prompt to its reply.
 
     A saved question has to match as a whole, so a qualifier such as "in 2011" is never ignored.
+    Words count as a country only if some line has that country.
     """
     view = register_sales_view(lines)
     wording = " ".join(question.split()).rstrip("?.")
     for pattern, sql in SAVED_QUESTIONS.items():
-        if match := re.fullmatch(f"{OPENING}(?:{pattern})", wording, re.IGNORECASE):
+        match = re.fullmatch(f"{OPENING}(?:{pattern})", wording, re.IGNORECASE)
+        if match and _is_known(match.groupdict().get("country"), lines):
             return run_sql(lines.sparkSession, sql, match.groupdict(), max_rows)
     if language_model is None:
         raise UnknownQuestion(f"there is no saved query for {question!r}")
     reply = language_model(PROMPT.format(view=view, question=question))
     return run_sql(lines.sparkSession, re.sub(r"```\w*", "", reply), max_rows=max_rows)
+
+
+def _is_known(country: str | None, lines: DataFrame) -> bool:
+    return country is None or not lines.where(lines.country == country).isEmpty()
