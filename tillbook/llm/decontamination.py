@@ -38,7 +38,8 @@ SIZE_RATIO = 1.2
 # In longer windows, the most frequent words would outvote the rest, so pairs of words vote instead.
 LONGEST_BY_SINGLE_WORDS = 64
 
-WINDOWS_AT_ONCE = 1 << 13
+WINDOWS_AT_ONCE = 1 << 17
+CANDIDATES_AT_ONCE = 1 << 16
 ITEM_BUCKETS = 1 << 14
 
 
@@ -133,7 +134,7 @@ class _Matcher:
         words = plain_words(texts)
         hashes = rolling_hashes(words.values, self.rule.width).view(np.int64)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for number, text, start in self._candidates(words):
+        for number, text, start in _by_item(self._candidates(words)):
             item, first, end = self.items[number], words.bounds[text], words.bounds[text + 1]
             similarity = _similarities(item, hashes, start, first, end, self.rule.width)
             for hit in np.flatnonzero(similarity >= self.rule.threshold):
@@ -142,8 +143,8 @@ class _Matcher:
         found = [[(key, int(at), -float(low)) for key, (low, at) in own.items()] for own in best]
         return {"matches": found}
 
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """An item, the texts that may hold it, and the positions at which it would begin."""
+    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
+        """Columns of an item, a text that may hold it, and the position at which it would begin."""
         text_of = row_numbers(words.bounds)
         for gram, by_size in self.windows.items():
             features, longest = rolling_hashes(words.values, gram), max(by_size)
@@ -154,15 +155,19 @@ class _Matcher:
                     for at, window in windows.index.search(fingerprints):
                         text, start = text_of[base + at], base + at - windows.offsets[window]
                         within = base + at + size <= words.bounds[text + 1]
-                        yield from _by_item(np.stack([windows.items[window], text, start])[:, within])
-
-
-def _by_item(candidates: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    candidates = candidates[:, np.lexsort(candidates[::-1])]
-    item, text, start = candidates[:, run_bounds(*candidates)[:-1]]
-    cuts = run_bounds(item, np.arange(len(item)) // 256)
-    for low, high in zip(cuts, cuts[1:]):
-        yield item[low], text[low:high], start[low:high]
+                        yield np.stack([windows.items[window], text, start])[:, within]
+
+
+def _by_item(found: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The candidates without repeats, in small lots of one item each."""
+    for candidates in found:
+        while candidates.shape[1] < CANDIDATES_AT_ONCE and (more := next(found, None)) is not None:
+            candidates = np.hstack([candidates, more])
+        candidates = candidates[:, np.lexsort(candidates[::-1])]
+        item, text, start = candidates[:, run_bounds(*candidates)[:-1]]
+        cuts = run_bounds(item, np.arange(len(item)) // 256)
+        for low, high in zip(cuts, cuts[1:]):
+            yield item[low], text[low:high], start[low:high]
 
 
 def _items(shard: pa.Table, rule: MatchRule) -> Iterator[_Item]:

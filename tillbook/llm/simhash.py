@@ -11,6 +11,7 @@ from tillbook.llm.arrays import bounds_of, portions, ranges
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
 PAIRS_AT_ONCE = 1 << 18
+ROWS_IN_CACHE = 1 << 11
 
 
 def running_votes(features: np.ndarray, longest: int) -> np.ndarray:
@@ -28,9 +29,13 @@ def running_votes(features: np.ndarray, longest: int) -> np.ndarray:
 
 def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
     """The SimHash of every ``size`` consecutive features: the bits that most of them have."""
-    packed = votes.view(np.uint64)
-    counts = (packed[size:] - packed[:-size]).view(votes.dtype)
-    return np.packbits(counts > size // 2).view(np.uint64)
+    after, before = votes.view(np.uint64)[size:], votes.view(np.uint64)[:-size]
+    fingerprints = np.empty(len(after), np.uint64)
+    for first in range(0, len(after), ROWS_IN_CACHE):
+        rows = slice(first, first + ROWS_IN_CACHE)
+        counts = (after[rows] - before[rows]).view(votes.dtype)
+        fingerprints[rows] = np.packbits(counts > size // 2).view(np.uint64)
+    return fingerprints
 
 
 class HammingIndex:
@@ -55,12 +60,12 @@ class HammingIndex:
         for block, (occupied, bounds, members) in zip(_blocks(queries), self.tables):
             hits = np.flatnonzero(occupied.take(block))
             keys = block[hits].astype(np.int64)
-            firsts = bounds[keys]
-            counts = bounds[keys + 1] - firsts
+            firsts = bounds.take(keys).astype(np.int64)
+            counts = bounds[1:].take(keys) - firsts
             for part in portions(counts, PAIRS_AT_ONCE):
                 query = np.repeat(hits[part], counts[part])
-                member = members[ranges(firsts[part], counts[part])]
-                distance = np.bitwise_count(queries[query] ^ self.fingerprints.take(member))
+                member = members.take(ranges(firsts[part], counts[part]))
+                distance = np.bitwise_count(queries.take(query) ^ self.fingerprints.take(member))
                 close = np.flatnonzero(distance <= self.radius)
                 if len(close):
                     yield query[close], member[close]
