@@ -35,7 +35,7 @@ Example = tuple[str, Sequence[Span]]
 
 SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 
-TRAINING_WINDOW = 96
+TRAINING_WINDOW = 64
 WINDOW = 1024
 OVERLAP = 128
 WINDOWS_AT_ONCE = 512
@@ -43,7 +43,11 @@ PORTION_BYTES = 1 << 22
 
 
 def train_tagger(
-    examples: Iterable[Example], steps: int = 800, features: int = 8, hidden: int = 12, seed: int = 42
+    examples: Iterable[Example],
+    steps: int = 1400,
+    features: int = 8,
+    hidden: int = 12,
+    seed: int = 42,
 ) -> Tagger:
     """Train on texts and their spans. Without any text, the tagger finds nothing."""
     random = np.random.default_rng(seed)

@@ -52,8 +52,8 @@ def train(
     tags: np.ndarray,
     steps: int,
     random: np.random.Generator,
-    batch_size: int = 48,
-    rate: float = 0.03,
+    batch_size: int = 40,
+    rate: float = 0.06,
 ) -> Tagger:
     """Maximise the likelihood of the windows' ``tags`` with Adam, at a rate that falls to zero."""
     tagger = Tagger(*[part.copy() for part in tagger])
