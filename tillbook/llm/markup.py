@@ -173,7 +173,8 @@ class _TreeBuilder:
             self._close(top)
         parent = self.open[-1][1]
         part = Part(tag, tag, in_article=parent.in_article or tag in ("article", "main"))
-        part.suspect = tag == "form"
+        # An article inside another is a reader's comment.
+        part.suspect = tag == "form" or tag == "article" and self.open_tags[tag] > 0
         if names := f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
             words = {word.lower() for word in re.findall(r"[A-Z]*[a-z0-9]*", " ".join(names))}
             part.label = f"{tag}.{SERIAL_NUMBER.sub('', names[0])[:64]}"
