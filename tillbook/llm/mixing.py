@@ -28,6 +28,8 @@ from tillbook.sources.workspace import Scratch, staged
 # Words are hashed into so many buckets, which bounds the table that is broadcast.
 WORD_BUCKETS = 1 << 16
 SMOOTHING = 0.1
+PATIENCE = 10
+# A rate is an expression that grows with each step, and is stored after so many.
 STEPS_PER_TABLE = 12
 
 
@@ -145,7 +147,7 @@ def _fit_rates(members: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFr
     """``members`` with a ``rate``.
 
     Gradients are taken per token, which makes a step of length 1 safe. Longer steps follow the rule
-    of Barzilai and Borwein, and are taken back if they don't help.
+    of Barzilai and Borwein, and are taken back if they do worse than all of the last ``PATIENCE``.
     """
     shares = [F.col("posterior")[n] for n in range(len(mixture.weights))]
 
@@ -164,20 +166,23 @@ def _fit_rates(members: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFr
 
     rate, length = F.lit(float(mixture.epochs)), 1.0
     gaps = [mixture.epochs * size - target for size, target in zip(sizes, targets)]
-    for step in range(1, mixture.max_steps + 1):
+    visited = [(inner(gaps, gaps), members, rate)]
+    for _ in range(mixture.max_steps):
         if all(abs(gap) <= mixture.tolerance * budget for gap, scale in zip(gaps, scales) if scale):
             break
         slope = sum(share * (gap * scale) for share, gap, scale in zip(shares, gaps, scales))
         tried = F.greatest(rate - length * slope, F.lit(0.0))
         after = [total - target for total, target in zip(totals_at(members, tried), targets)]
-        if inner(after, after) < (1 - mixture.tolerance) * inner(gaps, gaps):
-            change = [old - new for old, new in zip(gaps, after)]
-            length = max(length * inner(change, gaps) / inner(change, change), 1.0)
-            rate, gaps = tried, after
-        elif length > 1:
+        if length > 1 and inner(after, after) >= max(loss for loss, *_ in visited[-PATIENCE:]):
             length = max(length / 4, 1.0)
-        else:
+            continue
+        change = [old - new for old, new in zip(gaps, after)]
+        if inner(change, change) <= (mixture.tolerance / 100) ** 2 * budget:
             break
-        if step % STEPS_PER_TABLE == 0:
+        length = max(length * inner(change, gaps) / inner(change, change), 1.0)
+        rate, gaps = tried, after
+        if len(visited) % STEPS_PER_TABLE == 0:
             members, rate = scratch.stage(members.withColumn("rate", rate)), F.col("rate")
+        visited.append((inner(gaps, gaps), members, rate))
+    _, members, rate = min(visited, key=lambda own: own[0])
     return members.withColumn("rate", rate)
