@@ -1,5 +1,6 @@
 """Lateness, restarts, state and sinks of the streaming jobs."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from threading import Event
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, rows, run_sql
-from tests.tables import WEIGHTS, arrow_table, frame, payload, utc
+from tests.tables import WEIGHTS, arrow_table, frame, payload, utc, write_folder
 from tillbook.modelling.models import LinearModel
 from tillbook.operators.messages import parse_messages
 from tillbook.plans import streams, streams_sql
@@ -46,16 +47,6 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-@pytest.fixture
-def many_cores(monkeypatch):
-    monkeypatch.setattr(aggregates, "CORES_FOR_THINNING", 1)
-
-
-@pytest.fixture(params=[1, 1_000], ids=["thinned", "not thinned"])
-def any_cores(request, monkeypatch):
-    monkeypatch.setattr(aggregates, "CORES_FOR_THINNING", request.param)
-
-
 def sale(clock: str, **changes) -> str:
     return payload(f"2011-10-01 {clock}:00", **changes)
 
@@ -65,7 +56,7 @@ def lines_and_customers(windows) -> dict[str, tuple]:
 
 
 @pytest.mark.parametrize("exact", [True, False])
-def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact, any_cores):
+def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact):
     job = jobs.country_windows(feed.messages, feed.out, exact=exact)
     steps = [
         (sale("09:10"), {"08:30": (1, 1), "09:00": (1, 1)}),
@@ -79,13 +70,50 @@ def test_late_sales_count_only_in_windows_that_are_still_open(feed, exact, any_c
         assert lines_and_customers(job.run().result()) == expected
 
 
-def test_a_backfill_has_the_sales_from_before_the_first_watermark(spark, feed, tmp_path):
-    feed.deliver(payload("1969-07-20 20:17:00"), sale("09:10"))
-    streamed = jobs.country_windows(feed.messages, feed.out).run().result()
+@pytest.mark.parametrize("exact", [True, False])
+def test_sales_from_before_1970_are_not_late(spark, feed, tmp_path, exact):
+    feed.deliver(payload("1969-07-20 20:17:00"), payload("0001-01-01 03:00:00"), sale("09:10"))
+    streamed = jobs.country_windows(feed.messages, feed.out, exact=exact).run().result()
     archive = FolderTopic(str(tmp_path / "topic")).read(spark)
-    backfilled = aggregates.country_windows(parse_messages(archive))
-    assert set(lines_and_customers(streamed)) == {"08:30", "09:00"}
-    assert set(lines_and_customers(backfilled)) == {"08:30", "09:00", "19:30", "20:00"}
+    assert_rows(streamed, rows(aggregates.country_windows(parse_messages(archive))))
+    assert {str(row[0])[:16] for row in rows(streamed)} == {
+        *["0001-01-01 02:30", "0001-01-01 03:00"],
+        *["1969-07-20 19:30", "1969-07-20 20:00"],
+        *["2011-10-01 08:30", "2011-10-01 09:00"],
+    }
+
+
+def test_an_old_sale_is_late_only_after_a_newer_delivery(spark, tmp_path):
+    old = payload("1969-07-20 20:17:00")
+    sent = [("2011-10-01", old), ("2011-10-02", sale("09:10")), ("2011-11-01", old)]
+    stored = [(number, 0, utc(day), "A", text) for number, (day, text) in enumerate(sent)]
+    data_dir = write_folder(tmp_path, invoice_messages=stored)
+    windows = streams.stream_windows_with_lateness(spark, data_dir)
+    assert lines_and_customers(windows) == dict.fromkeys(["19:30", "20:00", "08:30", "09:00"], (1, 1))
+
+
+def test_an_archive_of_one_instant_still_comes_in_two_deliveries(spark, tmp_path):
+    stored = [(2**62 + number, 0, utc("2011-10-01"), None, None) for number in range(4)]
+    archive = frame(spark, "invoice_messages", stored)
+    topics = replay(archive, str(tmp_path), in_equal_spans(archive, 2))
+    assert [topic.read(spark).count() for topic in topics] == [2, 4]
+
+
+def test_a_stopped_replay_resumes_in_its_folder(spark, small_dir, tmp_path, monkeypatch):
+    run, runs = jobs.StreamJob.run, []
+
+    def stop_at_the_second(job):
+        runs.append(job)
+        if len(runs) == 2:
+            raise OSError("stopped")
+        return run(job)
+
+    monkeypatch.setattr(jobs.StreamJob, "run", stop_at_the_second)
+    with pytest.raises(OSError, match="stopped"):
+        streams.stream_daily_summary_upsert(spark, small_dir, str(tmp_path))
+    resumed = streams.stream_daily_summary_upsert(spark, small_dir, str(tmp_path))
+    assert len(runs) == 4
+    assert_matches_sql(resumed, small_dir, streams_sql.STREAM_DAILY_SUMMARY_UPSERT)
 
 
 def test_a_replay_releases_its_deliveries_in_order_of_arrival(spark, tmp_path):
@@ -99,31 +127,44 @@ def test_a_replay_releases_its_deliveries_in_order_of_arrival(spark, tmp_path):
     assert held == [[1, 2], [1, 2, 11, 12, 20], sorted(days)]
 
 
-def test_closed_windows_leave_no_state(feed, any_cores):
+def test_closed_windows_leave_no_state(feed):
     feed.deliver(*[sale(f"0{hour}:10", CustomerID=hour) for hour in range(8)], sale("20:10"))
     query = jobs.country_windows(feed.messages, feed.out).start(live=False)
     query.awaitTermination()
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2]
 
 
-def test_a_busy_customers_lines_are_thinned_out_before_the_shuffle(feed, many_cores):
+def test_a_busy_customers_lines_are_read_once_and_combined_before_the_shuffle(feed, capsys):
     feed.deliver(*[sale("09:10")] * 30_000)
     job = jobs.country_windows(feed.messages, feed.out)
     query = job.start(live=False)
     query.awaitTermination()
-    [repeats_shuffled] = [
-        operator.customMetrics["numDroppedDuplicateRows"]
-        for operator in query.recentProgress[0].stateOperators
-        if operator.operatorName == "dedupe"
-    ]
-    assert repeats_shuffled < 20
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 30_000
     assert set(lines_and_customers(job.result()).values()) == {(30_000, 1)}
+    query.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange.*\n.*partial_collect_set", plan) and plan.count("Exchange") == 1
+    assert not re.search("Arrow|Python|Union", plan)
 
 
-@pytest.mark.parametrize("name", ["stream_country_windows", "stream_daily_summary_upsert"])
-def test_thinning_changes_no_result(spark, awkward_dir, name, many_cores):
-    result = getattr(streams, name)(spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, getattr(streams_sql, name.upper()))
+def test_a_busy_countrys_customers_are_spread_over_small_state_rows(feed):
+    job = jobs.country_windows(feed.messages, feed.out)
+    for first in (0, 1_000):
+        feed.deliver(*[sale("09:10", CustomerID=own) for own in range(first, first + 3_000)])
+        query = job.start(live=False)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 64
+    assert set(lines_and_customers(job.result()).values()) == {(6_000, 4_000)}
+
+
+def test_the_daily_summary_reads_once_and_keeps_its_state_on_disk(spark, feed):
+    feed.deliver(sale("09:10"), sale("09:20"))
+    query = jobs.daily_summary(feed.messages, feed.out).start(live=False)
+    query.awaitTermination()
+    [progress] = query.recentProgress
+    assert progress.numInputRows == 2
+    assert "rocksdbSstFileSize" in progress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, tmp_path):
@@ -155,12 +196,19 @@ def test_a_live_job_emits_only_the_windows_that_changed(spark, feed, tmp_path):
 
 def test_the_console_sink_takes_every_update(feed, tmp_path):
     feed.deliver(sale("09:10"))
-    job = jobs.country_windows(feed.messages, feed.out).to(ConsoleSink(), str(tmp_path / "console"))
-    query = job.start(live=False)
+    job = jobs.country_windows(feed.messages, feed.out, exact=False)
+    query = job.to(ConsoleSink(), str(tmp_path / "console")).start(live=False)
     query.awaitTermination()
     assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
 
 
+def test_the_console_shows_whole_rows_of_exact_windows(feed, tmp_path, capsys):
+    feed.deliver(*[sale("09:10", CustomerID=customer) for customer in range(9)])
+    jobs.country_windows(feed.messages, feed.out).to(ConsoleSink(), str(tmp_path / "console")).run()
+    shown = re.findall(r"Veldmark *\|(\S+) *\|(\d+) *\|(\d+)", capsys.readouterr().out)
+    assert shown == [("45.0", "9", "9")] * 2
+
+
 def test_a_named_table_can_be_queried_while_its_stream_runs(spark, feed):
     job = jobs.decode_messages(feed.messages, feed.out, name="live_lines")
     query = replace(job, interval="50 milliseconds").start()
@@ -200,15 +248,15 @@ def test_a_stop_in_the_middle_of_an_upsert_loses_and_repeats_nothing(feed, monke
     feed.deliver(payload("2011-10-01 09:00:00"), payload("2011-10-02 09:00:00"))
     job.run()
 
-    replace_months = UpsertSink._replace_months
+    replace_periods = UpsertSink._replace_periods
 
     def lose_the_month(sink, merged):
-        replace_months(sink, merged.where("sale_date = DATE'2011-10-02'"))
+        replace_periods(sink, merged.where("sale_date = DATE'2011-10-02'"))
         raise OSError("stopped halfway")
 
     feed.deliver(payload("2011-10-02 10:00:00", InvoiceNo="I2"))
     with monkeypatch.context() as patch:
-        patch.setattr(UpsertSink, "_replace_months", lose_the_month)
+        patch.setattr(UpsertSink, "_replace_periods", lose_the_month)
         with pytest.raises(StreamingQueryException, match="stopped halfway"):
             job.run()
     expected = [(date(2011, 10, 1), 5.0, 1, 1), (date(2011, 10, 2), 10.0, 2, 1)]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_date
-from tillbook.functions.money import mean_price, revenue_sum
+from tillbook.functions.money import price_sum, revenue_sum, sum_of_sums
 from tillbook.functions.numbers import exact_sum, rounded_ratio
-from tillbook.operators.grouping import aggregate_with_distinct_counts
+from tillbook.operators.grouping import totals_by_bucket
 from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
@@ -20,6 +20,9 @@ from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
 SERIES = ("stock_code", "country")
 PRODUCT_DAY = (*SERIES, "sale_date")
 
+# A busy product's invoices and customers of one day are counted in so many separate sets.
+VALUE_BUCKETS = 4096
+
 
 def daily_units(lines: DataFrame) -> DataFrame:
     """Units and revenue of the sales per product, country and UTC day."""
@@ -32,15 +35,25 @@ def product_daily(lines: DataFrame) -> DataFrame:
 
     Weekdays run from Sunday 1 to Saturday 7. The description is the earliest one typed that day.
     """
-    sales = _dated_sales(lines)
+    # Leading with a hash lets Spark's sort-based aggregation compare numbers instead of texts.
+    sales = _dated_sales(lines).withColumn("_group", F.xxhash64(*PRODUCT_DAY))
+    keys = ["_group", *PRODUCT_DAY]
     described = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
     measures = [
         *_volume(sales),
-        mean_price(sales).alias("avg_price"),
-        F.min(described)["description"].alias("description"),
+        price_sum(sales).alias("prices"),
+        F.count("unit_price").alias("lines"),
+        F.min(described).alias("described"),
     ]
     distinct = {"num_invoices": "invoice_no", "unique_customers": "customer_id"}
-    return aggregate_with_distinct_counts(sales, PRODUCT_DAY, measures, distinct).select(
+    parts = totals_by_bucket(sales, keys, measures, distinct, VALUE_BUCKETS)
+    days = parts.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in ("daily_qty", *distinct)],
+        sum_of_sums(F.col("daily_revenue"), sales).alias("daily_revenue"),
+        (sum_of_sums(F.col("prices"), sales) / F.sum("lines")).alias("avg_price"),
+        F.min("described")["description"].alias("description"),
+    )
+    return days.select(
         *PRODUCT_DAY,
         *_calendar(F.dayofweek),
         "daily_qty",

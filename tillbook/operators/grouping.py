@@ -1,63 +1,35 @@
-"""Exact distinct counts over a great many groups, of which a few may be huge."""
+"""Exact distinct counts in one pass, over a great many groups of which a few may be huge."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A group with more distinct values than this never has them gathered into a set.
-MAX_SET_SIZE = 200_000
+BUCKET = "bucket"
 
-# A group at that limit puts 40 values into the sample on average, and 10 mark a group as busy.
-# The chance of missing it is 4 in a billion, and falls steeply for larger groups.
-SAMPLED_AT_LIMIT = 40
-SAMPLED_IF_BUSY = 10
 
-# The busy groups are broadcast as 8-byte hashes, up to this many.
-MAX_BUSY_GROUPS = 2_000_000
-
-
-def aggregate_with_distinct_counts(
+def totals_by_bucket(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Sequence[Column],
     distinct: Mapping[str, str],
-    max_set_size: int = MAX_SET_SIZE,
-    max_busy_groups: int = MAX_BUSY_GROUPS,
+    buckets: int,
 ) -> DataFrame:
-    """Per group, the ``measures`` and the exact number of distinct non-null values of some columns.
+    """Each group's ``measures`` and numbers of distinct non-null values, in parts that add up.
 
-    ``countDistinct`` spreads a group's values over all tasks, which suits a huge group, but it
-    copies every row once per count and shuffles twice. For small groups, counting a set takes one
-    shuffle and less than half the time. A sample finds the busy groups, and each kind of group goes
-    its own way. The sample only chooses the plan: every row is counted either way.
+    A value belongs to the ``bucket`` that its hash names, so no value is counted in two parts, and a
+    busy group is spread over many tasks. A row is repeated for each further counted column, with all
+    else but its keys set to null; the measures must therefore ignore nulls. This works on streams
+    too, which have no ``countDistinct``.
     """
-    # Leading with a hash lets Spark's sort-based aggregation compare numbers instead of texts.
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-
-    def aggregate(part: DataFrame, count: Callable[[str], Column]) -> DataFrame:
-        counts = [count(column).cast("bigint").alias(name) for name, column in distinct.items()]
-        return part.groupBy("_group", *keys).agg(*measures, *counts).drop("_group")
-
-    def set_size(column: str) -> Column:
-        return F.size(F.collect_set(column))
-
-    busy = _busy_groups(hashed, list(distinct.values()), max_set_size)
-    found = busy.limit(max_busy_groups + 1).toArrow()
-    if found.num_rows == 0:
-        return aggregate(hashed, set_size)
-    if found.num_rows > max_busy_groups:
-        return aggregate(hashed, F.countDistinct)
-    busy_groups = F.broadcast(rows.sparkSession.createDataFrame(found))
-    small = aggregate(hashed.join(busy_groups, "_group", "anti"), set_size)
-    return small.unionByName(aggregate(hashed.join(busy_groups, "_group", "semi"), F.countDistinct))
-
-
-def _busy_groups(hashed: DataFrame, columns: Sequence[str], max_set_size: int) -> DataFrame:
-    """The groups that may have more distinct values than a set should hold, going by a sample."""
-    one_in = max(max_set_size // SAMPLED_AT_LIMIT, 1)
-    sample = hashed.where(F.xxhash64(*columns) % one_in == 0).select("_group", *columns).distinct()
-    counts = sample.groupBy("_group").count()
-    return counts.where(F.col("count") >= SAMPLED_IF_BUSY).select("_group")
+    turns = {column: turn for turn, column in enumerate(distinct.values())}
+    others = [name for name in rows.columns if name not in keys]
+    in_turns = rows.select("*", F.explode(F.lit(list(turns.values()))).alias("_turn")).select(
+        *keys,
+        *[F.when(F.col("_turn") == turns.get(name, 0), F.col(name)).alias(name) for name in others],
+    )
+    bucketed = in_turns.withColumn(BUCKET, F.pmod(F.hash(*turns), buckets))
+    sizes = [F.size(F.collect_set(own)).cast("bigint").alias(name) for name, own in distinct.items()]
+    return bucketed.groupBy(*keys, BUCKET).agg(*measures, *sizes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,19 +12,22 @@ from tillbook.modelling.bundle import model_in_service
 from tillbook.operators import monitoring
 from tillbook.operators.messages import parse_messages
 from tillbook.schemas import INPUT_TABLES
+from tillbook.sources import files
 from tillbook.sources.tables import has_few_splits, input_path, load, stream_table
 from tillbook.sources.topics import FolderTopic
-from tillbook.sources.workspace import new_dir
+from tillbook.sources.workspace import Scratch, new_dir
 from tillbook.streaming import aggregates, jobs
 from tillbook.streaming.replay import by_period, in_equal_spans, replay
 
+_archive_windows = partial(jobs.country_windows, by_month=True)
+
 
 def stream_country_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Revenue, lines and customers per country in one-hour windows that slide by half an hour."""
     messages = _stream(spark, data_dir, "invoice_messages")
-    return jobs.country_windows(messages, out_dir or new_dir(spark, "windows")).run().result()
+    return _archive_windows(messages, out_dir or new_dir(spark, "windows")).run().result()
 
 
 def stream_country_windows_approx(
@@ -31,7 +35,7 @@ def stream_country_windows_approx(
 ) -> DataFrame:
     """The sliding country windows with estimated customers, which bounds each window's state."""
     messages = _stream(spark, data_dir, "invoice_messages")
-    job = jobs.country_windows(messages, out_dir or new_dir(spark, "windows"), exact=False)
+    job = _archive_windows(messages, out_dir or new_dir(spark, "windows"), exact=False)
     return job.run().result()
 
 
@@ -68,27 +72,27 @@ def message_throughput(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_windows_with_lateness(
-    spark: SparkSession, data_dir: str, period: str = "month"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Replay the messages through the country windows, dropping sales whose window had closed."""
     archive = load(spark, data_dir, "invoice_messages")
-    return _replayed(jobs.country_windows, archive, by_period(period))
+    return _replayed(_archive_windows, archive, by_period(period), out_dir)
 
 
 def stream_ingest_invoice_lines(
-    spark: SparkSession, data_dir: str, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
     """Replay the messages into the line table, cleaned, and exactly once across restarts."""
     archive = load(spark, data_dir, "invoice_messages")
-    return _replayed(jobs.ingest_lines, archive, in_equal_spans(archive, deliveries))
+    return _replayed(jobs.ingest_lines, archive, in_equal_spans(archive, deliveries), out_dir)
 
 
 def stream_daily_summary_upsert(
-    spark: SparkSession, data_dir: str, deliveries: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Replay the messages into the daily summary, revising earlier days when late sales arrive."""
     archive = load(spark, data_dir, "invoice_messages")
-    return _replayed(jobs.daily_summary, archive, in_equal_spans(archive, deliveries))
+    return _replayed(jobs.daily_summary, archive, in_equal_spans(archive, deliveries), out_dir)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,11 +104,19 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _replayed(
-    make_job: Callable[[DataFrame, str], jobs.StreamJob], archive: DataFrame, delivery: Column
+    make_job: Callable[[DataFrame, str], jobs.StreamJob],
+    archive: DataFrame,
+    delivery: Column,
+    out_dir: str | None,
 ) -> DataFrame:
-    """The table of a job that is started afresh from its checkpoint after each delivery."""
+    """The table of a job that is started afresh from its checkpoint after each delivery.
+
+    An ``out_dir`` also keeps the deliveries, so that a second call resumes where the first stopped.
+    """
     spark = archive.sparkSession
-    folder = new_dir(spark, "replay")
-    for topic in replay(archive, folder, delivery):
-        job = make_job(topic.stream(spark), folder).run()
+    folder = out_dir or new_dir(spark, "replay")
+    with Scratch(spark, "deliveries") as scratch:
+        deliveries = files.child(out_dir, "deliveries") if out_dir else scratch.new_dir()
+        for topic in replay(archive, deliveries, delivery):
+            job = make_job(topic.stream(spark), folder).run()
     return job.result()

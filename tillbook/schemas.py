@@ -110,3 +110,18 @@ INPUT_TABLES = {
 # Exports and messages bring finer prices, and customers as text. So that a line table loaded from
 # them can be queried too, these columns are read with whatever type they are stored in.
 OPEN_TYPES = {"invoice_lines": ("unit_price", "customer_id")}
+
+# The columns by which a line table that is filled from the topic is partitioned.
+LINE_PARTITIONS = ("year_no", "month_no")
+
+
+def _retyped(**types: DataType) -> StructType:
+    return _table(**{field.name: field.dataType for field in INVOICE_LINES} | types)
+
+
+# The columns that a line table should have, by where its lines came from.
+LINE_SCHEMAS = {
+    "history": INVOICE_LINES,
+    "export": _retyped(unit_price=DoubleType()),
+    "topic": _retyped(unit_price=DoubleType(), customer_id=StringType()),
+}

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording Python call sites costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -51,19 +52,27 @@ def build_session(
     return spark
 
 
-@contextmanager
-def sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """On one machine, give streams started in this block one state partition per core at most.
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """On one machine, the setting that gives a stream one state partition per core at most.
 
     Adaptive execution cannot merge state partitions, and each one costs files in every batch.
     On a cluster, the configured number stands.
     """
     configured, cores = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or int(configured) <= cores:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    return {SHUFFLE_PARTITIONS: str(cores)} if is_local(spark) and int(configured) > cores else {}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings within a block. A stream that starts there keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,74 +1,113 @@
-"""Stateful aggregates over parsed sales. They give the same rows on a batch as on a stream."""
+"""Stateful aggregates over parsed sales. They give the same rows on a batch as on a stream.
+
+Those with exact distinct counts give each result in parts, one per ``bucket`` of the counted values.
+No state row then holds all customers of a busy country, and every message is read once. Parts have
+the columns of the result, and the ``*_TOTALS`` say how they add up.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import utc_date
+from tillbook.functions.calendar import plus_seconds, utc_date
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.operators.combine import union_batches
+from tillbook.operators.grouping import BUCKET, totals_by_bucket
 
 # Sketches of 2**12 registers take at most about 4 KB and have a standard error of 1.6%.
 WINDOW_SKETCH_BITS = 12
 
-# With fewer cores, one task drops a busy key's repeats faster than the others can parse them.
-CORES_FOR_THINNING = 16
+WINDOW_TOTALS = {
+    "hourly_revenue": "round(sum(hourly_revenue), 2)",
+    "transaction_count": "sum(transaction_count)",
+    "unique_customers": "sum(unique_customers)",
+}
+DAILY_TOTALS = {
+    "daily_revenue": "sum(daily_revenue)",
+    "invoice_count": "sum(invoice_count)",
+    "customer_count": "sum(customer_count)",
+}
 
 
 @dataclass(frozen=True)
 class Windowing:
-    """Sliding windows in event time, and how long each waits for late sales after its end."""
+    """Sliding windows in event time, and how long each waits for late sales after its end.
+
+    Spark's first watermark is the start of 1970, which would make any earlier sale late. Windows are
+    therefore kept on a clock that runs ahead by a whole number of slides, some 1,970 years. Progress
+    reports show the watermark on that clock.
+    """
 
-    size: str = "1 hour"
-    slide: str = "30 minutes"
-    lateness: str = "10 minutes"
+    size: timedelta = timedelta(hours=1)
+    slide: timedelta = timedelta(minutes=30)
+    lateness: timedelta = timedelta(minutes=10)
 
     def assign(self, lines: DataFrame) -> DataFrame:
         """One row for each dated line and each ``window`` that it falls in."""
-        return lines.withWatermark("invoice_date", self.lateness).select(
-            F.window("invoice_date", self.size, self.slide),
+        size, slide, lateness = (
+            f"{int(span.total_seconds())} seconds" for span in (self.size, self.slide, self.lateness)
+        )
+        ahead = lines.withColumn("invoice_date", plus_seconds(lines.invoice_date, self._lead))
+        return ahead.withWatermark("invoice_date", lateness).select(
+            F.window("invoice_date", size, slide),
             *[name for name in lines.columns if name != "invoice_date"],
         )
 
+    def bounds(self) -> list[Column]:
+        """The true ``window_start`` and ``window_end`` of an assigned window."""
+        return _window_bounds(self._lead)
+
+    @property
+    def _lead(self) -> int:
+        slides = (datetime(1970, 1, 1) - datetime.min) // self.slide + 1
+        return slides * int(self.slide.total_seconds())
+
+
+def country_window_parts(
+    lines: DataFrame, windowing: Windowing = Windowing(), buckets: int = 64
+) -> DataFrame:
+    """Revenue, invoiced lines and exact distinct customers per window and country, in parts."""
+    measures = [
+        F.sum("revenue").alias("hourly_revenue"),
+        F.count("invoice_no").alias("transaction_count"),
+    ]
+    customers = {"unique_customers": "customer_id"}
+    assigned = windowing.assign(lines)
+    parts = totals_by_bucket(assigned, ["window", "country"], measures, customers, buckets)
+    return parts.select(*windowing.bounds(), "country", BUCKET, *WINDOW_TOTALS)
+
 
 def country_windows(lines: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """Revenue, invoiced lines and exact distinct customers per window and country."""
-    totals = running_totals(
-        windowing.assign(lines),
-        keys=["window", "country"],
-        sums={"revenue": F.col("revenue"), "lines": F.col("invoice_no").isNotNull().cast("int")},
-        distinct={"unique_customers": "customer_id"},
-    )
-    return _window_report(totals, "unique_customers")
+    """The whole rows of ``country_window_parts``, for a batch."""
+    return added_up(country_window_parts(lines, windowing), WINDOW_TOTALS)
 
 
 def approx_country_windows(lines: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Like ``country_windows``, but the customers are estimated in a state of bounded size."""
     customers = F.hll_sketch_estimate(distinct_sketch(F.col("customer_id"), WINDOW_SKETCH_BITS))
     totals = windowing.assign(lines).groupBy("window", "country").agg(
-        F.sum("revenue").alias("revenue"),
-        F.count("invoice_no").alias("lines"),
+        F.round(F.sum("revenue"), 2).alias("hourly_revenue"),
+        F.count("invoice_no").alias("transaction_count"),
         customers.alias("approx_customers"),
     )
-    return _window_report(totals, "approx_customers")
+    return totals.select(*windowing.bounds(), "*").drop("window")
 
 
-def daily_totals(lines: DataFrame) -> DataFrame:
-    """Revenue and exact distinct invoices and customers per UTC day, however late a sale arrives.
+def daily_parts(lines: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Revenue and exact distinct invoices and customers per UTC day, in parts.
 
-    No day is ever closed, so the state keeps growing: use the RocksDB state store for this one.
+    A sale counts however late it arrives. No day is ever closed, so the state keeps growing.
     """
-    return running_totals(
+    return totals_by_bucket(
         lines.withColumn("sale_date", utc_date("invoice_date")),
         keys=["sale_date"],
-        sums={"daily_revenue": F.col("revenue")},
+        measures=[F.sum("revenue").alias("daily_revenue")],
         distinct={"invoice_count": "invoice_no", "customer_count": "customer_id"},
+        buckets=buckets,
     )
 
 
@@ -80,57 +119,13 @@ def arrivals(messages: DataFrame, size: str = "1 hour") -> DataFrame:
     return counts.select(*_window_bounds(), "message_count", "first_arrival")
 
 
-def running_totals(
-    events: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
-) -> DataFrame:
-    """Per key, the sums of some values and the exact distinct counts of some columns.
-
-    Streams have no ``countDistinct``, and ``collect_set`` would put all values of a busy key into
-    one state row. Instead, deduplication lets only the first sighting of each value through, and
-    those are counted. Every state row stays small, and a key's values spread over all partitions.
-    """
-    amounts = events.select(*keys, *[value.alias(name) for name, value in sums.items()])
-    values = events.select(*keys, *[F.col(name).cast("string") for name in distinct.values()])
-    stacked = values.unpivot(list(keys), list(distinct.values()), "counted", "value")
-    first_sightings = _distinct(stacked.where(F.col("value").isNotNull()))
-    return (
-        union_batches(amounts, first_sightings.drop("value"))
-        .groupBy(*keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[F.count_if(F.col("counted") == distinct[name]).alias(name) for name in distinct],
-        )
-    )
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    """Each row once, with most repeats removed before the shuffle.
-
-    Spark does that by itself for a batch but not for a stream, where all lines of one very busy
-    customer would otherwise travel to a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = pa.Table.from_batches([batch]).flatten()
-            numbered = flat.append_column("row", pa.array(np.arange(len(batch))))
-            groups = numbered.group_by(flat.column_names, use_threads=False)
-            yield batch.take(groups.aggregate([("row", "min")])["row_min"].combine_chunks())
-
-    if rows.isStreaming and rows.sparkSession.sparkContext.defaultParallelism >= CORES_FOR_THINNING:
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates()
+def added_up(parts: DataFrame, totals: Mapping[str, str], *further: Column) -> DataFrame:
+    """Whole rows from their parts, with any ``further`` aggregates over the parts."""
+    keys = [name for name in parts.columns if name not in (BUCKET, *totals)]
+    sums = [F.expr(total).alias(name) for name, total in totals.items()]
+    return parts.groupBy(*keys).agg(*sums, *further)
 
 
-def _window_bounds() -> list[Column]:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-
-
-def _window_report(totals: DataFrame, customers: str) -> DataFrame:
-    return totals.select(
-        *_window_bounds(),
-        "country",
-        F.round("revenue", 2).alias("hourly_revenue"),
-        F.col("lines").alias("transaction_count"),
-        customers,
-    )
+def _window_bounds(lead: int = 0) -> list[Column]:
+    bounds = {end: plus_seconds(F.col("window")[end], -lead) for end in ("start", "end")}
+    return [time.alias(f"window_{end}") for end, time in bounds.items()]

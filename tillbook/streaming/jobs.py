@@ -6,7 +6,9 @@ where it stopped, without losing or repeating messages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -16,12 +18,13 @@ from tillbook.modelling.models import Model
 from tillbook.modelling.scoring import score_single_requests
 from tillbook.operators.cleaning import clean_ingested
 from tillbook.operators.messages import parse_messages, sales_from_messages
-from tillbook.session import sized_for_state
+from tillbook.schemas import LINE_PARTITIONS
+from tillbook.session import LARGE_STATE_SETTINGS, changed_settings, state_partitions
 from tillbook.sources import files
 from tillbook.sources.tables import input_path
 from tillbook.streaming import aggregates
-from tillbook.streaming.aggregates import Windowing
-from tillbook.streaming.sinks import AppendSink, Sink, UpsertSink
+from tillbook.streaming.aggregates import DAILY_TOTALS, WINDOW_TOTALS, Windowing
+from tillbook.streaming.sinks import AppendSink, Display, Sink, UpsertSink
 
 UPDATE_INTERVAL = "30 seconds"
 APPEND_INTERVAL = "10 seconds"
@@ -37,9 +40,17 @@ class StreamJob:
     output_mode: str
     interval: str
     sink: Sink | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def to(self, sink: Sink, checkpoint: str) -> StreamJob:
-        """The same job writing somewhere else, such as the console, with progress of its own."""
+    def to(self, sink: Display, checkpoint: str) -> StreamJob:
+        """The same job writing somewhere else, such as the console, with progress of its own.
+
+        Rows that come in parts are first added up, in a table inside the checkpoint.
+        """
+        if isinstance(self.table, UpsertSink) and self.table.totals:
+            show = partial(sink.show, spark=self.rows.sparkSession)
+            table = replace(self.table, path=files.child(checkpoint, "table"), on_change=show)
+            return replace(self, table=table, checkpoint=checkpoint)
         return replace(self, sink=sink, checkpoint=checkpoint)
 
     def start(self, live: bool = True) -> StreamingQuery:
@@ -47,7 +58,8 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        with sized_for_state(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        with changed_settings(spark, {**state_partitions(spark), **self.settings}):
             return (self.sink or self.table).start(writer, self.checkpoint)
 
     def run(self, live: bool = False, stop: Event | None = None) -> StreamJob:
@@ -70,28 +82,41 @@ class StreamJob:
 
 
 def country_windows(
-    messages: DataFrame, out_dir: str, windowing: Windowing = Windowing(), exact: bool = True
+    messages: DataFrame,
+    out_dir: str,
+    windowing: Windowing = Windowing(),
+    exact: bool = True,
+    by_month: bool = False,
 ) -> StreamJob:
-    """Keep revenue, lines and customers per country and sliding window current."""
-    aggregate = aggregates.country_windows if exact else aggregates.approx_country_windows
+    """Keep revenue, lines and customers per country and sliding window current.
+
+    The table is kept by day, so that a live batch rewrites little. ``by_month`` suits batches that
+    span months, as those of an archive do.
+    """
+    aggregate = aggregates.country_window_parts if exact else aggregates.approx_country_windows
     windows = aggregate(parse_messages(messages), windowing)
-    return _updating(windows, out_dir, "window_start", "country")
+    totals = WINDOW_TOTALS if exact else {}
+    return _updating(windows, out_dir, "window_start", "country", by_month=by_month, totals=totals)
 
 
 def daily_summary(messages: DataFrame, out_dir: str) -> StreamJob:
-    """Keep the daily summary current, revising earlier days when late sales arrive."""
-    days = aggregates.daily_totals(clean_ingested(parse_messages(messages)))
-    return _updating(days, out_dir, "sale_date")
+    """Keep the daily summary current, revising earlier days when late sales arrive.
+
+    Its state grows without end, so it is always kept on disk.
+    """
+    days = aggregates.daily_parts(clean_ingested(parse_messages(messages)))
+    job = _updating(days, out_dir, "sale_date", by_month=True, totals=DAILY_TOTALS)
+    return replace(job, settings=LARGE_STATE_SETTINGS)
 
 
 def arrivals(messages: DataFrame, out_dir: str) -> StreamJob:
     """Keep the number of messages per hour of arrival current."""
-    return _updating(aggregates.arrivals(messages), out_dir, "window_start")
+    return _updating(aggregates.arrivals(messages), out_dir, "window_start", by_month=True)
 
 
 def ingest_lines(messages: DataFrame, out_dir: str) -> StreamJob:
     """Land the clean sales, with their calendar columns, in the folder's ``invoice_lines``."""
-    table = AppendSink(input_path(out_dir, "invoice_lines"), partition_by=("year_no",))
+    table = AppendSink(input_path(out_dir, "invoice_lines"), partition_by=LINE_PARTITIONS)
     return _appending(sales_from_messages(messages), out_dir, table)
 
 
@@ -107,8 +132,8 @@ def score_requests(requests: DataFrame, model: Model, out_dir: str) -> StreamJob
     return _appending(score_single_requests(requests, model), out_dir, table)
 
 
-def _updating(rows: DataFrame, out_dir: str, dated_by: str, *other_keys: str) -> StreamJob:
-    table = UpsertSink(files.child(out_dir, "table"), (dated_by, *other_keys), dated_by)
+def _updating(rows: DataFrame, out_dir: str, dated_by: str, *keys: str, **layout) -> StreamJob:
+    table = UpsertSink(files.child(out_dir, "table"), (dated_by, *keys), dated_by, **layout)
     return StreamJob(rows, table, files.child(out_dir, "checkpoint"), "update", UPDATE_INTERVAL)
 
 

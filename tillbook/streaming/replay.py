@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -18,24 +19,41 @@ def by_period(period: str) -> Column:
 
 
 def in_equal_spans(archive: DataFrame, deliveries: int) -> Column:
-    """A given number of deliveries, which cover equal parts of the archive's time span."""
-    arrival = F.unix_seconds("arrived_at")
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    return F.width_bucket(arrival, F.lit(first), F.lit(last + 1), deliveries)
+    """A given number of deliveries, which cover equal parts of the archive's time span.
+
+    Messages of one instant are spread over its microsecond in order of id. The first and the last
+    message therefore never share a delivery, even if the whole archive arrived at once.
+    """
+    arrival, number = F.unix_micros("arrived_at"), F.col("message_id").cast("decimal(20,0)")
+    in_order = F.struct(arrival, number)
+    extremes = F.min(in_order), F.max(in_order), F.min(number), F.max(number)
+    first, last, lowest, highest = archive.agg(*extremes).first()
+    if first == last:
+        return F.lit(1)
+    ids = float(highest - lowest + 1)
+    start, end = (micros - first[0] + float(own - lowest) / ids for micros, own in (first, last))
+    position = arrival - first[0] + (number - lowest).cast("double") / ids
+    return F.least(F.width_bucket(position, F.lit(start), F.lit(end), deliveries), F.lit(deliveries))
 
 
 def replay(archive: DataFrame, folder: str, delivery: Column) -> Iterator[FolderTopic]:
-    """Release an archive to a topic in a new ``folder``, yielding the topic after each delivery.
+    """Release an archive to a topic in ``folder``, yielding the topic after each delivery.
 
     ``delivery`` numbers each message's turn. The archive is written once, and releasing a delivery
-    only renames its folder. An empty archive gives a single, empty delivery.
+    only renames its folder. A replay that was stopped goes on from the delivery that it had reached.
+    An empty archive gives a single, empty delivery.
     """
     spark = archive.sparkSession
     waiting, topic = files.child(folder, "waiting"), FolderTopic(files.child(folder, "topic"))
-    archive.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+    if not files.exists(spark, waiting):
+        draft = files.child(folder, f"draft-{uuid.uuid4().hex}")
+        archive.withColumn("delivery", delivery).write.parquet(draft, partitionBy="delivery")
+        files.move(spark, draft, waiting)
 
     deliveries = files.subfolders(spark, waiting)
-    if not deliveries:
+    if files.exists(spark, topic.path):
+        yield topic
+    elif not deliveries:
         yield FolderTopic(waiting)
     for name in sorted(deliveries, key=lambda name: int(name.removeprefix("delivery="))):
         files.move(spark, files.child(waiting, name), files.child(topic.path, name))

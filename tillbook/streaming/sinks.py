@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.functions.calendar import month_label, utc_date
+from tillbook.functions.calendar import utc_date
+from tillbook.operators.grouping import BUCKET
 from tillbook.sources import files
 from tillbook.sources.tables import PARQUET, read_table
+from tillbook.streaming.aggregates import added_up
 
-MONTH = "month_str"
+PERIOD, PARTS = "period", "parts"
 
 # Some clusters turn the _SUCCESS file off, but it is how a complete stage is recognised.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -29,6 +31,13 @@ class Sink(Protocol):
         """Start writing. ``checkpoint`` is the folder in which the query keeps its progress."""
 
 
+class Display(Sink, Protocol):
+    """A destination for watching a stream, which can also be handed rows batch by batch."""
+
+    def show(self, rows: DataFrame, spark: SparkSession) -> None:
+        """Take the rows of one batch. ``spark`` is the session that started the stream."""
+
+
 @dataclass(frozen=True)
 class ConsoleSink:
     """Prints the first rows of each batch in full width, for watching a stream."""
@@ -36,6 +45,9 @@ class ConsoleSink:
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         return writer.format("console").option("truncate", False).start()
 
+    def show(self, rows: DataFrame, spark: SparkSession) -> None:
+        rows.show(truncate=False)
+
 
 @dataclass(frozen=True)
 class MemorySink:
@@ -46,6 +58,12 @@ class MemorySink:
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         return writer.format("memory").queryName(self.name).start()
 
+    def show(self, rows: DataFrame, spark: SparkSession) -> None:
+        held = spark.createDataFrame(rows.toArrow(), rows.schema)
+        if spark.catalog.tableExists(self.name):
+            held = spark.createDataFrame(spark.table(self.name).union(held).toArrow())
+        held.createOrReplaceTempView(self.name)
+
 
 @dataclass(frozen=True)
 class AppendSink:
@@ -73,59 +91,80 @@ class AppendSink:
 class UpsertSink:
     """Keeps a plain Parquet table current, in which a later row replaces the earlier of its key.
 
-    The table is partitioned by the UTC month of ``dated_by``, one of the keys, and a batch rewrites
-    only the months that it touches. Applying a batch again changes nothing.
+    The table is partitioned by the UTC day or month of ``dated_by``, one of the keys, and a batch
+    rewrites only the periods that it touches. Applying a batch again changes nothing.
+
+    With ``totals``, the stream brings rows in parts. The table then keeps each row's latest parts in
+    one more column, and adds them up anew when one changes. ``on_change`` gets the rows that result.
     """
 
     path: str
     keys: Sequence[str]
     dated_by: str
+    by_month: bool = False
+    totals: Mapping[str, str] = field(default_factory=dict)
+    on_change: Callable[[DataFrame], None] | None = None
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         stage = files.child(checkpoint, "stage")
         return writer.foreachBatch(partial(self.apply, stage=stage)).start()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The current rows, of which there are none before the first batch."""
+        """The current rows of a stream with this schema. There are none before the first batch."""
         found = [self.path] if files.exists(spark, self.path) else []
-        return spark.read.schema(schema).parquet(*found).select(*schema.names)
+        return spark.read.schema(schema).parquet(*found).select(*schema.names).drop(BUCKET)
 
     def apply(self, updates: DataFrame, batch_id: int, stage: str) -> None:
         """Merge one batch into the table.
 
-        Replacing a month is not atomic, so its merged rows are first stored in ``stage``. A batch
+        Replacing a period is not atomic, so its merged rows are first stored in ``stage``. A batch
         that was stopped halfway through is finished from there, without needing the old rows.
         """
         spark = updates.sparkSession
         is_date = dict(updates.dtypes)[self.dated_by] == "date"
         day = F.col(self.dated_by) if is_date else utc_date(self.dated_by)
-        batch = updates.withColumn(MONTH, month_label(day)).persist()
+        period = (F.trunc(day, "month") if self.by_month else day).cast("string")
+        batch = updates.withColumn(PERIOD, period).persist()
         try:
             # This also runs the batch to its end, which Spark needs in order to commit its state.
-            months = batch.agg(F.collect_set(MONTH)).first()[0]
-            folders = [files.child(self.path, f"{MONTH}={month}") for month in months]
-            stored = [folder for folder in folders if files.exists(spark, folder)]
+            touched = {f"{PERIOD}={own}" for own in batch.agg(F.collect_set(PERIOD)).first()[0]}
+            present = files.subfolders(spark, self.path) if files.exists(spark, self.path) else []
+            stored = [files.child(self.path, folder) for folder in touched.intersection(present)]
             if stored and not _holds_batch(spark, stage, batch_id):
                 self._merge_into(stage, stored, batch, batch_id)
             if _holds_batch(spark, stage, batch_id):
-                self._replace_months(read_table(spark, stage, batch.schema.toNullable()))
-            elif months:
-                # All its months are new, so there are no old rows to lose.
-                self._replace_months(batch)
+                self._replace_periods(read_table(spark, stage, batch.schema.toNullable()))
+            elif touched:
+                # All its periods are new, so there are no old rows to lose.
+                self._replace_periods(batch)
+            if self.on_change and touched:
+                table = self.read(spark, updates.schema)
+                self.on_change(table.join(batch, _same(self.keys, table, batch), "semi"))
         finally:
             batch.unpersist()
 
     def _merge_into(self, stage: str, folders: list[str], batch: DataFrame, batch_id: int) -> None:
-        reader = batch.sparkSession.read.schema(batch.schema).option("basePath", self.path)
-        stored = reader.parquet(*folders)
-        same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
-        merged = batch.unionByName(stored.join(batch, same_key, "anti"))
+        reader = batch.sparkSession.read.schema(self._whole(batch).schema)
+        stored, keys = reader.option("basePath", self.path).parquet(*folders), self.keys
+        if self.totals:
+            stored = stored.drop(*self.totals).select("*", F.inline(PARTS)).drop(PARTS)
+            keys = [*keys, BUCKET]
+        merged = batch.unionByName(stored.join(batch, _same(keys, stored, batch), "anti"))
         writer = merged.withColumn("batch_id", F.lit(batch_id)).write.options(**MARK_SUCCESS)
         writer.option("partitionOverwriteMode", "static").parquet(stage, "overwrite", "batch_id")
 
-    def _replace_months(self, rows: DataFrame) -> None:
-        writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=MONTH)
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        parts = F.collect_list(F.struct(BUCKET, *self.totals)).alias(PARTS)
+        return added_up(rows, self.totals, parts) if self.totals else rows
+
+    def _replace_periods(self, rows: DataFrame) -> None:
+        writer = self._whole(rows).hint("rebalance", PERIOD).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD)
+
+
+def _same(keys: Sequence[str], left: DataFrame, right: DataFrame) -> list[Column]:
+    return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
 def _holds_batch(spark: SparkSession, stage: str, batch_id: int) -> bool:
