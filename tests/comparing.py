@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import INPUT_TABLES
 
@@ -65,6 +66,18 @@ def plan_text(query: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _order(row: tuple) -> tuple:
     others = [value for value in row if value is not None and not isinstance(value, float)]
     return repr(others), [round(value, 6) for value in row if isinstance(value, float)]

@@ -3,24 +3,34 @@
 import json
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_rows, jobs_started, rows, run_sql
 from tests.tables import REQUESTS, frame, line
 from tillbook.jobs import training
 from tillbook.modelling import evaluation, models, scoring
 from tillbook.modelling.bundle import ModelBundle
-from tillbook.modelling.examples import CALENDAR_ORDER, FEATURES, KEYS, TARGET, time_split
-from tillbook.operators.features import demand_targets
+from tillbook.modelling.examples import (
+    CALENDAR_ORDER,
+    FEATURES,
+    KEYS,
+    TARGET,
+    LabelEncodings,
+    time_split,
+)
+from tillbook.operators.features import demand_features, demand_targets
 from tillbook.plans import features as feature_plans
 from tillbook.plans import features_sql
 from tillbook.plans import scoring as scoring_plans
 from tillbook.plans import training as plans
 from tillbook.sources.tables import load
+from tillbook.sources.workspace import shared_dir
 
 COLUMNS = list(FEATURES.values())
 
@@ -36,6 +46,11 @@ def examples(small_dir) -> pd.DataFrame:
     return table.sort_values(list(CALENDAR_ORDER), ignore_index=True)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, small_dir):
+    return feature_plans.demand_features(spark, small_dir)
+
+
 @pytest.fixture(scope="module")
 def halves(examples) -> tuple[pd.DataFrame, pd.DataFrame]:
     cut = len(examples) * 4 // 5
@@ -177,10 +192,9 @@ def test_boosting_halves_the_error_of_the_mean(spark, small_dir, baseline_mae, t
     assert pd.read_csv(export).importance.is_monotonic_increasing
 
 
-def test_a_comparison_records_and_saves_every_model(spark, small_dir, halves, tmp_path):
+def test_a_comparison_records_and_saves_every_model(spark, stored, halves, tmp_path):
     train, test = halves
-    lines = load(spark, small_dir, "invoice_lines")
-    found = training.compare_models(lines, str(tmp_path), SMALL_CANDIDATES).toPandas()
+    found = training.compare_models(stored, str(tmp_path), SMALL_CANDIDATES).toPandas()
     linear = found.set_index("model_name").loc["Linear Regression"]
     exact = [len(train), len(test), *scores(test[TARGET], least_squares(train, test))]
     assert list(linear.drop("is_best")) == pytest.approx(exact)
@@ -188,6 +202,7 @@ def test_a_comparison_records_and_saves_every_model(spark, small_dir, halves, tm
 
     runs = pd.read_parquet(tmp_path / "runs").set_index("model_name")
     assert json.loads(runs.parameters["Random Forest"])["numTrees"] == 10
+    assert set(runs.partitions) == {models.FEWEST_PARTITIONS}
     assert list(runs.rmse) == list(found.rmse)
     for candidate in SMALL_CANDIDATES:
         path = str(tmp_path / "models" / candidate.column)
@@ -195,10 +210,9 @@ def test_a_comparison_records_and_saves_every_model(spark, small_dir, halves, tm
     assert list((tmp_path / "feature_importance").glob("*.csv"))
 
 
-def test_the_published_bundle_repeats_the_best_predictions(spark, small_dir, halves, tmp_path):
+def test_the_published_bundle_repeats_the_best_predictions(spark, stored, halves, tmp_path):
     _, test = halves
-    lines = load(spark, small_dir, "invoice_lines")
-    published = training.publish_predictions(lines, str(tmp_path), SMALL_CANDIDATES).toPandas()
+    published = training.publish_predictions(stored, str(tmp_path), SMALL_CANDIDATES).toPandas()
     errors = {
         name: scores(published[TARGET], published[column].to_numpy())[0]
         for name, column in evaluation.MODELS.items()
@@ -214,9 +228,8 @@ def test_the_published_bundle_repeats_the_best_predictions(spark, small_dir, hal
     assert both.predicted_quantity.to_numpy() == pytest.approx(stored, abs=0.0051)
 
 
-def test_a_sound_model_is_bundled_and_can_be_served(spark, small_dir, examples, tmp_path):
-    lines = load(spark, small_dir, "invoice_lines")
-    found = training.train_and_bundle(lines, str(tmp_path), SMALL_CANDIDATES).toPandas()
+def test_a_sound_model_is_bundled_and_can_be_served(spark, small_dir, stored, examples, tmp_path):
+    found = training.train_and_bundle(stored, str(tmp_path), SMALL_CANDIDATES).toPandas()
     assert set(found.train_size + found.test_size) == {len(examples)}
     assert list(found.sanity_passed) == [True if best else None for best in found.is_best]
     bundle = ModelBundle.load(spark, str(tmp_path / "bundle"))
@@ -228,7 +241,7 @@ def test_a_sound_model_is_bundled_and_can_be_served(spark, small_dir, examples,
 
 def test_a_new_release_leaves_the_loaded_one_usable(spark, seven_lines, tmp_path):
     targets = demand_targets(seven_lines)
-    encodings = training.fit_encodings(targets)
+    encodings = LabelEncodings.fit(targets, str(tmp_path / "encodings"))
     loaded = []
     for name, level in {"old": 1.0, "new": 2.0}.items():
         ModelBundle(name, models.LinearModel(level, {}), encodings).save(spark, str(tmp_path))
@@ -243,8 +256,8 @@ def test_a_model_that_falls_with_revenue_is_not_bundled(spark, tmp_path):
         line("1", f"P{n}", "p", units, "2011-01-03", f"{(100 - units) / units:.2f}", 1, "UK")
         for n, units in enumerate([1, 2, 4, 5, 10, 20, 25, 50] * 6)
     ]
-    lines = frame(spark, "invoice_lines", sales)
-    found = training.train_and_bundle(lines, str(tmp_path), [training.LINEAR_REGRESSION])
+    days = demand_features(frame(spark, "invoice_lines", sales))
+    found = training.train_and_bundle(days, str(tmp_path), [training.LINEAR_REGRESSION])
     assert rows(found.select("is_best", "sanity_passed")) == [(True, False)]
     assert not (tmp_path / "bundle").exists()
 
@@ -252,7 +265,7 @@ def test_a_model_that_falls_with_revenue_is_not_bundled(spark, tmp_path):
 def test_tree_models_are_repeatable_and_score_requests(spark):
     train = spark.range(200).select((F.col("id") % 12).alias("m"), (F.col("id") % 24).alias(TARGET))
     forests = [
-        SMALL_FOREST.fit(models.assemble_features(layout, {"Month": F.col("m")}).laid_out())
+        SMALL_FOREST.fit(models.assemble_features(layout, {"Month": F.col("m")}).laid_out(4))
         for layout in (train, train.repartition(3))
     ]
     requests = frame(spark, "score_requests", REQUESTS)
@@ -262,6 +275,30 @@ def test_tree_models_are_repeatable_and_score_requests(spark):
     assert_rows(first.drop("predicted_quantity"), rows(linear.drop("predicted_quantity")))
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, medium_dir, monkeypatch):
+    found = []
+    for cores in (2, 5):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        found.append(plans.fit_forest_demand(session, medium_dir, SMALL_FOREST.variant(numTrees=3)))
+    assert_rows(found[0], rows(found[1]))
+
+
+def test_the_depth_of_the_release_forest_can_be_chosen():
+    _, forest, _ = training.release_candidates(forest_depth=17)
+    assert (forest.parameters["numTrees"], forest.parameters["maxDepth"]) == (100, 17)
+
+
+def test_a_linear_fit_takes_few_jobs_and_leaves_no_tables_behind(spark, small_dir):
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    with jobs_started(spark) as jobs:
+        plans.fit_linear_demand(spark, small_dir).collect()
+    assert len(jobs) <= 28
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_an_oversized_weights_table_is_refused(spark):
     weights = spark.range(models.MAX_TERMS + 1).selectExpr("string(id) AS term", "1D AS weight")
     with pytest.raises(ValueError, match="at most"):
@@ -271,7 +308,7 @@ def test_an_oversized_weights_table_is_refused(spark):
 @pytest.mark.parametrize(("iso_years", "latest"), [(False, {"A", "E"}), (True, {"D", "E"})])
 def test_the_second_of_january_sorts_by_calendar_or_by_iso_year(seven_lines, iso_years, latest):
     targets = demand_targets(seven_lines)
-    test = targets.where(time_split(targets, iso_years=iso_years) == "test")
+    test = targets.where(time_split(targets, iso_years=iso_years).side == "test")
     assert {row.stock_code for row in test.collect()} == latest
 
 

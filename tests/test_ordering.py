@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, plan_text, rows
+from tests.comparing import assert_rows, rows
 from tests.tables import AWKWARD_TEXTS
+from tillbook.modelling.examples import LabelEncodings
 from tillbook.operators.distributions import exact_quantiles, histograms
-from tillbook.operators.grouping import aggregate_with_distinct_counts
-from tillbook.operators.ordering import BLOCKS, index_values, row_at, with_offsets
+from tillbook.operators.grouping import totals_by_bucket
+from tillbook.operators.ordering import BLOCKS, row_at, with_offsets
 
 
 @pytest.mark.parametrize("blocks", [1, 2, 7, 64, BLOCKS])
@@ -32,11 +33,14 @@ def test_offsets_do_not_depend_on_the_number_of_blocks(spark, blocks):
     assert_rows(with_offsets(table, ["value"], ["team"], "weight", blocks=blocks), expected)
 
 
-def test_values_are_indexed_in_code_point_order(spark):
+def test_values_are_indexed_in_code_point_order(spark, tmp_path):
     labels = [*AWKWARD_TEXTS, *map(str, range(2 * BLOCKS))]
     table = spark.createDataFrame([(label,) for label in [*labels, *labels, None]], "label string")
     expected = [(label, at) for at, label in enumerate(sorted(labels))]
-    assert_rows(index_values(table, "label", "index"), expected)
+    examples = table.selectExpr("label AS stock_code", "substr(label, 1, 1) AS country")
+    tables = LabelEncodings.fit(examples, str(tmp_path)).tables
+    assert_rows(tables["stock_code"], expected)
+    assert_rows(tables["country"], zip(sorted({label[:1] for label in labels}), range(BLOCKS)))
 
 
 @pytest.mark.parametrize("position", [0, 7, 8, 57, 99, 100])
@@ -68,24 +72,18 @@ def test_a_range_of_one_value_is_widened(spark):
     assert_rows(counted, [("x", 1, 1.5, 2.0, 0), ("x", 2, 2.0, 2.5, 3)])
 
 
-@pytest.mark.parametrize(
-    ("limits", "uses_sets", "spreads"),
-    [
-        ({}, True, False),
-        ({"max_set_size": 80}, True, True),
-        ({"max_set_size": 80, "max_busy_groups": 0}, False, True),
-    ],
-    ids=["no busy group", "one busy group", "too many busy groups"],
-)
-def test_distinct_counts_are_exact_on_every_path(spark, limits, uses_sets, spreads):
-    data = [(None if n % 3 == 0 else n % 500, n % 97 or None) for n in range(3000)]
+@pytest.mark.parametrize("buckets", [1, 7, 4096])
+def test_distinct_counts_add_up_over_any_number_of_buckets(spark, buckets):
+    data = [(None if n % 3 == 0 else n % 500, n % 97 or None, str(n % 41), n) for n in range(3000)]
     members = defaultdict(list)
-    for key, value in data:
-        members[key].append(value)
-    table = spark.createDataFrame(data, "key int, value int")
-    measures, distinct = [F.count("*")], {"values": "value"}
-    result = aggregate_with_distinct_counts(table, ["key"], measures, distinct, **limits)
-    plan = plan_text(result)
-    assert ("collect_set" in plan, "count(distinct" in plan) == (uses_sets, spreads)
-    expected = [(key, len(seen), len(set(seen) - {None})) for key, seen in members.items()]
-    assert_rows(result, expected)
+    for key, *values in data:
+        members[key].append(values)
+    table = spark.createDataFrame(data, "key int, number int, name string, amount int")
+    measures, distinct = [F.sum("amount").alias("amount")], {"numbers": "number", "names": "name"}
+    parts = totals_by_bucket(table, ["key"], measures, distinct, buckets)
+    expected = [
+        (key, sum(amounts), len(set(numbers) - {None}), len(set(names)))
+        for key, (numbers, names, amounts) in ((key, zip(*own)) for key, own in members.items())
+    ]
+    assert_rows(parts.groupBy("key").sum("amount", *distinct), expected)
+    assert parts.where("key is null").count() >= min(buckets, 100)

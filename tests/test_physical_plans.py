@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import plan_text
+from tests.comparing import jobs_started, plan_text
 from tillbook.operators.cleaning import clean_raw
+from tillbook.operators.features import product_daily
 from tillbook.operators.lines import slice_lines, with_calendar
 from tillbook.operators.messages import sales_from_messages
 from tillbook.plans.catalog import all_plans
@@ -66,13 +68,29 @@ def test_rankings_within_groups_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("heuristic_demand", 0), ("score_scenarios", 0), ("product_daily", 1), ("mean_latency", 2)],
+    [("heuristic_demand", 0), ("score_scenarios", 0), ("mean_latency", 2)],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, shuffles)
 
 
+def test_features_of_a_skewed_table_take_one_scan_and_no_job_to_plan(spark, small_dir, tmp_path):
+    hot = F.when(F.hash("invoice_no") % 3 == 0, "HOT").otherwise(F.col("stock_code"))
+    skewed = load(spark, small_dir, "invoice_lines").withColumn("stock_code", hot)
+    lines = write_table(skewed.repartition(12), str(tmp_path / "invoice_lines.parquet"))
+    with jobs_started(spark) as jobs:
+        plan_text(product_daily(lines))
+    plan = plan_text(all_plans()["product_daily"](spark, str(tmp_path)))
+    assert (jobs, steps(plan, "Scan"), steps(plan, "Exchange")) == ([], 1, 2)
+    assert re.search(r"hashpartitioning\(.*bucket", plan)
+
+
+@pytest.mark.parametrize("name", ["product_daily", "feature_stats"])
+def test_lines_are_never_dealt_out_by_product_alone(plan_of, name):
+    assert not re.search(r"hashpartitioning\(stock_code#\d+, \d", plan_of(name))
+
+
 def test_only_a_table_with_few_splits_is_shuffled_for_row_by_row_work(spark, small_dir, tmp_path):
     for name in ("score_requests", "served_weights"):
         write_table(load(spark, small_dir, name).repartition(3), str(tmp_path / f"{name}.parquet"))

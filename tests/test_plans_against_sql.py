@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tillbook.concurrency import run_together
-from tillbook.plans import ingest, ingest_sql, streams, streams_sql
+from tillbook.plans import ingest, ingest_sql, streams, streams_sql, year_end
 from tillbook.plans.catalog import all_plans
 
 
@@ -41,7 +41,8 @@ def on_all_data(spark, small_dir, awkward_dir, empty_dir):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(on_all_data, name):
-    for data_dir, result in on_all_data(all_plans()[name]).items():
+    plan = getattr(year_end, name, all_plans()[name])
+    for data_dir, result in on_all_data(plan).items():
         assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 

@@ -56,7 +56,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    load_csv_export(spark, options.csv, options.out, options.encoding, options.format)
+    line_breaks = not options.single_line
+    load_csv_export(spark, options.csv, options.out, options.encoding, options.format, line_breaks)
 
 
 def _load_topic(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     csv.set_defaults(action=_load_csv)
     csv.add_argument("csv", help="file or folder of the export")
     csv.add_argument("--encoding", default="UTF-8")
+    csv.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field has a line break, so large files can be read in parallel",
+    )
 
     topic = commands.add_parser("load-topic", help="rebuild the stored tables from a whole topic")
     topic.set_defaults(action=_load_topic)
@@ -142,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
             help="an option of Spark's source, such as maxOffsetsPerTrigger=1000000",
         )
     for command in (csv, topic):
-        command.add_argument("--format", default=PARQUET, help="table format, such as delta")
+        command.add_argument("--format", default=PARQUET, help="table format, such as orc or delta")
     for command in (csv, topic, stream):
         command.add_argument("--out", required=True, help="where to write")
     return parser

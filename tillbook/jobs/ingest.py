@@ -17,6 +17,7 @@ from tillbook.jobs.reports import refresh_summaries
 from tillbook.operators.cleaning import clean_raw
 from tillbook.operators.features import demand_features
 from tillbook.operators.messages import sales_from_messages
+from tillbook.schemas import LINE_PARTITIONS
 from tillbook.sources import files
 from tillbook.sources.csv import read_raw_csv
 from tillbook.sources.tables import PARQUET, input_path, spread, write_table, write_tables
@@ -40,12 +41,14 @@ def load_csv_export(
     out_dir: str,
     encoding: str = "UTF-8",
     table_format: str = PARQUET,
+    line_breaks: bool = True,
 ) -> CsvLoad:
     """Overwrite the line table with the usable lines of a CSV export, parsing the files once."""
     before, after = Observation(), Observation()
-    raw = read_raw_csv(spark, csv_path, encoding).observe(before, F.count("*").alias("rows"))
-    clean = clean_raw(raw).observe(after, F.count("*").alias("rows"))
-    table = write_table(clean, input_path(out_dir, "invoice_lines"), table_format=table_format)
+    counted = F.count("*").alias("rows")
+    raw = read_raw_csv(spark, csv_path, encoding, line_breaks).observe(before, counted)
+    path = input_path(out_dir, "invoice_lines", table_format)
+    table = write_table(clean_raw(raw).observe(after, counted), path, table_format=table_format)
     load = CsvLoad(table, before.get.get("rows", 0), after.get.get("rows", 0))
     log.info("cleaning kept %d of %d lines", load.rows_after, load.rows_before)
     return load
@@ -60,8 +63,8 @@ def load_topic(
     """
     lines = write_table(
         sales_from_messages(spread(topic.read(spark), "message_id")),
-        input_path(out_dir, "invoice_lines"),
-        partition_by=["year_no"],
+        input_path(out_dir, "invoice_lines", table_format),
+        partition_by=LINE_PARTITIONS,
         table_format=table_format,
     )
     features = {"demand_features": demand_features(lines)}

@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillbook.jobs.training import LINEAR_REGRESSION, Contest, TrainingSet
+from tillbook.jobs.training import LINEAR_REGRESSION, training_set
 from tillbook.modelling.evaluation import ValidationGate, regression_metrics
 from tillbook.operators import countries, periods, products
 from tillbook.operators.features import demand_features
@@ -87,7 +87,7 @@ def _write_reports(sales: DataFrame, out_dir: str) -> None:
 
 
 def _write_features(lines: DataFrame, out_dir: str) -> DataFrame:
-    examples = demand_features(spread(lines, "stock_code"))
+    examples = demand_features(spread(lines, "invoice_no"))
     return write_table(examples, files.child(out_dir, "demand_features"))
 
 
@@ -96,7 +96,7 @@ def _train_and_score(examples: DataFrame) -> tuple[int, float | None, float | No
     example_count = examples.count()
     if example_count < 2:
         return example_count, None, None
-    data = TrainingSet.of(examples)
-    contest = Contest.fit([LINEAR_REGRESSION], data.train)
-    scores = regression_metrics(contest.predict(data.test), contest.columns).first()
+    with training_set(examples) as data:
+        contest = data.fit([LINEAR_REGRESSION])
+        scores = regression_metrics(contest.predict(data.test), contest.columns).first()
     return example_count, scores.r2, scores.rmse

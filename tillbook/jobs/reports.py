@@ -18,7 +18,7 @@ from tillbook.modelling.evaluation import prediction_accuracy
 from tillbook.operators import countries, customers, features, periods, products, timeline
 from tillbook.operators.lines import sales_only
 from tillbook.sources.tables import PARQUET, spread, write_tables
-from tillbook.sources.workspace import staged
+from tillbook.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,13 @@ def refresh_summaries(
         return write_tables(summaries, out_dir, table_format)
 
     def from_hours() -> dict[str, DataFrame]:
-        hours = staged(timeline.hourly_totals(sales).drop("invoiced_lines"), "hours")
-        summaries = {
-            "heatmap": timeline.sales_heatmap(hours).withColumnRenamed("amount", "revenue"),
-            "monthly": timeline.monthly_summary(hours),
-        }
-        return write_tables(summaries, out_dir, table_format)
+        with Scratch(lines.sparkSession, "hours") as scratch:
+            hours = scratch.stage(timeline.hourly_totals(sales).drop("invoiced_lines"))
+            summaries = {
+                "heatmap": timeline.sales_heatmap(hours).withColumnRenamed("amount", "revenue"),
+                "monthly": timeline.monthly_summary(hours),
+            }
+            return write_tables(summaries, out_dir, table_format)
 
     written = run_together(lines.sparkSession, {"lines": from_lines, "hours": from_hours})
     return written["lines"] | written["hours"]
@@ -81,7 +82,7 @@ def refresh_features(
     """Write the daily product features with lags, and the country, daily and monthly tables."""
     sales = sales_only(lines)
     tables = {
-        "lag_features": features.lag_features(features.product_daily(spread(lines, "stock_code"))),
+        "lag_features": features.lag_features(features.product_daily(spread(lines, "invoice_no"))),
         "country_stats": countries.country_stats(sales),
         "daily_trend": timeline.daily_trend(timeline.hourly_totals(sales)),
         "monthly_trend": periods.monthly_trend(sales),
@@ -95,8 +96,15 @@ def run_report_suite(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     It needs ``invoice_lines``, ``predictions`` and the tables of ``refresh_features``.
     """
     lines = spark.table("invoice_lines")
-    hours = staged(timeline.hourly_totals(lines).drop("invoiced_lines"), "hours")
-    reports = {
+    with Scratch(spark, "hours") as scratch:
+        hours = scratch.stage(timeline.hourly_totals(lines).drop("invoiced_lines"))
+        return write_tables(_business_reports(spark, lines, hours), out_dir)
+
+
+def _business_reports(
+    spark: SparkSession, lines: DataFrame, hours: DataFrame
+) -> dict[str, DataFrame]:
+    return {
         "top_countries": countries.top_countries(lines),
         "monthly_trend": periods.monthly_trend(lines),
         "best_sellers": products.best_sellers(lines),
@@ -111,4 +119,3 @@ def run_report_suite(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
         "latest_daily_trend": timeline.latest_daily_trend(spark.table("daily_trend")),
         "monthly_trend_growth": periods.monthly_trend_growth(spark.table("monthly_trend")),
     }
-    return write_tables(reports, out_dir)

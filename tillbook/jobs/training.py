@@ -1,15 +1,19 @@
-"""Jobs that train demand models, compare them and put the best one into service."""
+"""Jobs that train demand models, compare them and put the best one into service.
+
+They start from stored examples: a table of ``demand_features``.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.concurrency import run_together
@@ -21,6 +25,7 @@ from tillbook.modelling.examples import (
     TEST,
     TRAIN,
     LabelEncodings,
+    Split,
     feature_inputs,
     random_split,
     time_split,
@@ -36,13 +41,13 @@ from tillbook.modelling.models import (
     assemble_features,
     fit_linear,
     fit_trees,
+    usual_partitions,
 )
 from tillbook.modelling.scoring import sanity_checks
-from tillbook.operators.features import demand_features
 from tillbook.sources import files
 from tillbook.sources.csv import write_csv
-from tillbook.sources.tables import from_records, write_table
-from tillbook.sources.workspace import new_dir, staged
+from tillbook.sources.tables import PARQUET, from_records, write_table
+from tillbook.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +77,7 @@ class Candidate:
 
     @property
     def parameters(self) -> dict[str, Any]:
-        """Everything that the fit depends on apart from the data."""
+        """Everything that the fit depends on apart from the data and its layout."""
         defaults = {} if self.kind == LINEAR else TREE_SETTINGS
         return {"kind": self.kind, **defaults, **self.settings}
 
@@ -99,38 +104,64 @@ SUBSAMPLED_BOOSTING = GRADIENT_BOOSTING.variant(subsamplingRate=0.8)
 COMPARISON = (LINEAR_REGRESSION, RANDOM_FOREST, SUBSAMPLED_BOOSTING)
 PUBLICATION = (LINEAR_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)
 
-# The release forest is deeper, but not unlimited: its size would then grow with the data.
-RELEASE = (
-    LINEAR_REGRESSION.variant("LinearRegression"),
-    RANDOM_FOREST.variant("RandomForest", maxDepth=10),
-    GRADIENT_BOOSTING.variant("GradientBoosting", maxIter=100, maxDepth=3),
-)
+# Spark's trees have a depth of 30 at most, and a whole forest must fit in one process. Beyond this
+# depth, the held-out error hardly falls while the model keeps doubling.
+RELEASE_FOREST_DEPTH = 12
+
+
+def release_candidates(forest_depth: int = RELEASE_FOREST_DEPTH) -> tuple[Candidate, ...]:
+    """The models from which one is chosen for service."""
+    return (
+        LINEAR_REGRESSION.variant("LinearRegression"),
+        RANDOM_FOREST.variant("RandomForest", maxDepth=forest_depth),
+        GRADIENT_BOOSTING.variant("GradientBoosting", maxIter=100, maxDepth=3),
+    )
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples on both sides of a split, with their numbers and the encodings."""
+    """Encoded examples on both sides of a split, with their numbers and the encodings.
+
+    Tree models see the training examples in so many ``partitions``, and depend on that number.
+    """
 
     train: DataFrame
     test: DataFrame
     train_size: int
     test_size: int
     encodings: LabelEncodings
+    partitions: int
+
+    def fit(self, candidates: Sequence[Candidate]) -> Contest:
+        """Fit all candidates side by side, on all ten features."""
+        matrix = assemble_features(self.train, feature_inputs(self.train))
+        if any(candidate.kind != LINEAR for candidate in candidates):
+            matrix = matrix.laid_out(self.partitions)
+        fits = {candidate.name: partial(candidate.fit, matrix) for candidate in candidates}
+        return Contest(candidates, run_together(self.train.sparkSession, fits))
 
-    @classmethod
-    def of(cls, examples: DataFrame, split: Column | None = None) -> TrainingSet:
-        """Encode stored examples and split them, by default 80 to 20 in calendar order."""
 
-        def divide() -> tuple[Column, Row]:
-            side = time_split(examples) if split is None else split
-            return side, examples.agg(F.count_if(side == TRAIN), F.count_if(side == TEST)).first()
+@contextmanager
+def training_set(
+    examples: DataFrame, side: Column | None = None, partitions: int | None = None
+) -> Iterator[TrainingSet]:
+    """Stored examples, encoded once and split: by ``side``, or 80 to 20 in calendar order.
 
-        steps = {"encodings": partial(fit_encodings, examples), "split": divide}
-        encodings, (side, sizes) = run_together(examples.sparkSession, steps).values()
+    The set's tables are removed at the end of the block.
+    """
+    divide = partial(time_split, examples) if side is None else partial(Split.counted, examples, side)
+    with Scratch(examples.sparkSession, "training") as scratch:
+
+        def encode() -> tuple[LabelEncodings, DataFrame]:
+            encodings = LabelEncodings.fit(examples, scratch.new_dir())
+            return encodings, scratch.stage(encodings.encode(examples.drop("description")))
+
+        steps = run_together(examples.sparkSession, {"encode": encode, "divide": divide})
+        (encodings, encoded), (side, *sizes) = steps.values()
         if not all(sizes):
             raise ValueError(f"{sum(sizes)} examples are too few for training and testing")
-        encoded = encodings.encode(examples)
-        return cls(encoded.where(side == TRAIN), encoded.where(side == TEST), *sizes, encodings)
+        sides = encoded.where(side == TRAIN), encoded.where(side == TEST)
+        yield TrainingSet(*sides, *sizes, encodings, partitions or usual_partitions(sizes[0]))
 
 
 @dataclass(frozen=True)
@@ -140,15 +171,6 @@ class Contest:
     candidates: Sequence[Candidate]
     models: Mapping[str, Model]
 
-    @classmethod
-    def fit(cls, candidates: Sequence[Candidate], train: DataFrame) -> Contest:
-        """Fit all candidates side by side, on all ten features."""
-        matrix = assemble_features(train, feature_inputs(train))
-        if any(candidate.kind != LINEAR for candidate in candidates):
-            matrix = matrix.laid_out()
-        fits = {candidate.name: partial(candidate.fit, matrix) for candidate in candidates}
-        return cls(candidates, run_together(train.sparkSession, fits))
-
     @property
     def columns(self) -> dict[str, str]:
         """The prediction column of each candidate."""
@@ -168,65 +190,66 @@ class Contest:
         return metrics, best_model(metrics, self.columns).first().model_name
 
 
-def stage_examples(lines: DataFrame) -> DataFrame:
-    """The demand features of ``lines``, stored once for the many passes that training makes."""
-    return staged(demand_features(lines).drop("description"), "examples")
-
-
-def fit_encodings(examples: DataFrame) -> LabelEncodings:
-    """The encodings of the examples' products and countries, kept in the shared folder."""
-    return LabelEncodings.fit(examples, new_dir(examples.sparkSession, "encodings"))
-
-
 def compare_models(
-    lines: DataFrame, out_dir: str, candidates: Sequence[Candidate] = COMPARISON
+    examples: DataFrame,
+    out_dir: str,
+    candidates: Sequence[Candidate] = COMPARISON,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train on earlier sales and test on later ones; keep every model and record every run."""
-    spark = lines.sparkSession
-    data = TrainingSet.of(stage_examples(lines))
-    contest = Contest.fit(candidates, data.train)
+    spark = examples.sparkSession
+    with training_set(examples, partitions=partitions) as data:
+        contest = data.fit(candidates)
+        metrics, best = contest.evaluate(contest.predict(data.test))
     for candidate in candidates:
         model = contest.models[candidate.name]
         model.save(spark, files.child(out_dir, "models", candidate.column))
         if candidate.kind == BOOSTED:
             export_importances(spark, model, files.child(out_dir, "feature_importance"))
-    metrics, best = contest.evaluate(contest.predict(data.test))
     return _record_runs(contest, data, metrics, best, out_dir)
 
 
 def publish_predictions(
-    lines: DataFrame, out_dir: str, candidates: Sequence[Candidate] = PUBLICATION
+    examples: DataFrame,
+    out_dir: str,
+    candidates: Sequence[Candidate] = PUBLICATION,
+    partitions: int | None = None,
+    table_format: str = PARQUET,
 ) -> DataFrame:
     """Store every model's predictions and errors for the test period, and bundle the best model."""
-    data = TrainingSet.of(stage_examples(lines))
-    contest = Contest.fit(candidates, data.train)
-    predictions = staged(contest.predict(data.test), "predictions")
-    metrics, best = contest.evaluate(predictions)
-    _record_runs(contest, data, metrics, best, out_dir)
-    bundle = ModelBundle(best, contest.models[best], data.encodings)
-    bundle.save(lines.sparkSession, files.child(out_dir, "bundle"))
-    published = predictions.withColumn("best_model", F.lit(best))
-    return write_table(published, files.child(out_dir, "predictions"))
+    spark = examples.sparkSession
+    with training_set(examples, None, partitions) as data, Scratch(spark, "predicting") as scratch:
+        contest = data.fit(candidates)
+        predictions = scratch.stage(contest.predict(data.test))
+        metrics, best = contest.evaluate(predictions)
+        _record_runs(contest, data, metrics, best, out_dir)
+        bundle = ModelBundle(best, contest.models[best], data.encodings)
+        bundle.save(spark, files.child(out_dir, "bundle"))
+        published = predictions.withColumn("best_model", F.lit(best))
+        return write_table(published, files.child(out_dir, "predictions"), table_format=table_format)
 
 
 def train_and_bundle(
-    lines: DataFrame, out_dir: str, candidates: Sequence[Candidate] = RELEASE
+    examples: DataFrame,
+    out_dir: str,
+    candidates: Sequence[Candidate] = release_candidates(),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train on a random split and bundle the best model, unless it fails a sanity check."""
-    spark = lines.sparkSession
-    data = TrainingSet.of(stage_examples(lines), random_split())
-    contest = Contest.fit(candidates, data.train)
-    metrics, best = contest.evaluate(contest.predict(data.test))
-    runs = _record_runs(contest, data, metrics, best, out_dir)
-
+    spark = examples.sparkSession
     probe = {name: F.lit(value) for name, value in SANITY_PROBE.items()}
-    checks = sanity_checks(spark.range(1, numPartitions=1), contest.models[best], probe).collect()
-    failed = [check.check_name for check in checks if not check.passed]
-    if failed:
-        log.warning("%s is not bundled because it failed %s", best, " and ".join(failed))
-    else:
-        bundle = ModelBundle(best, contest.models[best], data.encodings)
-        bundle.save(spark, files.child(out_dir, "bundle"))
+    with training_set(examples, random_split(), partitions) as data:
+        contest = data.fit(candidates)
+        metrics, best = contest.evaluate(contest.predict(data.test))
+        runs = _record_runs(contest, data, metrics, best, out_dir)
+
+        checks = sanity_checks(spark.range(1, numPartitions=1), contest.models[best], probe)
+        failed = [check.check_name for check in checks.collect() if not check.passed]
+        if failed:
+            log.warning("%s is not bundled because it failed %s", best, " and ".join(failed))
+        else:
+            bundle = ModelBundle(best, contest.models[best], data.encodings)
+            bundle.save(spark, files.child(out_dir, "bundle"))
     return runs.withColumn("sanity_passed", F.when(F.col("is_best"), not failed))
 
 
@@ -255,7 +278,11 @@ def _record_runs(
         F.lit([json.dumps(candidate.parameters) for candidate in contest.candidates]),
     )
     recorded = runs.withColumns(
-        {"parameters": parameters[F.col("model_name")], "recorded_at": F.current_timestamp()}
+        {
+            "parameters": parameters[F.col("model_name")],
+            "partitions": F.lit(data.partitions),
+            "recorded_at": F.current_timestamp(),
+        }
     )
     write_table(recorded, files.child(out_dir, "runs"), mode="append")
     return runs

@@ -15,7 +15,7 @@ from tillbook.operators.combine import stack_aggregates
 from tillbook.operators.features import SERIES
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS
 from tillbook.sources.tables import from_records
-from tillbook.sources.workspace import staged
+from tillbook.sources.workspace import Scratch
 
 # A variance this small, relative to the mean square it was derived from, is rounding noise.
 NOISE = 1e-12
@@ -66,10 +66,14 @@ def lag_forecast(daily: DataFrame, first_test_day: date) -> DataFrame:
         "weekday": F.weekday("sale_date"),
     }
     lagged = daily.select("sale_date", "daily_qty", *[value.alias(n) for n, value in known.items()])
-    examples = staged(lagged.where(F.col("previous_quantity").isNotNull()), "lag-examples")
-    is_test = F.col("sale_date") >= first_test_day
-    train, inputs = examples.where(~is_test), {name: F.col(name) for name in known}
+    with Scratch(daily.sparkSession, "lag-examples") as scratch:
+        examples = scratch.stage(lagged.where(F.col("previous_quantity").isNotNull()))
+        scores = _forecast_scores(examples, list(known), F.col("sale_date") >= first_test_day)
+        return from_records(daily.sparkSession, scores.collect(), scores.schema.toNullable())
+
 
+def _forecast_scores(examples: DataFrame, known: list[str], is_test: Column) -> DataFrame:
+    train, inputs = examples.where(~is_test), {name: F.col(name) for name in known}
     train_size = train.count()
     forecasts = {"linear": F.lit(None).cast("double"), "previous_day": F.col("previous_quantity")}
     if train_size:

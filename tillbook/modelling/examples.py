@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.draws import random_bits, uniform
-from tillbook.operators.ordering import index_values, row_at
+from tillbook.operators.ordering import row_at, with_offsets
 from tillbook.sources import files
-from tillbook.sources.tables import read_table, write_tables
+from tillbook.sources.tables import read_table, write_table
 
 KEYS = ("stock_code", "country", "year_no", "month_no", "week_of_year", "day_of_week")
 TARGET = "total_quantity"
@@ -36,6 +36,7 @@ FEATURES = {
 
 # Each text label, and the column for its index.
 LABELS = {"stock_code": "stock_code_idx", "country": "country_idx"}
+ENCODING_COLUMNS = "label string, value string, index int"
 
 # The calendar year is paired with the ISO week, so early January days of week 52 or 53 sort last.
 DAY_ORDER = ("year_no", "week_of_year", "day_of_week", "month_no")
@@ -52,34 +53,39 @@ def feature_inputs(rows: DataFrame) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LabelEncodings:
-    """For products and for countries, a stored table that numbers the labels in code point order.
+    """A stored table that numbers the products, and the countries, in code point order.
 
-    ``StringIndexer`` would hold every label in one process. As stored tables, the encodings are
+    ``StringIndexer`` would hold every label in one process. As a stored table, the encodings are
     broadcast while their size is under Spark's threshold; beyond it they are joined by a shuffle
     in which adaptive execution splits the busiest labels.
     """
 
-    tables: Mapping[str, DataFrame]
+    numbered: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, path: str) -> LabelEncodings:
-        """Number the labels that occur in ``examples`` and store the encodings at ``path``."""
-        tables = {label: index_values(examples, label, index) for label, index in LABELS.items()}
-        return cls(tables).save(path)
+        """Number the labels that occur in ``examples``, in one pass, and store them at ``path``."""
+        values = examples.unpivot([], list(LABELS), "label", "value").dropna().distinct()
+        ranked = with_offsets(values, ["value"], groups=["label"])
+        index = F.col("offset").cast("int").alias("index")
+        return cls(ranked.select("label", "value", index)).save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LabelEncodings:
         """The encodings stored at ``path``."""
-
-        def stored(label: str) -> DataFrame:
-            schema = StructType().add(label, "string").add(LABELS[label], "integer")
-            return read_table(spark, files.child(path, label), schema)
-
-        return cls({label: stored(label) for label in LABELS})
+        return cls(read_table(spark, path, StructType.fromDDL(ENCODING_COLUMNS)))
 
     def save(self, path: str) -> LabelEncodings:
         """Store the encodings at ``path`` and return the stored copy."""
-        return LabelEncodings(write_tables(self.tables, path))
+        return LabelEncodings(write_table(self.numbered, path))
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """For each label, its values beside their indexes."""
+        return {
+            label: self.numbered.where(F.col("label") == label).drop("label").toDF(label, index)
+            for label, index in LABELS.items()
+        }
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add both indexes. They are null for labels that the encodings have not seen."""
@@ -97,8 +103,21 @@ class LabelEncodings:
         return self.encode(rows).withColumns(filled)
 
 
-def time_split(examples: DataFrame, train_share: float = 0.8, iso_years: bool = False) -> Column:
-    """The split name that makes exactly the earliest share of ``examples``, rounded down, train.
+class Split(NamedTuple):
+    """The name of each example's side, and how many examples each side has."""
+
+    side: Column
+    train_size: int
+    test_size: int
+
+    @classmethod
+    def counted(cls, examples: DataFrame, side: Column) -> Split:
+        """The split of ``examples`` by any expression."""
+        return cls(side, *examples.agg(F.count_if(side == TRAIN), F.count_if(side == TEST)).first())
+
+
+def time_split(examples: DataFrame, train_share: float = 0.8, iso_years: bool = False) -> Split:
+    """The split that makes exactly the earliest share of ``examples``, rounded down, train.
 
     The table is never sorted. Counts per day tell on which day the cut falls, only that day is
     searched for the first test example, and each row is then compared with that one.
@@ -109,15 +128,17 @@ def time_split(examples: DataFrame, train_share: float = 0.8, iso_years: bool =
     keys = examples.select(*order)
     # One row per calendar day, however many examples there are.
     days = sorted(keys.groupBy(*DAY_ORDER).count().collect())
-    remaining = int(sum(day["count"] for day in days) * Decimal(str(train_share)))
+    total = sum(day["count"] for day in days)
+    train_size = remaining = int(total * Decimal(str(train_share)))
     for day in days:
         if remaining < day["count"]:
             on_day = reduce(and_, [F.col(name) == day[name] for name in DAY_ORDER])
             first_test = row_at(keys.where(on_day), CALENDAR_ORDER, remaining)
             cut = F.struct(*[F.lit(first_test[name]).alias(name) for name in CALENDAR_ORDER])
-            return F.when(F.struct(*order) < cut, TRAIN).otherwise(TEST)
+            side = F.when(F.struct(*order) < cut, TRAIN).otherwise(TEST)
+            return Split(side, train_size, total - train_size)
         remaining -= day["count"]
-    return F.lit(TRAIN)
+    return Split(F.lit(TRAIN), total, 0)
 
 
 def random_split(test_share: float = 0.2, seed: int = SEED) -> Column:

@@ -52,7 +52,8 @@ TREE_LEARNERS = {
 TREE_READERS = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel}
 
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting.
-TREE_ROWS_PER_TASK = (5_000, 2_000_000)
+FEWEST_PARTITIONS = 4
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -129,20 +130,22 @@ class FeatureMatrix:
     rows: DataFrame
     names: tuple[str, ...]
 
-    def laid_out(self) -> FeatureMatrix:
+    def laid_out(self, partitions: int) -> FeatureMatrix:
         """The matrix checkpointed in an order that follows from its content.
 
-        Trees sample rows by position. With this layout, the same seed gives the same model whatever
-        the order of the input, and also when lost partitions are read again.
+        Trees sample rows by position. With this layout, the same seed and number of partitions give
+        the same model on any cluster, whatever the order of the input, and also after a lost task.
         """
-        fewest, most = TREE_ROWS_PER_TASK
-        size, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // fewest), math.ceil(size / most), 1)
         content = F.xxhash64("features", "label")
-        in_order = self.rows.repartition(tasks, content).sortWithinPartitions(content)
+        in_order = self.rows.repartition(partitions, content).sortWithinPartitions(content)
         return FeatureMatrix(checkpointed(in_order), self.names)
 
 
+def usual_partitions(rows: int) -> int:
+    """The partitions of a laid-out matrix, unless the caller names a number."""
+    return max(FEWEST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def assemble_features(
     examples: DataFrame, inputs: Inputs, target: str = TARGET, fill: float | None = None
 ) -> FeatureMatrix:

@@ -94,12 +94,6 @@ def row_at(
     return nearby.where(F.col("offset") == position).select(*rows.columns).first()
 
 
-def index_values(rows: DataFrame, column: str, output: str) -> DataFrame:
-    """The distinct non-null values of a column, numbered from 0 in ascending order."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    return with_offsets(values, [column]).select(column, F.col("offset").cast("int").alias(output))
-
-
 def _with_block(
     rows: DataFrame, order_by: Sequence[str], groups: Sequence[str], blocks: int
 ) -> DataFrame:

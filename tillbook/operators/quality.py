@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.calendar import instant, plus_seconds
 from tillbook.functions.numbers import rounded_percent
@@ -17,7 +18,7 @@ from tillbook.schemas import INVOICE_LINES
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the quality gates."""
+    """The thresholds of the quality gates, and the columns that the table should have."""
 
     more_rows_than: int = 100_000
     minimum_rows: int = 500_000
@@ -29,6 +30,7 @@ class QualityRules:
         "invoice_date",
         "unit_price",
     )
+    schema: StructType = field(default_factory=lambda: INVOICE_LINES)
 
 
 def veracity(lines: DataFrame) -> DataFrame:
@@ -50,13 +52,13 @@ def quality_report(
     Freshness is taken at ``as_of``, by default now. A missing or mistyped column fails the gates
     that need it instead of raising.
     """
-    types = {field.name: field.dataType for field in lines.schema}
+    types = {own.name: own.dataType for own in lines.schema}
 
     def column(name: str) -> Column:
         return F.col(name) if name in types else F.lit(None)
 
     def as_documented(name: str) -> bool:
-        return types.get(name) == INVOICE_LINES[name].dataType
+        return types.get(name) == rules.schema[name].dataType
 
     now = instant(as_of) if as_of else F.current_timestamp()
     latest = F.max("invoice_date") if as_documented("invoice_date") else F.lit(None)
@@ -65,7 +67,7 @@ def quality_report(
         "record_count_check": F.count("*") > rules.more_rows_than,
         "minimum_records": F.count("*") >= rules.minimum_rows,
         "data_freshness": latest >= plus_seconds(now, -int(rules.max_age.total_seconds())),
-        "schema_validation": F.lit(all(map(as_documented, INVOICE_LINES.names))),
+        "schema_validation": F.lit(all(map(as_documented, rules.schema.names))),
         "null_check": F.count_if(has_gap) == 0,
     }
     score = sum(F.col(name).cast("int") for name in gates) / len(gates)

@@ -8,10 +8,6 @@ from tillbook.operators import countries, dashboard, periods, products, timeline
 from tillbook.operators.lines import sales_only, slice_lines
 from tillbook.sources.tables import load
 
-# The filters with which the dashboard opens.
-HOME_COUNTRY = "Veldmark"
-OPENING_YEAR = 2011
-
 
 def dataset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span, size, revenue, distinct counts, order value and top country of the history."""
@@ -19,10 +15,7 @@ def dataset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    country: str | None = HOME_COUNTRY,
-    year: int | None = OPENING_YEAR,
+    spark: SparkSession, data_dir: str, country: str | None = None, year: int | None = None
 ) -> DataFrame:
     """The exact headline figures for one setting of the country and year filters."""
     lines = slice_lines(load(spark, data_dir, "invoice_lines"), country, year)
@@ -47,11 +40,11 @@ def exploration_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
-    country: str | None = HOME_COUNTRY,
-    year: int | None = OPENING_YEAR,
+    country: str | None = None,
+    year: int | None = None,
     heatmap_metric: str = "lines",
 ) -> DataFrame:
-    """The five panels for a country and a year; ``None`` turns a filter off."""
+    """The five panels, for all lines or for a country, a year or both."""
     lines = slice_lines(load(spark, data_dir, "invoice_lines"), country, year)
     return dashboard.dashboard_panels(lines, heatmap_metric)
 

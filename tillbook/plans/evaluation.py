@@ -1,4 +1,7 @@
-"""How well the models behind the stored predictions did."""
+"""How well the models behind stored predictions did.
+
+The predictions are the data folder's past ones, unless the path of a ``published`` table is given.
+"""
 
 from __future__ import annotations
 
@@ -6,42 +9,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.modelling import evaluation
 from tillbook.modelling.examples import SEED
-from tillbook.sources.tables import load
+from tillbook.plans.stored import stored_predictions
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, data_dir: str, published: str | None = None
+) -> DataFrame:
     """The errors of all three models."""
-    return evaluation.regression_metrics(load(spark, data_dir, "past_predictions"))
+    return evaluation.regression_metrics(stored_predictions(spark, data_dir, published))
 
 
-def model_selection_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_selection_gate(
+    spark: SparkSession, data_dir: str, published: str | None = None
+) -> DataFrame:
     """The best model, and whether it is good enough to serve."""
-    return evaluation.model_selection_gate(load(spark, data_dir, "past_predictions"))
+    return evaluation.model_selection_gate(stored_predictions(spark, data_dir, published))
 
 
-def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def residual_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 50, published: str | None = None
+) -> DataFrame:
     """The distribution of each model's errors."""
-    return evaluation.residual_histogram(load(spark, data_dir, "past_predictions"), bins=bins)
+    return evaluation.residual_histogram(stored_predictions(spark, data_dir, published), bins=bins)
 
 
-def error_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def error_by_country(
+    spark: SparkSession, data_dir: str, k: int = 10, published: str | None = None
+) -> DataFrame:
     """The best model's error in the countries with the most predictions."""
-    return evaluation.error_by_country(load(spark, data_dir, "past_predictions"), k=k)
+    return evaluation.error_by_country(stored_predictions(spark, data_dir, published), k=k)
 
 
-def weekly_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_actual_vs_predicted(
+    spark: SparkSession, data_dir: str, published: str | None = None
+) -> DataFrame:
     """Real demand and the best model's predictions, week by week."""
-    return evaluation.weekly_actual_vs_predicted(load(spark, data_dir, "past_predictions"))
+    return evaluation.weekly_actual_vs_predicted(stored_predictions(spark, data_dir, published))
 
 
-def prediction_accuracy(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def prediction_accuracy(
+    spark: SparkSession, data_dir: str, k: int = 10, published: str | None = None
+) -> DataFrame:
     """All models' mean predictions and errors in the countries with the most predictions."""
-    return evaluation.prediction_accuracy(load(spark, data_dir, "past_predictions"), k=k)
+    return evaluation.prediction_accuracy(stored_predictions(spark, data_dir, published), k=k)
 
 
 def sample_predictions(
-    spark: SparkSession, data_dir: str, size: int = 2_000, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 2_000,
+    seed: int = SEED,
+    published: str | None = None,
 ) -> DataFrame:
     """A repeatable sample of actual and predicted pairs per model, for scatter plots."""
-    predictions = load(spark, data_dir, "past_predictions")
+    predictions = stored_predictions(spark, data_dir, published)
     return evaluation.sample_predictions(predictions, size=size, seed=seed)

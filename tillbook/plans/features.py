@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.jobs.reports import refresh_features
-from tillbook.jobs.training import fit_encodings, stage_examples
 from tillbook.modelling import examples
-from tillbook.modelling.examples import KEYS, SEED, LabelEncodings
-from tillbook.operators import features
+from tillbook.modelling.examples import KEYS, SEED, TARGET, LabelEncodings
+from tillbook.operators import features as demand
+from tillbook.operators.profiling import numeric_summary
+from tillbook.plans.stored import stored_examples
 from tillbook.sources import files
-from tillbook.sources.tables import load, load_spread, write_table
-from tillbook.sources.workspace import new_dir, staged
+from tillbook.sources.tables import from_records, load, load_spread, write_table
+from tillbook.sources.workspace import Scratch, new_dir, staged
 
 
 def demand_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the training table: demand per product, country and day."""
     path = files.child(out_dir or new_dir(spark, "features"), "demand_features")
-    return write_table(features.demand_features(_by_product(spark, data_dir)), path)
+    return write_table(demand.demand_features(_lines(spark, data_dir)), path)
+
+
+def demand_target_summary(
+    spark: SparkSession, data_dir: str, features: str | None = None
+) -> DataFrame:
+    """The count, moments and exact quartiles of the units sold, over a stored feature table."""
+    with stored_examples(spark, data_dir, features) as stored:
+        summary = numeric_summary(stored, {TARGET: F.col(TARGET)})
+        return from_records(spark, summary.collect(), summary.schema.toNullable())
 
 
 def product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product, country and day, the unknown country included."""
-    return features.product_daily(_by_product(spark, data_dir))
+    return demand.product_daily(_lines(spark, data_dir))
 
 
 def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,8 +44,8 @@ def feature_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_stats(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The means of the lag features in the countries that have the most feature rows."""
-    daily = features.daily_units(_by_product(spark, data_dir))
-    return features.feature_stats(features.lag_features(daily), k)
+    daily = demand.daily_units(load(spark, data_dir, "invoice_lines"))
+    return demand.feature_stats(demand.lag_features(daily), k)
 
 
 def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,16 +55,16 @@ def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return LabelEncodings.fit(keys, path).encode(keys)
 
 
-def encoded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoded_examples(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Every example with its target and all ten features, as the models see them."""
-    stored = stage_examples(_by_product(spark, data_dir))
-    return fit_encodings(stored).encode(stored)
+    with stored_examples(spark, data_dir, features) as stored, Scratch(spark, "labels") as scratch:
+        return staged(LabelEncodings.fit(stored, scratch.new_dir()).encode(stored), "encoded")
 
 
 def time_split(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
     """Split the examples in calendar order, so that models are tested on later sales."""
     targets = staged(_targets(spark, data_dir), "examples")
-    return targets.withColumn("split_name", examples.time_split(targets, train_share))
+    return targets.withColumn("split_name", examples.time_split(targets, train_share).side)
 
 
 def random_split(
@@ -64,9 +75,9 @@ def random_split(
     return targets.withColumn("split_name", examples.random_split(test_share, seed))
 
 
-def _by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "invoice_lines", "stock_code")
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "invoice_lines", "invoice_no")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.demand_targets(load(spark, data_dir, "invoice_lines"))
+    return demand.demand_targets(load(spark, data_dir, "invoice_lines"))

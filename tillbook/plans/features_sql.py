@@ -44,3 +44,10 @@ SELECT {EXAMPLE_KEYS}, total_quantity,
     IF(row_number() OVER in_order <= count(*) OVER () * 4 // 5, 'train', 'test') AS split_name
 FROM examples
 WINDOW in_order AS (ORDER BY year_no, week_of_year, day_of_week, month_no, stock_code, country)"""
+
+DEMAND_TARGET_SUMMARY = f"""
+WITH {EXAMPLES}
+SELECT 'total_quantity' AS column_name, count(x) AS value_count, avg(x) AS mean_value,
+    stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS p25,
+    quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+FROM (SELECT CAST(total_quantity AS DOUBLE) AS x FROM examples)"""

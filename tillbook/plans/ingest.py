@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.jobs.chains import export_to_lakehouse
 from tillbook.jobs.ingest import load_csv_export, load_topic
 from tillbook.operators import cleaning, messages
 from tillbook.operators.lines import with_calendar, with_double_money, with_revenue
 from tillbook.operators.periods import monthly_control_totals
 from tillbook.sources import files
 from tillbook.sources.csv import EXPORT_HEADERS, write_csv
-from tillbook.sources.tables import append_table, input_path, load, load_spread, write_table
+from tillbook.sources.tables import ORC, append_table, input_path, load, load_spread, write_table
 from tillbook.sources.topics import FolderTopic, Topic
-from tillbook.sources.workspace import new_dir
+from tillbook.sources.workspace import Scratch, new_dir, staged
 
 
 def clean_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,7 @@ def clean_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the raw export out as CSV files, load them, and store the usable lines with revenue."""
     out_dir = out_dir or new_dir(spark, "csv-load")
-    export = files.child(out_dir, "export")
-    raw = load_spread(spark, data_dir, "raw_invoice_lines", "invoice")
-    write_csv(raw.toDF(*EXPORT_HEADERS), export)
+    export = _as_csv_export(spark, data_dir, files.child(out_dir, "export"))
     return load_csv_export(spark, export, out_dir).table
 
 
@@ -72,3 +71,20 @@ def topic_to_lakehouse_load(
     """Replace the line, feature and summary tables from the whole sales topic; gives the lines."""
     topic = FolderTopic(input_path(data_dir, "invoice_messages"))
     return load_topic(spark, topic, out_dir or new_dir(spark, "lakehouse"))["lines"]
+
+
+def export_to_lakehouse_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_format: str = ORC
+) -> DataFrame:
+    """Carry the raw export through a topic into tables and reports, and reconcile the stages."""
+    out_dir = out_dir or new_dir(spark, "lakehouse")
+    with Scratch(spark, "transit") as scratch:
+        export = _as_csv_export(spark, data_dir, scratch.new_dir())
+        topic = FolderTopic(scratch.new_dir())
+        return staged(export_to_lakehouse(spark, export, topic, out_dir, table_format), "stages")
+
+
+def _as_csv_export(spark: SparkSession, data_dir: str, path: str) -> str:
+    raw = load_spread(spark, data_dir, "raw_invoice_lines", "invoice")
+    write_csv(raw.toDF(*EXPORT_HEADERS), path)
+    return path

@@ -47,3 +47,19 @@ LANDED_LINES = f"""
 WITH {MESSAGES}
 SELECT * EXCLUDE (arrived_at) REPLACE (CAST(quantity AS BIGINT) AS quantity), {CALENDAR}
 FROM kept"""
+
+EXPORT_TO_LAKEHOUSE_RUN = f"""
+WITH {CLEAN_EXPORT},
+cleaned AS (SELECT {_CSV_LINE}, strftime(invoice_date, '%Y-%m') AS month_str FROM clean),
+landed AS (SELECT * FROM cleaned WHERE stock_code IS NOT NULL AND quantity <= 2147483647),
+stages AS (
+    SELECT unnest(['clean', 'topic']) AS stage_name, month_str, quantity, revenue FROM cleaned
+    UNION ALL
+    SELECT 'lines', month_str, quantity, revenue FROM landed
+    UNION ALL
+    SELECT 'features', month_str, sum(quantity), sum(revenue) FROM landed WHERE country IS NOT NULL
+    GROUP BY stock_code, country, month_str, CAST(invoice_date AS DATE)
+)
+SELECT stage_name, month_str, count(*) AS row_count,
+    CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(revenue) AS revenue
+FROM stages GROUP BY stage_name, month_str"""

@@ -10,10 +10,8 @@ from tillbook.functions.parsing import parse_number
 from tillbook.operators import cleaning, profiling, quality
 from tillbook.operators.lines import sales_only
 from tillbook.operators.quality import QualityRules
-from tillbook.sources.tables import input_path, load, read_table
-
-# The end of the sales history. Pass ``None`` instead to check freshness at the present time.
-HISTORY_END = "2012-01-01 00:00:00"
+from tillbook.schemas import LINE_SCHEMAS
+from tillbook.sources.tables import load, load_as_stored
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +53,14 @@ def veracity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(
     spark: SparkSession,
     data_dir: str,
-    as_of: str | None = HISTORY_END,
-    rules: QualityRules = QualityRules(),
+    as_of: str | None = None,
+    origin: str = "history",
+    rules: QualityRules | None = None,
 ) -> DataFrame:
-    """The five quality gates on the stored lines, with the schema that the files really have."""
-    lines = read_table(spark, input_path(data_dir, "invoice_lines"))
-    return quality.quality_report(lines, as_of, rules)
+    """The five quality gates on the stored lines, as of now or of a given time.
+
+    Unless ``rules`` are given, the expected columns are those of the lines' ``origin``: ``history``,
+    ``export`` or ``topic``.
+    """
+    lines = load_as_stored(spark, data_dir, "invoice_lines")
+    return quality.quality_report(lines, as_of, rules or QualityRules(schema=LINE_SCHEMAS[origin]))

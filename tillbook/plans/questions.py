@@ -11,19 +11,8 @@ from tillbook.operators import periods, products, timeline
 from tillbook.operators.adhoc import MAX_ROWS, run_sql
 from tillbook.operators.lines import sales_only
 from tillbook.operators.questions import ask, register_sales_view
-from tillbook.plans.dashboard import HOME_COUNTRY
 from tillbook.sources.tables import load
 
-# The mean is taken with extra decimal places so that it is only rounded once, for display.
-COUNTRY_REVENUE_BY_MONTH = """
-    SELECT month_str, sum(revenue) AS revenue,
-           avg(CAST(revenue AS DECIMAL(28, 10))) AS avg_revenue, count(*) AS line_count
-    FROM sales
-    WHERE country = :country
-    GROUP BY month_str
-    ORDER BY month_str DESC
-"""
-
 
 def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is the average order value per month?"""
@@ -49,13 +38,13 @@ def products_sold_in_month(spark: SparkSession, data_dir: str, month: int = 12)
 def adhoc_sql_question(
     spark: SparkSession,
     data_dir: str,
-    sql: str = COUNTRY_REVENUE_BY_MONTH,
+    sql: str = "SELECT * FROM sales",
     parameters: Mapping[str, Any] | None = None,
     max_rows: int | None = MAX_ROWS,
 ) -> DataFrame:
-    """Run read-only SQL on the ``sales`` view; by default, the home country's revenue by month."""
+    """Run read-only SQL on the ``sales`` view, with a cap on the rows."""
     register_sales_view(load(spark, data_dir, "invoice_lines"))
-    return run_sql(spark, sql, parameters or {"country": HOME_COUNTRY}, max_rows)
+    return run_sql(spark, sql, parameters, max_rows)
 
 
 def natural_language_question(

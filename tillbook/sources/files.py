@@ -29,6 +29,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def first_data_file(spark: SparkSession, path: str) -> str:
+    """The name of some file below ``path`` that isn't hidden, or the empty text."""
+    store, location = locate(spark, path)
+    listing = store.listFiles(location, True)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return ""
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     store, origin = locate(spark, source)

@@ -14,23 +14,50 @@ from tillbook.concurrency import run_together
 from tillbook.schemas import INPUT_TABLES, OPEN_TYPES
 from tillbook.sources import files
 
-PARQUET = "parquet"
+PARQUET, ORC, DELTA = "parquet", "orc", "delta"
 FEW_SPLITS = 2
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named input table, as one file or a folder of files."""
-    return files.child(data_dir, f"{name}.parquet")
+def input_path(data_dir: str, name: str, table_format: str = PARQUET) -> str:
+    """Where a data folder keeps a table: as ``<name>.parquet``, or ``<name>`` in other formats."""
+    return files.child(data_dir, f"{name}.parquet" if table_format == PARQUET else name)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named input table of a data folder, with its declared columns."""
-    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
+    (path, table_format), schema = _find_input(spark, data_dir, name), INPUT_TABLES[name]
     if name in OPEN_TYPES:
-        stored = read_table(spark, path).schema
+        stored = read_table(spark, path, table_format=table_format).schema
         as_stored = {field.name: field for field in stored if field.name in OPEN_TYPES[name]}
         schema = StructType([as_stored.get(field.name, field) for field in schema])
-    return read_table(spark, path, schema)
+    return read_table(spark, path, schema, table_format)
+
+
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named input table of a data folder, with the columns that its files really have."""
+    path, table_format = _find_input(spark, data_dir, name)
+    return read_table(spark, path, table_format=table_format)
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that a job wrote to ``path``, whether as Parquet, ORC or Delta."""
+    return read_table(spark, path, table_format=stored_format(spark, path))
+
+
+def stored_format(spark: SparkSession, path: str) -> str:
+    """The format of a table, going by its files."""
+    if files.exists(spark, files.child(path, "_delta_log")):
+        return DELTA
+    return ORC if files.first_data_file(spark, path).endswith(".orc") else PARQUET
+
+
+def _find_input(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    usual, other = input_path(data_dir, name), files.child(data_dir, name)
+    if not files.exists(spark, other):
+        return usual, PARQUET
+    if files.exists(spark, usual):
+        raise ValueError(f"both {usual} and {other} exist; remove the one that is out of date")
+    return other, stored_format(spark, other)
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
@@ -60,7 +87,7 @@ def read_table(
     reader = spark.read.format(table_format)
     if schema is None:
         return reader.load(path)
-    if table_format == PARQUET:
+    if table_format != DELTA:
         reader = reader.schema(schema)
     return reader.load(path).to(schema)
 

@@ -62,11 +62,3 @@ class SnapshotTable:
         path = files.child(self.path, "commits")
         found = [path] if files.exists(self.spark, path) else []
         return self.spark.read.schema(COMMIT_COLUMNS).parquet(*found)
-
-
-def delta_history(spark: SparkSession, path: str) -> DataFrame:
-    """Version, operation and time of each commit of a Delta table. Needs the Delta connector."""
-    quoted = path.replace("`", "``")
-    return spark.sql(f"DESCRIBE HISTORY delta.`{quoted}`").select(
-        F.col("version").alias("version_no"), "operation", F.col("timestamp").alias("committed_at")
-    )
