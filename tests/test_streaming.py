@@ -89,7 +89,8 @@ def test_an_old_sale_is_late_only_after_a_newer_delivery(spark, tmp_path):
     stored = [(number, 0, utc(day), "A", text) for number, (day, text) in enumerate(sent)]
     data_dir = write_folder(tmp_path, invoice_messages=stored)
     windows = streams.stream_windows_with_lateness(spark, data_dir)
-    assert lines_and_customers(windows) == dict.fromkeys(["19:30", "20:00", "08:30", "09:00"], (1, 1))
+    starts = ["19:30", "20:00", "08:30", "09:00"]
+    assert lines_and_customers(windows) == dict.fromkeys(starts, (1, 1))
 
 
 def test_an_archive_of_one_instant_still_comes_in_two_deliveries(spark, tmp_path):

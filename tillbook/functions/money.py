@@ -37,7 +37,7 @@ def as_subtotal(revenue: Column, lines: DataFrame) -> Column:
 
 
 def sum_of_sums(amount: Column, lines: DataFrame) -> Column:
-    """The aggregate that adds up revenue or price sums of ``lines``, exactly if they are in cents."""
+    """The aggregate that adds up revenue or price sums of ``lines``, exactly if in cents."""
     return F.sum(F.rint(amount * 100)) / 100 if _is_in_cents(lines) else F.sum(amount)
 
 

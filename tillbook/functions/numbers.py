@@ -51,7 +51,7 @@ def exact_difference(left: Column, right: Column) -> Column:
 def rounded_ratio(
     numerator: Column | str, denominator: Column | str, places: int = 2, factor: int = 1
 ) -> Column:
-    """``factor`` times the quotient, rounded with halves away from zero; null for a zero denominator.
+    """``factor`` times the quotient, with halves rounded away from zero; null if there is none.
 
     Dividing and then rounding would round twice, which can tip a value just under a half. Cutting
     the exact quotient off one place further down cannot. Doubles take over for amounts that are not

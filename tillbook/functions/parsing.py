@@ -46,8 +46,8 @@ def parse_whole_number(text: Column) -> Column:
 
 def _before_shifted_point(numeral: Column) -> Column:
     """The sign, and the digits that stand before the point once the exponent has moved it."""
-    sign, whole, fraction, exponent = (F.regexp_extract(numeral, SCIENTIFIC, n) for n in range(1, 5))
-    digits = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
+    sign, whole, fraction, shift = (F.regexp_extract(numeral, SCIENTIFIC, n) for n in range(1, 5))
+    digits = F.rpad(F.concat(whole, fraction), F.length(whole) + shift.try_cast("int"), "0")
     return F.concat(sign, F.lit("0"), digits)
 
 

@@ -31,7 +31,7 @@ def export_to_lakehouse(
 ) -> DataFrame:
     """Carry a CSV export through an empty topic into line, feature, summary and report tables.
 
-    Returns the rows, units and revenue of each stage by month, which show where any sales were lost.
+    Returns the rows, units and revenue of each stage by month, which show where sales were lost.
     """
     cleaned = load_csv_export(spark, csv_path, files.child(out_dir, "clean"), "UTF-8", table_format)
     topic.publish(encode_messages(cleaned.table))
@@ -39,12 +39,13 @@ def export_to_lakehouse(
     run_batch_reports(tables["lines"], files.child(out_dir, "reports"), table_format)
 
     sent_on = utc_date(parse_utc_time(F.col("invoice_date"), TIME_FORMAT))
-    as_lines = {"total_quantity": "quantity", "total_revenue": "revenue"}
+    as_in_lines = {"total_quantity": "quantity", "total_revenue": "revenue"}
+    examples = tables["demand_features"].withColumnsRenamed(as_in_lines)
     stages = {
         "clean": _by_month(cleaned.table, utc_date("invoice_date")),
         "topic": _by_month(with_sent_fields(topic.read(spark)), sent_on),
         "lines": _by_month(tables["lines"], utc_date("invoice_date")),
-        "features": _by_month(tables["demand_features"].withColumnsRenamed(as_lines), month_start()),
+        "features": _by_month(examples, month_start()),
     }
     return stack(stages, "stage_name")
 

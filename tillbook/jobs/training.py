@@ -105,7 +105,7 @@ COMPARISON = (LINEAR_REGRESSION, RANDOM_FOREST, SUBSAMPLED_BOOSTING)
 PUBLICATION = (LINEAR_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)
 
 # Spark's trees have a depth of 30 at most, and a whole forest must fit in one process. Beyond this
-# depth, the held-out error hardly falls while the model keeps doubling.
+# depth, the held-out error hardly falls while the model keeps growing.
 RELEASE_FOREST_DEPTH = 12
 
 
@@ -149,18 +149,20 @@ def training_set(
 
     The set's tables are removed at the end of the block.
     """
-    divide = partial(time_split, examples) if side is None else partial(Split.counted, examples, side)
     with Scratch(examples.sparkSession, "training") as scratch:
 
+        def divide() -> Split:
+            return time_split(examples) if side is None else Split.counted(examples, side)
+
         def encode() -> tuple[LabelEncodings, DataFrame]:
             encodings = LabelEncodings.fit(examples, scratch.new_dir())
             return encodings, scratch.stage(encodings.encode(examples.drop("description")))
 
         steps = run_together(examples.sparkSession, {"encode": encode, "divide": divide})
-        (encodings, encoded), (side, *sizes) = steps.values()
+        (encodings, encoded), (name, *sizes) = steps.values()
         if not all(sizes):
             raise ValueError(f"{sum(sizes)} examples are too few for training and testing")
-        sides = encoded.where(side == TRAIN), encoded.where(side == TEST)
+        sides = encoded.where(name == TRAIN), encoded.where(name == TEST)
         yield TrainingSet(*sides, *sizes, encodings, partitions or usual_partitions(sizes[0]))
 
 
@@ -226,7 +228,8 @@ def publish_predictions(
         bundle = ModelBundle(best, contest.models[best], data.encodings)
         bundle.save(spark, files.child(out_dir, "bundle"))
         published = predictions.withColumn("best_model", F.lit(best))
-        return write_table(published, files.child(out_dir, "predictions"), table_format=table_format)
+        path = files.child(out_dir, "predictions")
+        return write_table(published, path, table_format=table_format)
 
 
 def train_and_bundle(

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.draws import random_bits, uniform
 from tillbook.operators.ordering import row_at, with_offsets
-from tillbook.sources import files
 from tillbook.sources.tables import read_table, write_table
 
 KEYS = ("stock_code", "country", "year_no", "month_no", "week_of_year", "day_of_week")

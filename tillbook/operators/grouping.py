@@ -19,10 +19,10 @@ def totals_by_bucket(
 ) -> DataFrame:
     """Each group's ``measures`` and numbers of distinct non-null values, in parts that add up.
 
-    A value belongs to the ``bucket`` that its hash names, so no value is counted in two parts, and a
-    busy group is spread over many tasks. A row is repeated for each further counted column, with all
-    else but its keys set to null; the measures must therefore ignore nulls. This works on streams
-    too, which have no ``countDistinct``.
+    A value belongs to the ``bucket`` that its hash names, so no value is counted in two parts, and
+    a busy group is spread over many tasks. A row is repeated for each further counted column, with
+    all else but its keys set to null; the measures must therefore ignore nulls. This works on
+    streams too, which have no ``countDistinct``.
     """
     turns = {column: turn for turn, column in enumerate(distinct.values())}
     others = [name for name in rows.columns if name not in keys]
@@ -31,5 +31,5 @@ def totals_by_bucket(
         *[F.when(F.col("_turn") == turns.get(name, 0), F.col(name)).alias(name) for name in others],
     )
     bucketed = in_turns.withColumn(BUCKET, F.pmod(F.hash(*turns), buckets))
-    sizes = [F.size(F.collect_set(own)).cast("bigint").alias(name) for name, own in distinct.items()]
+    sizes = [F.size(F.collect_set(own)).cast("long").alias(name) for name, own in distinct.items()]
     return bucketed.groupBy(*keys, BUCKET).agg(*measures, *sizes)

@@ -59,8 +59,8 @@ def quality_report(
 ) -> DataFrame:
     """The five quality gates on the stored lines, as of now or of a given time.
 
-    Unless ``rules`` are given, the expected columns are those of the lines' ``origin``: ``history``,
-    ``export`` or ``topic``.
+    Unless ``rules`` are given, the expected columns are those of the lines' ``origin``:
+    ``history``, ``export`` or ``topic``.
     """
     lines = load_as_stored(spark, data_dir, "invoice_lines")
     return quality.quality_report(lines, as_of, rules or QualityRules(schema=LINE_SCHEMAS[origin]))

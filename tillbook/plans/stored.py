@@ -15,7 +15,7 @@ from tillbook.sources.workspace import Scratch
 
 @contextmanager
 def stored_examples(spark: SparkSession, data_dir: str, path: str | None) -> Iterator[DataFrame]:
-    """The feature table at ``path``, or else one made from the lines for the length of the block."""
+    """The feature table at ``path``, or else one made from the lines and kept for the block."""
     if path:
         yield open_table(spark, path).drop("description")
         return

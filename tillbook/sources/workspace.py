@@ -71,15 +71,17 @@ class Scratch:
         """An unused path inside the scratch folder."""
         return files.child(self._folder, uuid.uuid4().hex)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` once, for steps that pass over them several times.
 
         A staged table has no lineage, and a known size from which Spark decides whether a join may
-        broadcast it.
+        broadcast it. A table that it is staged ``instead_of`` is then released.
         """
         path = self.new_dir()
         table = write_table(rows, path)
         self._tables[table] = path
+        if instead_of is not None:
+            self.release(instead_of)
         return table
 
     def release(self, table: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Stateful aggregates over parsed sales. They give the same rows on a batch as on a stream.
 
-Those with exact distinct counts give each result in parts, one per ``bucket`` of the counted values.
-No state row then holds all customers of a busy country, and every message is read once. Parts have
-the columns of the result, and the ``*_TOTALS`` say how they add up.
+Those with exact distinct counts give each result in parts, one per ``bucket`` of the counted
+values. No state row then holds all customers of a busy country, and every message is read once.
+Parts have the columns of the result, and the ``*_TOTALS`` say how they add up.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ DAILY_TOTALS = {
 class Windowing:
     """Sliding windows in event time, and how long each waits for late sales after its end.
 
-    Spark's first watermark is the start of 1970, which would make any earlier sale late. Windows are
-    therefore kept on a clock that runs ahead by a whole number of slides, some 1,970 years. Progress
-    reports show the watermark on that clock.
+    Spark's first watermark is the start of 1970, which would make any earlier sale late. Windows
+    are therefore kept on a clock that runs ahead by a whole number of slides, some 1,970 years.
+    Progress reports show the watermark on that clock.
     """
 
     size: timedelta = timedelta(hours=1)
@@ -48,9 +48,8 @@ class Windowing:
 
     def assign(self, lines: DataFrame) -> DataFrame:
         """One row for each dated line and each ``window`` that it falls in."""
-        size, slide, lateness = (
-            f"{int(span.total_seconds())} seconds" for span in (self.size, self.slide, self.lateness)
-        )
+        spans = self.size, self.slide, self.lateness
+        size, slide, lateness = (f"{int(span.total_seconds())} seconds" for span in spans)
         ahead = lines.withColumn("invoice_date", plus_seconds(lines.invoice_date, self._lead))
         return ahead.withWatermark("invoice_date", lateness).select(
             F.window("invoice_date", size, slide),

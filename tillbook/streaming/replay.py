@@ -33,15 +33,16 @@ def in_equal_spans(archive: DataFrame, deliveries: int) -> Column:
     ids = float(highest - lowest + 1)
     start, end = (micros - first[0] + float(own - lowest) / ids for micros, own in (first, last))
     position = arrival - first[0] + (number - lowest).cast("double") / ids
-    return F.least(F.width_bucket(position, F.lit(start), F.lit(end), deliveries), F.lit(deliveries))
+    delivery = F.width_bucket(position, F.lit(start), F.lit(end), deliveries)
+    return F.least(delivery, F.lit(deliveries))
 
 
 def replay(archive: DataFrame, folder: str, delivery: Column) -> Iterator[FolderTopic]:
     """Release an archive to a topic in ``folder``, yielding the topic after each delivery.
 
     ``delivery`` numbers each message's turn. The archive is written once, and releasing a delivery
-    only renames its folder. A replay that was stopped goes on from the delivery that it had reached.
-    An empty archive gives a single, empty delivery.
+    only renames its folder. A replay that was stopped goes on from the delivery that it had
+    reached. An empty archive gives a single, empty delivery.
     """
     spark = archive.sparkSession
     waiting, topic = files.child(folder, "waiting"), FolderTopic(files.child(folder, "topic"))

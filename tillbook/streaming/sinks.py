@@ -94,8 +94,9 @@ class UpsertSink:
     The table is partitioned by the UTC day or month of ``dated_by``, one of the keys, and a batch
     rewrites only the periods that it touches. Applying a batch again changes nothing.
 
-    With ``totals``, the stream brings rows in parts. The table then keeps each row's latest parts in
-    one more column, and adds them up anew when one changes. ``on_change`` gets the rows that result.
+    With ``totals``, the stream brings rows in parts. The table then keeps each row's latest parts
+    in one more column, and adds them up anew when one changes. ``on_change`` gets the rows that
+    result.
     """
 
     path: str
