@@ -72,13 +72,14 @@ def test_a_prompt_that_all_items_share_weighs_little(spark):
     prompt, questions = prose(5, 60), [prose(10 + number, 12) for number in range(40)]
     benchmark = table(spark, "benchmark", enumerate(f"{prompt} {own}" for own in questions))
     ending = " ".join(prompt.split()[-4:])
-    docs = table(spark, "documents", [(0, f"{prompt} {prose(6, 12)}"), (1, f"{ending} {questions[7]}")])
-    found = found_items(docs, benchmark)
+    texts = [f"{prompt} {prose(6, 12)}", f"{ending} {questions[7]}"]
+    found = found_items(table(spark, "documents", enumerate(texts)), benchmark)
     assert found[0] == [] and [match[0] for match in found[1]] == [7]
 
 
 def test_odd_rows_and_tables(spark):
-    values = [*enumerate(ODD_TEXTS), (0, None), (None, "kept"), (None, ITEMS[1]), *[(9, ITEMS[1])] * 2]
+    values = [*enumerate(ODD_TEXTS), (0, None), (None, "kept")]
+    values += [(None, ITEMS[1]), (9, ITEMS[1]), (9, ITEMS[1])]
     docs = with_clashes(table(spark, "documents", values), "matches contaminated row")
     odd_items = [*enumerate(ODD_TEXTS), (None, ITEMS[1]), (None, ITEMS[1])]
     benchmark = with_clashes(table(spark, "benchmark", odd_items), "words item")
@@ -91,7 +92,7 @@ def test_odd_rows_and_tables(spark):
 def test_every_item_in_the_corpus_is_found(spark, medium_dir):
     items = load_corpus(spark, medium_dir, "benchmark").collect()
     docs = load_corpus(spark, medium_dir, "documents").collect()
-    expected = [(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text]
+    expected = [(doc.doc_id, own.item_id) for doc in docs for own in items if own.text in doc.text]
     flagged = queries.benchmark_contamination(spark, medium_dir).collect()
     found = [(row.doc_id, match.item_id) for row in flagged for match in row.matches]
     assert len(flagged) == len(docs) and expected and Counter(found) == Counter(expected)

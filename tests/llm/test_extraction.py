@@ -83,7 +83,7 @@ def test_a_wrapper_matches_every_page_that_it_came_from(seed):
 
 
 def test_a_wrapper_stays_small_when_no_two_pages_are_alike():
-    pages = ["".join(f"<div class=p{n}x{k}><p>a{n}</p></div>" for k in range(90)) for n in range(20)]
+    pages = ["".join(f"<div class=p{n}x{k}><p>a{n}</div>" for k in range(90)) for n in range(20)]
     wrapper = trimmed(inferred(*[f"<article class=c{n}>{page}" for n, page in enumerate(pages)]))
     assert str(wrapper).count("</>") <= MAX_TERMS
     assert main_text(f"<article class=c19>{pages[19]}", wrapper).split() == ["a19"] * 90
@@ -117,7 +117,7 @@ def test_the_articles_of_unlike_sites_come_back_exactly(spark, tmp_path):
 
 
 def test_the_wrapper_corrects_what_a_page_alone_gets_wrong():
-    pages = [f"<div class=a><p>{prose(n, 90)}</div><div class=b><p>other {n}</div>" for n in range(5)]
+    pages = [f"<div class=a><p>{prose(n, 90)}</div><div class=b><p>other {n}" for n in range(5)]
     short = "<div class=a><p>Brief.</div><div class=b><p>a longer aside</div>"
     assert main_text(short, None) == "a longer aside"
     assert main_text(short, inferred(*pages, short)) == "Brief."

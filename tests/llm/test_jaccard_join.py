@@ -66,7 +66,8 @@ def test_no_link_is_lost_when_buckets_overflow(spark, monkeypatch):
     texts = [edited(original, draw.sample(range(150), draw.randint(1, 3)), n) for n in range(120)]
     texts += [f"{passage} {prose(10 + n, draw.randint(3, 90))}" for n in range(150)]
     texts += [original] * 100
-    found = similarity_classes(table(spark, "documents", enumerate(texts)), JoinRule(bucket_size=16))
+    docs = table(spark, "documents", enumerate(texts))
+    found = similarity_classes(docs, JoinRule(bucket_size=16))
     assert_rows(found, by_all_pairs(dict(enumerate(texts))))
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_text
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tillbook.llm import queries
 from tillbook.llm.mixing import Mixture, draw_mixture, with_mixing_rates
 

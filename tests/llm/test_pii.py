@@ -68,12 +68,14 @@ def test_skipping_hopeless_runs_changes_no_match(kind):
 @pytest.mark.parametrize(
     ("kind", "text", "expected"),
     [
-        ("ip", "1.2.3.256 1.2.3.4.5 0001.2.3.255 " + "9" * 5000 + ".1.1.1", ["1.2.3.4", "0001.2.3.255"]),
-        ("card", "4111 1111-1111 1111, 4111111111111112, 1 4111111111111111", ["4111 1111-1111 1111"]),
+        ("ip", "1.2.3.256 1.2.3.4.5 0001.2.3.255", ["1.2.3.4", "0001.2.3.255"]),
+        ("ip", "9" * 5000 + ".1.1.1", []),
+        ("card", "4111 1111-1111 1111, 4111111111111112", ["4111 1111-1111 1111"]),
+        ("card", "1 4111111111111111", []),
         ("phone", "+1 (202) 555-0100. +1 555 0100, +1234567890123456", ["+1 (202) 555-0100"]),
         ("email", "x" * 200_000 + " a@b é.b@c.de.", [".b@c.de"]),
     ],
-    ids=["ip", "card", "phone", "email"],
+    ids=["ip", "long ip", "card", "long card", "phone", "email"],
 )
 def test_invalid_matches_are_dropped_without_a_retry(kind, text, expected):
     assert [text[span.start : span.end] for span in rule_spans(text, kind)] == expected
@@ -94,7 +96,8 @@ def test_held_out_values_are_masked_and_little_else(tagger):
 
 
 def test_the_tagger_adds_what_the_patterns_miss(tagger):
-    text = "Ask jo [at] example [dot] org or (202) 555-0100, or jo@example.org, by 2011-05-03 at 10:30."
+    text = "Ask jo [at] example [dot] org or (202) 555-0100, or jo@example.org,"
+    text += " by 2011-05-03 at 10:30."
     assert values(text, tagger) == [
         ("email", "jo [at] example [dot] org", False),
         ("phone", "(202) 555-0100", False),

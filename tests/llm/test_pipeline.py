@@ -37,7 +37,7 @@ def test_each_stage_removes_or_changes_its_own_cases(spark, tmp_path):
     for name, stage in filters:
         columns, docs = docs.dtypes, staged(stage(spark, docs, data_dir), name)
         assert docs.dtypes == columns
-        assert sorted(doc_id for (doc_id,) in rows(docs.select("doc_id"))) == sorted(survivors[name])
+        assert sorted(doc.doc_id for doc in docs.collect()) == sorted(survivors[name])
     texts = {**{n: text for n, (text, _) in clean.items()}, 303: f"{prose(4, 300)} [EMAIL]"}
     found = {n: (text, size) for n, text, size in rows(docs.select("doc_id", "text", "n_chars"))}
     assert found == {n: (text, len(text)) for n, text in texts.items()}

@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows
 from tests.llm.corpus import (
@@ -88,7 +87,8 @@ def test_the_classifier_on_odd_rows(spark):
     values = [*enumerate(ODD_TEXTS), *[(n, prose(n, 80)) for n in range(10, 40)]]
     values += [(None, prose(10, 80)), (10, prose(10, 80))]
     docs = with_clashes(table(spark, "documents", values), "score predicted trusted statistics")
-    measured, trusted = with_statistics(docs), table(spark, "labels", [(10,), (10,), (None,), (11,)])
+    measured = with_statistics(docs)
+    trusted = table(spark, "labels", [(10,), (10,), (None,), (11,)])
     scored = score_quality(measured, fit_quality(measured, trusted, steps=2)).toPandas()
     assert len(scored) == len(values) and scored.score.between(0, 1).all()
     assert scored.groupby(scored.text.fillna("")).score.nunique().max() == 1

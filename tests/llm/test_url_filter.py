@@ -63,7 +63,8 @@ def test_unseen_hosts_are_judged_by_their_form(spark):
 
 def test_entropy(spark):
     texts = table(spark, "text string", [("",), ("aaa",), ("ab\U0001f381\U0001f381",)])
-    assert [bits for (bits,) in rows(texts.select(entropy(F.col("text"))))] == pytest.approx([0, 0, 1.5])
+    found = [bits for (bits,) in rows(texts.select(entropy(F.col("text"))))]
+    assert found == pytest.approx([0, 0, 1.5])
 
 
 def test_odd_rows_ties_and_empty_tables(spark):

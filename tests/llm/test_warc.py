@@ -34,7 +34,8 @@ def skippable(magic: int, content: bytes) -> bytes:
 def test_the_dictionary_may_be_plain_or_compressed_but_not_missing():
     samples = [RECORD.replace(b"hello", str(number).encode()) for number in range(300)]
     dictionary = zstandard.train_dictionary(1024, samples)
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    packer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frame = packer.compress(RECORD)
     frames = frame + skippable(0x184D2A50, b"an extension") + frame
     assert outcomes(skippable(DICTIONARY_MAGIC, dictionary.as_bytes()) + frames) == [b"hello"] * 2
     assert outcomes(dictionary_frame(dictionary.as_bytes()) + frames) == [b"hello"] * 2
@@ -76,7 +77,8 @@ def test_pages_come_back_byte_for_byte(spark, medium_dir, tmp_path):
     stored = read_archives(spark, str(folder)).select("url", "payload")
     assert_rows(stored, [(page.url, page.html.encode()) for page in pages])
     for archive in folder.iterdir():
-        assert archive.name.endswith(".warc.zst") and archive.read_bytes()[:4] == b"\x5d\x2a\x4d\x18"
+        assert archive.name.endswith(".warc.zst")
+        assert archive.read_bytes()[:4] == b"\x5d\x2a\x4d\x18"
 
 
 def test_copies_of_at_least_1000_bytes_revisit_the_last(spark, tmp_path):
@@ -84,15 +86,17 @@ def test_copies_of_at_least_1000_bytes_revisit_the_last(spark, tmp_path):
     data_dir = write_corpus(tmp_path, pages=[(n, None, body) for n, body in enumerate(bodies)])
     records = queries.archived_pages(spark, data_dir)
     assert_agrees_with_sql(records, data_dir, queries_sql.ARCHIVED_PAGES)
-    assert_rows(records.select("page_id", "refers_to").dropna(), [(0, 10), (5, 10), (4, 14), (9, 14)])
+    revisits = records.select("page_id", "refers_to").dropna()
+    assert_rows(revisits, [(0, 10), (5, 10), (4, 14), (9, 14)])
 
 
 def test_odd_rows_and_folders(spark, tmp_path):
     body = "x" * 1_000
     values = [(1, "a b\r\nWARC-Type: x", body)] * 2 + [(None, None, body)]
-    pages = with_clashes(table(spark, "pages", values), "payload content original n")
+    pages = with_clashes(table(spark, "pages", values), "payload content original last copies")
     assert write_archives(pages, str(tmp_path / "odd")) == 3
-    first, second, revisit = read_archives(spark, str(tmp_path / "odd")).sort("record_type").collect()
+    records = read_archives(spark, str(tmp_path / "odd"))
+    first, second, revisit = records.sort("record_type").collect()
     assert first.url == second.url == "a%20b%0D%0AWARC-Type:%20x" and revisit.url == "about:blank"
     assert revisit.headers["warc-refers-to"] == first.headers["warc-record-id"]
 
@@ -105,6 +109,7 @@ def test_odd_rows_and_folders(spark, tmp_path):
 def test_damage_fails_the_job_unless_it_is_to_be_listed(spark, tmp_path):
     (tmp_path / "a.warc.zst").write_bytes(FRAME + b"junk")
     listed = read_archives(spark, str(tmp_path), strict=False).select("offset", "url", "error")
-    assert rows(listed) == [(0, "http://a.example/", None), (len(FRAME), None, "not a Zstandard frame")]
+    expected = [(0, "http://a.example/", None), (len(FRAME), None, "not a Zstandard frame")]
+    assert rows(listed) == expected
     with pytest.raises(Exception, match="not a Zstandard frame"):
         read_archives(spark, str(tmp_path)).collect()

@@ -65,7 +65,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive rows in portions that exceed ``limit`` in total size by their last row at most."""
+    """Consecutive rows in portions whose size exceeds ``limit`` by their last row at most."""
     bounds = bounds_of(sizes)
     cuts = sorted({0, *np.searchsorted(bounds, range(0, bounds[-1], limit)).tolist(), len(sizes)})
     return map(slice, cuts, cuts[1:])

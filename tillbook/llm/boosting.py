@@ -27,7 +27,8 @@ def boost(points: np.ndarray, labels: np.ndarray, count: int, height: int, rate:
         derivatives = labels - chances, chances * (1 - chances)
         node = np.zeros(len(points), np.int64)
         for width in 1 << np.arange(height):
-            gains = np.hstack([_split_gains(node * BINS + own, width, *derivatives) for own in binned])
+            cells = node * BINS + binned
+            gains = np.hstack([_split_gains(own, width, *derivatives) for own in cells])
             feature, edge = np.divmod(gains.argmax(axis=1), BINS - 1)
             splits = gains.max(axis=1) > MIN_GAIN
             features[width : 2 * width] = feature

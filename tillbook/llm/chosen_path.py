@@ -1,4 +1,4 @@
-"""Finding the sets that may be similar: the chosen-path join (Christiani, Pagh and Sivertsen, 2018).
+"""Finding sets that may be similar: the chosen-path join (Christiani, Pagh and Sivertsen, 2018).
 
 Each set is stood in for by its MinHash tokens. A run starts with all sets in one bucket and splits
 it again and again: the bucket samples token positions, and its sets go to one child for each token
@@ -124,7 +124,9 @@ def _shared_buckets(frontier: DataFrame, rule: JoinRule, scratch: Scratch) -> Da
     """Split some levels further, and keep the sets that have company, with their bucket's size."""
     descend = partial(_descend, threshold=rule.threshold)
     paths = scratch.stage(map_batches(frontier, descend, "set_id long, path long"))
-    sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("set_id").alias("first_set"))
+    sizes = paths.groupBy("path").agg(
+        F.count("*").alias("size"), F.min("set_id").alias("first_set")
+    )
     # With both sides stored, adaptive execution can divide a crowded bucket among tasks.
     placed = scratch.stage(paths.join(scratch.stage(sizes.where("size > 1")), "path"))
     scratch.release(paths)
@@ -147,7 +149,7 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Co
 
 
 def _mean_similarity(members: DataFrame) -> DataFrame:
-    """The mean over all pairs of each bucket, estimated from how one-sided each signature bit is."""
+    """The mean over all pairs of each bucket, going by how one-sided each signature bit is."""
     leanings = " + ".join(f"pow(2 * avg(getbit(signature, {bit})) - 1, 2)" for bit in range(64))
     return members.groupBy("path").agg(F.expr(f"({leanings}) / 64").alias("similarity"))
 

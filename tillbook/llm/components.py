@@ -35,14 +35,13 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
     stars = scratch.stage(_contracted(edges.select(*ends, F.lit(True).alias("moving"))))
     while not stars.where("moving").isEmpty():
-        onward = stars.where("home").select(F.col("node").alias("root"), F.col("root").alias("next"))
+        onward = stars.where("home").select("node", "root").toDF("root", "next")
         moved = stars.join(onward, "root", "left").select(
             "node",
             F.coalesce("next", "root").alias("root"),
             (F.col("next").isNotNull() | ~F.col("home")).alias("moving"),
         )
-        previous, stars = stars, scratch.stage(_contracted(moved))
-        scratch.release(previous)
+        stars = scratch.stage(_contracted(moved), instead_of=stars)
     return stars.select("node", "root")
 
 

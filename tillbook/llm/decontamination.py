@@ -64,11 +64,15 @@ def with_benchmark_matches(
     replace any of their names.
     """
     flagged = docs.withColumn("matches", F.array().cast(MATCHES))
-    for number, shard in enumerate(_shards(benchmark, rule, shard_words)):
-        if number:
+    with Scratch(docs.sparkSession, "matching") as scratch:
+        stored = None
+        for number, shard in enumerate(_shards(benchmark, rule, shard_words)):
+            if number:
+                flagged = stored = scratch.stage(flagged, instead_of=stored)
+            found = text_function(_Matcher(shard, rule), f"matches {MATCHES}")("text").matches
+            flagged = flagged.withColumn("matches", F.sort_array(F.concat("matches", found)))
+        if stored is not None:
             flagged = staged(flagged, "matched")
-        found = text_function(_Matcher(shard, rule), f"matches {MATCHES}")("text").matches
-        flagged = flagged.withColumn("matches", F.sort_array(F.concat("matches", found)))
     return flagged.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -213,7 +217,12 @@ def _shortest_match(item: _Item, rule: MatchRule) -> int:
 
 
 def _similarities(
-    item: _Item, hashes: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray, width: int
+    item: _Item,
+    hashes: np.ndarray,
+    start: np.ndarray,
+    first: np.ndarray,
+    end: np.ndarray,
+    width: int,
 ) -> np.ndarray:
     """The item's similarity to as many words from each ``start``, within ``first`` and ``end``."""
     places = start[:, None] + np.arange(len(item.words) - width + 1)

@@ -61,9 +61,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add or replace ``text``: the blocks of each page's article, joined by blank lines.
 
-    References are decoded, and white space within a block becomes one space. Every row stays; a page
-    whose html is null or has no article gets the empty text. Addresses that are null or have no host
-    count as one host. Of equally good elements, the first is the article.
+    References are decoded, and white space within a block becomes one space. Every row stays; a
+    page whose html is null or has no article gets the empty text. Addresses that are null or have
+    no host count as one host. Of equally good elements, the first is the article.
     """
 
     def extract(sources: pa.Array, stored: pa.Array) -> pa.Array:
@@ -175,7 +175,7 @@ def _is_menu(part: Part) -> bool:
 
 
 def _is_constant(term: Term | None, pages: float) -> bool:
-    return term is not None and term.constant is not None and not term.repeated and term.count >= pages
+    return bool(term) and term.constant is not None and not term.repeated and term.count >= pages
 
 
 def _has_slot(term: Term) -> bool:

@@ -20,8 +20,8 @@ def grow_forest(
     """Grow each tree on its own draw of points. Under two points, every score is a half.
 
     A node picks a feature with odds in proportion to its range there, in units of ``scales``, and
-    cuts that range anywhere. Features that hardly vary thus don't dilute those that do. A leaf holds
-    its path length, relative to that of an average point.
+    cuts that range anywhere. Features that hardly vary thus don't dilute those that do. A leaf
+    holds its path length, relative to that of an average point.
     """
     random = np.random.default_rng(seed)
     size = min(points_per_tree, len(points))

@@ -53,8 +53,8 @@ def similarity_classes(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFram
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         rows = _classified(docs, rule, scratch)
-        named = rows.select("key.doc_id", F.col("keeper.doc_id").alias("class_id"), *rows.columns[2:])
-        return staged(named, "classes")
+        class_id = F.col("keeper.doc_id").alias("class_id")
+        return staged(rows.select("key.doc_id", class_id, "class_size", "n_links"), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
@@ -72,8 +72,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The distinct shingles of each text, in the order of their hashes; at least one each."""
     words, bounds = split_words(lower_utf8(texts))
     missing = np.maximum(width - np.diff(bounds), 0)
-    padded = Ragged(np.insert(words, np.repeat(bounds[1:], missing), 0), bounds + bounds_of(missing))
-    hashes, bounds = shingles(padded, width)
+    padded = np.insert(words, np.repeat(bounds[1:], missing), 0)
+    hashes, bounds = shingles(Ragged(padded, bounds + bounds_of(missing)), width)
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
     firsts = run_bounds(row_numbers(bounds), hashes)
@@ -132,8 +132,8 @@ def _summarise(texts: pa.Array, width: int) -> Columns:
 def _blocks(neighbours: DataFrame, sets: DataFrame, rule: JoinRule, scratch: Scratch) -> DataFrame:
     """The sets that have neighbours, each in one of its neighbourhood's ``n_blocks`` blocks."""
     everyone = neighbours.union(neighbours.select("root", "root").distinct())
-    members = everyone.toDF("set_id", "neighbourhood").join(sets, "set_id")
-    members = scratch.stage(members.select("neighbourhood", "set_id", "first.key", "copies", "size"))
+    placed = everyone.toDF("set_id", "neighbourhood").join(sets, "set_id")
+    members = scratch.stage(placed.select("neighbourhood", "set_id", "first.key", "copies", "size"))
     needed = F.greatest(F.count("*") / rule.bucket_size, F.sum("size") / SHINGLES_PER_BLOCK)
     layout = scratch.stage(members.groupBy("neighbourhood").agg(F.ceil(needed).alias("n_blocks")))
     block = F.pmod(F.xxhash64("set_id"), "n_blocks")
@@ -155,7 +155,8 @@ def _verified_links(texts: DataFrame, blocks: DataFrame, rule: JoinRule) -> Data
         valid_text("text").alias("text"),
     )
     dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
-    return map_batches(dealt, partial(_verify, rule=rule), "set_id long, linked_set long, links long")
+    fields = "set_id long, linked_set long, links long"
+    return map_batches(dealt, partial(_verify, rule=rule), fields)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: JoinRule) -> Iterator[Columns]:
@@ -170,7 +171,7 @@ def _verify_tiles(batch: pa.RecordBatch, rule: JoinRule) -> Columns:
     hashes, set_bounds = shingle_sets(batch["text"], rule.width)
     ids, copies, block = (batch[name].to_numpy() for name in ("set_id", "copies", "block"))
     one_block = pc.equal(batch["low_block"], batch["high_block"]).to_numpy(False)
-    # Two sets are compared here if their sides differ: their blocks, or in one block they themselves.
+    # A tile of two blocks counts only the pairs across them, so each pair is counted once in all.
     sides = np.where(one_block, ids, block)
     links, roots = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
     tiles = group_bounds(batch, *TILE).tolist()

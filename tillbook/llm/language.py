@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import row_sums
 from tillbook.llm.batches import Columns, map_batches, text_function, text_portions, valid_text
 from tillbook.llm.markup import TOKEN, attributes_of, parse_page, text_blocks
-from tillbook.llm.sampling import thinned
+from tillbook.llm.sampling import thinned_evenly
 from tillbook.llm.urls import host_of, site_of, suffix_of
 from tillbook.llm.words import Ragged, is_letter, lower_utf8
 from tillbook.sources.workspace import Scratch, staged
@@ -67,11 +67,14 @@ class LanguageModel(NamedTuple):
 def fit_language_model(labelled: DataFrame, training_docs: int = 20_000) -> LanguageModel:
     """Fit on about ``training_docs`` rows of ``text`` and ``lang``, a code such as ``en-GB``.
 
-    Rows without a code are ignored. Without any text, the only language is ``und``.
+    The languages share that number evenly. Rows without a code are ignored. Without any text, the
+    only language is ``und``.
     """
     known = labelled.select(_language_code("lang").alias("lang"), "text").dropna(subset="lang")
-    sample = thinned(known, training_docs, "text").withColumn("text", valid_text("text"))
-    parts = map_batches(sample, _count_trigrams, "lang string, gram int, n long")
+    sizes = dict(known.groupBy("lang").count().collect())
+    sample = thinned_evenly(known, training_docs, "lang", sizes, "text")
+    texts = sample.withColumn("text", valid_text("text"))
+    parts = map_batches(texts, _count_trigrams, "lang string, gram int, n long")
     found = parts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(found["lang"].unique().to_pylist()) or [UNDETERMINED]
     counts = np.full((len(languages), 1 << GRAM_BITS), GRAM_SMOOTHING)
@@ -104,14 +107,17 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         evidence = scratch.stage(evidence)
         tally = F.array(*[F.sum(F.col("votes")[n]) for n in range(len(languages))]).alias("votes")
         hosts = evidence.groupBy("host").agg(tally)
-        hosts = scratch.stage(hosts.withColumns({"site": site_of("host"), "suffix": suffix_of("host")}))
+        above = {"site": site_of("host"), "suffix": suffix_of("host")}
+        hosts = scratch.stage(hosts.withColumns(above))
         overall = [votes or 0.0 for votes in hosts.agg(tally).first().votes]
         levels = {
             name: scratch.stage(hosts.groupBy(name).agg(tally.alias(f"{name}_votes")))
-            for name in ("site", "suffix")
+            for name in above
         }
         priors = hosts.join(levels["site"], "site").join(levels["suffix"], "suffix").select(
-            "host", F.col("votes").alias("host_votes"), _site_prior(languages, overall).alias("above")
+            "host",
+            F.col("votes").alias("host_votes"),
+            _site_prior(languages, overall).alias("above"),
         )
         # Codes have two or three letters, so there are fewer than 20,000 of them.
         declarations = F.broadcast(evidence.groupBy("declared").agg(tally.alias("declared_votes")))

@@ -42,11 +42,11 @@ FURNITURE_ROLES = frozenset(
     "search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright discussion foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset(("head", "header"))
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -182,7 +182,7 @@ class _TreeBuilder:
             part.suspect |= bool(words & FURNITURE_WORDS) and tag != "h1"
             part.suspect |= bool(words & HEADER_WORDS) and not (part.in_article or tag in HEADINGS)
 
-        # Furniture gathers its text apart from the tree. Elements nested too deep share their parent.
+        # Furniture gathers its text outside the tree. What is nested too deep joins its parent.
         if not (_is_furniture(tag, attributes) or tag == "header" and not part.in_article):
             if len(self.open) > MAX_DEPTH:
                 part = parent
@@ -222,8 +222,9 @@ def _sum_up(part: Part, page_chars: int | None) -> None:
     """
     kept = []
     for child in part.children:
-        if page_chars and child.suspect and not (child.has_headline and 2 * child.chars > page_chars):
-            continue
+        if page_chars and child.suspect:
+            if not (child.has_headline and 2 * child.chars > page_chars):
+                continue
         if child.children:
             _sum_up(child, page_chars)
         if child.chars:

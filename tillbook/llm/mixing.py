@@ -5,9 +5,9 @@ domains. If document ``i`` is drawn ``rate[i]`` times on average, a domain can e
 
     total[d] = sum of rate[i] * tokens[i] * posterior[i, d]
 
-tokens. Projected gradient descent finds rates of zero or more that minimise the squared gaps between
-these totals and the targets, each relative to its domain's size. It starts from equal rates and
-moves them only as the targets demand. A step is one aggregation, with one number per domain.
+tokens. Projected gradient descent finds rates of zero or more that minimise the squared gaps
+between these totals and the targets, each relative to its domain's size. It starts from equal rates
+and moves them only as the targets demand. A step is one aggregation, with one number per domain.
 
 All of it is DataFrame code. Tokens are what stands between ASCII white space.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.row_keys import row_key
-from tillbook.llm.sampling import thinned, unit_draw
+from tillbook.llm.sampling import thinned_evenly, unit_draw
 from tillbook.sources.workspace import Scratch, staged
 
 # Words are hashed into so many buckets, which bounds the table that is broadcast.
@@ -55,8 +55,9 @@ def with_mixing_rates(
     """Add ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, the rate rounded at random.
 
     ``labelled`` has ``text`` and ``domain``. The classifier is fitted on about ``training_docs`` of
-    its rows, leaving out domains that are null or have no weight. A domain without labelled words
-    has no members, so its target stays unmet; other targets out of reach get the closest fit.
+    its rows, as many for each domain, leaving out domains that are null or have no weight. A domain
+    without labelled words has no members, so its target stays unmet; other targets out of reach get
+    the closest fit.
 
     Every row stays. A text that is null or has no words gets the prior as its posterior. Rows of
     equal id and text all count, and get equal results. The new columns replace any of their names.
@@ -65,8 +66,7 @@ def with_mixing_rates(
         raise ValueError("the weights must not be negative, nor all zero")
     domains = list(mixture.weights)
     with Scratch(docs.sparkSession, "mixing") as scratch:
-        known = labelled.where(F.col("domain").isin(domains))
-        evidence, priors = _fit_classifier(thinned(known, training_docs, "text"), domains, scratch)
+        evidence, priors = _fit_classifier(labelled, domains, training_docs, scratch)
         members = scratch.stage(_memberships(docs, evidence, priors))
         rates = _fit_rates(members, mixture, scratch).select(
             "key",
@@ -97,11 +97,14 @@ def _bucket() -> Column:
 
 
 def _fit_classifier(
-    labelled: DataFrame, domains: Sequence[str], scratch: Scratch
+    labelled: DataFrame, domains: Sequence[str], training_docs: int, scratch: Scratch
 ) -> tuple[DataFrame, list[float]]:
-    """Each word bucket's log-likelihood in each domain, and each domain's share of the words."""
-    words = labelled.select("domain", F.explode(_words()).alias("word")).where("word != ''")
-    tallies = [F.count_if(F.col("domain") == name).alias(f"in_{n}") for n, name in enumerate(domains)]
+    """Each word bucket's log-likelihood in each domain, and each domain's prior odds."""
+    known = labelled.where(F.col("domain").isin(domains))
+    sizes = dict(known.groupBy("domain").count().collect())
+    sample = thinned_evenly(known, training_docs, "domain", sizes, "text")
+    words = sample.select("domain", F.explode(_words()).alias("word")).where("word != ''")
+    tallies = [F.count_if(words.domain == name).alias(f"in_{n}") for n, name in enumerate(domains)]
     counts = scratch.stage(words.groupBy(_bucket().alias("bucket")).agg(*tallies))
     names = counts.columns[1:]
     totals = [total or 0 for total in counts.agg(*map(F.sum, names)).first()]
@@ -109,7 +112,10 @@ def _fit_classifier(
         name: F.log((F.col(name) + SMOOTHING) / (total + SMOOTHING * WORD_BUCKETS))
         for name, total in zip(names, totals)
     }
-    return counts.withColumns(likelihoods), [total / max(sum(totals), 1) for total in totals]
+    # The words that each domain would have had without the thinning.
+    kept = training_docs / max(len(sizes), 1)
+    priors = [total * max(sizes.get(name, 0) / kept, 1) for name, total in zip(domains, totals)]
+    return counts.withColumns(likelihoods), priors
 
 
 def _memberships(docs: DataFrame, evidence: DataFrame, priors: Sequence[float]) -> DataFrame:
@@ -126,7 +132,7 @@ def _memberships(docs: DataFrame, evidence: DataFrame, priors: Sequence[float])
         F.count("bucket").alias("words"),
         *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names],
     )
-    # A text's words are far from independent, so their evidence grows with the root of their number.
+    # A text's words are far from independent, so evidence grows with the root of their number.
     damping = F.sqrt(F.col("rows").cast("double") * F.greatest("words", "rows"))
     logits = [
         F.col(name) / damping + math.log(prior) if prior else F.lit(None).cast("double")

@@ -73,7 +73,7 @@ def default_tagger() -> Tagger:
 
 
 def with_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add or replace ``pii``: the spans of each ``text``, by start and then in the order of ``KINDS``."""
+    """Add or replace ``pii``: the spans of each ``text``, by start and then as in ``KINDS``."""
     return docs.withColumn("pii", _findings(tagger).spans)
 
 
@@ -181,7 +181,7 @@ def _additions(text: str, tagged: list[Span], by_rule: list[Span]) -> Iterator[S
 
 
 def _plausible(text: str, tagged: list[Span]) -> Iterator[Span]:
-    """The spans that can be of their kind. Others may be values in a row, and are tried in pieces."""
+    """The spans that can be of their kind. Others may be values in a row, so try their pieces."""
     for span in tagged:
         value = text[span.start : span.end]
         if is_plausible(span.kind, value):

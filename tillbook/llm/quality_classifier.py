@@ -108,7 +108,7 @@ def _try_weights(examples: DataFrame, candidates: list[np.ndarray]) -> list[_Tri
         for batch in batches:
             corpus = _features(batch[STATISTICS])
             groups = corpus[batch["trusted"].to_numpy(False)], corpus
-            total += np.concatenate([_sums(own, weights) for weights in candidates for own in groups])
+            total += np.hstack([_sums(own, weights) for weights in candidates for own in groups])
         yield {"slot": np.arange(np.size(total)), "value": np.atleast_1d(total).astype(float)}
 
     parts = map_batches(examples, partial_sums, "slot long, value double")

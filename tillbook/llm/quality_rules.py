@@ -48,7 +48,8 @@ def fit_rules(
     """Grow the forest on the corpus, and set the threshold from ``labels`` (doc_id, quality).
 
     The driver sees the statistics of ``trees * docs_per_tree`` documents at most. Small trees are
-    deliberate: junk comes in look-alike families, whose members would hide each other in large ones.
+    deliberate: junk comes in look-alike families, whose members would hide each other in large
+    ones.
 
     The threshold misjudges as few as possible of all labelled rows that pass the fixed rules, and
     is the middle one among equals. Null labels are ignored, and repeated ones count once. Without

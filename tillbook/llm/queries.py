@@ -61,7 +61,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, all its spans of personal data, and counts and a digest of standard ones."""
+    """For each document, its spans of personal data, with counts and a digest of standard ones."""
     docs = with_pii(load_corpus(spark, data_dir, "documents"), default_tagger())
     standard = F.filter("pii", lambda span: span.by_rule)
 
@@ -102,7 +102,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, the text of its article."""
     pages = load_corpus(spark, data_dir, "pages")
     extracted = with_main_text(pages, staged(infer_wrappers(pages), "wrappers"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

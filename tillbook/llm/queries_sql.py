@@ -10,7 +10,8 @@ WITH split AS (
 ),
 placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
 triples AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS triple
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS triple
     FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ),
 repeated AS (

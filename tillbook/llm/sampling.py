@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,18 @@ def thinned(rows: DataFrame, size: int, *keys: str | Column) -> DataFrame:
     return rows.where(unit_draw(*keys) < size / max(rows.count(), 1))
 
 
+def thinned_evenly(
+    rows: DataFrame, size: int, label: str, counts: Mapping[str, int], *keys: str | Column
+) -> DataFrame:
+    """Like ``thinned``, with as many rows of a rare ``label`` as of a common one.
+
+    ``counts`` gives the number of rows that each label has.
+    """
+    chances = F.lit([size / len(counts) / count for count in counts.values()]).cast("array<double>")
+    by_label = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), chances)
+    return rows.where(unit_draw(*keys) < by_label[F.col(label)])
+
+
 def collect_sample(rows: DataFrame, size: int, *keys: str | Column) -> pa.Table:
     """At most ``size`` rows on the driver, in an order that the keys decide."""
     return thinned(rows, 2 * size, *keys).orderBy(unit_draw(*keys)).limit(size).toArrow()

@@ -34,7 +34,8 @@ def character_codes(text: str) -> np.ndarray:
 
 def new_tagger(kinds: int, features: int, hidden: int, random: np.random.Generator) -> Tagger:
     """Random weights, with the forget gates mostly open."""
-    recurrent = random.normal(0, (features + hidden) ** -0.5, (2, 4 * hidden, hidden + features + 1))
+    inputs = hidden + features
+    recurrent = random.normal(0, inputs**-0.5, (2, 4 * hidden, inputs + 1))
     recurrent[:, hidden : 2 * hidden, -1] = 2
     tags = 2 * kinds + 1
     embedding, output = random.normal(size=(features, ALPHABET)), np.zeros((2, tags, hidden))

@@ -55,7 +55,9 @@ RECORD_COLUMNS = {
 # Extension headers with the id of a record's page, and of the page that a revisit refers to.
 PAGE_ID, REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 DICTIONARY_BYTES = 1 << 16
 DICTIONARY_BYTES_PER_PAGE = 1 << 14
@@ -67,8 +69,8 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
 
     Header names are in lower case. ``payload_bytes`` and ``payload_digest`` (SHA-1, hexadecimal)
     describe the full payload, which a revisit names but doesn't hold. Damage fails the job; without
-    ``strict`` it gives a row with only ``archive``, ``offset`` and ``error``. Empty files and folders
-    give no rows.
+    ``strict`` it gives a row with only ``archive``, ``offset`` and ``error``. Empty files and
+    folders give no rows.
     """
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.zst")
     fields = ", ".join(f"{name} {kind}" for name, kind in RECORD_COLUMNS.items())
@@ -84,12 +86,13 @@ def write_archives(
 ) -> int:
     """Store a record per row (page_id, url, html) in a new folder, and return how many there are.
 
-    Among equal payloads of at least ``min_revisit_bytes``, the rows with the largest ``page_id`` are
-    responses and the others revisit them; a null id is the smallest. Null html is empty, a null url
-    is ``about:blank``, and repeated rows give repeated records. Other columns are ignored.
+    Among equal payloads of at least ``min_revisit_bytes``, the rows with the largest ``page_id``
+    are responses and the others revisit them; a null id is the smallest. Null html is empty, a null
+    url is ``about:blank``, and repeated rows give repeated records. Other columns are ignored.
 
-    The dictionary is trained on at most ``dictionary_pages`` pages, and left out if they are too few.
-    Each task writes one file and names it only when it is complete, so retries leave no duplicates.
+    The dictionary is trained on at most ``dictionary_pages`` pages, and left out if they are too
+    few. Each task writes one file and names it only when it is complete, so retries leave no
+    duplicates.
     """
     spark = pages.sparkSession
     store, location = files.locate(spark, folder)
@@ -111,16 +114,17 @@ def write_archives(
     captures = captures.withColumn("content", F.sha2("payload", 256))
     with Scratch(spark, "archiving") as scratch:
         copies = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-        latest = copies.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-        joined = captures.join(scratch.stage(latest.where("n > 1")), "content", "left")
-        original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original"))
+        last = F.max(F.struct("page_id", "url")).alias("last")
+        repeated = copies.agg(last, F.count("*").alias("copies")).where("copies > 1")
+        joined = captures.join(scratch.stage(repeated), "content", "left")
+        original = F.when(~F.col("last.page_id").eqNullSafe(F.col("page_id")), F.col("last"))
         records = joined.select("page_id", "url", "payload", original.alias("original"))
         return map_batches(records, write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
 def _train_dictionary(captures: DataFrame, pages: int, date: str) -> bytes:
-    beginnings = captures.withColumn("payload", F.substring("payload", 1, DICTIONARY_BYTES_PER_PAGE))
-    sample = collect_sample(beginnings, pages, "page_id", "url").to_pylist()
+    heads = captures.withColumn("payload", F.substring("payload", 1, DICTIONARY_BYTES_PER_PAGE))
+    sample = collect_sample(heads, pages, "page_id", "url").to_pylist()
     records = [_page_record(date, **page) for page in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()

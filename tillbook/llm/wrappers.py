@@ -104,7 +104,7 @@ def match(page: Term, wrapper: Term | None) -> Iterator[tuple[Part, Term]]:
 
 
 def trimmed(wrapper: Term) -> Term:
-    """The wrapper with its ``MAX_TERMS`` most frequent terms, of equal ones the outer and earlier."""
+    """The wrapper with its ``MAX_TERMS`` most frequent terms; of equal ones, the outer."""
     ranked = [(wrapper.count, wrapper)]
     for count, term in ranked:
         ranked += [(min(count, child.count), child) for child in term.children]
@@ -119,8 +119,8 @@ def to_json(wrapper: Term) -> str:
     """The wrapper as it is stored, without the parts of any page."""
 
     def plain(term: Term) -> list:
-        flags = int(term.optional), int(term.repeated)
-        return [term.label, [*map(plain, term.children)], term.count, term.chars, term.constant, *flags]
+        facts = term.count, term.chars, term.constant, int(term.optional), int(term.repeated)
+        return [term.label, [plain(child) for child in term.children], *facts]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -146,7 +146,7 @@ def _folded(terms: list[Term]) -> list[Term]:
 
 
 def _grouped(terms: list[Term], groups: set[tuple[str, ...]]) -> list[Term]:
-    """The terms with each stretch that has the labels of one of the groups wrapped as that group."""
+    """The terms, with each stretch that has the labels of a group wrapped as that group."""
     if not groups:
         return terms
     labels, grouped, at = tuple(term.label for term in terms), [], 0
