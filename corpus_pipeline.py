@@ -59,12 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mixture drawn from a folder's documents. Each stage is stored before the next reads it."""
+    """The mixture drawn from a folder's documents. Each stage's result is stored for the next."""
     *earlier, (name, last) = STAGES
-    docs = load_corpus(spark, sf_dir, "documents")
+    docs, stored = load_corpus(spark, sf_dir, "documents"), None
     with Scratch(spark, "pipeline") as scratch:
-        for number, (_, stage) in enumerate(earlier):
-            previous, docs = docs, scratch.stage(stage(spark, docs, sf_dir))
-            if number:
-                scratch.release(previous)
+        for _, stage in earlier:
+            docs = stored = scratch.stage(stage(spark, docs, sf_dir), instead_of=stored)
         return staged(last(spark, docs, sf_dir), name)
