@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.row_keys import row_key
+from tillbook.llm.row_keys import keyed, row_key
 from tillbook.llm.sampling import thinned_evenly, unit_draw
 from tillbook.sources.workspace import Scratch, staged
 
@@ -75,10 +75,9 @@ def with_mixing_rates(
             "rate",
             F.floor(F.col("rate") + unit_draw("key", F.lit(seed))).alias("copies"),
         )
-        rates = staged(rates, "rates").alias("rates")
+        rates = staged(rates, "rates")
     added = rates.columns[1:]
-    joined = docs.drop(*added).alias("docs").join(rates, row_key() == F.col("rates.key"))
-    return joined.select("docs.*", *added)
+    return keyed(docs.drop(*added)).join(rates, "key").select("row.*", *added)
 
 
 def draw_mixture(rated: DataFrame) -> DataFrame:
