@@ -141,7 +141,7 @@ def _blocks(neighbours: DataFrame, sets: DataFrame, rule: JoinRule, scratch: Scr
 
 
 def _verified_links(texts: DataFrame, blocks: DataFrame, rule: JoinRule) -> DataFrame:
-    """Per pair of blocks, each linked set's number of ``links`` and one set that it reaches."""
+    """Per pair of blocks, each linked set's number of ``links`` and the lowest set it reaches."""
     wanted, _ = split_by_keys(texts, blocks)
     members = wanted.join(blocks, "key").drop("key").dropDuplicates(["set_id"])
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -154,7 +154,7 @@ def _verified_links(texts: DataFrame, blocks: DataFrame, rule: JoinRule) -> Data
         "copies",
         valid_text("text").alias("text"),
     )
-    dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+    dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "set_id")
     fields = "set_id long, linked_set long, links long"
     return map_batches(dealt, partial(_verify, rule=rule), fields)
 
