@@ -8,11 +8,12 @@ import pytest
 
 from tests.comparing import assert_rows, rows
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, with_clashes
-from tillbook.llm import chosen_path, queries
+from tillbook.llm import chosen_path, jaccard_join, queries
 from tillbook.llm.chosen_path import JoinRule, runs_needed
 from tillbook.llm.components import components
-from tillbook.llm.jaccard_join import drop_near_duplicates, shingle_sets, similarity_classes
+from tillbook.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tillbook.llm.tables import load_corpus
+from tillbook.llm.words import shingle_sets
 from tillbook.sources.workspace import Scratch
 
 
@@ -71,6 +72,25 @@ def test_no_link_is_lost_when_buckets_overflow(spark, monkeypatch):
     assert_rows(found, by_all_pairs(dict(enumerate(texts))))
 
 
+def test_copies_with_serial_numbers_are_compared_through_one_stand_in(spark, monkeypatch):
+    tile_links, compared = jaccard_join.tile_links, []
+
+    def counting(*arguments):
+        links = tile_links(*arguments)
+        compared.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard_join, "tile_links", counting)
+    # With 100 shingles in common, a tail of 1 word links the copies to each other, one of 14 only
+    # to the shorter ones, and one of 30 to none.
+    form, tails = prose(4, 104), [1] * 3_000 + [14] * 20 + [30] * 20
+    texts = [" ".join([form, *[f"n{n}x{k}" for k in range(tail)]]) for n, tail in enumerate(tails)]
+    found = similarity_classes(table(spark, "documents", enumerate(texts)))
+    outcomes = {1: (0, 3_020, 3_019), 14: (0, 3_020, 3_000)}
+    assert_rows(found, [(n, *outcomes.get(tail, (n, 1, 0))) for n, tail in enumerate(tails)])
+    assert compared == [2]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     # One changed word leaves 40 of 50 shingles in common in 49 words, and 39 of 49 in 48.
     originals = [prose(seed, 49 - seed % 2) for seed in range(1_000)]

@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets are merged, so any number of copies costs as much as one.
 2. The chosen-path join connects the sets that may be similar into neighbourhoods.
-3. Each neighbourhood is cut into blocks. Tasks take pairs of blocks, measure their similarities
-   exactly, and return only each set's number of links and the edges needed to connect them.
+3. Similarities within each neighbourhood are measured exactly. That gives each set's number of
+   links, and just enough edges to connect them.
 4. The components of those edges are the classes.
 
 Words are what stands between ASCII white space, in lower case. A text shorter than a shingle has
@@ -12,36 +12,23 @@ one shingle of all its words, so texts without words, null included, are copies
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, portions, row_numbers, row_sums, run_bounds, scramble
-from tillbook.llm.batches import (
-    PORTION_BYTES,
-    Columns,
-    group_bounds,
-    map_batches,
-    text_function,
-    to_binary,
-    valid_text,
-    whole_groups,
-    with_fields,
-)
+from tillbook.llm.arrays import row_sums, scramble
+from tillbook.llm.batches import Columns, text_function, to_binary, with_fields
 from tillbook.llm.chosen_path import JoinRule, candidate_edges, signatures_of, sketches_of
-from tillbook.llm.components import components, joined_roots
+from tillbook.llm.components import components
+from tillbook.llm.exact_links import stand_ins, tile_links
 from tillbook.llm.row_keys import keyed, row_key, split_by_keys
-from tillbook.llm.words import Ragged, lower_utf8, shingles, split_words
+from tillbook.llm.words import shingle_sets
 from tillbook.sources.workspace import Scratch, staged
 
-SHINGLES_PER_BLOCK = 250_000
-SHINGLES_AT_ONCE = 4096
-TILE = ("neighbourhood", "low_block", "high_block")
+SET_SUMMARY = "digest binary, size long, checksum long, sketch binary, signature long"
 
 
 def similarity_classes(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
@@ -68,44 +55,21 @@ def drop_near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFr
     return alone.union(staying.dropDuplicates(["key"])).select("row.*")
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """The distinct shingles of each text, in the order of their hashes; at least one each."""
-    words, bounds = split_words(lower_utf8(texts))
-    missing = np.maximum(width - np.diff(bounds), 0)
-    padded = np.insert(words, np.repeat(bounds[1:], missing), 0)
-    hashes, bounds = shingles(Ragged(padded, bounds + bounds_of(missing)), width)
-    for own in np.split(hashes, bounds[1:-1]):
-        own.sort()
-    firsts = run_bounds(row_numbers(bounds), hashes)
-    return Ragged(hashes[firsts[:-1]], np.searchsorted(firsts, bounds))
-
-
 def _classified(docs: DataFrame, rule: JoinRule, scratch: Scratch) -> DataFrame:
     """Each row's ``key``, the key of its class's ``keeper``, ``class_size`` and ``n_links``."""
     texts = docs.select(row_key(), "text")
-    fields = "digest binary, size long, sketch binary, signature long"
-    summary = text_function(partial(_summarise, width=rule.width), fields)("text")
+    summary = text_function(partial(_summarise, width=rule.width), SET_SUMMARY)("text")
     rows = scratch.stage(with_fields(texts, summary).drop("text"))
     sets = rows.groupBy("digest").agg(
         F.count("*").alias("copies"),
         F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first"),
-        *[F.any_value(name).alias(name) for name in ("size", "sketch", "signature")],
+        *[F.any_value(name).alias(name) for name in rows.drop("key", "digest").columns],
     )
     sets = scratch.stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     neighbours = components(candidate_edges(sets, rule, scratch), scratch)
-    links = scratch.stage(_verified_links(texts, _blocks(neighbours, sets, rule, scratch), rule))
-    roots = components(links.select("set_id", "linked_set"), scratch).toDF("set_id", "root")
-    totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    joined = sets.join(totals, "set_id", "left").join(roots, "set_id", "left")
-    linked = joined.select(
-        "digest",
-        "copies",
-        "first",
-        F.coalesce("root", "set_id").alias("root"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    linked = scratch.stage(linked.where("n_links > 0"))
+    members = scratch.stage(_members(neighbours, sets, texts))
+    linked = scratch.stage(_linked_sets(sets, members, rule, scratch))
     classes = linked.groupBy("root").agg(
         F.min("first")["key"].alias("keeper"), F.sum("copies").alias("class_size")
     )
@@ -118,85 +82,40 @@ def _classified(docs: DataFrame, rule: JoinRule, scratch: Scratch) -> DataFrame:
 
 
 def _summarise(texts: pa.Array, width: int) -> Columns:
-    sets = shingle_sets(texts, width)
+    hashes, bounds = sets = shingle_sets(texts, width)
     sketches = sketches_of(sets)
-    halves = [row_sums(own, sets.bounds, np.uint64) for own in (sets.values, scramble(sets.values))]
+    halves = [row_sums(own, bounds, np.uint64) for own in (hashes, scramble(hashes))]
     return {
         "digest": to_binary(np.column_stack(halves)),
-        "size": np.diff(sets.bounds),
+        "size": np.diff(bounds),
+        "checksum": np.bitwise_xor.reduceat(hashes, bounds[:-1]).view(np.int64),
         "sketch": to_binary(sketches),
         "signature": signatures_of(sketches),
     }
 
 
-def _blocks(neighbours: DataFrame, sets: DataFrame, rule: JoinRule, scratch: Scratch) -> DataFrame:
-    """The sets that have neighbours, each in one of its neighbourhood's ``n_blocks`` blocks."""
+def _members(neighbours: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets that have neighbours, each with its ``neighbourhood`` and the text of one row."""
     everyone = neighbours.union(neighbours.select("root", "root").distinct())
     placed = everyone.toDF("set_id", "neighbourhood").join(sets, "set_id")
-    members = scratch.stage(placed.select("neighbourhood", "set_id", "first.key", "copies", "size"))
-    needed = F.greatest(F.count("*") / rule.bucket_size, F.sum("size") / SHINGLES_PER_BLOCK)
-    layout = scratch.stage(members.groupBy("neighbourhood").agg(F.ceil(needed).alias("n_blocks")))
-    block = F.pmod(F.xxhash64("set_id"), "n_blocks")
-    return members.drop("size").join(layout, "neighbourhood").withColumn("block", block)
-
-
-def _verified_links(texts: DataFrame, blocks: DataFrame, rule: JoinRule) -> DataFrame:
-    """Per pair of blocks, each linked set's number of ``links`` and the lowest set it reaches."""
-    wanted, _ = split_by_keys(texts, blocks)
-    members = wanted.join(blocks, "key").drop("key").dropDuplicates(["set_id"])
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    tiles = tiles.select(
-        "neighbourhood",
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
-        "block",
-        "set_id",
-        "copies",
-        valid_text("text").alias("text"),
-    )
-    dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "set_id")
-    fields = "set_id long, linked_set long, links long"
-    return map_batches(dealt, partial(_verify, rule=rule), fields)
-
-
-def _verify(batches: Iterator[pa.RecordBatch], rule: JoinRule) -> Iterator[Columns]:
-    for batch in whole_groups(batches, *TILE):
-        bounds = group_bounds(batch, *TILE)
-        sizes = row_sums(pc.binary_length(batch["text"]).to_numpy(), bounds)
-        for part in portions(sizes, PORTION_BYTES):
-            yield _verify_tiles(batch[bounds[part.start] : bounds[part.stop]], rule)
-
-
-def _verify_tiles(batch: pa.RecordBatch, rule: JoinRule) -> Columns:
-    hashes, set_bounds = shingle_sets(batch["text"], rule.width)
-    ids, copies, block = (batch[name].to_numpy() for name in ("set_id", "copies", "block"))
-    one_block = pc.equal(batch["low_block"], batch["high_block"]).to_numpy(False)
-    # A tile of two blocks counts only the pairs across them, so each pair is counted once in all.
-    sides = np.where(one_block, ids, block)
-    links, roots = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-    tiles = group_bounds(batch, *TILE).tolist()
-    for own in map(slice, tiles, tiles[1:]):
-        bounds = set_bounds[own.start : own.stop + 1]
-        sizes = np.diff(bounds)
-        common = _intersections(Ragged(hashes[bounds[0] : bounds[-1]], bounds - bounds[0]))
-        linked = common / (sizes[:, None] + sizes - common) >= rule.threshold
-        linked &= sides[own, None] != sides[own]
-        links[own] = linked @ copies[own]
-        roots[own] = own.start + joined_roots(np.arange(len(sizes)), *np.nonzero(linked))
-    found = links > 0
-    return {"set_id": ids[found], "linked_set": ids[roots[found]], "links": links[found]}
-
-
-def _intersections(sets: Ragged) -> np.ndarray:
-    """How many members any two different sets share, from the matrix of members that repeat."""
-    order = np.argsort(sets.values)
-    counts = np.diff(run_bounds(sets.values[order]))
-    rows = row_numbers(sets.bounds)[order[np.repeat(counts > 1, counts)]]
-    bounds = bounds_of(counts[counts > 1])
-    common = np.zeros((len(sets.bounds) - 1,) * 2)
-    for first in range(0, len(bounds) - 1, SHINGLES_AT_ONCE):
-        own = bounds[first : first + SHINGLES_AT_ONCE + 1]
-        holds = np.zeros((len(common), len(own) - 1), np.float32)
-        holds[rows[own[0] : own[-1]], row_numbers(own)] = 1
-        common += holds @ holds.T
-    return common
+    members = placed.select("neighbourhood", "set_id", "first.key", "copies", "size", "checksum")
+    wanted, _ = split_by_keys(texts, members)
+    return wanted.join(members, "key").drop("key").dropDuplicates(["set_id"])
+
+
+def _linked_sets(
+    sets: DataFrame, members: DataFrame, rule: JoinRule, scratch: Scratch
+) -> DataFrame:
+    """The sets whose rows have links, with a row's ``n_links`` and the ``root`` of its class."""
+    alike = stand_ins(members, rule, scratch)
+    found = scratch.stage(tile_links(members, alike, rule, scratch))
+    roots = components(found.select("set_id", "linked_set"), scratch).toDF("stand_in", "root")
+    totals = found.groupBy(F.col("set_id").alias("stand_in")).agg(F.sum("links").alias("links"))
+    outcomes = scratch.stage(totals.join(roots, "stand_in", "left"))
+
+    placed = sets.join(alike, "set_id", "left").withColumn("stand_in", F.nvl("stand_in", "set_id"))
+    to_other_sets = F.zeroifnull("links") + F.zeroifnull("inner_links")
+    root = F.when(to_other_sets > 0, F.nvl("root", "stand_in")).otherwise(F.col("set_id"))
+    n_links = F.col("copies") - 1 + to_other_sets
+    linked = placed.join(outcomes, "stand_in", "left").where(n_links > 0)
+    return linked.select("digest", "copies", "first", root.alias("root"), n_links.alias("n_links"))

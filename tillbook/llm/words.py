@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.arrays import GOLDEN, bounds_of, ranges, scramble
+from tillbook.llm.arrays import GOLDEN, bounds_of, ranges, row_numbers, run_bounds, scramble
 
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -108,6 +108,18 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(rolling_hashes(words.values, width)[starts.values], starts.bounds)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> Ragged:
+    """The distinct shingles of each text, in the order of their hashes; at least one each."""
+    words, bounds = split_words(lower_utf8(texts))
+    missing = np.maximum(width - np.diff(bounds), 0)
+    padded = np.insert(words, np.repeat(bounds[1:], missing), 0)
+    hashes, bounds = shingles(Ragged(padded, bounds + bounds_of(missing)), width)
+    for own in np.split(hashes, bounds[1:-1]):
+        own.sort()
+    firsts = run_bounds(row_numbers(bounds), hashes)
+    return Ragged(hashes[firsts[:-1]], np.searchsorted(firsts, bounds))
+
+
 def to_lists(hashes: Ragged) -> pa.ListArray:
     """Rows of hashes as an Arrow column, for Spark's ``array<bigint>``."""
     return pa.ListArray.from_arrays(hashes.bounds.astype(np.int32), hashes.values.view(np.int64))
