@@ -10,7 +10,7 @@ from tests.comparing import assert_rows, rows
 from tests.llm.corpus import prose, table, with_clashes, write_corpus
 from tillbook.llm import queries
 from tillbook.llm.extraction import infer_wrappers, main_text, with_main_text
-from tillbook.llm.markup import parse_page
+from tillbook.llm.markup import parse_page, text_blocks
 from tillbook.llm.wrappers import MAX_TERMS, from_json, generalise, to_json, trimmed, wrapper_of
 
 LAYOUTS = {
@@ -30,6 +30,11 @@ LAYOUTS = {
         <td><h3>More</h3>{menu}</table></form><p>Printed from this site.""",
     "sections": """<div><h1><a href="/">Site</a></h1></div><div class="x"><h1>{title}</h1>{sections}
         </div><div class="y">{side}</div>""",
+    "blog": """<div class="site-content"><header><p>{side}</p></header>
+        <article class="tag-social comments-open"><h2>{title}</h2>{body}</p><ins class="ad">{side}
+        </ins><section class="z"><h3>Your say</h3>{comments}</section></article></div>""",
+    "framed": """<form><div class="main-header">{side}</div><div class="k with-sidebar">
+        <h2>{title}</h2><div class="m">{body}</div></div><div class="r"><p>{side}</div></form>""",
 }
 
 
@@ -107,6 +112,21 @@ def test_single_pages(markup, expected):
     assert main_text(markup, None) == main_text(markup, inferred(markup)) == expected
 
 
+def test_tag_soup_gives_blocks_of_its_own_page_in_order():
+    draw = random.Random(3)
+    tags = "div p h1 h2 article main form ul li td tr section header a br button".split()
+    pieces = [f"<{tag}{rest}>" for tag in tags for rest in ("", " class=post", " id=ad href=x")]
+    pieces += [f"</{tag}>" for tag in tags * 3] + ["same", "{}", "{} "] * 20
+    for _ in range(150):
+        soups = ("".join(draw.choices(pieces, k=draw.randrange(90))) for _ in range(4))
+        pages = [soup.format(*draw.sample(range(10**6), 90)) for soup in soups]
+        wrapper = inferred(*pages)
+        for page in pages:
+            available = text_blocks(parse_page(page))
+            blocks = filter(None, main_text(page, wrapper).split("\n\n"))
+            assert all(block in available for block in blocks), page
+
+
 def test_the_articles_of_unlike_sites_come_back_exactly(spark, tmp_path):
     sites = [(layout, layout, number) for layout in LAYOUTS for number in range(12)]
     sites += [("mixed", layout, number) for layout in LAYOUTS for number in range(21, 24)]

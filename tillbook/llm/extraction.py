@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, map_batches, text_function, valid_text
-from tillbook.llm.markup import HEADINGS, LINK_SHARE, Part, parse_page
+from tillbook.llm.markup import HEADINGS, LINK_SHARE, TEXT, Part, parse_page
 from tillbook.llm.urls import host_of
 from tillbook.llm.wrappers import Term, from_json, generalise, match, to_json, trimmed, wrapper_of
 
@@ -31,6 +31,8 @@ MENU_HOLDERS = frozenset("center div dl ol section table ul".split())
 
 # A text is part of the template once it was the same on this many different pages.
 TEMPLATE_PAGES = 3
+# The mean length up to which the opening text of a repeated record is taken for its author.
+LONGEST_NAME = 40
 
 # Weights in the choice of the article: of text for each element that lies in between, of template
 # text, and of an element that the markup calls an article or that has the headline.
@@ -90,8 +92,8 @@ def main_text(source: str, wrapper: Term | None) -> str:
         if part.text:
             if in_heading or not _is_constant(terms.get(part), template_pages):
                 yield part.text
-        elif part.has_headline or not _is_menu(part):
-            for child in part.children:
+        elif part in path or part.has_headline or not _is_menu_or_form(part):
+            for child in _before_comments(part, path, terms):
                 yield from blocks(child, part.tag in HEADINGS)
 
     return "\n\n".join(block for part in _article(path, terms) for block in blocks(part, False))
@@ -133,7 +135,7 @@ def _mass(term: Term, masses: dict[Term, float]) -> float:
     if term not in masses:
         mass = term.chars * (TEMPLATE_WEIGHT if _is_constant(term, TEMPLATE_PAGES) else 1)
         for child in term.children:
-            is_own = child.is_text or child.is_group or child.label.partition(".")[0] in PARAGRAPHS
+            is_own = child.is_text or child.is_group or child.tag in PARAGRAPHS
             is_own |= child.repeated and all(own.is_text for own in child.children)
             mass += _mass(child, masses) * (1 if is_own else NESTED_WEIGHT)
         masses[term] = mass
@@ -156,22 +158,49 @@ def _article(path: list[Part], terms: Mapping[Part, Term]) -> list[Part]:
                 if part.has_headline and not _is_site_name(part, terms):
                     lead = [own for own in before[at + 1 :] if own.tag in PIECES]
                     return [part, *lead, path[depth]]
+            if before and before[-1].tag in HEADINGS and not _is_site_name(before[-1], terms):
+                return [before[-1], path[depth]]
     return [path[depth]]
 
 
+def _before_comments(part: Part, path: list[Part], terms: Mapping[Part, Term]) -> list[Part]:
+    """An element's children, without any discussion that follows the article's last paragraph."""
+    if part not in path:
+        return part.children
+    leading = {terms.get(own) for own in path}
+    is_body = [child.tag in ("p", TEXT) or terms.get(child) in leading for child in part.children]
+    end = len(is_body) - is_body[::-1].index(True) if any(is_body) else len(is_body)
+    rest = [child for child in part.children[end:] if not _is_discussion(terms.get(child))]
+    return part.children[:end] + rest
+
+
+def _is_discussion(term: Term | None) -> bool:
+    """Whether a term holds, apart from a title, only records that each open with a short name."""
+    if term is None or term.is_text:
+        return False
+    if term.repeated and term.tag == "div" and len(term.children) > 1:
+        name = term.children[0]
+        while name.children and name.tag not in HEADINGS:
+            name = name.children[0]
+        return name.is_text and name.chars <= LONGEST_NAME * name.count
+    content = [own for own in term.children if own.tag not in HEADINGS and _has_slot(own)]
+    return bool(content) and all(map(_is_discussion, content))
+
+
 def _is_piece(part: Part, terms: Mapping[Part, Term]) -> bool:
     return part.tag in PIECES or part in terms and terms[part].repeated
 
 
 def _is_site_name(part: Part, terms: Mapping[Part, Term]) -> bool:
-    while part.tag != "h1":
+    while part.tag not in HEADINGS:
         part = next(child for child in part.children if child.has_headline)
     is_fixed = _is_constant(terms.get(part.children[0]), 2) or part.link_chars == part.chars
     return is_fixed and not part.in_article
 
 
-def _is_menu(part: Part) -> bool:
-    return part.tag in MENU_HOLDERS and part.link_chars >= LINK_SHARE * part.chars
+def _is_menu_or_form(part: Part) -> bool:
+    mostly_links = part.link_chars >= LINK_SHARE * part.chars
+    return part.tag == "form" or part.tag in MENU_HOLDERS and mostly_links
 
 
 def _is_constant(term: Term | None, pages: float) -> bool:

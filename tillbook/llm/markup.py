@@ -41,11 +41,13 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
-    "breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
+    "discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup related replies reply share sharing side sidebar signup social subscribe "
     "toolbar topbar widget".split()
 )
 HEADER_WORDS = frozenset(("head", "header"))
@@ -64,6 +66,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes such as "has-sidebar" or "tag-social" don't say what the element itself is.
+STATE_CLASS = re.compile(r"(?:category|has|no|tag|with)[-_].*|comments-(?:open|closed)")
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
@@ -72,7 +76,8 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 class Part:
     """An element with its children, or a block of text, whose tag is ``TEXT`` or ``LINK``.
 
-    The ``label`` is the tag with the first class or the id. The counts include all descendants.
+    The ``label`` is the tag with the first class, the id or the width. The counts include all
+    descendants.
     """
 
     tag: str
@@ -83,6 +88,7 @@ class Part:
     children: list[Part] = field(default_factory=list)
     in_article: bool = False
     suspect: bool = False
+    is_header: bool = False
     has_headline: bool = False
 
 
@@ -120,7 +126,7 @@ class _TreeBuilder:
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
-        self.in_link = self.after_break = False
+        self.begun = self.in_link = self.after_break = False
         # The inline tag whose text is being left out, once for each time that it is open.
         self.muted: list[str] = []
 
@@ -162,10 +168,12 @@ class _TreeBuilder:
         if self.muted:
             if tag == self.muted[0]:
                 self.muted = self.muted[1:] if closing else [tag, *self.muted]
-        elif not closing and _is_furniture(tag, attributes_of(attributes)):
+            return
+        named = attributes_of(attributes)
+        if not closing and (_is_furniture(tag, named) or _name_words(named) & ADVERT_WORDS):
             self.muted = [tag]
         elif tag == "a":
-            self.in_link = not closing and "href" in attributes.lower()
+            self.in_link = "href" in named
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         ended = ENDED_BY.get(tag, ())
@@ -173,17 +181,20 @@ class _TreeBuilder:
             self._close(top)
         parent = self.open[-1][1]
         part = Part(tag, tag, in_article=parent.in_article or tag in ("article", "main"))
-        # An article inside another is a reader's comment.
-        part.suspect = tag == "form" or tag == "article" and self.open_tags[tag] > 0
-        if names := f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            words = {word.lower() for word in re.findall(r"[A-Z]*[a-z0-9]*", " ".join(names))}
+        words = _name_words(attributes)
+        if names := " ".join(attributes.get(name, "") for name in ("class", "id", "width")).split():
             part.label = f"{tag}.{SERIAL_NUMBER.sub('', names[0])[:64]}"
-            part.in_article |= bool(words & ARTICLE_WORDS)
-            part.suspect |= bool(words & FURNITURE_WORDS) and tag != "h1"
-            part.suspect |= bool(words & HEADER_WORDS) and not (part.in_article or tag in HEADINGS)
+        part.in_article |= bool(words & ARTICLE_WORDS)
+        if not (self.open_tags["article"] or self.open_tags["main"] or tag in HEADINGS):
+            part.is_header = tag == "header" or bool(words & HEADER_WORDS)
+        # An article inside another is a reader's comment, and some sites put all in one form.
+        part.suspect = bool(words & FURNITURE_WORDS) and tag != "h1"
+        part.suspect |= tag == "article" and self.open_tags[tag] > 0
+        part.suspect |= tag == "form" and self.begun
+        self.begun = True
 
         # Furniture gathers its text outside the tree. What is nested too deep joins its parent.
-        if not (_is_furniture(tag, attributes) or tag == "header" and not part.in_article):
+        if not (_is_furniture(tag, attributes) or part.is_header and not part.in_article):
             if len(self.open) > MAX_DEPTH:
                 part = parent
             else:
@@ -204,6 +215,13 @@ class _TreeBuilder:
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's classes and id, in lower case."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    telling = (name for name in names if not STATE_CLASS.fullmatch(name))
+    return {word.lower() for name in telling for word in re.findall(r"[A-Z]*[a-z0-9]*", name)}
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return (
         tag in FURNITURE_TAGS
@@ -218,12 +236,13 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
 def _sum_up(part: Part, page_chars: int | None) -> None:
     """Fill in the counts and drop empty elements; once ``page_chars`` is known, suspect ones too.
 
-    A suspect element with the headline and most of the page is layout, like ``has-sidebar``.
+    A suspect element with the headline and most of the page is only layout. A header stays if it
+    has the headline.
     """
     kept = []
     for child in part.children:
-        if page_chars and child.suspect:
-            if not (child.has_headline and 2 * child.chars > page_chars):
+        if page_chars and (child.suspect or child.is_header):
+            if not child.has_headline or child.suspect and 2 * child.chars <= page_chars:
                 continue
         if child.children:
             _sum_up(child, page_chars)

@@ -41,6 +41,10 @@ class Term:
     # The parts of the page at hand that the term stands for.
     parts: list[Part] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0]
+
     @property
     def is_group(self) -> bool:
         return self.label.startswith("(")
