@@ -30,6 +30,7 @@ from tillbook.sources.workspace import Scratch
 N_FEATURES = 2 * len(RATIOS) + 2
 SHORT_TEXT_WORDS = 10
 HISTOGRAM_BINS = 512
+LEAST_RIDGE = 1e-5
 STEP_LENGTHS = (0.1, 0.4, 1.0, 2.0)
 
 
@@ -58,20 +59,23 @@ class _Trial(NamedTuple):
 
 
 def fit_quality(
-    measured: DataFrame, trusted: DataFrame, steps: int = 8, ridge: float = 1e-4
+    measured: DataFrame, trusted: DataFrame, steps: int = 8, shrinkage: float = 0.1
 ) -> QualityModel:
     """Fit on the whole corpus, given the ``doc_id`` of a random part of its good documents.
 
-    The prior is estimated anew before each Newton step. Repeated ids in ``trusted`` count once. If
-    it names no document of the corpus, the model scores every text as a half.
+    The prior is estimated anew before each Newton step. ``shrinkage`` pulls the weights to zero,
+    the more so the fewer documents are trusted. Repeated ids in ``trusted`` count once. If it names
+    no document of the corpus, the model scores every text as a half.
     """
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = measured.select("doc_id", STATISTICS).join(marks, "doc_id", "left").fillna(False)
     model = QualityModel(np.zeros(N_FEATURES), 0.5)
     with Scratch(measured.sparkSession, "quality-fit") as scratch:
         examples = scratch.stage(marked.drop("doc_id"))
-        if examples.where("trusted").isEmpty():
+        n_trusted = examples.where("trusted").count()
+        if not n_trusted:
             return model
+        ridge = LEAST_RIDGE + shrinkage / n_trusted
         [best] = _try_weights(examples, [model.weights])
         for step in range(steps):
             prior = _estimate_prior(best) if step else model.prior
@@ -143,10 +147,11 @@ def _estimate_prior(trial: _Trial) -> float:
 
     Above a score that only good documents reach, the corpus has ``prior`` times the share that the
     trusted documents have. The score chosen is the one with the lowest upper bound on that ratio.
+    The bound is a wide one, since the scores were fitted on the same rows.
     """
     trusted, corpus = (np.cumsum(own.histogram[::-1]) for own in (trial.trusted, trial.corpus))
     trusted, corpus = trusted[trusted > 0], corpus[trusted > 0]
-    margin = sum(np.sqrt(np.log(40) / (2 * own.count)) for own in (trial.trusted, trial.corpus))
+    margin = sum(4 / np.sqrt(own.count) for own in (trial.trusted, trial.corpus))
     best = np.argmin((corpus + margin) / trusted)
     return float(min(corpus[best] / trusted[best], 1))
 
