@@ -56,7 +56,7 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add ``matches``, the best place of each item found in a ``text``, and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. The driver and the tasks hold about ``shard_words``
+    ``benchmark`` has ``item_id`` and ``text``. Each process holds about ``shard_words``
     of its words at a time, and each further shard costs a pass over the documents.
 
     Every row stays. Null and empty texts match nothing, nor do items shorter than a shingle. Among

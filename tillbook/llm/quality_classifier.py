@@ -6,7 +6,7 @@ A logistic model of a text's statistics minimises the non-negative risk of Kiryo
 
 where P is a mean over the trusted documents and U a mean over the whole corpus. The second term
 estimates the loss on the bad documents, which nobody has marked. Each step of the fit is one pass
-over all rows, from which the driver gets only sums: losses, gradients, curvatures and a histogram.
+over all rows, of which only sums are collected: losses, gradients, curvatures and a histogram.
 
 Both functions take the output of ``with_statistics``. Every row gets a score, which depends on its
 text alone; null counts as empty. ``score`` and ``predicted`` replace columns of those names.

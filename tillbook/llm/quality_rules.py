@@ -47,7 +47,7 @@ def fit_rules(
 ) -> QualityRules:
     """Grow the forest on the corpus, and set the threshold from ``labels`` (doc_id, quality).
 
-    The driver sees the statistics of ``trees * docs_per_tree`` documents at most. Small trees are
+    The forest sees the statistics of ``trees * docs_per_tree`` documents at most. Small trees are
     deliberate: junk comes in look-alike families, whose members would hide each other in large
     ones.
 

@@ -32,5 +32,5 @@ def thinned_evenly(
 
 
 def collect_sample(rows: DataFrame, size: int, *keys: str | Column) -> pa.Table:
-    """At most ``size`` rows on the driver, in an order that the keys decide."""
+    """At most ``size`` rows as a local table, in an order that the keys decide."""
     return thinned(rows, 2 * size, *keys).orderBy(unit_draw(*keys)).limit(size).toArrow()
