@@ -62,7 +62,7 @@ def test_the_corpus_has_the_links_that_all_pairs_give(spark, medium_dir):
 
 def test_no_link_is_lost_when_buckets_overflow(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "EXPECTED_DEPTH", 3)
-    monkeypatch.setattr(chosen_path, "MAX_DEPTH", 6)
+    monkeypatch.setattr(chosen_path, "DEPTHS", (3, 6))
     draw, original, passage = random.Random(2), prose(1, 150), prose(2, 90)
     texts = [edited(original, draw.sample(range(150), draw.randint(1, 3)), n) for n in range(120)]
     texts += [f"{passage} {prose(10 + n, draw.randint(3, 90))}" for n in range(150)]

@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,11 +35,11 @@ from tillbook.sources.workspace import Scratch
 TOKENS = 128
 PERMUTATIONS = scramble(np.arange(TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
-LEVELS_PER_SHUFFLE = 3
+# The depths at which buckets are counted; the levels in between need no shuffle. Most sets are
+# alone by the first. A bucket that is still large at the last stays together as well.
+DEPTHS = (3, 12, 21, 30)
 # The first runs are made together, and suffice unless buckets go deeper than this.
 EXPECTED_DEPTH = 12
-# A bucket that is still large at this depth stays together as well.
-MAX_DEPTH = 30
 # Sets are "much alike" if their mean similarity is this share of the threshold.
 DENSE_SHARE = 0.75
 
@@ -97,33 +97,35 @@ def _run(
     sets: DataFrame, runs: range, rule: JoinRule, scratch: Scratch
 ) -> tuple[list[DataFrame], int]:
     """The edges that some runs find, and the depth that they reach."""
-    sketches = sets.select("set_id", "sketch")
+    sketches = sets.select("set_id", "sketch", "signature")
     frontier = sketches.withColumn("paths", F.lit(list(runs)).cast("array<long>"))
     small, edges = [], []
-    for depth in range(LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, LEVELS_PER_SHUFFLE):
-        placed = _shared_buckets(frontier, rule, scratch)
+    for above, depth in pairwise((0, *DEPTHS)):
+        placed = _shared_buckets(frontier, depth - above, rule, scratch)
         small.append(placed.where(F.col("size") <= rule.bucket_size).select("path", "set_id"))
         large = placed.where(F.col("size") > rule.bucket_size)
         if large.isEmpty():
             break
-        likeness = scratch.stage(_mean_similarity(large.join(sets.drop("size"), "set_id")))
-        stays = (F.col("similarity") >= DENSE_SHARE * rule.threshold) | F.lit(depth == MAX_DEPTH)
+        likeness = scratch.stage(_mean_similarity(large))
+        stays = (F.col("similarity") >= DENSE_SHARE * rule.threshold) | F.lit(depth == DEPTHS[-1])
         edges.append(large.join(likeness.where(stays), "path").select("set_id", "first_set"))
         if likeness.where(~stays).isEmpty():
             break
         onward = large.join(likeness.where(~stays), "path").groupBy("set_id")
         frontier = onward.agg(F.collect_list("path").alias("paths")).join(sketches, "set_id")
 
-    members = reduce(DataFrame.union, small).join(sketches, "set_id")
+    members = reduce(DataFrame.union, small).join(sketches.drop("signature"), "set_id")
     buckets = members.repartition("path").sortWithinPartitions("path")
     compare = partial(_compare_within_buckets, agreement=least_agreement(rule))
     return [*edges, map_batches(buckets, compare, "set_id long, first_set long")], depth
 
 
-def _shared_buckets(frontier: DataFrame, rule: JoinRule, scratch: Scratch) -> DataFrame:
+def _shared_buckets(
+    frontier: DataFrame, levels: int, rule: JoinRule, scratch: Scratch
+) -> DataFrame:
     """Split some levels further, and keep the sets that have company, with their bucket's size."""
-    descend = partial(_descend, threshold=rule.threshold)
-    paths = scratch.stage(map_batches(frontier, descend, "set_id long, path long"))
+    descend = partial(_descend, levels=levels, threshold=rule.threshold)
+    paths = scratch.stage(map_batches(frontier, descend, "set_id long, signature long, path long"))
     sizes = paths.groupBy("path").agg(
         F.count("*").alias("size"), F.min("set_id").alias("first_set")
     )
@@ -133,19 +135,20 @@ def _shared_buckets(frontier: DataFrame, rule: JoinRule, scratch: Scratch) -> Da
     return placed
 
 
-def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:
+def _descend(batches: Iterator[pa.RecordBatch], levels: int, threshold: float) -> Iterator[Columns]:
     """A bucket is known by the hash of its path, from which all its random choices follow."""
     for batch in batches:
         sketches = from_binary(batch["sketch"], np.uint16)
         paths = batch["paths"].flatten().to_numpy().view(np.uint64)
         rows = batch["paths"].value_parent_indices().to_numpy()
-        for _ in range(LEVELS_PER_SHUFFLE):
+        for _ in range(levels):
             children = (1 / threshold + scramble(paths) / 2.0**64).astype(np.int64)
             child = ranges(np.ones_like(children), children).view(np.uint64)
             rows, choices = np.repeat(rows, children), np.repeat(paths, children) + child * GOLDEN
             choices = scramble(choices)
             paths = scramble(choices + sketches[rows, (choices % TOKENS).view(np.int64)])
-        yield {"set_id": batch["set_id"].to_numpy()[rows], "path": paths.view(np.int64)}
+        carried = {name: batch[name].to_numpy()[rows] for name in ("set_id", "signature")}
+        yield {**carried, "path": paths.view(np.int64)}
 
 
 def _mean_similarity(members: DataFrame) -> DataFrame:

@@ -33,22 +33,20 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     the nodes of a huge component never gather where its root is.
     """
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")]
-    stars = scratch.stage(_contracted(edges.select(*ends, F.lit(True).alias("moving"))))
-    while not stars.where("moving").isEmpty():
+    stars = scratch.stage(_contracted(edges.select(ends)))
+    while True:
         onward = stars.where("home").select("node", "root").toDF("root", "next")
-        moved = stars.join(onward, "root", "left").select(
-            "node",
-            F.coalesce("next", "root").alias("root"),
-            (F.col("next").isNotNull() | ~F.col("home")).alias("moving"),
-        )
+        joined = stars.join(onward, "root", "left")
+        if stars.where("not home").isEmpty() and joined.where("next is not null").isEmpty():
+            return stars.select("node", "root")
+        moved = joined.select("node", F.coalesce("next", "root").alias("root"))
         stars = scratch.stage(_contracted(moved), instead_of=stars)
-    return stars.select("node", "root")
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """Stars with the same components. Of a node's rows, one at most is from its ``home`` task."""
     dealt = edges.where("node != root").repartition("node").sortWithinPartitions("node")
-    return map_batches(dealt, _stars, "node long, root long, home boolean, moving boolean")
+    return map_batches(dealt, _stars, "node long, root long, home boolean")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -62,5 +60,4 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             "node": ids[below],
             "root": ids[roots[below]],
             "home": np.isin(below, higher),
-            "moving": np.full(len(below), batch["moving"].true_count > 0),
         }
