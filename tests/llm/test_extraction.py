@@ -37,6 +37,25 @@ LAYOUTS = {
         <h2>{title}</h2><div class="m">{body}</div></div><div class="r"><p>{side}</div></form>""",
 }
 
+# Pages whose names mislead, or whose furniture is known only by its titles.
+ARTICLE = "<h1>{title}</h1>{body}"
+LAYOUTS |= {
+    "titled-list": f"<div>{ARTICLE}<h3>Comments (3)</h3><ol><li>{{side}}<li>{{side}}</ol></div>",
+    "titled-box": f"<div>{ARTICLE}<div><div><h3>2 Kommentare</h3></div><p>{{side}}</div></div>",
+    "signed": f"<article>{ARTICLE}<div><p><b>user{{number}}</b> wrote: {{side}}</div></article>",
+    "labelled": f"<article>{ARTICLE}<div><small>Advertisement</small><p>{{number}}</div></article>",
+    "attributes": f"""<article>{ARTICLE}<div aria-label=Advertisement>{{side}}</div>
+        <div data-ad-slot=3>{{side}}</div><div itemprop=comment>{{side}}</div></article>""",
+    "compounds": f"""<article>{ARTICLE}<div id=ad1>{{side}}</div><div class=topnav>{{side}}</div>
+        <ol class=commentlist><li>{{side}}</ol><div id=respond>{{side}}</div></article>""",
+    "generated": "<article><h1>{title}</h1><div class=css-9ad3f>{body}</div></article>",
+    "sidebar-frame": """<div class="layout sidebar-right"><div><h2>{title}</h2>{body}</div>
+        <div class=sidebar>{side}</div></div><div>All rights are reserved.</div>""",
+    "title-first": "<div><h3>Comments</h3></div><div class=b><h2>{title}</h2>{body}</div>",
+    "small-frame": f"""<div class=content-sidebar-wrap><article>{ARTICLE}</article></div>
+        <div id=comments>{{side}}{{comments}}{{comments}}{{comments}}</div>""",
+}
+
 
 def made_up_page(layout: str, number: int) -> tuple[str, str]:
     draw = random.Random(number)
@@ -112,6 +131,29 @@ def test_single_pages(markup, expected):
     assert main_text(markup, None) == main_text(markup, inferred(markup)) == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ("<p>a <x-term>b</x-term> c</p><x-box>d</x-box>e", "a b c|d|e"),
+        ("<p>a<h2 id=side-effects>Side effects</h2><p>b", "a|Side effects|b"),
+        ("<div class=u><p>lead</div><div class=v><p>" + "long" * 99, "lead|" + "long" * 99),
+        ("<p>a<h2>Comments</h2><p>b<h2>Strings</h2><p>c", "a|Comments|b|Strings|c"),
+        ("<h4>3 comments</h4><p>a", "3 comments|a"),
+        ("<p>a<blockquote>Kim wrote: b</blockquote>", "a|Kim wrote: b"),
+    ],
+    ids=["custom element", "anchor", "lead", "chapter on comments", "byline", "quotation"],
+)
+def test_what_only_looks_like_furniture_stays(markup, expected):
+    assert main_text(f"<div><h1>t</h1>{markup}", None).split("\n\n") == ["t", *expected.split("|")]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_site_gives_its_articles_and_nothing_else(layout):
+    pages, articles = zip(*[made_up_page(layout, number) for number in range(12)])
+    wrapper = inferred(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
 def test_tag_soup_gives_blocks_of_its_own_page_in_order():
     draw = random.Random(3)
     tags = "div p h1 h2 article main form ul li td tr section header a br button".split()

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, map_batches, text_function, valid_text
-from tillbook.llm.markup import HEADINGS, LINK_SHARE, TEXT, Part, parse_page
+from tillbook.llm.furniture import ATTRIBUTION
+from tillbook.llm.markup import HEADINGS, LINK_SHARE, TEXT, Part, parse_page, text_blocks
 from tillbook.llm.urls import host_of
 from tillbook.llm.wrappers import Term, from_json, generalise, match, to_json, trimmed, wrapper_of
 
@@ -156,7 +157,7 @@ def _article(path: list[Part], terms: Mapping[Part, Term]) -> list[Part]:
             before = outer.children[: outer.children.index(inner)]
             for at, part in reversed(list(enumerate(before))):
                 if part.has_headline and not _is_site_name(part, terms):
-                    lead = [own for own in before[at + 1 :] if own.tag in PIECES]
+                    lead = [own for own in before[at + 1 :] if _is_lead(own)]
                     return [part, *lead, path[depth]]
             if before and before[-1].tag in HEADINGS and not _is_site_name(before[-1], terms):
                 return [before[-1], path[depth]]
@@ -171,7 +172,18 @@ def _before_comments(part: Part, path: list[Part], terms: Mapping[Part, Term]) -
     is_body = [child.tag in ("p", TEXT) or terms.get(child) in leading for child in part.children]
     end = len(is_body) - is_body[::-1].index(True) if any(is_body) else len(is_body)
     rest = [child for child in part.children[end:] if not _is_discussion(terms.get(child))]
-    return part.children[:end] + rest
+    return part.children[:end] + [child for child in rest if not _is_signed(child)]
+
+
+def _is_signed(part: Part) -> bool:
+    """Whether an element other than a quotation opens with words such as "Kim wrote:"."""
+    is_quoted = part.tag in PARAGRAPHS or part.tag == "blockquote"
+    return not is_quoted and bool(ATTRIBUTION.match(next(text_blocks(part))))
+
+
+def _is_lead(part: Part) -> bool:
+    """Whether an element between the headline and the body belongs to the article."""
+    return part.tag in PIECES or {child.tag for child in part.children} == {"p"}
 
 
 def _is_discussion(term: Term | None) -> bool:

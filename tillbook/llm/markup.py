@@ -13,6 +13,18 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from tillbook.llm.furniture import (
+    ADVERT_LABEL,
+    ADVERT_WORDS,
+    ARTICLE_WORDS,
+    COMMENTS_TITLE,
+    FURNITURE_WORDS,
+    HEADER_WORDS,
+    SIDEBAR_WORDS,
+    is_furniture,
+    name_words,
+)
+
 TEXT, LINK = "#text", "#link"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,24 +47,6 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# What surrounds an article, by tag, by ARIA role, and by a word of the class or id.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav select video".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-ADVERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
-)
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
-    "discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup related replies reply share sharing side sidebar signup social subscribe "
-    "toolbar topbar widget".split()
-)
-HEADER_WORDS = frozenset(("head", "header"))
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
 MAX_DEPTH = 48
 LINK_SHARE = 0.7
 
@@ -65,9 +59,6 @@ TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes such as "has-sidebar" or "tag-social" don't say what the element itself is.
-STATE_CLASS = re.compile(r"(?:category|has|no|tag|with)[-_].*|comments-(?:open|closed)")
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
@@ -87,6 +78,8 @@ class Part:
     link_chars: int = 0
     children: list[Part] = field(default_factory=list)
     in_article: bool = False
+    is_article: bool = False
+    is_sidebar: bool = False
     suspect: bool = False
     is_header: bool = False
     has_headline: bool = False
@@ -126,7 +119,7 @@ class _TreeBuilder:
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
-        self.begun = self.in_link = self.after_break = False
+        self.begun = self.in_link = self.in_text = self.after_break = False
         # The inline tag whose text is being left out, once for each time that it is open.
         self.muted: list[str] = []
 
@@ -135,7 +128,8 @@ class _TreeBuilder:
             return
         text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
         self.pieces.append(text)
-        self.after_break &= text.isspace()
+        if not text.isspace():
+            self.in_text, self.after_break = True, False
         if self.in_link:
             # With the separator that follows it in a menu.
             self.link_chars += len(text.strip()) + 3
@@ -147,7 +141,7 @@ class _TreeBuilder:
             if self.after_break:
                 self._end_block()
             self.after_break = True
-        elif tag not in BLOCKS and "-" not in tag:
+        elif tag not in BLOCKS and not self._is_custom_block(tag, closing):
             self._add_inline(tag, closing, attributes)
         else:
             self._end_block()
@@ -164,13 +158,22 @@ class _TreeBuilder:
         _sum_up(self.root, self.root.chars)
         return self.root
 
+    def _is_custom_block(self, tag: str, closing: bool) -> bool:
+        """A site's own element is a block, unless it opens within running text."""
+        if "-" not in tag:
+            return False
+        if closing:
+            return self.open_tags[tag] > 0
+        top = self.open[-1][0]
+        return top != "p" and top not in HEADINGS and not self.in_text
+
     def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
         if self.muted:
             if tag == self.muted[0]:
                 self.muted = self.muted[1:] if closing else [tag, *self.muted]
             return
         named = attributes_of(attributes)
-        if not closing and (_is_furniture(tag, named) or _name_words(named) & ADVERT_WORDS):
+        if not closing and (is_furniture(tag, named) or name_words(named) & ADVERT_WORDS):
             self.muted = [tag]
         elif tag == "a":
             self.in_link = "href" in named
@@ -181,7 +184,10 @@ class _TreeBuilder:
             self._close(top)
         parent = self.open[-1][1]
         part = Part(tag, tag, in_article=parent.in_article or tag in ("article", "main"))
-        words = _name_words(attributes)
+        if tag in HEADINGS:
+            # Its id is made from its text, and says nothing about its role.
+            attributes.pop("id", None)
+        words = name_words(attributes)
         if names := " ".join(attributes.get(name, "") for name in ("class", "id", "width")).split():
             part.label = f"{tag}.{SERIAL_NUMBER.sub('', names[0])[:64]}"
         part.in_article |= bool(words & ARTICLE_WORDS)
@@ -191,10 +197,12 @@ class _TreeBuilder:
         part.suspect = bool(words & FURNITURE_WORDS) and tag != "h1"
         part.suspect |= tag == "article" and self.open_tags[tag] > 0
         part.suspect |= tag == "form" and self.begun
+        part.is_article = tag in ("article", "main") and not self.open_tags["article"]
+        part.is_sidebar = bool(words & SIDEBAR_WORDS)
         self.begun = True
 
         # Furniture gathers its text outside the tree. What is nested too deep joins its parent.
-        if not (_is_furniture(tag, attributes) or part.is_header and not part.in_article):
+        if not (is_furniture(tag, attributes) or part.is_header and not part.in_article):
             if len(self.open) > MAX_DEPTH:
                 part = parent
             else:
@@ -212,44 +220,72 @@ class _TreeBuilder:
             links = min(self.link_chars, len(text))
             tag = LINK if links >= LINK_SHARE * len(text) else TEXT
             self.open[-1][1].children.append(Part(tag, tag, text, len(text), links))
-        self.pieces, self.link_chars, self.after_break = [], 0, False
-
-
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's classes and id, in lower case."""
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    telling = (name for name in names if not STATE_CLASS.fullmatch(name))
-    return {word.lower() for name in telling for word in re.findall(r"[A-Z]*[a-z0-9]*", name)}
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    return (
-        tag in FURNITURE_TAGS
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in FURNITURE_ROLES
-        or "style" in attributes
-        and bool(HIDING_STYLE.search(attributes["style"]))
-    )
+        self.pieces, self.link_chars, self.in_text, self.after_break = [], 0, False, False
 
 
 def _sum_up(part: Part, page_chars: int | None) -> None:
-    """Fill in the counts and drop empty elements; once ``page_chars`` is known, suspect ones too.
-
-    A suspect element with the headline and most of the page is only layout. A header stays if it
-    has the headline.
-    """
+    """Fill in the counts and drop empty elements; once ``page_chars`` is known, furniture too."""
     kept = []
     for child in part.children:
-        if page_chars and (child.suspect or child.is_header):
-            if not child.has_headline or child.suspect and 2 * child.chars <= page_chars:
-                continue
+        if page_chars and (child.suspect or child.is_header) and not _is_needed(child, page_chars):
+            continue
         if child.children:
             _sum_up(child, page_chars)
-        if child.chars:
+        if child.chars and not (page_chars and _is_labelled_advert(child, page_chars)):
             kept.append(child)
-    part.children, part.chars, part.link_chars, part.has_headline = kept, 0, 0, part.tag == "h1"
-    for child in kept:
+    part.children = _before_comments_title(kept) if page_chars else kept
+    part.chars, part.link_chars, part.has_headline = 0, 0, part.tag == "h1"
+    for child in part.children:
         part.chars += child.chars
         part.link_chars += child.link_chars
         part.has_headline |= child.has_headline
+
+
+def _is_needed(part: Part, page_chars: int) -> bool:
+    """Whether a header has the headline, or a suspect element is only a frame around the article.
+
+    A frame holds an article with its headline, or else most of the page along with the headline or
+    with the sidebar after which it is named.
+    """
+    if not part.suspect:
+        return part.has_headline
+    is_large = 2 * part.chars > page_chars
+    if part.has_headline:
+        return is_large or _holds_article(part)
+    return is_large and part.is_sidebar and any(child.is_sidebar for child in part.children)
+
+
+def _holds_article(part: Part) -> bool:
+    return part.has_headline and (part.is_article or any(map(_holds_article, part.children)))
+
+
+def _is_labelled_advert(part: Part, page_chars: int) -> bool:
+    """Whether a minor element consists of a label such as "Advertisement" and what it labels."""
+    if len(part.children) != 2 or part.has_headline or 2 * part.chars > page_chars:
+        return False
+    return bool(ADVERT_LABEL.fullmatch(_nesting(part.children[0])[-1].text))
+
+
+def _before_comments_title(siblings: list[Part]) -> list[Part]:
+    """The siblings up to their last heading if that announces comments, else all of them."""
+    for at in reversed(range(len(siblings) if len(siblings) > 1 else 0)):
+        if siblings[at].has_headline:
+            break
+        *outer, inner = _nesting(siblings[at])
+        if any(own.tag in HEADINGS for own in outer):
+            # A link, or a count right below other headings, only points to the comments.
+            is_byline = inner.tag == LINK or at and siblings[at - 1].tag in HEADINGS
+            if COMMENTS_TITLE.fullmatch(inner.text) and not is_byline:
+                return siblings[:at]
+            break
+        if inner.is_article or any(own.tag == "h2" for own in inner.children):
+            break
+    return siblings
+
+
+def _nesting(part: Part) -> list[Part]:
+    """An element, its only child, that one's only child, and so on."""
+    chain = [part]
+    while len(chain[-1].children) == 1:
+        chain += chain[-1].children
+    return chain
