@@ -68,6 +68,14 @@ def test_quotations_are_found_wherever_and_however_they_are_written(spark):
     assert "Exchange" not in plan_text(with_benchmark_matches(docs, benchmark))
 
 
+def test_a_word_put_in_costs_only_the_shingles_that_it_breaks(spark):
+    words = prose(7, 24).split()
+    texts = [" ".join([prose(8, 10), *words[:at], "extra", *words[at:]]) for at in range(5, 20)]
+    benchmark = table(spark, "benchmark", [(1, " ".join(words))])
+    found = found_items(table(spark, "documents", enumerate(texts)), benchmark)
+    assert found == dict.fromkeys(range(len(texts)), [(1, 10, 16 / 20)])
+
+
 def test_a_prompt_that_all_items_share_weighs_little(spark):
     prompt, questions = prose(5, 60), [prose(10 + number, 12) for number in range(40)]
     benchmark = table(spark, "benchmark", enumerate(f"{prompt} {own}" for own in questions))

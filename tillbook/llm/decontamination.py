@@ -3,8 +3,8 @@
 Texts are compared as lower-case runs of letters and digits. A window slides over every word of
 every document, in sizes that follow the items' lengths. Where its SimHash is within ``radius`` of a
 window of an item, the document is lined up with the whole item and measured exactly. The similarity
-is the weighted share of the item's shingles that this stretch holds. A shingle that ``n`` items
-share, such as part of a common prompt, weighs ``1 / n``.
+is the weighted share of the item's shingles that this stretch holds, with a margin for words that
+were put in. A shingle that ``n`` items share, such as part of a common prompt, weighs ``1 / n``.
 
 An unbroken quotation that reaches the threshold is always found. An edited one is found if one of
 its windows stays within the radius.
@@ -14,6 +14,7 @@ The corpus is never shuffled: the benchmark goes to the documents, in shards of
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -38,6 +39,10 @@ SIZE_RATIO = 1.2
 # In longer windows, the most frequent words would outvote the rest, so pairs of words vote instead.
 LONGEST_BY_SINGLE_WORDS = 64
 
+# Inserted words, such as the letters of answers, make a quotation longer than its item. The stretch
+# that is measured has this share of the item's length to spare at both ends.
+MARGIN = 0.125
+
 WINDOWS_AT_ONCE = 1 << 17
 CANDIDATES_AT_ONCE = 1 << 16
 ITEM_BUCKETS = 1 << 14
@@ -59,9 +64,9 @@ def with_benchmark_matches(
     ``benchmark`` has ``item_id`` and ``text``. Each process holds about ``shard_words``
     of its words at a time, and each further shard costs a pass over the documents.
 
-    Every row stays. Null and empty texts match nothing, nor do items shorter than a shingle. Among
-    equally good places the first counts, and a repeated item counts once. The two new columns
-    replace any of their names.
+    Every row stays. Null and empty texts match nothing, nor do items shorter than a shingle. A
+    place is the number of the first word that matches. Among equally good places the first counts,
+    and a repeated item counts once. The two new columns replace any of their names.
     """
     flagged = docs.withColumn("matches", F.array().cast(MATCHES))
     with Scratch(docs.sparkSession, "matching") as scratch:
@@ -140,9 +145,9 @@ class _Matcher:
         best: list[dict] = [{} for _ in range(len(texts))]
         for number, text, start in _by_item(self._candidates(words)):
             item, first, end = self.items[number], words.bounds[text], words.bounds[text + 1]
-            similarity = _similarities(item, hashes, start, first, end, self.rule.width)
+            similarity, begin = _similarities(item, hashes, start, first, end, self.rule.width)
             for hit in np.flatnonzero(similarity >= self.rule.threshold):
-                own, place = best[text[hit]], (-similarity[hit], max(start[hit] - first[hit], 0))
+                own, place = best[text[hit]], (-similarity[hit], begin[hit] - first[hit])
                 own[item.item_id] = min(place, own.get(item.item_id, place))
         found = [[(key, int(at), -float(low)) for key, (low, at) in own.items()] for own in best]
         return {"matches": found}
@@ -223,13 +228,17 @@ def _similarities(
     first: np.ndarray,
     end: np.ndarray,
     width: int,
-) -> np.ndarray:
-    """The item's similarity to as many words from each ``start``, within ``first`` and ``end``."""
-    places = start[:, None] + np.arange(len(item.words) - width + 1)
+) -> tuple[np.ndarray, np.ndarray]:
+    """The item's similarity to the stretch at each ``start``, and where its first match begins.
+
+    Only the words from ``first`` up to ``end``, those of the same text, count.
+    """
+    margin = math.ceil(MARGIN * len(item.words))
+    places = start[:, None] + np.arange(-margin, len(item.words) - width + 1 + margin)
     seen = hashes.take(places, mode="clip")
     slots = np.minimum(np.searchsorted(item.shingles, seen), len(item.shingles) - 1)
     found = item.shingles[slots] == seen
     found &= (places >= first[:, None]) & (places + width <= end[:, None])
     present = np.zeros((len(start), len(item.shingles)), bool)
     present[np.nonzero(found)[0], slots[found]] = True
-    return np.round(present @ item.weights, 9)
+    return np.round(present @ item.weights, 9), start - margin + found.argmax(axis=1)
