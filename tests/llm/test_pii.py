@@ -105,6 +105,10 @@ def test_the_tagger_adds_what_the_patterns_miss(tagger):
     ]
 
 
+def test_years_in_a_row_are_not_a_card(tagger):
+    assert values("Sales rose in 2001 2002 2003 2004 and fell later.", tagger) == []
+
+
 def test_a_value_is_found_once_wherever_the_windows_cut_it(tagger):
     value, filler = "jo [at] example [dot] org", prose(1, 600)
     starts = range(pii.WINDOW - pii.OVERLAP - 40, pii.WINDOW + 10)

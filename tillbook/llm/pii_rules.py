@@ -21,6 +21,7 @@ KINDS = tuple(PATTERNS)
 HOPELESS_RUNS = {"email": r"|[A-Za-z0-9._%+-]+", "ip": r"|[0-9]+"}
 
 ANY_EMAIL = re.compile(r"(@|[\[(]at[\])]) ?[\w-]+(\.| ?[\[(]dot[\])] ?)\w", re.IGNORECASE)
+ROW_OF_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -](?:19|20)[0-9]{2})+")
 
 
 class Span(NamedTuple):
@@ -44,6 +45,8 @@ def is_plausible(kind: str, value: str) -> bool:
     digits = _digits(value)
     if kind == "email":
         return bool(ANY_EMAIL.search(value))
+    if ROW_OF_YEARS.fullmatch(value):
+        return False
     if kind == "card":
         # A number of the usual length still gives the card away if one digit is mistyped.
         return len(digits) == 16 or 13 <= len(digits) <= 19 and luhn_remainder(digits) == 0
