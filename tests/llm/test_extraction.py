@@ -79,6 +79,15 @@ def made_up_page(layout: str, number: int) -> tuple[str, str]:
     return f"<html><title>Site</title><body>{page}", "\n\n".join([title, *blocks])
 
 
+def page_with_own_ids(number: int, paragraphs: int = 6, extra: str = "") -> tuple[str, str]:
+    """A made-up page on which each paragraph has an id that no other page uses, and its article."""
+    draw = random.Random(number)
+    blocks = [f"Paragraph {at} of story {number}{' goes on' * 20}" for at in range(paragraphs)]
+    body = "".join(f"<p id={''.join(draw.choices('jkqvwxz', k=12))}>{block}" for block in blocks)
+    teaser = f"<div class=b><p>Teaser {number}{' goes on' * 25}</div>"
+    return f"<div class=a>{body}</div>{teaser}{extra}", "\n\n".join(blocks)
+
+
 def inferred(*pages: str):
     return reduce(generalise, [wrapper_of(parse_page(page)) for page in pages])
 
@@ -185,6 +194,34 @@ def test_the_wrapper_corrects_what_a_page_alone_gets_wrong():
     assert main_text(short, inferred(*pages, short)) == "Brief."
 
 
+def test_a_page_gives_the_same_article_on_a_small_and_a_large_host(spark, tmp_path):
+    # Every tenth article is shorter than its teaser, so that only the host can tell them apart.
+    pages = [
+        (f"http://of{size}.example/", *page_with_own_ids(number, 6 if number % 10 else 1))
+        for size in (12, 2_000)
+        for number in range(size)
+    ]
+    data_dir = write_corpus(tmp_path, pages=[(n, *page[:2]) for n, page in enumerate(pages)])
+    expected = [(n, url, text, len(text)) for n, (url, _, text) in enumerate(pages)]
+    assert_rows(queries.main_texts(spark, data_dir), expected)
+
+
+def test_trimming_a_wrapper_does_not_change_which_element_is_the_article():
+    rows_of = "".join(f"<p class=r{at}x>fixed" for at in range(50))
+    boxes = "".join(f"<div class=t{at}x>{rows_of}</div>" for at in range(12))
+    pages, articles = zip(*[page_with_own_ids(number, extra=boxes) for number in range(12)])
+    wrapper = from_json(to_json(trimmed(inferred(*pages))))
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
+def test_a_very_large_template_is_not_taken_for_the_article():
+    clauses = "".join(f"<p id=c{chr(97 + at // 99)}{at % 99}>Clause {at}." for at in range(700))
+    extras = [f"<div class=c><p id=d{number}x>Day {number}{clauses}" for number in range(12)]
+    pages, articles = zip(*[page_with_own_ids(n, extra=extra) for n, extra in enumerate(extras)])
+    wrapper = reduce(lambda a, b: trimmed(generalise(a, b)), map(inferred, pages))
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
 def test_odd_rows(spark):
     (page, article), long = made_up_page("semantic", 1), "<p>word " * 20_000
     values = [(1, None, None), (2, "x", ""), *[(None, "http://copies.example", page)] * 4]

@@ -19,25 +19,34 @@ from tillbook.llm.batches import Columns, map_batches, text_function, valid_text
 from tillbook.llm.furniture import ATTRIBUTION
 from tillbook.llm.markup import HEADINGS, LINK_SHARE, TEXT, Part, parse_page, text_blocks
 from tillbook.llm.urls import host_of
-from tillbook.llm.wrappers import Term, from_json, generalise, match, to_json, trimmed, wrapper_of
+from tillbook.llm.wrappers import (
+    PARAGRAPHS,
+    TEMPLATE_PAGES,
+    Term,
+    from_json,
+    generalise,
+    is_constant,
+    mass,
+    match,
+    to_json,
+    trimmed,
+    wrapper_of,
+)
 
 # A host's pages are generalised in so many groups, then these groups, and so on.
 MERGE_LEVELS = (1024, 32, 1)
 
-PARAGRAPHS = HEADINGS | {"p", "pre"}
 # Elements that are pieces of an article and never a whole one.
 PIECES = PARAGRAPHS | set("blockquote dd dl figure li ol section table tbody tr ul".split())
 # Elements that are menus if they are mostly links.
 MENU_HOLDERS = frozenset("center div dl ol section table ul".split())
 
-# A text is part of the template once it was the same on this many different pages.
-TEMPLATE_PAGES = 3
 # The mean length up to which the opening text of a repeated record is taken for its author.
 LONGEST_NAME = 40
 
-# Weights in the choice of the article: of text for each element that lies in between, of template
-# text, and of an element that the markup calls an article or that has the headline.
-NESTED_WEIGHT, TEMPLATE_WEIGHT, HINT_WEIGHT = 1 / 3, 0.01, 4
+# The weight, in the choice of the article, of an element that the markup calls an article or that
+# has the headline.
+HINT_WEIGHT = 4
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def own_wrappers(sources: pa.Array) -> Columns:
         trees = map(parse_page, sources.to_pylist())
-        return {"wrapper": [to_json(trimmed(wrapper_of(tree))) for tree in trees]}
+        return {"wrapper": [to_json(wrapper_of(tree)) for tree in trees]}
 
     own = text_function(own_wrappers, "wrapper string")("html").wrapper
     wrappers = pages.select(host_of("url").alias("host"), own.alias("wrapper")).distinct()
@@ -91,7 +100,7 @@ def main_text(source: str, wrapper: Term | None) -> str:
 
     def blocks(part: Part, in_heading: bool) -> Iterator[str]:
         if part.text:
-            if in_heading or not _is_constant(terms.get(part), template_pages):
+            if in_heading or not is_constant(terms.get(part), template_pages):
                 yield part.text
         elif part in path or part.has_headline or not _is_menu_or_form(part):
             for child in _before_comments(part, path, terms):
@@ -117,13 +126,15 @@ def _generalise_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _candidates(
-    path: list[Part], terms: Mapping[Part, Term], masses: dict[Term, float], after_headline: bool
+    path: list[Part], terms: dict[Part, Term], masses: dict[Term, float], after_headline: bool
 ) -> Iterator[tuple[float, list[Part]]]:
     """Each element's score as the body of the article, with the elements that lead to it."""
     part = path[-1]
-    if term := terms.get(part):
-        leads = after_headline or any(child.tag == "h1" for child in part.children)
-        yield _mass(term, masses) / term.count * HINT_WEIGHT ** (part.in_article + leads), path
+    if part not in terms:
+        # It was forgotten when the page's own repetitions were folded.
+        terms.update(match(wrapper_of(part), None))
+    term, leads = terms[part], after_headline or any(child.tag == "h1" for child in part.children)
+    yield mass(term, masses) / term.count * HINT_WEIGHT ** (part.in_article + leads), path
     after_headline = False
     for child in part.children:
         if child.children and child.tag not in PARAGRAPHS:
@@ -131,18 +142,6 @@ def _candidates(
         after_headline |= child.tag == "h1"
 
 
-def _mass(term: Term, masses: dict[Term, float]) -> float:
-    """The characters that a term held outside links, in full only for its own paragraphs."""
-    if term not in masses:
-        mass = term.chars * (TEMPLATE_WEIGHT if _is_constant(term, TEMPLATE_PAGES) else 1)
-        for child in term.children:
-            is_own = child.is_text or child.is_group or child.tag in PARAGRAPHS
-            is_own |= child.repeated and all(own.is_text for own in child.children)
-            mass += _mass(child, masses) * (1 if is_own else NESTED_WEIGHT)
-        masses[term] = mass
-    return masses[term]
-
-
 def _article(path: list[Part], terms: Mapping[Part, Term]) -> list[Part]:
     """The body widened to the whole article, with a headline that stands before it."""
     if path[-1].link_chars == path[-1].chars and not path[-1].has_headline:
@@ -206,7 +205,7 @@ def _is_piece(part: Part, terms: Mapping[Part, Term]) -> bool:
 def _is_site_name(part: Part, terms: Mapping[Part, Term]) -> bool:
     while part.tag not in HEADINGS:
         part = next(child for child in part.children if child.has_headline)
-    is_fixed = _is_constant(terms.get(part.children[0]), 2) or part.link_chars == part.chars
+    is_fixed = is_constant(terms.get(part.children[0]), 2) or part.link_chars == part.chars
     return is_fixed and not part.in_article
 
 
@@ -215,9 +214,5 @@ def _is_menu_or_form(part: Part) -> bool:
     return part.tag == "form" or part.tag in MENU_HOLDERS and mostly_links
 
 
-def _is_constant(term: Term | None, pages: float) -> bool:
-    return bool(term) and term.constant is not None and not term.repeated and term.count >= pages
-
-
 def _has_slot(term: Term) -> bool:
     return term.constant is None if term.is_text else any(map(_has_slot, term.children))

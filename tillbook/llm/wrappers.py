@@ -16,16 +16,26 @@ import json
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 
-from tillbook.llm.markup import LINK, TEXT, Part
+from tillbook.llm.markup import HEADINGS, LINK, TEXT, Part
 
 LONGEST_GROUP = 4
 
-# A wrapper forgets its rarest optional terms beyond these sizes. No text is lost by that: the parts
-# of a page that match no term are judged by that page alone.
+# Beyond these sizes a wrapper forgets the shape of its rarest terms, and their parents take over
+# their mass. A term that occurs half of the time always stays, so a large template is still known
+# as one. The parts of a page that match no term are judged by that page alone.
 MAX_CHILDREN = 100
 MAX_TERMS = 1000
 
+PARAGRAPHS = HEADINGS | {"p", "pre"}
+
+# A text is part of the template once it was the same on this many different pages.
+TEMPLATE_PAGES = 3
+
+# Weights in a term's mass: of text for each element that lies in between, and of template text.
+NESTED_WEIGHT, TEMPLATE_WEIGHT = 1 / 3, 0.01
+
 
 @dataclass(eq=False)
 class Term:
@@ -38,6 +48,9 @@ class Term:
     constant: int | None = None
     optional: bool = False
     repeated: bool = False
+    # The mass of the children that were forgotten, and whether any of them was more than a text.
+    forgotten_mass: float = 0
+    forgot_elements: bool = False
     # The parts of the page at hand that the term stands for.
     parts: list[Part] = field(default_factory=list)
 
@@ -84,6 +97,8 @@ def generalise(wrapper: Term, other: Term) -> Term:
     wrapper.chars += other.chars
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
+    wrapper.forgotten_mass += other.forgotten_mass
+    wrapper.forgot_elements |= other.forgot_elements
     wrapper.parts += other.parts
     if wrapper.constant != other.constant:
         wrapper.constant = None
@@ -95,6 +110,9 @@ def generalise(wrapper: Term, other: Term) -> Term:
             children.append(own or theirs)
             children[-1].optional = True
     wrapper.children = children
+    if len(children) > MAX_CHILDREN:
+        counted = [(child.count, child) for child in children]
+        _keep_only(wrapper, _most_frequent(counted, MAX_CHILDREN, wrapper.count))
     return wrapper
 
 
@@ -107,15 +125,30 @@ def match(page: Term, wrapper: Term | None) -> Iterator[tuple[Part, Term]]:
             yield from match(own, theirs)
 
 
+def is_constant(term: Term | None, pages: float) -> bool:
+    """Whether a term is a text that was the same on at least so many pages."""
+    return bool(term) and term.constant is not None and not term.repeated and term.count >= pages
+
+
+def mass(term: Term, masses: dict[Term, float]) -> float:
+    """The characters that a term held outside links, in full only for its own paragraphs."""
+    if term not in masses:
+        total = term.chars * (TEMPLATE_WEIGHT if is_constant(term, TEMPLATE_PAGES) else 1)
+        for child in term.children:
+            total += mass(child, masses) * _weight_in_parent(child)
+        masses[term] = total + term.forgotten_mass
+    return masses[term]
+
+
 def trimmed(wrapper: Term) -> Term:
-    """The wrapper with its ``MAX_TERMS`` most frequent terms; of equal ones, the outer."""
+    """The wrapper without its rare terms beyond ``MAX_TERMS``; of equal ones, the outer stay."""
     ranked = [(wrapper.count, wrapper)]
     for count, term in ranked:
         ranked += [(min(count, child.count), child) for child in term.children]
     if len(ranked) > MAX_TERMS:
-        kept = {term for _, term in sorted(ranked, key=lambda own: -own[0])[:MAX_TERMS]}
+        kept = _most_frequent(ranked, MAX_TERMS, wrapper.count)
         for term in kept:
-            term.children = [child for child in term.children if child in kept]
+            _keep_only(term, kept)
     return wrapper
 
 
@@ -124,6 +157,8 @@ def to_json(wrapper: Term) -> str:
 
     def plain(term: Term) -> list:
         facts = term.count, term.chars, term.constant, int(term.optional), int(term.repeated)
+        if term.forgotten_mass or term.forgot_elements:
+            facts += term.forgotten_mass, int(term.forgot_elements)
         return [term.label, [plain(child) for child in term.children], *facts]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
@@ -169,8 +204,22 @@ def _aligned(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Ter
     if [term.label for term in left] == [term.label for term in right]:
         return list(zip(left, right))
     groups = {tuple(own.label for own in term.children) for term in left + right if term.is_group}
-    left, right = _most_frequent(_grouped(left, groups)), _grouped(right, groups)
-
+    left, right = _grouped(left, groups), _grouped(right, groups)
+    if min(len(left), len(right)) <= MAX_CHILDREN:
+        return _best_pairs(left, right)
+
+    # Weighing all pairs of two long sequences takes quadratic memory. Their common runs of labels
+    # are paired first, and what lies between them is aligned piece by piece.
+    pairs = []
+    runs = SequenceMatcher(None, [term.label for term in left], [term.label for term in right])
+    for _, start, end, their_start, their_end in runs.get_opcodes():
+        own, theirs = left[start:end], right[their_start:their_end]
+        for at in range(0, max(len(own), len(theirs)), MAX_CHILDREN):
+            pairs += _aligned(own[at : at + MAX_CHILDREN], theirs[at : at + MAX_CHILDREN])
+    return pairs
+
+
+def _best_pairs(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
     outlines = {term: _outline(term) for term in left + right}
     best = [[0.0] * (len(right) + 1)]
     for own in reversed(left):
@@ -193,9 +242,26 @@ def _aligned(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Ter
     return pairs + [(None, term) for term in right[at:]]
 
 
-def _most_frequent(terms: Sequence[Term]) -> list[Term]:
-    kept = set(sorted(terms, key=lambda term: -term.count)[:MAX_CHILDREN])
-    return [term for term in terms if term in kept]
+def _most_frequent(counted: Sequence[tuple[int, Term]], size: int, occasions: int) -> set[Term]:
+    """The ``size`` most frequent terms, and any others that came up on half of the occasions."""
+    ranked = enumerate(sorted(counted, key=lambda own: -own[0]))
+    return {term for rank, (count, term) in ranked if rank < size or 2 * count >= occasions}
+
+
+def _keep_only(parent: Term, kept: set[Term]) -> None:
+    """Forget a term's other children, leaving its mass and that of the terms around it the same."""
+    for child in parent.children:
+        if child not in kept:
+            parent.forgotten_mass += mass(child, {}) * _weight_in_parent(child)
+            parent.forgot_elements |= not child.is_text
+    parent.children = [child for child in parent.children if child in kept]
+
+
+def _weight_in_parent(term: Term) -> float:
+    if term.is_text or term.is_group or term.tag in PARAGRAPHS:
+        return 1
+    only_text = not term.forgot_elements and all(own.is_text for own in term.children)
+    return 1 if term.repeated and only_text else NESTED_WEIGHT
 
 
 def _outline(term: Term) -> set:
