@@ -163,6 +163,33 @@ def test_a_site_gives_its_articles_and_nothing_else(layout):
     assert tuple(main_text(page, wrapper) for page in pages) == articles
 
 
+@pytest.mark.parametrize("depth", [0, 47, 50, 100, 5_000])
+@pytest.mark.parametrize("opening", ["<div>", "<main>", "<div class=content-sidebar-wrap>"])
+def test_furniture_is_left_out_at_any_depth(opening, depth):
+    page = f"""{opening * depth}<article><h1>Title</h1><p>First.<div class=ad>Buy</div><p>Second.
+        <div><small>Advertisement</small><p>Buy more</div><article>A reply</article></article>
+        <div class=sidebar>Aside</div><div id=comments>{"<div>" * depth}A comment"""
+    expected = ["Title", "First.", "Second."]
+    assert list(text_blocks(parse_page(page))) == expected
+    assert main_text(page, from_json(to_json(inferred(page)))).split("\n\n") == expected
+
+
+@pytest.mark.parametrize("depth", [50, 91, 300])
+@pytest.mark.parametrize("layout", ["named", "nameless", "bare", "titled-box", "small-frame"])
+def test_a_site_with_unclosed_tags_gives_its_articles(layout, depth):
+    pages, articles = zip(*[made_up_page(layout, number) for number in range(12)])
+    pages = ["<div>" * depth + page for page in pages]
+    wrapper = inferred(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == articles
+
+
+def test_an_article_keeps_the_text_of_every_level():
+    blocks = [f"level {depth}" for depth in range(2_000)]
+    body = "".join(f"<div><p>{block}<div class=ad>Buy</div>" for block in blocks)
+    page = f"{'<div>' * 60}<article>{body}"
+    assert main_text(page, inferred(page)).split("\n\n") == blocks
+
+
 def test_tag_soup_gives_blocks_of_its_own_page_in_order():
     draw = random.Random(3)
     tags = "div p h1 h2 article main form ul li td tr section header a br button".split()

@@ -3,6 +3,10 @@
 Any text is accepted: tags left open are closed as a browser would, and stray ones are ignored.
 Inline tags vanish into the text. Scripts, styles, comments and form controls are left out, and so
 are the parts that the markup itself marks as menus, headers, notices and the like.
+
+These are recognised at any depth. Only afterwards is a very deep tree made shallower: beyond
+``MAX_DEPTH`` levels, an element gives way to its children if it is amid a run of like wrappers, or
+has more than as many levels again below it. All of its text stays, in order.
 """
 
 from __future__ import annotations
@@ -83,6 +87,9 @@ class Part:
     suspect: bool = False
     is_header: bool = False
     has_headline: bool = False
+    holds_article: bool = False
+    # The number of levels below it.
+    height: int = 0
 
 
 def parse_page(page: str) -> Part:
@@ -156,6 +163,7 @@ class _TreeBuilder:
         self._end_block()
         _sum_up(self.root, None)
         _sum_up(self.root, self.root.chars)
+        _flatten(self.root, 0, frozenset())
         return self.root
 
     def _is_custom_block(self, tag: str, closing: bool) -> bool:
@@ -201,12 +209,9 @@ class _TreeBuilder:
         part.is_sidebar = bool(words & SIDEBAR_WORDS)
         self.begun = True
 
-        # Furniture gathers its text outside the tree. What is nested too deep joins its parent.
+        # Furniture gathers its text outside the tree.
         if not (is_furniture(tag, attributes) or part.is_header and not part.in_article):
-            if len(self.open) > MAX_DEPTH:
-                part = parent
-            else:
-                parent.children.append(part)
+            parent.children.append(part)
         self.open.append((tag, part))
         self.open_tags[tag] += 1
 
@@ -223,22 +228,62 @@ class _TreeBuilder:
         self.pieces, self.link_chars, self.in_text, self.after_break = [], 0, False, False
 
 
-def _sum_up(part: Part, page_chars: int | None) -> None:
+def _sum_up(root: Part, page_chars: int | None) -> None:
     """Fill in the counts and drop empty elements; once ``page_chars`` is known, furniture too."""
+    elements = [root]
+    for part in elements:
+        kept = []
+        for child in part.children:
+            is_doubtful = page_chars and (child.suspect or child.is_header)
+            if not is_doubtful or _is_needed(child, page_chars):
+                kept.append(child)
+                if child.children:
+                    elements.append(child)
+        part.children = kept
+    for part in reversed(elements):
+        _add_children(part, page_chars)
+
+
+def _add_children(part: Part, page_chars: int | None) -> None:
+    """Sum up one element, whose children have been summed up already."""
     kept = []
     for child in part.children:
-        if page_chars and (child.suspect or child.is_header) and not _is_needed(child, page_chars):
-            continue
-        if child.children:
-            _sum_up(child, page_chars)
         if child.chars and not (page_chars and _is_labelled_advert(child, page_chars)):
             kept.append(child)
     part.children = _before_comments_title(kept) if page_chars else kept
     part.chars, part.link_chars, part.has_headline = 0, 0, part.tag == "h1"
+    part.holds_article, part.height = part.is_article, 0
     for child in part.children:
         part.chars += child.chars
         part.link_chars += child.link_chars
         part.has_headline |= child.has_headline
+        part.holds_article |= child.holds_article
+        if child.height >= part.height:
+            part.height = child.height + 1
+    part.holds_article &= part.has_headline
+
+
+def _flatten(part: Part, depth: int, articles: frozenset[str]) -> None:
+    """Replace the wrapping elements in the middle of a very deep tree by their children.
+
+    Of those that mark an article, the outermost of each tag stays. ``articles`` has these tags.
+    """
+    if depth + part.height <= MAX_DEPTH:
+        return
+    if depth >= MAX_DEPTH:
+        waiting, kept = [(part, child) for child in reversed(part.children)], []
+        while waiting:
+            parent, child = waiting.pop()
+            # A run of like wrappers goes whole, so that pages of unequal height still align.
+            in_run = len(parent.children) == len(child.children) == 1
+            is_wrapper = in_run and child.children[0].tag == child.tag or child.height > MAX_DEPTH
+            if not is_wrapper or child.is_article and child.tag not in articles:
+                kept.append(child)
+            else:
+                waiting += [(child, own) for own in reversed(child.children)]
+        part.children = kept
+    for child in part.children:
+        _flatten(child, depth + 1, articles | {child.tag} if child.is_article else articles)
 
 
 def _is_needed(part: Part, page_chars: int) -> bool:
@@ -251,14 +296,10 @@ def _is_needed(part: Part, page_chars: int) -> bool:
         return part.has_headline
     is_large = 2 * part.chars > page_chars
     if part.has_headline:
-        return is_large or _holds_article(part)
+        return is_large or part.holds_article
     return is_large and part.is_sidebar and any(child.is_sidebar for child in part.children)
 
 
-def _holds_article(part: Part) -> bool:
-    return part.has_headline and (part.is_article or any(map(_holds_article, part.children)))
-
-
 def _is_labelled_advert(part: Part, page_chars: int) -> bool:
     """Whether a minor element consists of a label such as "Advertisement" and what it labels."""
     if len(part.children) != 2 or part.has_headline or 2 * part.chars > page_chars:
