@@ -195,6 +195,26 @@ def test_a_live_job_emits_only_the_windows_that_changed(spark, feed, tmp_path):
     assert sorted(updates) == [("08:30", 1), ("09:00", 1), ("09:00", 2), ("09:30", 1)]
 
 
+@pytest.mark.parametrize(("make_job", "size"), [(jobs.country_windows, 2), (jobs.daily_summary, 1)])
+def test_watched_rows_are_stored_once_in_the_checkpoint(spark, feed, tmp_path, make_job, size):
+    name, checkpoint = f"watched_{make_job.__name__}", tmp_path / "watched"
+    watched = make_job(feed.messages, feed.out).to(MemorySink(name), str(checkpoint))
+
+    def show_and_fail(*batch):
+        watched.table.on_change(*batch)
+        raise OSError("stopped before the commit")
+
+    feed.deliver(sale("09:10"))
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+        replace(watched, table=replace(watched.table, on_change=show_and_fail)).run()
+    feed.deliver(sale("09:20"))
+    watched.run()
+    shown = spark.table(name)
+    assert shown.count() == 2 * size
+    assert watched.result().exceptAll(shown).isEmpty()
+    assert shown.inputFiles() and all(str(checkpoint) in path for path in shown.inputFiles())
+
+
 def test_the_console_sink_takes_every_update(feed, tmp_path):
     feed.deliver(sale("09:10"))
     job = jobs.country_windows(feed.messages, feed.out, exact=False)

@@ -48,7 +48,7 @@ class StreamJob:
         Rows that come in parts are first added up, in a table inside the checkpoint.
         """
         if isinstance(self.table, UpsertSink) and self.table.totals:
-            show = partial(sink.show, spark=self.rows.sparkSession)
+            show = partial(sink.show, spark=self.rows.sparkSession, checkpoint=checkpoint)
             table = replace(self.table, path=files.child(checkpoint, "table"), on_change=show)
             return replace(self, table=table, checkpoint=checkpoint)
         return replace(self, sink=sink, checkpoint=checkpoint)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class Sink(Protocol):
 class Display(Sink, Protocol):
     """A destination for watching a stream, which can also be handed rows batch by batch."""
 
-    def show(self, rows: DataFrame, spark: SparkSession) -> None:
+    def show(self, rows: DataFrame, batch_id: int, spark: SparkSession, checkpoint: str) -> None:
         """Take the rows of one batch. ``spark`` is the session that started the stream."""
 
 
@@ -45,24 +46,33 @@ class ConsoleSink:
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         return writer.format("console").option("truncate", False).start()
 
-    def show(self, rows: DataFrame, spark: SparkSession) -> None:
+    def show(self, rows: DataFrame, batch_id: int, spark: SparkSession, checkpoint: str) -> None:
         rows.show(truncate=False)
 
 
 @dataclass(frozen=True)
 class MemorySink:
-    """Keeps all rows in a named in-memory table. Only for trying things out on small streams."""
+    """Keeps all rows in a named temporary view.
+
+    Batches that it is handed are appended to a Parquet table in the checkpoint, each of them once,
+    and the view reads that table. A stream that it starts itself goes to Spark's in-memory table,
+    which is only for trying things out on small streams.
+    """
 
     name: str
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         return writer.format("memory").queryName(self.name).start()
 
-    def show(self, rows: DataFrame, spark: SparkSession) -> None:
-        held = spark.createDataFrame(rows.toArrow(), rows.schema)
-        if spark.catalog.tableExists(self.name):
-            held = spark.createDataFrame(spark.table(self.name).union(held).toArrow())
-        held.createOrReplaceTempView(self.name)
+    def show(self, rows: DataFrame, batch_id: int, spark: SparkSession, checkpoint: str) -> None:
+        table = files.child(checkpoint, "shown")
+        batch = files.child(table, f"batch_id={batch_id}")
+        if not files.exists(spark, batch):
+            # A batch enters the table whole, so one that is stopped halfway can be written again.
+            draft = files.child(checkpoint, "drafts", uuid4().hex)
+            rows.write.parquet(draft)
+            files.move(spark, draft, batch)
+        read_table(spark, table, rows.schema.toNullable()).createOrReplaceTempView(self.name)
 
 
 @dataclass(frozen=True)
@@ -96,7 +106,7 @@ class UpsertSink:
 
     With ``totals``, the stream brings rows in parts. The table then keeps each row's latest parts
     in one more column, and adds them up anew when one changes. ``on_change`` gets the rows that
-    result.
+    result, and the batch's id.
     """
 
     path: str
@@ -104,7 +114,7 @@ class UpsertSink:
     dated_by: str
     by_month: bool = False
     totals: Mapping[str, str] = field(default_factory=dict)
-    on_change: Callable[[DataFrame], None] | None = None
+    on_change: Callable[[DataFrame, int], None] | None = None
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         stage = files.child(checkpoint, "stage")
@@ -140,7 +150,7 @@ class UpsertSink:
                 self._replace_periods(batch)
             if self.on_change and touched:
                 table = self.read(spark, updates.schema)
-                self.on_change(table.join(batch, _same(self.keys, table, batch), "semi"))
+                self.on_change(table.join(batch, _same(self.keys, table, batch), "semi"), batch_id)
         finally:
             batch.unpersist()
 
