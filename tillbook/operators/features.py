@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import utc_date
-from tillbook.functions.money import price_sum, revenue_sum, sum_of_sums
+from tillbook.functions.money import mean_price, revenue_sum
 from tillbook.functions.numbers import exact_sum, rounded_ratio
-from tillbook.operators.grouping import totals_by_bucket
+from tillbook.operators.grouping import BUCKET
 from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
@@ -20,8 +20,9 @@ from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
 SERIES = ("stock_code", "country")
 PRODUCT_DAY = (*SERIES, "sale_date")
 
-# A busy product's invoices and customers of one day are counted in so many separate sets.
-VALUE_BUCKETS = 4096
+# A day's lines are dealt out by invoice into so many parts. Of a busy product's day, only the
+# parts' totals and distinct customers meet in one task.
+INVOICE_BUCKETS = 16
 
 
 def daily_units(lines: DataFrame) -> DataFrame:
@@ -35,33 +36,28 @@ def product_daily(lines: DataFrame) -> DataFrame:
 
     Weekdays run from Sunday 1 to Saturday 7. The description is the earliest one typed that day.
     """
-    # Leading with a hash lets Spark's sort-based aggregation compare numbers instead of texts.
-    sales = _dated_sales(lines).withColumn("_group", F.xxhash64(*PRODUCT_DAY))
-    keys = ["_group", *PRODUCT_DAY]
+    sales = _dated_sales(lines).withColumn(BUCKET, F.pmod(F.hash("invoice_no"), INVOICE_BUCKETS))
+    # Most groups have a line or two, so totals taken before this shuffle would outweigh the lines.
+    dealt = sales.repartition("sale_date", BUCKET)
+    # Leading with a hash lets Spark's sorts compare numbers instead of texts.
+    keyed = dealt.withColumn("_group", F.hash(*PRODUCT_DAY))
+    by_invoice = Window.partitionBy("_group", *PRODUCT_DAY, BUCKET).orderBy("invoice_no")
+    # Nulls sort first, and so never differ from the line before.
+    is_new = ~F.col("invoice_no").eqNullSafe(F.lag("invoice_no").over(by_invoice))
     described = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
-    measures = [
-        *_volume(sales),
-        price_sum(sales).alias("prices"),
-        F.count("unit_price").alias("lines"),
-        F.min(described).alias("described"),
-    ]
-    distinct = {"num_invoices": "invoice_no", "unique_customers": "customer_id"}
-    parts = totals_by_bucket(sales, keys, measures, distinct, VALUE_BUCKETS)
-    days = parts.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in ("daily_qty", *distinct)],
-        sum_of_sums(F.col("daily_revenue"), sales).alias("daily_revenue"),
-        (sum_of_sums(F.col("prices"), sales) / F.sum("lines")).alias("avg_price"),
-        F.min("described")["description"].alias("description"),
-    )
-    return days.select(
-        *PRODUCT_DAY,
-        *_calendar(F.dayofweek),
-        "daily_qty",
-        "daily_revenue",
-        "avg_price",
-        *distinct,
-        "description",
+    days = (
+        keyed.withColumn("_new_invoice", is_new)
+        .groupBy("_group", *PRODUCT_DAY)
+        .agg(
+            *_volume(sales),
+            mean_price(sales).alias("avg_price"),
+            F.count_if("_new_invoice").alias("num_invoices"),
+            F.size(F.collect_set("customer_id")).cast("bigint").alias("unique_customers"),
+            F.min(described)["description"].alias("description"),
+        )
     )
+    figures = days.drop("_group", *PRODUCT_DAY).columns
+    return days.select(*PRODUCT_DAY, *_calendar(F.dayofweek), *figures)
 
 
 def demand_targets(lines: DataFrame) -> DataFrame:
