@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TIME_FORMAT
+from tillbook.functions.flat_json import parse_flat_json
 from tillbook.functions.numbers import finite_or_null
 from tillbook.functions.parsing import json_text, once, parse_json, parse_utc_time
 from tillbook.operators.cleaning import clean_ingested
@@ -30,6 +31,11 @@ PAYLOAD_SCHEMA = """struct<
     InvoiceDate: string, UnitPrice: double, CustomerID: string, Country: variant, Revenue: double
 >"""
 
+USUAL_PAYLOAD = """
+    InvoiceNo string, StockCode string, Description string, Quantity bigint,
+    InvoiceDate string, UnitPrice double, CustomerID bigint, Country string, Revenue double
+"""
+
 # How an object, an array or a boolean looks once it has been read as a string.
 NEITHER_NUMBER_NOR_TEXT = r"\A([\[{]|true\z|false\z)"
 
@@ -45,25 +51,36 @@ def encode_messages(lines: DataFrame) -> DataFrame:
 
 
 def with_sent_fields(messages: DataFrame) -> DataFrame:
-    """Add the payload's fields as sent, with the time as text and the sender's own revenue."""
-    payload, sent = F.col("payload"), F.col("sent")
-    # A customer number must keep its digits as written. Only a suspect one is read as a variant.
-    customer = F.when(
-        sent["CustomerID"].rlike(NEITHER_NUMBER_NOR_TEXT),
-        json_text(parse_json(payload, "struct<CustomerID: variant>")["CustomerID"]),
-    ).otherwise(sent["CustomerID"])
-    return messages.withColumn("sent", once(parse_json(payload, PAYLOAD_SCHEMA))).select(
-        *messages.columns,
-        json_text(sent["InvoiceNo"]).alias("invoice_no"),
-        json_text(sent["StockCode"]).alias("stock_code"),
-        json_text(sent["Description"]).alias("description"),
-        sent["Quantity"].alias("quantity"),
-        sent["InvoiceDate"].alias("invoice_date"),
-        sent["UnitPrice"].alias("unit_price"),
-        customer.alias("customer_id"),
-        json_text(sent["Country"]).alias("country"),
-        sent["Revenue"].alias("revenue"),
-    )
+    """Add the payload's fields as sent, with the time as text and the sender's own revenue.
+
+    A table's payloads in the usual layout are read in bulk. Streams stay inside the JVM.
+    """
+    sent = _checked_fields(F.col("payload"))
+    if not messages.isStreaming:
+        usual = parse_flat_json(F.col("payload"), USUAL_PAYLOAD)
+        customer = usual["CustomerID"].cast("string")
+        sent = F.coalesce(usual.withField("CustomerID", customer), sent)
+    fields = [F.col("sent")[field].alias(column) for column, field in PAYLOAD_FIELDS.items()]
+    # Spark compiles a projection, but would interpret the same expression inside a generator.
+    parsed = messages.withColumn("sent", sent)
+    return parsed.withColumn("sent", once(F.col("sent"))).select(*messages.columns, *fields)
+
+
+def _checked_fields(payload: Column) -> Column:
+    """The fields of any payload, with its syntax and the type of each value checked."""
+
+    def typed(sent: Column) -> Column:
+        # A customer number must keep its digits as written. Only a suspect one becomes a variant.
+        customer = F.when(
+            sent["CustomerID"].rlike(NEITHER_NUMBER_NOR_TEXT),
+            json_text(parse_json(payload, "struct<CustomerID: variant>")["CustomerID"]),
+        ).otherwise(sent["CustomerID"])
+        values = {field: sent[field] for field in PAYLOAD_FIELDS.values()}
+        texts = ("InvoiceNo", "StockCode", "Description", "Country")
+        values |= {field: json_text(sent[field]) for field in texts} | {"CustomerID": customer}
+        return F.struct(*[value.alias(field) for field, value in values.items()])
+
+    return F.transform(F.array(parse_json(payload, PAYLOAD_SCHEMA)), typed)[0]
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
