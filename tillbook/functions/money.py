@@ -36,11 +36,6 @@ def as_subtotal(revenue: Column, lines: DataFrame) -> Column:
     return revenue.cast("decimal(38,2)") if _is_in_cents(lines) else revenue
 
 
-def sum_of_sums(amount: Column, lines: DataFrame) -> Column:
-    """The aggregate that adds up revenue or price sums of ``lines``, exactly if in cents."""
-    return F.sum(F.rint(amount * 100)) / 100 if _is_in_cents(lines) else F.sum(amount)
-
-
 def price_sum(lines: DataFrame) -> Column:
     """The aggregate of summed unit prices over ``lines``, as a double."""
     return F.sum(_cents()) / 100 if _is_in_cents(lines) else F.sum("unit_price").cast("double")
