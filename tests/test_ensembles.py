@@ -1,5 +1,7 @@
 """Ensembles from binned examples against those of ``pyspark.ml``, on made-up numbers."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -76,3 +78,17 @@ def test_a_forest_on_a_large_set_is_as_good_as_that_of_spark_ml(examples, monkey
     assert errors[0] == pytest.approx(errors[1], rel=0.1)
     assert [tree.depth for tree in found.trees.trees] == [5] * 20
     assert len({tree.toDebugString for tree in found.trees.trees}) == 20
+
+
+def test_ensembles_that_are_fitted_together_share_one_binned_copy(examples, monkeypatch):
+    candidates = [
+        training.RANDOM_FOREST.variant(numTrees=2, maxDepth=2),
+        training.SUBSAMPLED_BOOSTING.variant(maxIter=2, maxDepth=2),
+    ]
+    monkeypatch.setattr(ensembles, "binned_examples", Mock(wraps=ensembles.binned_examples))
+    together = fit_as_large(examples, candidates, monkeypatch).models
+    assert ensembles.binned_examples.call_count == 1
+    for candidate in candidates:
+        alone = models.fit_binned_trees(candidate.kind, matrix_of(examples), **candidate.settings)
+        found = predictions(together[candidate.name], examples)
+        assert found == pytest.approx(predictions(alone, examples), abs=1e-9)
