@@ -1,5 +1,6 @@
 """Ensembles from binned examples against those of ``pyspark.ml``, on made-up numbers."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -92,3 +93,16 @@ def test_ensembles_that_are_fitted_together_share_one_binned_copy(examples, monk
         alone = models.fit_binned_trees(candidate.kind, matrix_of(examples), **candidate.settings)
         found = predictions(together[candidate.name], examples)
         assert found == pytest.approx(predictions(alone, examples), abs=1e-9)
+
+
+def test_the_nodes_of_a_deep_tree_are_laid_out_in_little_memory():
+    inner, nodes = range(1, 1 << 12), range(1, 1 << 13)
+    tree = ensembles.Tree(1, ensembles.EVERY_EXAMPLE, dict.fromkeys(inner, (1, 1)))
+    tree.gains, tree.totals = dict.fromkeys(inner, 1.0), dict.fromkeys(nodes, [2.0, 6.0])
+    tracemalloc.start()
+    table = ensembles._node_table(0, tree, [np.array([]), np.array([0.5, 1.5])], 2.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 300 * len(nodes)
+    root, *_, leaf = table.select(["prediction", "gain", "threshold", "rightChild"]).to_pylist()
+    assert [list(node.values()) for node in (root, leaf)] == [[6, 4, 1.5, 2], [6, -1, None, -1]]
