@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_text
 from tillbook.jobs import training
 from tillbook.modelling import ensembles, models
 from tillbook.modelling.examples import TARGET, feature_inputs
@@ -106,3 +107,9 @@ def test_the_nodes_of_a_deep_tree_are_laid_out_in_little_memory():
     assert peak < 300 * len(nodes)
     root, *_, leaf = table.select(["prediction", "gain", "threshold", "rightChild"]).to_pylist()
     assert [list(node.values()) for node in (root, leaf)] == [[6, 4, 1.5, 2], [6, -1, None, -1]]
+
+
+def test_examples_are_binned_without_a_detour_through_vectors(examples, monkeypatch):
+    monkeypatch.setattr(ensembles, "binned_examples", Mock(wraps=ensembles.binned_examples))
+    models.fit_binned_trees(models.FOREST, matrix_of(examples), numTrees=1, maxDepth=1)
+    assert "UDF" not in plan_text(ensembles.binned_examples.call_args.args[0])
