@@ -1,5 +1,7 @@
 """Daily product totals on made-up lines: exact counts, and what is shuffled to get them."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plan_text, rows
@@ -28,3 +30,8 @@ def test_lines_are_dealt_out_as_they_are_and_still_counted_exactly(spark):
     outline = plan_text(days).split("\n\n")[0]
     before_first_shuffle = outline.rpartition("Exchange")[2]
     assert "Generate" not in outline and "Aggregate" not in before_first_shuffle
+
+
+def test_totals_are_shuffled_by_product_and_without_the_sort_hash(seven_lines):
+    shuffles = re.findall(r"\) Exchange\n.*\n.*", plan_text(product_daily(seven_lines)))
+    assert "hashpartitioning(stock_code" in shuffles[-1] and "_group" not in "".join(shuffles)

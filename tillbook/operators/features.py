@@ -39,15 +39,16 @@ def product_daily(lines: DataFrame) -> DataFrame:
     sales = _dated_sales(lines).withColumn(BUCKET, F.pmod(F.hash("invoice_no"), INVOICE_BUCKETS))
     # Most groups have a line or two, so totals taken before this shuffle would outweigh the lines.
     dealt = sales.repartition("sale_date", BUCKET)
-    # Leading with a hash lets Spark's sorts compare numbers instead of texts.
+    # Leading with a hash lets the window's sort compare numbers instead of texts.
     keyed = dealt.withColumn("_group", F.hash(*PRODUCT_DAY))
     by_invoice = Window.partitionBy("_group", *PRODUCT_DAY, BUCKET).orderBy("invoice_no")
     # Nulls sort first, and so never differ from the line before.
     is_new = ~F.col("invoice_no").eqNullSafe(F.lag("invoice_no").over(by_invoice))
     described = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
+    # Grouped without the hash, a product's totals stay side by side, where they compress well.
     days = (
         keyed.withColumn("_new_invoice", is_new)
-        .groupBy("_group", *PRODUCT_DAY)
+        .groupBy(*PRODUCT_DAY)
         .agg(
             *_volume(sales),
             mean_price(sales).alias("avg_price"),
@@ -56,7 +57,7 @@ def product_daily(lines: DataFrame) -> DataFrame:
             F.min(described)["description"].alias("description"),
         )
     )
-    figures = days.drop("_group", *PRODUCT_DAY).columns
+    figures = days.drop(*PRODUCT_DAY).columns
     return days.select(*PRODUCT_DAY, *_calendar(F.dayofweek), *figures)
 
 
