@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plan_text, rows
 from tests.tables import frame, line
+from tillbook.operators import features
 from tillbook.operators.features import product_daily
+from tillbook.sources.tables import write_table
 
 
 def test_lines_are_dealt_out_as_they_are_and_still_counted_exactly(spark):
@@ -35,3 +37,14 @@ def test_lines_are_dealt_out_as_they_are_and_still_counted_exactly(spark):
 def test_totals_are_shuffled_by_product_and_without_the_sort_hash(seven_lines):
     shuffles = re.findall(r"\) Exchange\n.*\n.*", plan_text(product_daily(seven_lines)))
     assert "hashpartitioning(stock_code" in shuffles[-1] and "_group" not in "".join(shuffles)
+
+
+def test_a_larger_table_is_sorted_in_more_parts(seven_lines, tmp_path, monkeypatch):
+    folder = tmp_path / "50% more lines"
+    lines = write_table(seven_lines.coalesce(1), str(folder))
+    expected = rows(product_daily(lines))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    monkeypatch.setattr(features, "STORED_BYTES_PER_TASK", size / 16)
+    days = product_daily(lines)
+    assert re.search(r"hashpartitioning\(sale_date#\d+, bucket#\d+, 16\)", plan_text(days))
+    assert_rows(days, expected)

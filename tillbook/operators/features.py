@@ -15,6 +15,7 @@ from tillbook.operators.grouping import BUCKET
 from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
+from tillbook.sources.tables import deal_out
 
 # A series has one row per day, so even the busiest product's is no longer than the calendar.
 SERIES = ("stock_code", "country")
@@ -24,6 +25,9 @@ PRODUCT_DAY = (*SERIES, "sale_date")
 # parts' totals and distinct customers meet in one task.
 INVOICE_BUCKETS = 16
 
+# A stored line takes about ten bytes, and several hundred while it is sorted and summed.
+STORED_BYTES_PER_TASK = 6 << 20
+
 
 def daily_units(lines: DataFrame) -> DataFrame:
     """Units and revenue of the sales per product, country and UTC day."""
@@ -38,7 +42,7 @@ def product_daily(lines: DataFrame) -> DataFrame:
     """
     sales = _dated_sales(lines).withColumn(BUCKET, F.pmod(F.hash("invoice_no"), INVOICE_BUCKETS))
     # Most groups have a line or two, so totals taken before this shuffle would outweigh the lines.
-    dealt = sales.repartition("sale_date", BUCKET)
+    dealt = deal_out(sales, ["sale_date", BUCKET], STORED_BYTES_PER_TASK)
     # Leading with a hash lets the window's sort compare numbers instead of texts.
     keyed = dealt.withColumn("_group", F.hash(*PRODUCT_DAY))
     by_invoice = Window.partitionBy("_group", *PRODUCT_DAY, BUCKET).orderBy("invoice_no")

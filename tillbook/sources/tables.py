@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.concurrency import run_together
 from tillbook.schemas import INPUT_TABLES, OPEN_TYPES
+from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources import files
 
 PARQUET, ORC, DELTA = "parquet", "orc", "delta"
 FEW_SPLITS = 2
+MEASURED_FILES = 64
 
 
 def input_path(data_dir: str, name: str, table_format: str = PARQUET) -> str:
@@ -75,6 +79,27 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if has_few_splits(scan) else scan
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], bytes_per_task: int) -> DataFrame:
+    """``rows`` shuffled by ``keys``, in so many parts that sorting one need not spill to disk.
+
+    Adaptive execution merges small parts but does not split large ones. The session's number of
+    parts is therefore raised if each would hold more than ``bytes_per_task`` of the files read.
+    """
+    parts = math.ceil(_stored_bytes(rows) / bytes_per_task)
+    is_large = parts > int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(parts, *keys) if is_large else rows.repartition(*keys)
+
+
+def _stored_bytes(rows: DataFrame) -> float:
+    """The size of the files that ``rows`` come from, estimated from some of them."""
+    paths = sorted(rows.inputFiles())
+    sizes = []
+    for uri in paths[:: len(paths) // MEASURED_FILES + 1]:
+        store, location = files.locate(rows.sparkSession, unquote(uri))
+        sizes.append(store.getFileStatus(location).getLen())
+    return sum(sizes) / max(len(sizes), 1) * len(paths)
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether a fresh scan would leave most cores idle."""
     return scan.rdd.getNumPartitions() <= FEW_SPLITS
