@@ -2,13 +2,17 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, plan_text, rows
-from tests.tables import frame, line
+from tests.comparing import assert_matches_sql, assert_rows, plan_text, rows
+from tests.tables import LINES, frame, line, write_folder
+from tillbook.jobs import reports
 from tillbook.operators import features
 from tillbook.operators.features import product_daily
-from tillbook.sources.tables import write_table
+from tillbook.plans.features import feature_batch_job
+from tillbook.plans.features_sql import FEATURE_BATCH_JOB
+from tillbook.sources.tables import load, write_table
 
 
 def test_lines_are_dealt_out_as_they_are_and_still_counted_exactly(spark):
@@ -48,3 +52,65 @@ def test_a_larger_table_is_sorted_in_more_parts(seven_lines, tmp_path, monkeypat
     days = product_daily(lines)
     assert re.search(r"hashpartitioning\(sale_date#\d+, bucket#\d+, 16\)", plan_text(days))
     assert_rows(days, expected)
+
+
+def one_line_each(codes) -> list[tuple]:
+    return [line("I", code, "p", 1, "2011-01-01", "2", 7, "UK") for code in codes]
+
+
+@pytest.fixture
+def lag_plan(spark, tmp_path, monkeypatch):
+    """Gives the plan with which the job writes the lag features of a table of several files."""
+
+    def plans(tables, *destination):
+        return {name: plan_text(table) for name, table in tables.items()}
+
+    def planned(sales):
+        lines = frame(spark, "invoice_lines", sales).repartition(3)
+        write_table(lines, str(tmp_path / "invoice_lines.parquet"))
+        return feature_batch_job(spark, str(tmp_path))
+
+    monkeypatch.setattr(reports, "write_tables", plans)
+    return planned
+
+
+def test_quiet_series_get_their_lags_from_one_shuffle_and_one_sort(spark, lag_plan):
+    settings = spark.conf.getAll
+    plan = lag_plan(one_line_each(map(str, range(100))))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort|ObjectHashAggregate)$", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+    assert spark.conf.getAll == settings
+
+
+def test_a_busy_series_is_still_spread_by_day_and_invoice(lag_plan):
+    plan = lag_plan(one_line_each([*map(str, range(80)), *["HOT"] * 20]))
+    assert re.search(r"hashpartitioning\(sale_date#\d+, bucket", plan)
+
+
+def test_a_series_is_busy_by_its_share_or_by_its_size(spark, monkeypatch):
+    sales = one_line_each([*map(str, range(77)), *["WARM"] * 3, *["HOT"] * 20])
+    lines = frame(spark, "invoice_lines", sales)
+
+    def busy_products():
+        return {row.stock_code for row in lines.where(features.in_busy_series(lines)).collect()}
+
+    assert busy_products() == {"HOT"}
+    monkeypatch.setattr(features, "BUSY_SERIES_LINES", 2)
+    assert busy_products() == {"HOT", "WARM"}
+
+
+@pytest.mark.parametrize(("busy_above", "buckets"), [(0, 1), (2, 16), (2, 1 << 18), (1_000, 1)])
+def test_lags_do_not_depend_on_which_series_are_busy(
+    spark, tmp_path, monkeypatch, busy_above, buckets
+):
+    # Any key may be missing, invoices span days and customers, and every line comes twice.
+    invoices, customers = [None, "", "1", "2", "3"], [None, 1, 2]
+    odd = [
+        line(invoices[n % 5], code, None, n, f"2011-01-0{n % 8 + 1}", "2", customers[n % 3], land)
+        for code, land, count in [(None, None, 90), (None, "UK", 2), ("A", None, 90)]
+        for n in range(count)
+    ]
+    data_dir = write_folder(tmp_path, invoice_lines=[*LINES, *odd, *odd])
+    monkeypatch.setattr(features, "BUSY_SERIES_LINES", busy_above)
+    monkeypatch.setattr(features, "SERIES_BUCKETS", buckets)
+    assert_matches_sql(feature_batch_job(spark, data_dir), data_dir, FEATURE_BATCH_JOB)

feature_batch_job: shuffle most series once instead of three times

Symptom: The job wrote and read 517 MB of shuffle for 0.04 GB of invoice lines.
Evidence: The lag table moved the lines by day and invoice (212 MB), their partial totals by product day (192 MB) and the days by series (95 MB). Only a busy series needs spreading like that.
Fix: Count the lines per series first. Quiet series are shuffled once by product and country, and one sort serves both their totals and their lags. Busy series are still spread by day and invoice. Nothing is broadcast.
Effect: at 1 GB of input CPU 1224 -> 857 s, shuffle 6.03 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.98 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5038 -> 3495 s, shuffle 37.92 -> 12.46 GB, spill 12.40 -> 0.00 GB, read 8.18 -> 11.96 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1008 -> 741 s, shuffle 5.50 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.97 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -17,6 +17,7 @@ from tillbook.concurrency import run_together
 from tillbook.modelling.evaluation import prediction_accuracy
 from tillbook.operators import countries, customers, features, periods, products, timeline
 from tillbook.operators.lines import sales_only
+from tillbook.session import SORTED_TOTALS_SETTINGS, changed_settings
 from tillbook.sources.tables import PARQUET, spread, write_tables
 from tillbook.sources.workspace import Scratch
 
@@ -81,13 +82,15 @@ def refresh_features(
 ) -> dict[str, DataFrame]:
     """Write the daily product features with lags, and the country, daily and monthly tables."""
     sales = sales_only(lines)
+    is_busy = features.in_busy_series(lines)
     tables = {
-        "lag_features": features.lag_features(features.product_daily(spread(lines, "invoice_no"))),
+        "lag_features": features.product_daily_with_lags(spread(lines, "invoice_no"), is_busy),
         "country_stats": countries.country_stats(sales),
         "daily_trend": timeline.daily_trend(timeline.hourly_totals(sales)),
         "monthly_trend": periods.monthly_trend(sales),
     }
-    return write_tables(tables, out_dir, table_format)
+    with changed_settings(lines.sparkSession, SORTED_TOTALS_SETTINGS):
+        return write_tables(tables, out_dir, table_format)
 
 
 def run_report_suite(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ from tillbook.operators.grouping import BUCKET
 from tillbook.operators.lines import sales_only, with_known_country
 from tillbook.operators.ordering import top_k
 from tillbook.operators.timeline import MOVING_AVERAGE_DAYS, trailing_week
+from tillbook.session import SHUFFLE_PARTITIONS
 from tillbook.sources.tables import deal_out
 
 # A series has one row per day, so even the busiest product's is no longer than the calendar.
@@ -28,6 +29,12 @@ INVOICE_BUCKETS = 16
 # A stored line takes about ten bytes, and several hundred while it is sorted and summed.
 STORED_BYTES_PER_TASK = 6 << 20
 
+# However large the table, a series of more lines than this is never summed in one task.
+BUSY_SERIES_LINES = 50_000
+
+# Series are weighed in so many hash buckets, which bounds the list of busy ones on any table.
+SERIES_BUCKETS = 1 << 18
+
 
 def daily_units(lines: DataFrame) -> DataFrame:
     """Units and revenue of the sales per product, country and UTC day."""
@@ -35,31 +42,22 @@ def daily_units(lines: DataFrame) -> DataFrame:
     return sales.groupBy(*PRODUCT_DAY).agg(*_volume(sales))
 
 
-def product_daily(lines: DataFrame) -> DataFrame:
+def product_daily(lines: DataFrame, by_series: bool = False) -> DataFrame:
     """``daily_units`` with the day's calendar, mean price, invoices, customers and description.
 
     Weekdays run from Sunday 1 to Saturday 7. The description is the earliest one typed that day.
+
+    ``by_series`` gives the same rows from one shuffle, after which ``lag_features`` needs none. It
+    sums a whole series in one task, so it suits only lines that are not ``in_busy_series``.
     """
-    sales = _dated_sales(lines).withColumn(BUCKET, F.pmod(F.hash("invoice_no"), INVOICE_BUCKETS))
-    # Most groups have a line or two, so totals taken before this shuffle would outweigh the lines.
-    dealt = deal_out(sales, ["sale_date", BUCKET], STORED_BYTES_PER_TASK)
-    # Leading with a hash lets the window's sort compare numbers instead of texts.
-    keyed = dealt.withColumn("_group", F.hash(*PRODUCT_DAY))
-    by_invoice = Window.partitionBy("_group", *PRODUCT_DAY, BUCKET).orderBy("invoice_no")
-    # Nulls sort first, and so never differ from the line before.
-    is_new = ~F.col("invoice_no").eqNullSafe(F.lag("invoice_no").over(by_invoice))
+    sales, invoices = _dealt_by_series(lines) if by_series else _dealt_by_invoice(lines)
     described = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
-    # Grouped without the hash, a product's totals stay side by side, where they compress well.
-    days = (
-        keyed.withColumn("_new_invoice", is_new)
-        .groupBy(*PRODUCT_DAY)
-        .agg(
-            *_volume(sales),
-            mean_price(sales).alias("avg_price"),
-            F.count_if("_new_invoice").alias("num_invoices"),
-            F.size(F.collect_set("customer_id")).cast("bigint").alias("unique_customers"),
-            F.min(described)["description"].alias("description"),
-        )
+    days = sales.groupBy(*PRODUCT_DAY).agg(
+        *_volume(sales),
+        mean_price(sales).alias("avg_price"),
+        invoices.alias("num_invoices"),
+        _distinct_count("customer_id").alias("unique_customers"),
+        F.min(described)["description"].alias("description"),
     )
     figures = days.drop(*PRODUCT_DAY).columns
     return days.select(*PRODUCT_DAY, *_calendar(F.dayofweek), *figures)
@@ -101,6 +99,32 @@ def lag_features(daily: DataFrame) -> DataFrame:
     )
 
 
+def in_busy_series(lines: DataFrame) -> Column:
+    """Whether a line's series has too many sales among ``lines`` for one task. It counts them now.
+
+    That is more than half of a shuffle partition's even share, or than ``BUSY_SERIES_LINES``.
+    Series that share a hash bucket are weighed together, so a quiet one may pass for busy.
+    """
+    bucket = F.pmod(F.hash(*SERIES), SERIES_BUCKETS)
+    sizes = sales_only(lines).groupBy(bucket.alias(BUCKET)).count()
+    parts = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    share = sizes.agg(F.sum("count")).scalar() / parts
+    busy = sizes.where(F.col("count") > F.least(share / 2, F.lit(BUSY_SERIES_LINES))).collect()
+    return bucket.isin([row[BUCKET] for row in busy])
+
+
+def product_daily_with_lags(lines: DataFrame, is_busy: Column) -> DataFrame:
+    """The ``lag_features`` of ``product_daily``, with only the busy series spread over tasks.
+
+    Spreading a series takes three shuffles, and keeping it together one. ``is_busy`` must be the
+    same for all lines of a series and never null, as ``in_busy_series`` is. Run under
+    ``SORTED_TOTALS_SETTINGS``, the lines are also sorted only once.
+    """
+    quiet = product_daily(lines.where(~is_busy), by_series=True)
+    busy = product_daily(lines.where(is_busy))
+    return lag_features(quiet).unionByName(lag_features(busy))
+
+
 def feature_stats(features: DataFrame, k: int = 10) -> DataFrame:
     """Rounded means of the ``lag_features`` for the ``k`` countries that have the most rows."""
     # Each rolling mean is a whole number of these parts, which lets them be summed exactly.
@@ -120,6 +144,32 @@ def _dated_sales(lines: DataFrame) -> DataFrame:
     return sales_only(lines).withColumn("sale_date", utc_date("invoice_date"))
 
 
+def _dealt_by_invoice(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """The dated sales with each day spread over tasks, and the aggregate that counts invoices."""
+    sales = _dated_sales(lines).withColumn(BUCKET, F.pmod(F.hash("invoice_no"), INVOICE_BUCKETS))
+    # Most groups have a line or two, so totals taken before this shuffle would outweigh the lines.
+    dealt = deal_out(sales, ["sale_date", BUCKET], STORED_BYTES_PER_TASK)
+    # The window sorts the lines in the order in which they are then summed.
+    by_invoice = Window.partitionBy(*PRODUCT_DAY, BUCKET).orderBy("invoice_no")
+    # Nulls sort first, and so never differ from the line before.
+    is_new = ~F.col("invoice_no").eqNullSafe(F.lag("invoice_no").over(by_invoice))
+    return dealt.withColumn("_new_invoice", is_new), F.count_if("_new_invoice")
+
+
+def _dealt_by_series(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """The dated sales with each series in one task, and the aggregate that counts invoices."""
+    # What the lines of an invoice have in common stands side by side, where it compresses well.
+    numbers = ["invoice_date", "customer_id", "quantity", "unit_price"]
+    texts = ["stock_code", "description", "country", "invoice_no"]
+    # Whole series fill the tasks less evenly than days do, so each task is planned half full.
+    dealt = deal_out(lines.select(*numbers, *texts), SERIES, STORED_BYTES_PER_TASK // 2)
+    return _dated_sales(dealt), _distinct_count("invoice_no")
+
+
+def _distinct_count(name: str) -> Column:
+    return F.size(F.collect_set(name)).cast("bigint")
+
+
 def _volume(sales: DataFrame) -> list[Column]:
     return [F.sum("quantity").alias("daily_qty"), revenue_sum(sales).alias("daily_revenue")]
 

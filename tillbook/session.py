@@ -35,6 +35,10 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For sets gathered over very many groups. Spark's hash aggregate would fall back to sorts of its
+# own, before and after merging, whose order no later step can use. A sort in the plan is shared.
+SORTED_TOTALS_SETTINGS = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
