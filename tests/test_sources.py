@@ -93,6 +93,25 @@ def test_a_folder_topic_keeps_keys_together_and_ids_unique(spark, seven_lines, t
     assert stored.row_group(0).column(0).compression != "UNCOMPRESSED"
 
 
+@pytest.mark.parametrize(("partitions", "is_sorted"), [(1, False), (3, False), (40, True)])
+def test_only_a_topic_of_many_partitions_is_sorted_to_be_published(
+    spark, tmp_path, partitions, is_sorted
+):
+    # Made-up messages, with missing and empty keys and payloads, each of them sent twice.
+    sent = [(key, text) for key in [None, "", *"ABCDEFG"] for text in (None, "", "{}")] * 2
+    messages = spark.createDataFrame(sent, "message_key string, payload string").coalesce(1)
+    topic, settings = topics.FolderTopic(str(tmp_path / "topic"), partitions), spark.conf.getAll
+    topic.publish(messages.limit(0))
+    topic.publish(messages)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in write.physicalPlanDescription()
+    assert (") Sort" in write.physicalPlanDescription()) == is_sorted
+    assert rows(topic.read(spark).orderBy("message_id").select(*messages.columns)) == sent
+    assert spark.conf.getAll == settings
+
+
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = spark.createDataFrame([("é", "\U0001f381")], "message_key string, payload string")
     records = topics.to_kafka_records(sent)

publish_invoice_messages: write messages without sorting them first

Symptom: Each publishing task held all of its JSON messages at once, so large splits spill to disk.
Evidence: The partitioned write sorted the task's messages by topic partition, which took 252 MB in one task for a table of 0.04 GB.
Fix: A folder topic of up to 16 partitions keeps one file open per partition and writes each message straight to it. The open files share the room of one row group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1025 -> 828 s, shuffle 0.00 -> 0.00 GB, spill 2.15 -> 0.00 GB, read 1.58 -> 1.53 GB, longest task 54 -> 44 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 4755 -> 4474 s, shuffle 0.00 -> 0.00 GB, spill 9.33 -> 0.00 GB, read 9.71 -> 9.21 GB, longest task 53 -> 58 s, peak JVM execution memory of a task 1812 -> 0 MB; with hot keys, at 1 GB of input CPU 834 -> 858 s, shuffle 0.00 -> 0.00 GB, spill 2.15 -> 0.00 GB, read 1.63 -> 1.58 GB, longest task 42 -> 46 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import INVOICE_MESSAGES
+from tillbook.session import changed_settings
 from tillbook.sources import files
 from tillbook.sources.tables import read_table, stream_table
 
 # A Kafka message's id is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
 
+# A publishing task keeps at most so many files open. They share the room of one usual row group.
+MAX_OPEN_FILES = 16
+ROW_GROUP_BYTES = 128 << 20
+
 
 class Topic(Protocol):
     """A destination and source of messages."""
@@ -56,9 +61,14 @@ class FolderTopic:
             "message_key",
             "payload",
         )
-        delivered.write.parquet(
-            self.path, mode="append", partitionBy="topic_partition", compression=self.compression
-        )
+        writer, settings = delivered.write.partitionBy("topic_partition"), {}
+        if self.partitions <= MAX_OPEN_FILES:
+            # With a file open for each partition, a task need not hold and sort all its messages.
+            # Spark goes back to sorting as soon as the limit is reached, hence one to spare.
+            settings["spark.sql.maxConcurrentOutputFileWriters"] = str(self.partitions + 1)
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES // self.partitions)
+        with changed_settings(messages.sparkSession, settings):
+            writer.parquet(self.path, mode="append", compression=self.compression)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, INVOICE_MESSAGES)
